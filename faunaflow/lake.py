@@ -53,8 +53,10 @@ class Lake:
         self.catalog.publish(self.warehouse)
         self.catalog.register("staging", self.staging.tables)
 
-    def run_all(self, source: Source, settings: Mapping[str, object] | None = None) -> None:
+    def run_all(
+        self, source: Source, settings: Mapping[str, object] | None = None, strict: bool = False
+    ) -> None:
         """From the source to the published marts. After a stop at any layer, call it again."""
-        self.refresher(source).refresh(settings)
+        self.refresher(source, strict).refresh(settings)
         self.load_files(self.snapshots.files())
         self.publish()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from faunaflow.storage.scratch import materialize
 
 TILE_SIZE = 512
+BROADCAST_BYTES = 32 * 2**20
+ROW_OVERHEAD_BYTES = 48
 
 
 def lookup(
@@ -23,6 +25,30 @@ def lookup(
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def lookup_key(
+    rows: DataFrame, dimension: DataFrame, name: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Swap flattened names for a dimension's keys. Unknown names vanish and doubled ones multiply.
+
+    Spark sizes flattened rows by the compressed files they came from, and would broadcast millions
+    of them. Here the dimension is measured instead: it is broadcast up to ``broadcast_bytes``, and
+    beyond that both sides are shuffled, with hot names split as in ``lookup``.
+    """
+    size = dimension.agg(F.sum(F.octet_length(name) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= broadcast_bytes:
+        return rows.join(F.broadcast(dimension), name)
+    return rows.join(dimension.hint("rebalance").hint("merge"), name)
+
+
+def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a large table that shares its keys with ``rows``.
+
+    A night's changes are few next to the warehouse. While their keys are small enough to be
+    broadcast, the table is only scanned, and no more than this part of it is ever shuffled.
+    """
+    return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def unseen(
     rows: DataFrame, existing: DataFrame, keys: Sequence[str], nullable: Sequence[str] = ()
 ) -> DataFrame:
@@ -35,6 +61,11 @@ def unseen(
     return rows.join(known, F.expr(same), "left_anti")
 
 
+def not_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``unseen`` for a table that is much larger than the rows, which are read twice."""
+    return unseen(rows, matching(table, rows, keys), keys)
+
+
 def join_in_tiles(
     left: DataFrame, right: DataFrame, keys: list[str], tile_size: int = TILE_SIZE
 ) -> DataFrame:

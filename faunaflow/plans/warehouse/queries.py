@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow.functions.arrays import row_total
-from faunaflow.operators.joins import union_all
+from faunaflow.operators.joins import lookup_key, union_all
 from faunaflow.operators.versions import latest_version
 from faunaflow.plans.workspace import new_lake, run_report
 from faunaflow.sources.dataset import Dataset
@@ -84,7 +84,7 @@ def lookup_move_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     records = staged_records(data.read("staged_changes"), "creature", ["id", "moves"])
     names = records.select("*", F.posexplode("moves").alias("move_pos", "move_name"))
-    return names.join(data.read("stored_moves"), "move_name").selectExpr(
+    return lookup_key(names, data.read("stored_moves"), "move_name").selectExpr(
         "change_id",
         "pos AS record_pos",
         "bigint(move_pos) AS move_pos",

@@ -16,6 +16,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One move or species can hold a third of all rows; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compressed files understate a join side many times over. Their size decides only when it is
+    # tiny; otherwise the measured size of the side's shuffle does.
+    "spark.sql.autoBroadcastJoinThreshold": "2MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    # Partitions that are measured to be this small are joined by hashing, without a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # One load generates more classes than the default 100, so each batch would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

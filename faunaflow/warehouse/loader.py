@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from faunaflow.functions.json import elements, parse_strict
-from faunaflow.operators.joins import unseen
+from faunaflow.operators.joins import not_stored, unseen
 from faunaflow.operators.keys import first_per_key
 from faunaflow.schemas import CHANGE, LONG, TEXT, struct_of
 from faunaflow.session import run_together
@@ -169,9 +169,8 @@ class _Run:
             # A new type may share the name of an old one, and so match records that did not wait.
             earlier = loads.version_rows(_of(admitted.read(), "creature"))
             versions = versions.unionByName(earlier.join(new_names, "type_name", "left_semi"))
-        creatures, species = (self.loader.warehouse[name] for name in ("creatures", "species"))
-        births = loads.birth_generations(creatures.read_numbered(), species.read_numbered())
-        return loads.new_type_history(versions, self.read("types"), births, stored)
+        parents = (self.loader.warehouse[name].read_numbered() for name in ("creatures", "species"))
+        return loads.new_type_history(versions, self.read("types"), *parents, stored)
 
     def _records(self) -> DataFrame:
         return _of(self.winners, "creature")
@@ -187,7 +186,7 @@ class _Run:
         return loads.version_rows(self._records()).unionByName(self.loader.waiting_versions.read())
 
     def _still_without_species(self) -> DataFrame:
-        return unseen(self._creatures(), self.read("creatures"), ["creature_id"])
+        return not_stored(self._creatures(), self.read("creatures"), ["creature_id"])
 
     def _choose_winners(self) -> None:
         """Keep each id's first record ever. Species and move names come from all records."""
@@ -195,7 +194,7 @@ class _Run:
             keys = ["resource", "id"]
             records = self.parsed.where("resource <> 'generation' AND id IS NOT NULL")
             first = first_per_key(records.drop("creature_species", "unreadable"), keys, FEED_ORDER)
-            self.winners = materialize(unseen(first, self.loader.admitted.read(), keys))
+            self.winners = materialize(not_stored(first, self.loader.admitted.read(), keys))
 
     def _quarantine(self) -> None:
         quarantine = self.loader.quarantine

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.functions.arrays import array_to_columns
 from faunaflow.operators.flatten import flatten_array
-from faunaflow.operators.joins import lookup, unseen
+from faunaflow.operators.joins import lookup, lookup_key, matching, not_stored, unseen
 from faunaflow.operators.keys import assign_keys, first_per_key, smallest_keys
 from faunaflow.schemas import STATS, WAREHOUSE
 from faunaflow.sources.records import FEED_ORDER
@@ -48,7 +48,7 @@ def new_species(generations: DataFrame, species: DataFrame) -> DataFrame:
     keys = ["first_generation", *FEED_ORDER]
     listed = flatten_array(records, keys, "creature_species", "species_name")
     first = first_per_key(listed, ["species_name"], FEED_ORDER)
-    fresh = unseen(first, species, ["species_name"])
+    fresh = not_stored(first, species, ["species_name"])
     return assign_keys(fresh, species, "species_name", "species_id")
 
 
@@ -60,18 +60,19 @@ def new_types(winners: DataFrame, types: DataFrame) -> DataFrame:
 def new_moves(records: DataFrame, moves: DataFrame) -> DataFrame:
     """Move names that occur in any creature record and are not stored yet, each with a key."""
     names = flatten_array(records, [], "moves", "move_name").distinct()
-    return assign_keys(unseen(names, moves, ["move_name"]), moves, "move_name", "move_id")
+    return assign_keys(not_stored(names, moves, ["move_name"]), moves, "move_name", "move_id")
 
 
 def new_stats(winners: DataFrame, stats: DataFrame) -> DataFrame:
     """Stats of creatures that have none yet, whether or not their species is known."""
-    return unseen(stat_rows(winners), stats, ["creature_id"])
+    return not_stored(stat_rows(winners), stats, ["creature_id"])
 
 
 def new_creatures(candidates: DataFrame, species: DataFrame, creatures: DataFrame) -> DataFrame:
     """Those unstored ``creature_rows`` whose species is known, with that species' key."""
-    keys = smallest_keys(species, "species_name", "species_id")
-    return lookup(unseen(candidates, creatures, ["creature_id"]), keys, "species_name")
+    named = matching(species, candidates, ["species_name"])
+    keys = smallest_keys(named, "species_name", "species_id")
+    return lookup(not_stored(candidates, creatures, ["creature_id"]), keys, "species_name")
 
 
 def held_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def new_creature_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -
     """Links to moves that a creature does not hold yet under any key of the same name."""
     wanted = move_rows(winners)
     missing = unseen(wanted, held_moves(winners, moves, links), ["creature_id", "move_name"])
-    return lookup(missing, smallest_keys(moves, "move_name", "move_id"), "move_name")
+    return lookup_key(missing, smallest_keys(moves, "move_name", "move_id"), "move_name")
 
 
 def birth_generations(creatures: DataFrame, species: DataFrame) -> DataFrame:
@@ -97,19 +98,24 @@ def birth_generations(creatures: DataFrame, species: DataFrame) -> DataFrame:
     parents = species.selectExpr("species_id", "first_generation AS birth", f"{BATCH} AS keyed_in")
     pairs = creatures.join(parents, "species_id")
     is_genuine = (F.col(BATCH) != BASE_BATCH) | (F.col("keyed_in") == BASE_BATCH)
-    return pairs.where(is_genuine).select("creature_id", "birth")
+    return pairs.where(is_genuine).select("creature_id", "birth").distinct()
 
 
 def new_type_history(
-    versions: DataFrame, types: DataFrame, births: DataFrame, history: DataFrame
+    versions: DataFrame,
+    types: DataFrame,
+    creatures: DataFrame,
+    species: DataFrame,
+    history: DataFrame,
 ) -> DataFrame:
     """History rows for those ``version_rows`` whose type and creature are both known."""
+    births = birth_generations(matching(creatures, versions, ["creature_id"]), species)
     key = F.col("first_generation")
-    own_births = births.join(versions, "creature_id", "left_semi").distinct()
     resolved = (
         versions.join(types.distinct(), "type_name")
-        .join(own_births, "creature_id")
+        .join(births, "creature_id")
         .withColumn("first_generation", F.when(key == SINCE_BIRTH, F.col("birth")).otherwise(key))
     )
     columns = WAREHOUSE["type_history"].names
-    return unseen(resolved.select(*columns).distinct(), history, columns, ["first_generation"])
+    stored = matching(history, versions, ["creature_id"])
+    return unseen(resolved.select(*columns).distinct(), stored, columns, ["first_generation"])

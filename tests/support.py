@@ -1,14 +1,59 @@
-"""Comparing results, and running the SQL equivalents with DuckDB."""
+"""Building small frames, comparing results, and running the SQL equivalents with DuckDB."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from faunaflow.schemas import DATASET
 
 
+class Stopped(Exception):
+    """Stands for the loss of a job in mid-run."""
+
+
+def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    typed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, typed), typed)
+
+
+def table_rows(data_dir: str, name: str) -> list[tuple]:
+    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=DATASET[name].names)
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands after running, when adaptive execution has had its say."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def plain(value: object) -> object:
     """A Spark or DuckDB value as nested tuples, so that both engines' rows compare."""
     if isinstance(value, dict):
