@@ -63,7 +63,9 @@ def species_summary(
         .groupBy("species_id", "knowers")
         .count()
         .groupBy("species_id")
-        .agg(F.sum("count").alias("move_count"), F.max(F.struct("knowers", "count")).alias("widest"))
+        .agg(
+            F.sum("count").alias("move_count"), F.max(F.struct("knowers", "count")).alias("widest")
+        )
     )
     return (
         species.join(per_species, "species_id", "left")

@@ -42,7 +42,8 @@ def approx_popular_moves(links: DataFrame, min_percent: float = 1) -> DataFrame:
         links.groupBy(candidate.alias("move_id"))
         .agg(F.count("*").alias("row_estimate"))
         .withColumn("links", F.sum("row_estimate").over(Window.partitionBy()))
-        .where(F.isnotnull("move_id") & (F.col("row_estimate") * 100 >= F.col("links") * min_percent))
+        .where("move_id IS NOT NULL")
+        .where(F.col("row_estimate") * 100 >= F.col("links") * min_percent)
         .drop("links")
     )
 
@@ -52,7 +53,10 @@ def approx_stat_quantiles(stats: DataFrame, percents: Sequence[int] = PERCENTS)
     measures = [*STATS, "total"]
     fractions = F.lit([percent / 100 for percent in percents])
     cuts = stats.withColumn("total", row_total(STATS)).agg(
-        *(F.percentile_approx(name, fractions, PERCENTILE_ACCURACY).alias(name) for name in measures)
+        *(
+            F.percentile_approx(name, fractions, PERCENTILE_ACCURACY).alias(name)
+            for name in measures
+        )
     )
     return (
         cuts.unpivot([], measures, "stat_name", "stat_value")

@@ -56,7 +56,9 @@ def top_creatures_per_type(
         .withColumn("type_id", F.explode("type_ids"))
         .withColumn("place", F.row_number().over(strongest_first))
         .where(F.col("place") <= limit)
-        .selectExpr("type_id", "bigint(place) AS place", "creature_id", "creature_name", "total_stats")
+        .selectExpr(
+            "type_id", "bigint(place) AS place", "creature_id", "creature_name", "total_stats"
+        )
     )
 
 

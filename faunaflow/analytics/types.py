@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faunaflow.functions.arrays import or_empty, set_label
+from faunaflow.storage.scratch import materialize
 
 
 def creature_types(history: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def active_types_by_generation(history: DataFrame, types: DataFrame) -> DataFram
 
     This is a running sum of gains and losses, so no creature is repeated per generation.
     """
-    net = _gains_and_losses(history).groupBy("type_id", "generation").agg(F.sum("step").alias("net"))
+    steps = _gains_and_losses(history)
+    net = steps.groupBy("type_id", "generation").agg(F.sum("step").alias("net"))
     generations = history.agg(F.collect_set("first_generation")).scalar()
     cells = types.select("type_id").distinct().withColumn("generations", generations)
     in_order = Window.partitionBy("type_id").orderBy("generation")
@@ -79,8 +81,9 @@ def type_transitions(history: DataFrame) -> DataFrame:
 
 def type_combinations(history: DataFrame) -> DataFrame:
     """The number and share of creatures with each exact set of current types."""
-    counts = creature_types(history).groupBy("type_ids").agg(F.count("*").alias("creature_count"))
-    everyone = F.sum("creature_count").over(Window.partitionBy())
+    sets = creature_types(history).groupBy("type_ids")
+    counts = materialize(sets.agg(F.count("*").alias("creature_count")))
+    everyone = counts.agg(F.sum("creature_count")).scalar()
     return counts.select(
         set_label("type_ids").alias("type_ids"),
         "creature_count",

@@ -56,7 +56,9 @@ def _key_summary(name: str, rows: DataFrame) -> DataFrame:
     values = [column for column in rows.columns if column not in (*key, SURROGATE_KEYS.get(name))]
     variants = rows.groupBy(*key, *values).agg(F.count("*").alias("copies"))
     if values:
-        keys = variants.groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("forms"))
+        keys = variants.groupBy(*key).agg(
+            F.sum("copies").alias("copies"), F.count("*").alias("forms")
+        )
     else:
         keys = variants.withColumn("forms", F.lit(1))
     return keys.selectExpr(

@@ -18,7 +18,7 @@ COMPARED_FIELDS = ("name", "species", "stats", "moves")
 
 
 def audit_count_resume(files: DataFrame, source: Source) -> DataFrame:
-    """The listed creatures that a refresh resuming by count would have ``missed`` or ``repeated``."""
+    """The listed creatures that resuming by count would have ``missed`` or ``repeated``."""
     saved = materialize(saved_records(files, "creature", ["id"]).groupBy("id").count())
     offset = saved.selectExpr("coalesce(sum(count), 0)").scalar()
     entries = source.entries({"creature": 0}).withColumn("id", id_from_url("url", "creature"))
@@ -28,7 +28,9 @@ def audit_count_resume(files: DataFrame, source: Source) -> DataFrame:
         .join(saved, "id", "left")
         .where(is_saved == (F.col("pos") >= offset))
         .select(
-            "entry_no", "pos", "id", F.when(is_saved, "repeated").otherwise("missed").alias("problem")
+            "entry_no", "pos", "id", F.when(
+                is_saved, "repeated"
+            ).otherwise("missed").alias("problem")
         )
     )
 
@@ -42,8 +44,9 @@ def snapshot_diff(files: DataFrame, entries: DataFrame, source: Source) -> DataF
     old = first_per_key(
         saved.withColumns({name: or_empty(name) for name in ("stats", "moves")}), ["id"], FILE_ORDER
     )
-    complete = inspect_documents(fetch_documents(entries, source), ["creature"]).where("reason IS NULL")
-    served = complete.withColumns(record_columns("creature"))
+    urls = entries.groupBy("resource", "url").agg(F.min("entry_no").alias("entry_no"))
+    inspected = inspect_documents(fetch_documents(urls, source), ["creature"])
+    served = inspected.where("reason IS NULL").withColumns(record_columns("creature"))
     new = first_per_key(served.select("entry_no", "id", *COMPARED_FIELDS), ["id"], ["entry_no"])
 
     sides = [
@@ -72,12 +75,18 @@ def reconcile_layers(
         "is_staged": staged_records(changes, "creature", ["id"]),
         "is_stored": creatures.selectExpr("creature_id AS id"),
     }
-    sightings = union_all(ids.select("id", F.lit(flag).alias("flag")) for flag, ids in layers.items())
+    sightings = union_all(
+        ids.select("id", F.lit(flag).alias("flag")) for flag, ids in layers.items()
+    )
     return (
         sightings.groupBy("id")
         .agg(*(F.expr(f"bool_or(flag = '{flag}') AS {flag}") for flag in layers))
         .groupBy(*layers)
-        .agg(F.count("id").alias("id_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        .agg(
+            F.count("id").alias("id_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+        )
         .where("id_count > 0")
     )
 

@@ -11,12 +11,10 @@ from faunaflow.schemas import RESOURCES
 from faunaflow.session import build_session
 from faunaflow.sources.catalogue import Source
 from faunaflow.sources.dataset import Dataset
-from faunaflow.sources.landing import scan_folder, watch_folder
+from faunaflow.sources.landing import scan_folder
 from faunaflow.sources.web import REQUESTS_PER_SECOND, WebSource
 from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import scratch_scope
-from faunaflow.streaming.job import stream_session
-from faunaflow.streaming.loading import AutoIngest
 from faunaflow.warehouse.loader import Loader
 from faunaflow.warehouse.marts import MARTS
 
@@ -26,7 +24,7 @@ MARTS_BY_NAME = {mart.name: mart for mart in MARTS}
 def refresh(lake: Lake, options: argparse.Namespace) -> None:
     """Extend the landed snapshots, or copy them anew with --set copy=True."""
     refresher = lake.refresher(_source(lake, options), options.strict)
-    print(refresher.refresh(dict(options.settings), options.resources))
+    print(refresher.refresh(dict(options.set), options.resources))
 
 
 def refresh_by_key(lake: Lake, options: argparse.Namespace) -> None:
@@ -48,12 +46,7 @@ def compact(lake: Lake, options: argparse.Namespace) -> None:
 
 def ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Stage the files that have arrived in the landing folder."""
-    job = AutoIngest(lake.root / "auto_ingest", lake.staging)
-    arrivals = watch_folder(stream_session(lake.root.spark), lake.snapshots.folder, "*.json")
-    if options.every:
-        job.start(arrivals, options.every).awaitTermination()
-    else:
-        job.catch_up(arrivals)
+    lake.ingest(options.every)
 
 
 def nightly_load(lake: Lake, options: argparse.Namespace) -> None:
@@ -72,7 +65,7 @@ def rebuild(lake: Lake, options: argparse.Namespace) -> None:
 
 def run_all(lake: Lake, options: argparse.Namespace) -> None:
     """Refresh, stage, load and publish in one run."""
-    lake.run_all(_source(lake, options), dict(options.settings), options.strict)
+    lake.run_all(_source(lake, options), dict(options.set), options.strict)
     print(lake.warehouse.row_counts())
 
 
@@ -103,12 +96,12 @@ def build_parser() -> argparse.ArgumentParser:
         origin.add_argument("--url", help="base address of the live source")
         origin.add_argument("--mirror", help="dataset folder with an export of the source")
         jobs[job].add_argument(
-            "--rate", type=float, default=REQUESTS_PER_SECOND, help="requests per second and resource"
+            "--rate", type=float, default=REQUESTS_PER_SECOND, help="requests per second"
         )
         jobs[job].add_argument("--strict", action="store_true", help="fail on any rejected entry")
     for job in (refresh, run_all):
         jobs[job].add_argument(
-            "--set", dest="settings", action="append", type=_setting, default=[], metavar="KEY=VALUE"
+            "--set", action="append", type=_setting, default=[], metavar="KEY=VALUE"
         )
     for job in (report, pending):
         jobs[job].add_argument("--rows", type=int, default=20)
@@ -124,8 +117,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("faunaflow").setLevel(logging.INFO)
+    lake = Lake(Folder(spark or build_session(), options.root), options.namespace)
     with scratch_scope():
-        options.job(Lake(Folder(spark or build_session(), options.root), options.namespace), options)
+        options.job(lake, options)
 
 
 def _source(lake: Lake, options: argparse.Namespace) -> Source:

@@ -16,6 +16,8 @@ from faunaflow.operators.flatten import compute_once
 from faunaflow.schemas import DOCUMENT_RESOURCES, DOCUMENTS, LONG, TEXT
 from faunaflow.storage.scratch import materialize
 
+NO_DOCUMENT = "no_document"
+
 # The members that a document must have, in the order in which a missing one is reported.
 REQUIRED = {
     "creature": ("id", "name", "types", "stats", "moves", "species", "past_types", "species.name"),
@@ -36,7 +38,7 @@ def inspect_documents(
     typed = compute_once(
         parsed, **{name: F.when(is_a[name], read_as("document", DOCUMENTS[name])) for name in is_a}
     )
-    fault = F.when(~F.col("found"), _fault("no_document"))
+    fault = F.when(~F.col("found"), _fault(NO_DOCUMENT))
     for resource in resources:
         fault = fault.when(is_a[resource], _document_fault(resource))
     return typed.withColumn("fault", fault).select(*fetched.columns, *resources, "fault.*")

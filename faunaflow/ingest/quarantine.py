@@ -22,7 +22,7 @@ class RejectedEntries(RuntimeError):
 
 
 class EntryQuarantine(Table):
-    """Rejected entries with their bodies. An entry that fails again in the same way is kept once."""
+    """Rejected entries with their bodies. One that fails again in the same way is kept once."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder, REJECTED_ENTRY)

@@ -9,24 +9,18 @@ from pyspark.sql import functions as F
 
 from faunaflow.functions.text import id_from_url
 from faunaflow.ingest.drift import CURRENT, drift_status
-from faunaflow.ingest.normalize import (
-    inspect_documents,
-    inspect_type_entries,
-    record_json,
-    rejected_body,
-)
+from faunaflow.ingest.entries import inspect_entries
 from faunaflow.ingest.quarantine import EntryQuarantine, RejectedEntries
 from faunaflow.ingest.snapshots import Snapshots
 from faunaflow.operators.joins import unseen
 from faunaflow.operators.keys import first_per_key
-from faunaflow.schemas import DOCUMENT_RESOURCES, RESOURCES, known_resources
-from faunaflow.sources.catalogue import Source, fetch_documents
+from faunaflow.schemas import RESOURCES, known_resources
+from faunaflow.session import run_together
+from faunaflow.sources.catalogue import Source
 from faunaflow.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-ENTRY = ("resource", "pos", "entry_no", "url")
-
 
 def wants_full_copy(settings: Mapping[str, object] | None) -> bool:
     """A full copy is costly, so only the exact text ``True`` under ``copy`` asks for one."""
@@ -71,7 +65,7 @@ class Refresher:
         records, accepted, failed = self._normalize(entries, resources)
         due = [name for name in accepted if accepted[name] or name not in saved]
         if due:
-            self.snapshots.deliver(records.select("resource", "pos", "json"), due, full)
+            self.snapshots.deliver(records, due, full)
         log.info("%s refresh landed %s", "full" if full else "incremental", accepted)
         if failed:
             raise RejectedEntries(failed)
@@ -84,15 +78,17 @@ class Refresher:
         """
         saved = self.snapshots.records(["id"], ["creature"]).select("id")
         saved_ids = materialize(saved.distinct())
-        listed = self.source.entries({"creature": 0}).withColumn("id", id_from_url("url", "creature"))
+        entries = self.source.entries({"creature": 0})
+        listed = entries.withColumn("id", id_from_url("url", "creature"))
         candidates = unseen(listed, saved_ids, ["id"]).drop("id")
         records, _, failed = self._normalize(candidates, ["creature"])
         if failed:
             raise RejectedEntries(failed)
         identified = records.withColumn("id", F.get_json_object("json", "$.id").cast("long"))
-        new = materialize(first_per_key(unseen(identified, saved_ids, ["id"]), ["id"], [F.col("pos")]))
+        unsaved = unseen(identified, saved_ids, ["id"])
+        new = materialize(first_per_key(unsaved, ["id"], [F.col("pos")]))
         if not new.isEmpty():
-            self.snapshots.deliver(new.select("resource", "pos", "json"), ["creature"], full=False)
+            self.snapshots.deliver(new, ["creature"], full=False)
         return new.select("id", "entry_no")
 
     def daily_check(self) -> DailyCheck:
@@ -102,7 +98,8 @@ class Refresher:
         verdict = drift_status(F.lit(saved), F.lit(listed))
         status = self.source.spark.range(1, numPartitions=1).select(verdict).first()[0]
         log.info("the generation snapshot is %s: %s saved, %s listed", status, saved, listed)
-        return DailyCheck(status, dict.fromkeys(RESOURCES, 0) if status == CURRENT else self.refresh())
+        added = dict.fromkeys(RESOURCES, 0) if status == CURRENT else self.refresh()
+        return DailyCheck(status, added)
 
     def _normalize(
         self, entries: DataFrame, resources: Sequence[str]
@@ -112,41 +109,13 @@ class Refresher:
         Returns the accepted rows with their records as ``json``, their number for each resource
         that may land, and the number of rejected rows for each resource that may not.
         """
-        outcome = materialize(inspect_entries(entries, self.source))
-        self.quarantine.admit(outcome)
-        tally = outcome.groupBy("resource").agg(F.count("json"), F.count("reason")).collect()
+        outcome = inspect_entries(entries, self.source)
+        counts = outcome.groupBy("resource").agg(F.count_if(F.isnull("reason")), F.count("reason"))
+        tally, _ = run_together(
+            self.source.spark, [counts.collect, lambda: self.quarantine.admit(outcome)]
+        )
         failed = {name: rejected for name, _, rejected in tally if rejected and self.strict}
         counted = {name: accepted for name, accepted, _ in tally}
         accepted = {name: counted.get(name, 0) for name in resources if name not in failed}
-        return outcome.where("reason IS NULL").select(*ENTRY, "json"), accepted, failed
-
-
-def inspect_entries(entries: DataFrame, source: Source) -> DataFrame:
-    """Each entry with either its landed record as ``json`` or the reason why it has none."""
-    fetched = fetch_documents(entries.where("resource <> 'type'"), source)
-    is_accepted = F.isnull("reason")
-    document_json = F.coalesce(
-        *(F.when(F.isnotnull(name), record_json(name)) for name in DOCUMENT_RESOURCES)
-    )
-    documents = inspect_documents(fetched).select(
-        *ENTRY, "reason", "field", rejected_body(), F.when(is_accepted, document_json).alias("json")
-    )
-    types = inspect_type_entries(entries.where("resource = 'type'")).select(
-        *ENTRY, "reason", F.when(is_accepted, record_json("type")).alias("json")
-    )
-    return documents.unionByName(types, allowMissingColumns=True)
-
-
-def validate_entries(
-    entries: DataFrame, source: Source, quarantine: EntryQuarantine, strict: bool = False
-) -> DataFrame:
-    """The listed creatures and generations that a refresh would reject; nothing is landed.
-
-    They are written to the quarantine, after which ``strict`` mode raises if there are any.
-    """
-    inspected = inspect_documents(fetch_documents(entries, source))
-    rejected = materialize(inspected.where("reason IS NOT NULL").select(*quarantine.schema.names))
-    quarantine.admit(rejected)
-    if strict and (failed := dict(rejected.groupBy("resource").count().collect())):
-        raise RejectedEntries(failed)
-    return rejected.drop("body")
+        records = outcome.where("reason IS NULL").select("resource", "pos", "entry_no", "json")
+        return records, accepted, failed

@@ -1,14 +1,17 @@
 """Landed snapshots: each resource's records as JSON array files in a landing folder.
 
-Files are never rewritten. A run adds one delivery, ``delivery-<n>/<resource>-<kind>/<chunk>/
-<resource>.json``, which appears whole or not at all. A resource's snapshot is its latest delivery
-of kind ``full`` followed by those of kind ``tail``.
+Files are never rewritten. A run adds one delivery, which appears whole or not at all:
+
+    delivery-<number>/<resource>-<kind>/<chunk>-<records>/<resource>.json
+
+A resource's snapshot is its latest delivery of kind ``full`` followed by those of kind ``tail``.
+The path states how many records a file holds, so a snapshot is counted without being read.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.functions.json import array_length, elements, parse_strict, read_as
@@ -22,6 +25,8 @@ from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import scratch_scope
 
 DELIVERY = "delivery-"
+PATH_PATTERN = f"^{DELIVERY}([0-9]+)/[^/]+/([0-9]+)-([0-9]+)/"
+PATH_NUMBERS = ("delivery", "chunk_no", "record_count")
 INHERITED = 0
 RECORDS_PER_FILE = 2000
 
@@ -38,28 +43,29 @@ class Snapshots:
     inherited: DataFrame | None = None
 
     def files(self, resources: Iterable[str] = RESOURCES) -> DataFrame:
-        """The current files as (resource, delivery, file_path, content)."""
+        """The current files as (resource, delivery, file_path, content, record_count)."""
         resources = known_resources(resources)
         parts = self._current_parts(resources)
         delivered = scan_folder(self.folder, within=sum(parts.values(), []))
-        number = F.regexp_extract("file_path", f"^{DELIVERY}([0-9]+)", 1).cast("long")
         files = route_files(delivered, resources).select(
-            "resource", number.alias("delivery"), "file_path", "content"
+            "resource", _from_path("delivery"), "file_path", "content", _from_path("record_count")
         )
         extended = [name for name in resources if not _starts_full(parts[name])]
         if self.inherited is None or not extended:
             return files
-        older = route_files(self.inherited, extended).withColumn("delivery", F.lit(INHERITED))
+        parsed_count = F.coalesce(array_length("content"), F.lit(0))
+        older = route_files(self.inherited, extended).withColumns(
+            {"delivery": F.lit(INHERITED), "record_count": parsed_count}
+        )
         return files.unionByName(older.select(*files.columns))
 
     def counts(self, resources: Iterable[str] = RESOURCES) -> dict[str, int]:
         """The number of records per resource; one without any file is left out."""
-        records = F.coalesce(F.sum(array_length("content")), F.lit(0))
-        return dict(self.files(resources).groupBy("resource").agg(records).collect())
+        return dict(self.files(resources).groupBy("resource").sum("record_count").collect())
 
     def records(self, fields: Sequence[str], resources: Iterable[str] = RESOURCES) -> DataFrame:
         """The current records: their file's columns, ``pos`` in that file and the wanted fields."""
-        return typed_records(self.files(resources), "content", fields)
+        return typed_records(self.files(resources).drop("record_count"), "content", fields)
 
     def deliver(
         self,
@@ -79,13 +85,16 @@ class Snapshots:
             F.explode(F.lit(list(resources))).alias("resource"), F.lit(0).alias("pos")
         )
         in_order = F.sort_array(F.collect_list(F.struct("pos", "json")))["json"]
-        path = f"%1$s-{'full' if full else 'tail'}/%2$015d/%1$s.json"
+        path = f"%1$s-{'full' if full else 'tail'}/%2$015d-%3$d/%1$s.json"
         files = (
             records.where(F.col("resource").isin(*resources))
             .unionByName(first_chunks, allowMissingColumns=True)
             .groupBy("resource", F.expr(f"pos DIV {chunk_size}").alias("chunk"))
-            .agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("content"))
-            .withColumn("file_path", F.format_string(path, "resource", "chunk"))
+            .agg(
+                F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("content"),
+                F.count("json").alias("records"),
+            )
+            .withColumn("file_path", F.format_string(path, "resource", "chunk", "records"))
         )
         draft = self.folder.new_draft()
         write_files(files, draft)
@@ -94,11 +103,12 @@ class Snapshots:
 
     @scratch_scope()
     def compact(self, chunk_size: int, resources: Iterable[str] = RESOURCES) -> None:
-        """Replace the snapshots by files of exactly ``chunk_size`` records; the last may be short."""
-        resources = known_resources(resources)
-        records = flatten_root(self.files(resources), "content")
-        as_text = records.withColumn("json", F.to_json("record")).drop("record")
-        self.deliver(in_snapshot_order(as_text), resources, full=True, chunk_size=chunk_size)
+        """Replace the existing snapshots by files of ``chunk_size`` records, but for the last."""
+        files = self.files(resources).drop("record_count")
+        if existing := [row.resource for row in files.select("resource").distinct().collect()]:
+            records = flatten_root(files, "content").withColumn("json", F.to_json("record"))
+            ordered = in_snapshot_order(records.drop("record"))
+            self.deliver(ordered, existing, full=True, chunk_size=chunk_size)
 
     def chunks(self) -> DataFrame:
         """Each delivered file that has records: its size, first and last id, and text."""
@@ -106,7 +116,7 @@ class Snapshots:
         parsed = compute_once(delivered, records=elements(parse_strict("content")))
         return parsed.where("array_size(records) > 0").select(
             "resource",
-            F.expr("bigint(split_part(file_path, '/', -2)) AS chunk_no"),
+            _from_path("chunk_no"),
             F.array_size("records").cast("long").alias("record_count"),
             read_as(F.element_at("records", 1), LONG, "$.id").alias("first_id"),
             read_as(F.element_at("records", -1), LONG, "$.id").alias("last_id"),
@@ -134,5 +144,10 @@ def in_snapshot_order(records: DataFrame) -> DataFrame:
     return numbered.drop("file_path", "file_pos")
 
 
+def _from_path(number: str) -> Column:
+    group = PATH_NUMBERS.index(number) + 1
+    return F.regexp_extract("file_path", PATH_PATTERN, group).try_cast("long").alias(number)
+
+
 def _starts_full(parts: list[str]) -> bool:
     return bool(parts) and parts[0].endswith("-full")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow.functions.json import parse_strict
-from faunaflow.operators.joins import union_all, unseen
+from faunaflow.operators.joins import not_stored, union_all
 from faunaflow.schemas import CHANGE, RESOURCES, STAGED_FILE
 from faunaflow.sources.landing import resource_of, route_files
 from faunaflow.storage.folder import Folder
@@ -31,7 +31,7 @@ class Staging:
         destination = F.when(F.isnull(parse_strict("content")), QUARANTINE)
         routed = route_files(files).withColumnRenamed("file_path", "filename")
         seen = union_all(table.read() for table in self.tables.values())
-        rows = unseen(routed, seen, ["filename"]).select(
+        rows = not_stored(routed, seen, ["filename"]).select(
             F.col("content").alias("json_data"),
             "filename",
             F.current_user().alias("amnd_user"),
@@ -39,14 +39,14 @@ class Staging:
             destination.otherwise(F.col("resource")).alias("table"),
         )
         draft = self.folder.new_draft()
-        rows.write.partitionBy("table").parquet(draft.path)
+        draft.write_parquet(rows, "table")
         for name, table in self.tables.items():
             if (part := draft / f"table={name}").exists():
                 table.commit_append(part)
         draft.remove()
 
     def report(self, files: DataFrame) -> DataFrame:
-        """What became of each file: ``staged`` with its record count, ``rejected`` or ``ignored``."""
+        """Each file's fate: ``staged`` with its record count, ``rejected`` or ``ignored``."""
         staged = self.inventory().selectExpr("filename", "'staged' AS outcome", "record_count")
         rejected = self.tables[QUARANTINE].read().selectExpr("filename", "'rejected' AS outcome")
         kept = staged.unionByName(rejected, allowMissingColumns=True)

@@ -9,7 +9,10 @@ from faunaflow.ingest.refresh import Refresher
 from faunaflow.ingest.snapshots import Snapshots
 from faunaflow.ingest.staging import Staging
 from faunaflow.sources.catalogue import Source
+from faunaflow.sources.landing import watch_folder
 from faunaflow.storage.folder import Folder
+from faunaflow.streaming.job import stream_session
+from faunaflow.streaming.loading import AutoIngest
 from faunaflow.warehouse.catalog import Catalog
 from faunaflow.warehouse.loader import LOADS, Loader
 from faunaflow.warehouse.tables import Warehouse
@@ -39,6 +42,15 @@ class Lake:
     def refresher(self, source: Source, strict: bool = False) -> Refresher:
         return Refresher(source, self.snapshots, self.quarantine, strict)
 
+    def ingest(self, every: str | None = None) -> None:
+        """Stage the new files in the landing folder; with ``every``, keep doing so."""
+        job = AutoIngest(self.root / "auto_ingest", self.staging)
+        arrivals = watch_folder(stream_session(self.root.spark), self.snapshots.folder, "*.json")
+        if every:
+            job.start(arrivals, every).awaitTermination()
+        else:
+            job.catch_up(arrivals)
+
     def nightly_load(self, tables: Iterable[str] = tuple(LOADS)) -> bool:
         """Apply what was staged since the last load. Returns False if there was nothing."""
         return Loader(self.warehouse, tables).run(self.staging.changes())
@@ -58,5 +70,6 @@ class Lake:
     ) -> None:
         """From the source to the published marts. After a stop at any layer, call it again."""
         self.refresher(source, strict).refresh(settings)
-        self.load_files(self.snapshots.files())
+        self.ingest()
+        self.nightly_load()
         self.publish()

@@ -1,7 +1,8 @@
 """Suggesting moves by item-to-item collaborative filtering.
 
-The model keeps, for each move, the moves that its creatures most often know as well. Scoring is a
-join with that table, so no creature is ever compared with every move or every other creature.
+A move's score for a creature is its popularity, raised by each own move whose creatures know it
+unusually often. The model keeps the few strongest such ties per move and scoring is a join with
+them, so no creature is ever compared with every move or every other creature.
 """
 
 import logging
@@ -21,17 +22,21 @@ log = logging.getLogger(__name__)
 
 LINK = ["creature_id", "move_id"]
 HIDE_EVERY = 10
-NEIGHBOURS_PER_MOVE = 10
-MIN_SHARED_CREATURES = 3
+TIES_PER_MOVE = 5
+MIN_SHARED_CREATURES = 5
+# How many imagined average creatures temper the ties of a rare move.
+SMOOTHING = 20
+# A creature's moves largely repeat each other's evidence, so each tie counts only in part.
+TIE_WEIGHT = 0.5
 # Votes are whole numbers of this size, so their sums do not depend on the order of the rows.
-VOTE_UNIT = 1e-9
+VOTE_UNIT = 1e-12
 
 
 def recommend_moves(links: DataFrame, limit: int = 10) -> Scored:
     """Suggest moves while a tenth of the links is hidden. The measure is the share recovered."""
     is_hidden = F.expr(f"(move_id % {HIDE_EVERY} + creature_id % {HIDE_EVERY}) % {HIDE_EVERY} = 0")
     suggestions = materialize(suggest_moves(links.where(~is_hidden), limit))
-    hidden = links.where(is_hidden).distinct().join(suggestions, LINK, "left")
+    hidden = links.where(is_hidden).distinct().join(suggestions.where(is_hidden), LINK, "left")
     recovered = hidden.selectExpr("try_divide(count(place), count(*))").first()[0]
     log.info("share of hidden links among the suggestions: %s", recovered)
     return Scored(suggestions, recovered)
@@ -40,49 +45,53 @@ def recommend_moves(links: DataFrame, limit: int = 10) -> Scored:
 def suggest_moves(links: DataFrame, limit: int = 10) -> DataFrame:
     """(creature_id, place, move_id, score) of the best moves that each creature lacks."""
     known = materialize(links.select(*LINK).distinct())
-    neighbours, fallback = run_together(
-        links.sparkSession,
-        [lambda: materialize(_neighbours(known)), lambda: _popular_moves(known, limit)],
+    creatures = materialize(known.groupBy("creature_id").agg(F.count("*").alias("moves")))
+    population = creatures.count()
+    ties, chart = run_together(
+        links.sparkSession, [lambda: _ties(known, population), lambda: _chart(known, population)]
     )
-    votes = known.toDF("creature_id", "known_move").join(neighbours, "known_move").drop("known_move")
+    votes = known.toDF("creature_id", "own_move").join(ties, "own_move").drop("own_move")
     vetoes = known.withColumn("vote", F.lit(None))
     best_first = Window.partitionBy("creature_id").orderBy(F.desc("score"), "move_id")
     return (
-        union_all([votes, fallback, vetoes])
+        union_all([votes, _popular_votes(creatures, chart, limit), vetoes])
         .groupBy(*LINK)
-        .agg((F.sum("vote") * VOTE_UNIT).alias("score"), F.bool_or(F.isnull("vote")).alias("is_known"))
-        .where("NOT is_known")
+        .agg((F.sum("vote") * VOTE_UNIT).alias("score"), F.expr("bool_or(vote IS NULL) AS is_own"))
+        .where("NOT is_own")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= limit)
         .selectExpr("creature_id", "bigint(place) AS place", "move_id", "score")
     )
 
 
-def _neighbours(known: DataFrame) -> DataFrame:
-    """(known_move, move_id, vote): the share of the first move's creatures that know the second."""
+def _ties(known: DataFrame, population: int) -> DataFrame:
+    """(own_move, move_id, vote): how much likelier the first move makes the second."""
     pairs = co_occurrences(known, "creature_id", "move_id", MIN_SHARED_CREATURES)
     both_ways = pairs.selectExpr(
-        """stack(2, item_a, item_b, support / support_a,
-                    item_b, item_a, support / support_b) AS (known_move, move_id, share)"""
+        f"support - support_a / {population} * support_b AS excess",
+        "stack(2, item_a, item_b, support_a, item_b, item_a, support_b) AS (own_move, move_id, n)",
     )
-    closest_first = Window.partitionBy("known_move").orderBy(F.desc("share"), "move_id")
-    return (
-        both_ways.withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("rank") <= NEIGHBOURS_PER_MOVE)
-        .selectExpr("known_move", "move_id", f"bigint(share / {VOTE_UNIT}) AS vote")
+    vote = f"bigint({TIE_WEIGHT} * excess / (n + {SMOOTHING}) / {VOTE_UNIT}) AS vote"
+    strongest_first = Window.partitionBy("own_move").orderBy(F.desc("excess"), "move_id")
+    return materialize(
+        both_ways.where("excess > 0")
+        .withColumn("rank", F.row_number().over(strongest_first))
+        .where(F.col("rank") <= TIES_PER_MOVE)
+        .selectExpr("own_move", "move_id", vote)
     )
 
 
-def _popular_moves(known: DataFrame, limit: int) -> DataFrame:
-    """Weak votes that fill up the suggestions of a creature whose moves have few neighbours.
+def _chart(known: DataFrame, population: int) -> DataFrame:
+    """Each move's ``share`` of all creatures, and its ``pos`` by that share."""
+    shares = known.groupBy("move_id").agg((F.count("*") / population).alias("share"))
+    return materialize(with_position(shares, [F.desc("share"), "move_id"]))
+
+
+def _popular_votes(creatures: DataFrame, chart: DataFrame, limit: int) -> DataFrame:
+    """Votes for the top of the chart, a little stronger for a creature that knows many moves.
 
     Of the ``limit + n`` most popular moves, a creature with n moves lacks at least ``limit``.
     """
-    knowers = known.groupBy("move_id").agg(F.count("*").alias("knowers"))
-    chart = with_position(knowers, [F.desc("knowers"), "move_id"])
-    creatures = known.groupBy("creature_id").agg(F.count("*").alias("moves"))
-    share = F.col("knowers") / creatures.agg(F.count("*")).scalar()
     offers = flatten_range(creatures, F.col("moves") + limit, "pos")
-    return offers.join(materialize(chart.withColumn("share", share)), "pos").selectExpr(
-        *LINK, f"bigint(share / (moves + 1) / {VOTE_UNIT}) AS vote"
-    )
+    vote = f"bigint(share * moves / (moves + 1) / {VOTE_UNIT}) AS vote"
+    return offers.join(chart, "pos").selectExpr(*LINK, vote)

@@ -28,9 +28,12 @@ def predict_missing_speed(stats: DataFrame) -> Scored:
         predicted = rows.withColumn("predicted_speed", F.lit(None).cast("double"))
     else:
         # A trace of ridge keeps the equations solvable when stats are collinear.
-        regression = LinearRegression(labelCol="speed", predictionCol="predicted_speed", regParam=1e-6)
+        regression = LinearRegression(
+            labelCol="speed", predictionCol="predicted_speed", regParam=1e-6
+        )
         predicted = regression.fit(training).transform(examples)
-    error = predicted.where("role = 'test'").selectExpr("avg(abs(predicted_speed - speed))").first()[0]
+    tests = predicted.where("role = 'test'")
+    error = tests.selectExpr("avg(abs(predicted_speed - speed))").first()[0]
     log.info("mean absolute error of the predicted speed on test rows: %s", error)
     return Scored(predicted.select("creature_id", "role", "speed", "predicted_speed"), error)
 

@@ -1,8 +1,8 @@
 """Predicting a creature's type from its moves and stats.
 
-The vocabulary of moves grows with the catalogue, so the model is itself a table: a sparse naive
-Bayes in which each feature votes for the few types it speaks for most. Fitting is a grouped
-count and predicting is a join.
+The vocabulary of moves grows with the catalogue, so the model is itself a table, in which each
+feature votes for the few types that it makes likeliest. Fitting is a grouped count and predicting
+is a join.
 """
 
 import logging
@@ -18,9 +18,8 @@ from faunaflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-FEATURE = ["family", "value"]
-STAT_BAND = 20
-VOTES_PER_FEATURE = 3
+FEATURE = ["is_move", "value"]
+VOTES_PER_FEATURE = 2
 # How many imagined creatures, typed like the average one, temper the evidence of a rare feature.
 SMOOTHING = 10
 
@@ -64,11 +63,13 @@ def predict_type(
 
 
 def _features(stats: DataFrame, links: DataFrame) -> DataFrame:
-    """Distinct (creature_id, family, value): family 0 to 5 is a band of that stat, -1 a move."""
-    bands = F.array(*(F.expr(f"{stat} DIV {STAT_BAND}") for stat in STATS))
-    banded = stats.select("creature_id", F.posexplode(bands).alias(*FEATURE))
-    moves = links.selectExpr("creature_id", "-1 AS family", "move_id AS value")
-    return moves.unionByName(banded.where("value IS NOT NULL")).distinct()
+    """Each creature's distinct moves and builds; a build is its highest and its lowest stat."""
+    values = F.array(*STATS)
+    highest, lowest = (F.array_position(values, end(values)) for end in (F.array_max, F.array_min))
+    build = (highest * len(STATS) + lowest).alias("value")
+    builds = stats.select("creature_id", F.lit(False).alias("is_move"), build).dropna()
+    moves = links.selectExpr("creature_id", "true AS is_move", "move_id AS value")
+    return moves.unionByName(builds).distinct()
 
 
 def _votes(features: DataFrame, training: DataFrame, priors: DataFrame) -> DataFrame:
@@ -85,10 +86,11 @@ def _votes(features: DataFrame, training: DataFrame, priors: DataFrame) -> DataF
         .count()
         .withColumn("holders", F.max("count").over(per_feature))
     )
-    lift = f"(count + {SMOOTHING} * prior) / (holders + {SMOOTHING}) / prior"
+    # A difference, unlike a ratio, does not let one stray creature speak for a rare type.
+    gain = f"(count - holders * prior) / (holders + {SMOOTHING})"
     return (
         counts.join(priors, "type_id")
-        .selectExpr(*FEATURE, "type_id", f"bigint(1e6 * ln({lift})) AS weight")
+        .selectExpr(*FEATURE, "type_id", f"bigint(1e9 * {gain}) AS weight")
         .withColumn("rank", F.row_number().over(per_feature.orderBy(F.desc("weight"), "type_id")))
         .where(f"rank <= {VOTES_PER_FEATURE} AND weight > 0")
         .drop("rank")

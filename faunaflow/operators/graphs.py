@@ -33,10 +33,14 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
         moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         edges = _simplified(moved.select("new_a", "new_b").toDF("a", "b"))
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long"))
+    labels = materialize(
+        edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
+    )
     for merge in reversed(merges):
         labelled = merge.join(labels.toDF("target", "component"), "target", "left")
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, target) AS component"))
+        labels = materialize(
+            labelled.selectExpr("node", "coalesce(component, target) AS component")
+        )
     return labels
 
 

@@ -74,7 +74,7 @@ def _slice_borders(pieces: DataFrame, key: str) -> DataFrame:
     """
     in_order = Window.partitionBy(key).orderBy(SLICE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(key).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc(SLICE))
     piece = F.struct("value", "valid_from", "valid_to", "records")
     slices = pieces.groupBy(key, SLICE).agg(
         F.min_by(piece, "piece_no").alias("head"),
@@ -95,11 +95,12 @@ def _slice_borders(pieces: DataFrame, key: str) -> DataFrame:
             F.expr("if(continued = 1, head.valid_to, head.valid_from)").alias("start"),
         ),
     )
+    runs_before = F.sum(F.expr("pieces - continued")).over(earlier)
     return placed.withColumn("next_run", F.min(first_new_run).over(later)).select(
         key,
         SLICE,
         "continued",
-        F.coalesce(F.sum(F.expr("pieces - continued")).over(earlier), F.lit(0)).alias("runs_before"),
+        F.coalesce(runs_before, F.lit(0)).alias("runs_before"),
         F.col("next_run.start").alias("next_start"),
-        F.expr("coalesce(next_run.place, all_records) - records_before - records").alias("overhang"),
+        F.expr("coalesce(next_run.place, all_records) - records_before - records AS overhang"),
     )

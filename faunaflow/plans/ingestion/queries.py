@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow.ingest import drift, normalize
-from faunaflow.ingest.refresh import validate_entries
+from faunaflow.ingest.entries import validate_entries
 from faunaflow.ingest.snapshots import INHERITED, in_snapshot_order
 from faunaflow.plans.workspace import new_lake, run_report
 from faunaflow.schemas import DOCUMENT_RESOURCES, RESOURCES
@@ -60,9 +60,14 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the source into fresh snapshots; each landed record with its number of list items."""
-    lake = new_lake(spark)
-    lake.refresher(Dataset(spark, data_dir).source()).refresh({"copy": "True"})
+    """Copy the dataset's source into fresh snapshots; one row per landed record."""
+    return copy_source(Dataset(spark, data_dir).source())
+
+
+def copy_source(source: catalogue.Source) -> DataFrame:
+    """Copy any source into fresh snapshots; each landed record with its number of list items."""
+    lake = new_lake(source.spark)
+    lake.refresher(source).refresh({"copy": "True"})
     records = lake.snapshots.records(["id", "name", "moves", "creature_species"])
     items = F.array_size(F.coalesce("moves", "creature_species")).cast("long")
     counted = records.withColumn("item_count", items).drop("moves", "creature_species")

@@ -17,7 +17,8 @@ def auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landed files as they arrive in a folder; one row per staged file."""
     lake = new_lake(spark)
     job = AutoIngest(lake.root / "auto_ingest", lake.staging)
-    replay_files(Dataset(spark, data_dir).read("landed_files"), lake.root / "arrivals", job.catch_up)
+    archive = Dataset(spark, data_dir).read("landed_files")
+    replay_files(archive, lake.root / "arrivals", job.catch_up)
     return lake.staging.inventory()
 
 

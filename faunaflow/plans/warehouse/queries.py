@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow.functions.arrays import row_total
+from faunaflow.lake import Lake
 from faunaflow.operators.joins import lookup_key, union_all
 from faunaflow.operators.versions import latest_version
 from faunaflow.plans.workspace import new_lake, run_report
@@ -79,6 +80,11 @@ def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "type_history").pending_lookups()
 
 
+def quarantined_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files that a load sets aside because they hold no JSON array."""
+    return _load(spark, data_dir, "species", "types", "moves").quarantine.read()
+
+
 def lookup_move_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged move name swapped for its stored keys; unknown names give no row."""
     data = Dataset(spark, data_dir)
@@ -105,8 +111,12 @@ def sync_creature_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_duplicate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table after merging the moves that share a name."""
-    lake = new_lake(spark, stored=Dataset(spark, data_dir).stored_paths())
-    return merges.merge_duplicate_moves(lake.warehouse)
+    return merges.merge_duplicate_moves(_stored_lake(spark, data_dir).warehouse)
+
+
+def merge_duplicate_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creature table after merging the species that share a name."""
+    return merges.merge_duplicate_species(_stored_lake(spark, data_dir).warehouse)
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,15 +190,19 @@ def source_to_total_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.catalog.read(marts.TOTAL_STATS)
 
 
+def _stored_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake whose warehouse starts out with the dataset's stored tables."""
+    return new_lake(spark, stored=Dataset(spark, data_dir).stored_paths())
+
+
 def _open(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
-    """The pending changes, and a warehouse that starts out with the stored tables."""
-    data = Dataset(spark, data_dir)
-    return data.read("staged_changes"), new_lake(spark, stored=data.stored_paths()).warehouse
+    """The pending changes and the warehouse that they are meant for."""
+    return Dataset(spark, data_dir).read("staged_changes"), _stored_lake(spark, data_dir).warehouse
 
 
-def _load(spark: SparkSession, data_dir: str, table: str) -> Loader:
+def _load(spark: SparkSession, data_dir: str, *tables: str) -> Loader:
     changes, warehouse = _open(spark, data_dir)
-    loader = Loader(warehouse, [table])
+    loader = Loader(warehouse, tables)
     loader.run(changes)
     return loader
 
@@ -198,7 +212,7 @@ def _inserted(loader: Loader, table: str) -> DataFrame:
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
-    lake = new_lake(spark, stored=Dataset(spark, data_dir).stored_paths())
+    lake = _stored_lake(spark, data_dir)
     lake.catalog.publish(lake.warehouse, [mart])
     return lake.catalog.read(mart)
 

@@ -56,38 +56,43 @@ def paged_listing(
     starts = {resource: (offsets or {}).get(resource, 0) for resource in known_resources(resources)}
     if not 0 < page_size <= PAGE_SIZE or min(starts.values()) < 0:
         raise ValueError(f"need offsets of 0 or more and a page size from 1 to {PAGE_SIZE}")
-    requests = union_all(
-        source.spark.range(min(starts[resource], total), total, page_size).select(
+    requests = page_requests(source.spark, source.counts(list(starts)), starts, page_size)
+    pages = source.pages(requests).withColumn("page", F.from_json("body", LISTING_PAGE))
+    failure = F.raise_error(F.format_string("bad %s page at offset %d", "resource", "start"))
+    is_whole = F.array_size("page.results") == F.col("size")
+    results = F.when(is_whole, F.col("page.results")).otherwise(failure)
+    return pages.select("*", F.posexplode(results).alias("index", "entry")).selectExpr(
+        "resource", "start + index AS pos", "entry.name", "entry.url", "page.count AS source_count"
+    )
+
+
+def page_requests(
+    spark: SparkSession, totals: Mapping[str, int], offsets: Mapping[str, int], page_size: int
+) -> DataFrame:
+    """The (resource, start, size) of the pages that cover each listing from its offset on."""
+    return union_all(
+        spark.range(min(offsets[resource], total), total, page_size).select(
             F.lit(resource).alias("resource"),
             F.col("id").alias("start"),
             F.least(F.lit(page_size), total - F.col("id")).alias("size"),
         )
-        for resource, total in source.counts(list(starts)).items()
-    )
-    pages = source.pages(requests).withColumn("page", F.from_json("body", LISTING_PAGE))
-    results = F.when(F.array_size("page.results") == F.col("size"), F.col("page.results")).otherwise(
-        F.raise_error(F.format_string("bad %s page at offset %d", "resource", "start"))
-    )
-    return pages.select("*", F.posexplode(results).alias("index", "entry")).selectExpr(
-        "resource", "start + index AS pos", "entry.name", "entry.url", "page.count AS source_count"
+        for resource, total in totals.items()
     )
 
 
 def fetch_documents(
     entries: DataFrame, source: Source, rate_limit: float | None = None
 ) -> DataFrame:
-    """Add ``found``, ``body`` and ``status`` to listing entries; a failed request affects one row.
+    """Add ``found``, ``body`` and ``status`` to entries. A failed request affects no other.
 
     The status is ``missing`` if nothing was served, ``invalid`` if that was not JSON, else ``ok``.
     ``rate_limit`` defaults to the source's own. Found and missing entries are joined separately
     because, unlike an outer join, an inner join can broadcast a short list of entries.
     """
     served = source.documents(entries.select("resource", "url"), rate_limit or source.rate_limit)
-    found = entries.join(served, "url").withColumn("found", F.lit(True))
-    missing = entries.join(served, "url", "left_anti").withColumn("found", F.lit(False))
-    status = (
-        F.when(~F.col("found"), "missing")
-        .when(F.isnull(parse_strict("body")), "invalid")
-        .otherwise("ok")
+    status = F.when(F.isnull(parse_strict("body")), "invalid").otherwise("ok")
+    found = entries.join(served.withColumns({"found": F.lit(True), "status": status}), "url")
+    missing = entries.join(served, "url", "left_anti").withColumns(
+        {"found": F.lit(False), "status": F.lit("missing")}
     )
-    return found.unionByName(missing, allowMissingColumns=True).withColumn("status", status)
+    return found.unionByName(missing, allowMissingColumns=True)

@@ -41,7 +41,8 @@ def watch_folder(
     spark: SparkSession, folder: Folder, pattern: str = "*", files_per_batch: int | None = None
 ) -> DataFrame:
     """``scan_folder`` as a stream of files in order of arrival."""
-    reader = _whole_files(spark.readStream, pattern)
+    # By default Spark would pass over a file that was written a week before it was moved here.
+    reader = _whole_files(spark.readStream, pattern).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_landed(reader.load(folder.create().path), folder)

@@ -36,7 +36,8 @@ class MirrorSource(Source):
 
     def pages(self, requests: DataFrame) -> DataFrame:
         wanted = requests.selectExpr("*", "explode(sequence(start, start + size - 1)) AS pos")
-        ordered = F.sort_array(F.collect_list(F.struct("pos", F.struct("name", "url").alias("entry"))))
+        entry = F.struct("name", "url").alias("entry")
+        ordered = F.sort_array(F.collect_list(F.struct("pos", entry)))
         page = F.struct(F.max("source_count").alias("count"), ordered["entry"].alias("results"))
         return (
             # A request stands for up to a page of rows, which Spark's size estimate misses.

@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from faunaflow.storage.folder import Folder
 
 
+def arrow_uri(folder: Folder) -> str:
+    """The folder's address as Arrow's file systems spell it, for use inside tasks."""
+    return quote(re.sub(r"^s3[an]:", "s3:", folder.qualified), safe="/:@")
+
+
 def write_files(files: DataFrame, folder: Folder) -> int:
     """Write each row's ``content`` to its ``file_path`` inside ``folder``; return the file count.
 
     The tasks write in parallel. A file is written under a hidden name and renamed when whole, so
     a task that is lost and run again leaves nothing half-written in sight.
     """
-    uri = quote(re.sub(r"^s3[an]:", "s3:", folder.create().qualified), safe="/:@")
+    uri = arrow_uri(folder.create())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)

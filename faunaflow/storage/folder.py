@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers skip names that begin with an underscore, so unfinished output waits here.
 DRAFTS = "_drafts"
@@ -76,5 +76,10 @@ class ScratchFolder(Folder):
     def inside(cls, parent: Folder) -> "ScratchFolder":
         return cls(parent.spark, (parent / f"faunaflow_{uuid.uuid4().hex}").path)
 
+    def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
+        """Fill the folder. It needs no success marker, as nobody reads it before this returns."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partition_by).parquet(self.path)
+
     def remove(self) -> None:
         self._files.delete(self._location, True)

@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_workspace(spark)
     if (written := _written.get()) is not None:
         written.append(folder)
-    rows.write.parquet(folder.path)
+    folder.write_parquet(rows)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

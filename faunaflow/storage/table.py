@@ -95,7 +95,7 @@ class Table:
     def draft(self, rows: DataFrame) -> Folder:
         """Write rows where no reader sees them, for one of the ``commit`` methods to publish."""
         draft = self.folder.new_draft()
-        rows.select(*self.schema.names).to(self.schema).write.parquet(draft.path)
+        draft.write_parquet(rows.select(*self.schema.names).to(self.schema))
         return draft
 
     def commit_append(self, draft: Folder, batch: int | None = None) -> int:

@@ -121,7 +121,8 @@ class TopTotalStats(AggregatingJob):
             contenders = self.totals.read()
         order = [F.desc("total_stats"), "creature_id"]
         top = contenders.where("total_stats IS NOT NULL").orderBy(*order).limit(self.size)
-        self.board.replace(top.withColumn("place", F.row_number().over(Window.orderBy(order))), batch)
+        place = F.row_number().over(Window.orderBy(*order))
+        self.board.replace(top.withColumn("place", place), batch)
 
     def result(self) -> DataFrame:
         return self.board.read().orderBy("place")

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from faunaflow.functions.arrays import or_empty
 from faunaflow.operators.flatten import flatten_array
-from faunaflow.operators.joins import lookup
+from faunaflow.operators.joins import lookup, matching
 from faunaflow.operators.keys import first_per_key
 from faunaflow.operators.versions import collapse_runs
 from faunaflow.schemas import LONG, TEXT, TIME, struct_of
@@ -81,17 +81,18 @@ class LateSpecies(AggregatingJob):
                     WHEN species_change_id IS NOT NULL THEN 'late'
                     ELSE 'waiting' END"""
         )
-        matched = lookup(concerned, self._known_species(), "species_name", "left")
+        matched = lookup(concerned, self._known_species(concerned), "species_name", "left")
         self.matches.upsert(matched.withColumn("state", state), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _known_species(self) -> DataFrame:
+    def _known_species(self, creatures: DataFrame) -> DataFrame:
         stored = self.stored_species.selectExpr("species_name", "true AS is_stored")
         listed = self.sightings.log.read().selectExpr("listed_name AS species_name", "seen_in")
+        known = stored.unionByName(listed, allowMissingColumns=True)
         return (
-            stored.unionByName(listed, allowMissingColumns=True)
+            matching(known, creatures, ["species_name"])
             .groupBy("species_name")
             .agg(F.max("is_stored").alias("is_stored"), F.min("seen_in").alias("species_change_id"))
         )
@@ -108,7 +109,9 @@ class RecordVersions(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.observations = Table(folder / "observations", OBSERVATION)
-        self.versions = KeyedTable(folder / "versions", RECORD_VERSION, ["creature_id", "version_no"])
+        self.versions = KeyedTable(
+            folder / "versions", RECORD_VERSION, ["creature_id", "version_no"]
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         records = staged_creatures(stream, ["name", "species", "stats"])

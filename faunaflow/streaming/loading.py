@@ -26,7 +26,11 @@ class AutoIngest(StreamJob):
         self.staging = staging
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.staging.stage(rows)
+        # Staging looks at the paths before the contents; this keeps it from opening files twice.
+        try:
+            self.staging.stage(rows.persist())
+        finally:
+            rows.unpersist()
 
 
 class WarehouseLoad(StreamJob):
@@ -62,8 +66,9 @@ class ChangeConsumer(StreamJob):
             "count_if(is_insert) AS insert_rows",
             "sum(records) AS record_count",
             "max(change_id) AS last_change_id",
-        )
-        self.receipts.append(receipt, batch)
+        ).toArrow()
+        if receipt["rows_seen"][0].as_py():
+            self.receipts.append(self.folder.spark.createDataFrame(receipt), batch)
 
 
 class ChangeConsumers:

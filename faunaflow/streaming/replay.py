@@ -27,7 +27,7 @@ def replay_changes(
     """Feed a table of changes to ``catch_up`` as a stream, in ``change_id`` order."""
     draft = folder.new_draft()
     numbered = changes.withColumn(INSTALMENT, _instalment(changes, F.col("change_id"), instalments))
-    numbered.write.partitionBy(INSTALMENT).parquet(draft.path)
+    draft.write_parquet(numbered, INSTALMENT)
     reader = stream_session(folder.spark).readStream.schema(changes.schema)
     stream = reader.option("recursiveFileLookup", True).parquet(folder.path)
     for _ in _deliver(draft, folder):

@@ -22,7 +22,8 @@ class Cursor:
     def pending(self, changes: DataFrame) -> DataFrame:
         """The changes beyond the cursor. The filter reaches the scan and skips consumed files."""
         for resource, last_id in self.position().items():
-            changes = changes.where((F.col("resource") != resource) | (F.col("change_id") > last_id))
+            is_consumed = (F.col("resource") == resource) & (F.col("change_id") <= last_id)
+            changes = changes.where(~is_consumed)
         return changes
 
     def advance(self, last_ids: Mapping[str, int]) -> None:

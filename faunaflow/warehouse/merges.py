@@ -7,11 +7,12 @@ previous version whole.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.operators.joins import lookup, unseen
+from faunaflow.operators.joins import lookup, matching, not_stored
 from faunaflow.operators.keys import assign_keys, last_per_key, smallest_keys
 from faunaflow.schemas import LONG, TEXT
 from faunaflow.sources.records import FEED_ORDER, staged_records
 from faunaflow.storage.scratch import materialize
+from faunaflow.storage.table import Table
 from faunaflow.warehouse.loads import held_moves, move_rows, stat_rows
 from faunaflow.warehouse.tables import Warehouse
 
@@ -26,7 +27,8 @@ def upsert_stats(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     stored = warehouse.read("stats")
     edits = materialize(stat_rows(_latest_records(changes, "stats")))
-    known = stored.select("creature_id", F.lit("replaced").alias("outcome")).distinct()
+    replaced = matching(stored, edits, ["creature_id"])
+    known = replaced.select("creature_id", F.lit("replaced").alias("outcome")).distinct()
     merged = edits.join(known, "creature_id", "left").fillna({"outcome": "inserted"})
     kept = stored.join(edits, "creature_id", "left_anti").withColumn("outcome", F.lit("kept"))
     return warehouse["stats"].widened(outcome=TEXT).replace(merged.unionByName(kept))
@@ -48,36 +50,48 @@ def sync_creature_moves(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     # New keys also stay clear of dangling links, which would otherwise acquire a name.
     used_keys = moves.select("move_id").unionByName(links.select("move_id"))
-    new_names = unseen(added.select("move_name").distinct(), moves, ["move_name"])
+    new_names = not_stored(added.select("move_name").distinct(), moves, ["move_name"])
     warehouse["moves"].append(assign_keys(new_names, used_keys, "move_name", "move_id"))
 
     keys = smallest_keys(warehouse.read("moves"), "move_name", "move_id")
     new_links = lookup(added, keys, "move_name").select(*LINK)
-    warehouse["creature_moves"].replace(links.join(removed, LINK, "left_anti").unionByName(new_links))
+    kept_links = links.join(removed, LINK, "left_anti")
+    warehouse["creature_moves"].replace(kept_links.unionByName(new_links))
     kind = "if(wanted, 'added', 'removed') AS change_kind"
     return edits.selectExpr(*NAMED_LINK, kind).distinct()
 
 
 def merge_duplicate_moves(warehouse: Warehouse) -> DataFrame:
-    """Keep the smallest key of each move name and point all links at it.
+    """Keep the smallest key of each move name and point all links at it; return the links."""
+    return _merge_namesakes(warehouse["moves"], warehouse["creature_moves"], "move_name", "move_id")
 
-    Returns the rewritten links with ``source_rows``, the number of old rows behind each. The links
-    are published first, so none dangles if the job stops between the two tables.
+
+def merge_duplicate_species(warehouse: Warehouse) -> DataFrame:
+    """Keep the smallest key of each species name and point all creatures at it; return these."""
+    species, creatures = warehouse["species"], warehouse["creatures"]
+    return _merge_namesakes(species, creatures, "species_name", "species_id")
+
+
+def _merge_namesakes(dimension: Table, child: Table, name: str, key: str) -> DataFrame:
+    """The child's distinct rewritten rows, each with the number of ``source_rows`` behind it.
+
+    The child is published first, so none of its keys dangles if the job stops in between.
     """
-    moves = warehouse.read("moves")
-    survivors = smallest_keys(moves, "move_name", "move_id").toDF("move_name", "survivor")
+    members = dimension.read()
+    survivors = smallest_keys(members, name, key).toDF(name, "survivor")
     merged_away = materialize(
-        lookup(moves, survivors, "move_name").where("move_id <> survivor").drop("move_name")
+        lookup(members, survivors, name).where(f"{key} <> survivor").select(key, "survivor")
     )
     rewritten = (
-        warehouse.read("creature_moves")
-        .join(merged_away, "move_id", "left")
-        .groupBy(F.coalesce("survivor", "move_id").alias("move_id"), "creature_id")
+        child.read()
+        .join(merged_away, key, "left")
+        .withColumn(key, F.coalesce("survivor", key))
+        .groupBy(*child.schema.names)
         .agg(F.count("*").alias("source_rows"))
     )
-    links = warehouse["creature_moves"].widened(source_rows=LONG).replace(rewritten)
-    warehouse["moves"].replace(moves.join(merged_away, "move_id", "left_anti"))
-    return links
+    written = child.widened(source_rows=LONG).replace(rewritten)
+    dimension.replace(members.join(merged_away, key, "left_anti"))
+    return written
 
 
 def _latest_records(changes: DataFrame, field: str) -> DataFrame:

@@ -40,7 +40,7 @@ class Warehouse:
         return dict.fromkeys(self.tables, 0) | dict(names.groupBy("name").count().collect())
 
     def creature_overview(self) -> DataFrame:
-        """Each loaded creature with its species, stat total and numbers of moves and history rows."""
+        """Each creature with its species, stat total and numbers of moves and history rows."""
 
         def rows_per_creature(table: str, name: str) -> DataFrame:
             return self.read(table).groupBy("creature_id").agg(F.count("*").alias(name))

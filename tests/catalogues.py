@@ -61,12 +61,33 @@ GENERATIONS = [
     {"id": 2, "creature_species": ["owl"]},
     {"id": 9, "creature_species": ["nova"]},
 ]
-TYPE_IDS = {"normal": 1, "grass": 2, "poison": 3, "fairy": 4, "electric": 5, "steel": 6, "unknown": 99}
-TYPES = [{"id": id, "name": name} for name, id in TYPE_IDS.items()]
+TYPE_NAMES = ["normal", "grass", "poison", "fairy", "electric", "steel", "unknown"]
+TYPES = [{"id": id, "name": name} for id, name in zip([1, 2, 3, 4, 5, 6, 99], TYPE_NAMES)]
 CREATURES = [
-    record(1, "sprout", "sprout", [45, 49, 49, 65, 65, 45], ["tackle", "vine"], {0: ["grass", "poison"]}),
-    record(2, "puff", "puff", [70, 45, 48, 60, 65, 35], ["tackle", "sing"], {0: ["normal"], 6: ["fairy"]}),
-    record(3, "magnet", "magnet", [25, 35, 70, 95, 55, 45], ["tackle", "spark"], {0: ["electric"], 2: ["electric", "steel"]}),
+    record(
+        1,
+        "sprout",
+        "sprout",
+        [45, 49, 49, 65, 65, 45],
+        ["tackle", "vine"],
+        {0: ["grass", "poison"]},
+    ),
+    record(
+        2,
+        "puff",
+        "puff",
+        [70, 45, 48, 60, 65, 35],
+        ["tackle", "sing"],
+        {0: ["normal"], 6: ["fairy"]},
+    ),
+    record(
+        3,
+        "magnet",
+        "magnet",
+        [25, 35, 70, 95, 55, 45],
+        ["tackle", "spark"],
+        {0: ["electric"], 2: ["electric", "steel"]},
+    ),
     record(4, "owl", "owl", [60, 30, 30], [], {0: ["normal"]}),
     record(5, "nova", "nova", [53] * 6, ["sing"], {0: ["grass"]}),
     record(6, "stray", "missing", [10] * 6, ["tackle"], {0: ["normal"]}),
@@ -77,7 +98,17 @@ UNREADABLE = [None, "", " \n", "404 Not Found", '[{"id": 1}] x', '[{"id": 2}]]',
 WITHOUT_RECORDS = ["[]", "null", '"text"', '{"id": 4, "name": "root object"}']
 WRONG_VALUES = [None, 7, -2, 1.5, True, "", "12", "007", "-3", " 5", "6\n", 2**70, [], [None], {}]
 NAMES = ["", " ", "a", "A", "a ", "é", "é", "￮", "😀", 'q"\\,', "12", "null", "x" * 400]
-ODD_FOLDERS = ["", "/", "../", "_tmp/", ".a//", "a b+%41:[*]~/", "é😀/", "x" * 600 + "/", "type.json/"]
+ODD_FOLDERS = [
+    "",
+    "/",
+    "../",
+    "_tmp/",
+    ".a//",
+    "a b+%41:[*]~/",
+    "é😀/",
+    "x" * 600 + "/",
+    "type.json/",
+]
 
 
 def write_dataset(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -118,7 +149,9 @@ class _OddCatalogue:
     def source(self) -> dict[str, list[tuple]]:
         rng, bodies = self.rng, {}
         for id in self.ids:
-            past = [(rng.randint(0, 5), self._some(self.types, 2)) for _ in range(rng.randint(0, 3))]
+            past = [
+                (rng.randint(0, 5), self._some(self.types, 2)) for _ in range(rng.randint(0, 3))
+            ]
             fields = (rng.choice(NAMES), rng.choice(self.species), self._stats())
             lists = (self._some(self.moves, 4), self._some(self.types, 2), past)
             creature = document(rng.choice([id, id, 5]), *fields, *lists)
@@ -143,7 +176,13 @@ class _OddCatalogue:
     def files(self) -> dict[str, list[tuple]]:
         rng, resources = self.rng, ("creature", "generation", "type")
         landed = {f"{at}{name}.json": self._file(name) for at in ODD_FOLDERS for name in resources}
-        for name in ("Creature.JSON", "old_type.json", "habitat.json", "creature.json\n", "_SUCCESS"):
+        for name in (
+            "Creature.JSON",
+            "old_type.json",
+            "habitat.json",
+            "creature.json\n",
+            "_SUCCESS",
+        ):
             landed[f"other/{name}"] = self._file("creature")
         for n, text in enumerate(UNREADABLE + WITHOUT_RECORDS):
             landed[f"bad/{n}/{rng.choice(resources)}.json"] = text
@@ -169,15 +208,21 @@ class _OddCatalogue:
         ids, generations = [-5, *self.ids[30:], *range(200, 230)], [None, -1, 0, 1, 2, 3, 8, 9]
         links = [(move, id) for id in ids for move in rng.sample(range(1, 12), rng.randint(0, 10))]
         repeatable = {
-            "stored_types": [(rng.randint(1, 6), rng.choice([None, *self.types[:4]])) for _ in range(7)],
-            "stored_creatures": [(id, self._name(40), rng.randint(1, 18)) for id in rng.choices(ids, k=90)],
+            "stored_types": [
+                (rng.randint(1, 6), rng.choice([None, *self.types[:4]])) for _ in range(7)
+            ],
+            "stored_creatures": [
+                (id, self._name(40), rng.randint(1, 18)) for id in rng.choices(ids, k=90)
+            ],
             "stored_stats": [(id, *self._stats()) for id in rng.choices(ids, k=90)],
             "stored_type_history": [
                 (rng.randint(1, 11), id, rng.choice(generations)) for id in rng.choices(ids, k=300)
             ],
             "stored_creature_moves": links + [(rng.randint(12, 22), id) for id in ids[::2]],
         }
-        return {name: rows + rng.choices(rows, k=len(rows) // 4) for name, rows in repeatable.items()} | {
+        for rows in repeatable.values():
+            rows += rng.choices(rows, k=len(rows) // 4)
+        return repeatable | {
             "stored_species": [
                 (id, rng.choice([None, *self.species[:8]]), rng.choice(generations))
                 for id in range(1, 13)
@@ -186,15 +231,18 @@ class _OddCatalogue:
         }
 
     def _file(self, resource: str) -> str:
-        rng = self.rng
-        return self._text([self._damaged(self._record(resource), 0.04) for _ in range(rng.randint(1, 14 if resource == "creature" else 2))])
+        count = self.rng.randint(1, 14 if resource == "creature" else 2)
+        return self._text([self._damaged(self._record(resource), 0.04) for _ in range(count)])
 
     def _record(self, resource: str) -> dict:
         rng = self.rng
         if resource == "type":
             return {"id": rng.randint(1, 14), "name": rng.choice(self.types[:-1])}
         if resource == "generation":
-            return {"id": rng.choice([None, 0, 1, 2, 3, 9]), "creature_species": self._some(self.species, 4)}
+            return {
+                "id": rng.choice([None, 0, 1, 2, 3, 9]),
+                "creature_species": self._some(self.species, 4),
+            }
         keys = rng.sample(["0", "0", "2", "02", "3", "10", "x", "-1", ""], rng.randint(0, 3))
         versions = {key: self._some(self.types, 3) for key in keys}
         if rng.random() < 1 / 3:
@@ -212,7 +260,9 @@ class _OddCatalogue:
         return [self._damaged(v, rate) for v in value] if isinstance(value, list) else value
 
     def _text(self, value: object) -> str:
-        return json.dumps(value, indent=self.rng.choice([None, 1]), ensure_ascii=self.rng.random() < 0.5)
+        return json.dumps(
+            value, indent=self.rng.choice([None, 1]), ensure_ascii=self.rng.random() < 0.5
+        )
 
     def _some(self, values: list, most: int) -> list:
         return self.rng.choices(values, k=self.rng.randint(0, most))

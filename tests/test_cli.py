@@ -1,6 +1,7 @@
 """A day in the life of a deployment, through the command line."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from faunaflow.cli import main
 from faunaflow.sources.dataset import Dataset
@@ -11,7 +12,10 @@ from tests.support import Stopped, assert_rows
 
 @pytest.fixture
 def mirror(tmp_path_factory) -> str:
-    documents = [document(1, "puff", stats=[7] * 6, types=["normal"]), document(2, "stray", "missing")]
+    documents = [
+        document(1, "puff", stats=[7] * 6, types=["normal"]),
+        document(2, "stray", "missing"),
+    ]
     return write_dataset(tmp_path_factory.mktemp("mirror"), source_tables(documents))
 
 
@@ -21,7 +25,9 @@ def test_from_the_source_to_a_report(spark, tmp_path, mirror, capsys):
         return capsys.readouterr().out
 
     assert run("daily-check", "--mirror", mirror).startswith("missing {'creature': 2")
-    assert "'type': 1" in run("refresh", "--mirror", mirror, "--set", "copy=True", "--resources", "type")
+    assert "'type': 1" in run(
+        "refresh", "--mirror", mirror, "--set", "copy=True", "--resources", "type"
+    )
     run("compact", "--records-per-file", "1")
     run("ingest")
     counts = run("nightly-load")
@@ -36,7 +42,7 @@ def test_the_whole_flow_can_be_restarted_at_any_layer(spark, lake, mirror, stop_
     source = Dataset(spark, mirror).source()
     for layer in ("/landing/", "/staging/generation/", "/warehouse/creatures/"):
         stop_at(layer)
-        with pytest.raises(Stopped):
+        with pytest.raises((Stopped, StreamingQueryException), match=layer):
             lake.run_all(source)
     lake.run_all(source)
     assert_rows(lake.catalog.read(TOTAL_STATS), [(1, "puff", 42)])

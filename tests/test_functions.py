@@ -29,13 +29,37 @@ def assert_maps(spark, expression, cases: dict) -> None:
 
 def test_only_one_whole_json_value_parses(spark):
     valid = ["[1]", " \n{} ", "null", '"a"', "0"]
-    invalid = [None, "", " ", "404 Not Found", "[1] x", "[1][2]", "[1]]", "1,2", "[1,]", "['a']", "[NaN]"]
+    invalid = [
+        None,
+        "",
+        " ",
+        "404 Not Found",
+        "[1] x",
+        "[1][2]",
+        "[1]]",
+        "1,2",
+        "[1,]",
+        "['a']",
+        "[NaN]",
+    ]
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     assert_maps(spark, F.isnotnull(parse_strict("text")), cases)
 
 
 def test_whole_numbers_and_quoted_digits_read_as_integers(spark):
-    others = ["1.5", "1e2", "true", "null", '""', '"-3"', '" 5"', '"6\\n"', '"٣"', str(2**63), "[1]"]
+    others = [
+        "1.5",
+        "1e2",
+        "true",
+        "null",
+        '""',
+        '"-3"',
+        '" 5"',
+        '"6\\n"',
+        '"٣"',
+        str(2**63),
+        "[1]",
+    ]
     cases = {"7": 7, "-7": -7, '"007"': 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys(others)
     assert_maps(spark, read_as(parse_strict("text"), LONG), cases)
 
@@ -43,7 +67,10 @@ def test_whole_numbers_and_quoted_digits_read_as_integers(spark):
 def test_a_value_of_the_wrong_kind_spoils_only_itself(spark):
     schema = struct_of(name=TEXT, tags=ArrayType(TEXT))
     cases = {
-        '{"name": 5, "tags": ["a", 1, null, ["b"], "\\u00e9"]}': (None, ("a", None, None, None, "é")),
+        '{"name": 5, "tags": ["a", 1, null, ["b"], "\\u00e9"]}': (
+            None,
+            ("a", None, None, None, "é"),
+        ),
         '{"Name": "x", "tags": "[]"}': (None, None),
         '["not an object"]': None,
     }
@@ -99,7 +126,9 @@ def test_short_lists_give_null_columns_and_a_null_total(spark):
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 5), max_size=5), min_size=10, max_size=30))
 def test_past_types_become_valid_from_versions(spark, histories):
-    rows = [(ends, [[f"past {n}"] for n in range(len(ends))]) for ends in [[5, 5], [6, 2], *histories]]
+    rows = [
+        (ends, [[f"past {n}"] for n in range(len(ends))]) for ends in [[5, 5], [6, 2], *histories]
+    ]
     versions = versions_from_past(F.col("ends"), F.col("past"), F.lit(["now"]))
     result = frame(spark, rows, "ends array<long>, past array<array<string>>").select("*", versions)
     for ends, past, actual in plain(result.collect()):

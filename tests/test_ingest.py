@@ -4,8 +4,9 @@ import json
 
 import pytest
 
+from faunaflow.ingest.entries import validate_entries
 from faunaflow.ingest.quarantine import RejectedEntries
-from faunaflow.ingest.refresh import validate_entries, wants_full_copy
+from faunaflow.ingest.refresh import wants_full_copy
 from faunaflow.ingest.snapshots import in_snapshot_order
 from faunaflow.ingest.staging import QUARANTINE
 from faunaflow.plans.ingestion.queries import compact_snapshots
@@ -51,13 +52,17 @@ def landed_values() -> dict[str, tuple[str, object]]:
     return values
 
 
-@pytest.mark.parametrize("settings", [None, {}, {"copy": "true"}, {"copy": True}, {"copy": "True "}])
+@pytest.mark.parametrize(
+    "settings", [None, {}, {"copy": "true"}, {"copy": True}, {"copy": "True "}]
+)
 def test_only_the_exact_setting_asks_for_a_full_copy(settings):
     assert wants_full_copy(FULL) and not wants_full_copy(settings)
 
 
 def test_a_document_lands_in_the_record_layout(spark, lake):
-    puff = document(2, "puff", "puff", CREATURES[1]["stats"], ["tackle", "sing"], ["fairy"], [(5, ["normal"])])
+    puff = document(
+        2, "puff", "puff", CREATURES[1]["stats"], ["tackle", "sing"], ["fairy"], [(5, ["normal"])]
+    )
     puff["moves"][1:1] = [{"move": {}}, {}]
     lake.refresher(WatchedSource(spark, [puff | {"height": 6}])).refresh()
     assert {row.resource: json.loads(row.content) for row in lake.snapshots.files().collect()} == {
@@ -149,7 +154,12 @@ def test_chunks_report_their_first_and_last_ids(spark, lake):
 
 
 def test_staging_takes_each_file_once_even_after_a_stop(spark, lake, stop_at):
-    contents = {"a/creature.json": "[1]", "b/creature.json": "[1]", "a/type.json": "{}", "b/type.json": "["}
+    contents = {
+        "a/creature.json": "[1]",
+        "b/creature.json": "[1]",
+        "a/type.json": "{}",
+        "b/type.json": "[",
+    }
     files = frame(spark, [(p, START, c) for p, c in contents.items()], DATASET["landed_files"])
     stop_at("staging/type/")
     with pytest.raises(Stopped):
@@ -165,5 +175,8 @@ def test_arriving_files_are_each_staged_once_across_restarts(spark, datasets):
     staged = auto_ingest(spark, datasets["odd"]).dropna()
     assert_rows(
         staged.select("filename", "resource", "record_count"),
-        [(path, kind, len(v) if type(v) is list else 0) for path, (kind, v) in landed_values().items()],
+        [
+            (path, kind, len(v) if type(v) is list else 0)
+            for path, (kind, v) in landed_values().items()
+        ],
     )

@@ -37,7 +37,8 @@ def as_links(spark, sets: list[set[int]]):
 def test_positions_of_a_group_that_spans_many_slices(spark, many_slices, rng):
     rows = [(rng.choice("aaaaabc"), n) for n in rng.sample(range(10_000), 500)]
     table = frame(spark, rows, "key string, n long")
-    assert sorted_slices(table, ["key", "n"]).where("key = 'a'").select(SLICE).distinct().count() > 3
+    sliced = sorted_slices(table, ["key", "n"])
+    assert sliced.where("key = 'a'").select(SLICE).distinct().count() > 3
     groups = {key: sorted(n for k, n in rows if k == key) for key in "abc"}
     assert_rows(
         with_position(table, ["n"], by=["key"], size="size"),
@@ -54,14 +55,18 @@ def test_new_keys_are_consecutive_above_the_largest(spark, many_slices):
 
 
 def test_first_and_last_per_key_keep_whole_rows(spark):
-    rows = frame(spark, [(1, 2, "b", None), (1, 1, None, "x")], "id long, n long, a string, b string")
+    rows = frame(
+        spark, [(1, 2, "b", None), (1, 1, None, "x")], "id long, n long, a string, b string"
+    )
     assert_rows(first_per_key(rows, ["id"], ["n"]), [(1, None, "x")])
     assert_rows(last_per_key(rows, ["id"], ["n"]), [(1, "b", None)])
 
 
 def test_latest_version_keeps_ties_and_repeats(spark):
     kept = [(1, 2, "b"), (1, 2, "b"), (1, 2, "c")]
-    rows = frame(spark, [*kept, (1, 1, "a"), (1, None, "d"), (2, None, "e")], "id long, v long, x string")
+    rows = frame(
+        spark, [*kept, (1, 1, "a"), (1, None, "d"), (2, None, "e")], "id long, v long, x string"
+    )
     assert_rows(latest_version(rows, "id", "v"), kept)
 
 
@@ -86,7 +91,11 @@ def test_flatten_range_in_steps(spark):
 
 def test_tiles_spread_a_hot_key_and_lose_no_match(spark):
     left, right = (
-        frame(spark, [(0 if n < 60 else n // 2, n) for n in range(90)] + [(None, 1)], f"key long, {name} long")
+        frame(
+            spark,
+            [(0 if n < 60 else n // 2, n) for n in range(90)] + [(None, 1)],
+            f"key long, {name} long",
+        )
         for name in "ab"
     )
     joined = join_in_tiles(left, right, ["key"], tile_size=8)
@@ -96,7 +105,11 @@ def test_tiles_spread_a_hot_key_and_lose_no_match(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from([None, "a", "B", "é"]), st.none() | st.integers(0, 4)), min_size=5))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from([None, "a", "B", "é"]), st.none() | st.integers(0, 4)), min_size=5
+    )
+)
 def test_gaps_equal_a_global_window(spark, rows):
     counted = frame(spark, rows, "name string, n long")
     lined_up = Window.orderBy(F.asc_nulls_last("n"), F.asc_nulls_last("name"))
@@ -135,7 +148,10 @@ def test_co_occurrences_with_wide_baskets(spark, rng, wide_baskets):
 def test_frequent_sets_count_baskets_without_frequent_items(spark, rng):
     baskets = [set(rng.sample(range(8), 5)) for _ in range(50)] + [{n} for n in range(100, 151)]
     subsets = Counter(
-        subset for items in baskets for size in range(1, 6) for subset in combinations(sorted(items), size)
+        subset
+        for items in baskets
+        for size in range(1, 6)
+        for subset in combinations(sorted(items), size)
     )
     found = frequent_sets(as_links(spark, baskets), "basket", "item", 2, Fraction(1, 20))
     assert_rows(
@@ -148,7 +164,8 @@ def test_frequent_sets_count_baskets_without_frequent_items(spark, rng):
 def test_similar_sets_are_all_found(spark, rng, array_limit):
     cores = [rng.sample(range(60), size) for size in (5, 6, 9, 10, 12, 13, 15, 20, 30)]
     sets = [
-        set(rng.sample(core, len(core) - rng.randint(0, 2)) + rng.sample(range(60), rng.randint(0, 2)))
+        set(rng.sample(core, len(core) - rng.randint(0, 2)))
+        | set(rng.sample(range(60), rng.randint(0, 2)))
         for core in cores * 14
     ]
     expected = [
@@ -179,7 +196,9 @@ def test_pagerank_equals_updating_both_sides(spark, rng, iterations):
     degrees = Counter(node for node, _ in arcs)
     scores = dict.fromkeys(degrees, 1 / len(degrees))
     for _ in range(iterations):
-        inflow = {node: sum(scores[a] / degrees[a] for a, b in arcs if b == node) for node in scores}
+        inflow = {
+            node: sum(scores[a] / degrees[a] for a, b in arcs if b == node) for node in scores
+        }
         scores = {node: 0.2 / len(degrees) + 0.8 * inflow[node] for node in scores}
     assert_rows(
         bipartite_pagerank(as_links(spark, baskets), "item", "basket", iterations, 0.8),
@@ -189,11 +208,15 @@ def test_pagerank_equals_updating_both_sides(spark, rng, iterations):
 
 @pytest.mark.parametrize("leaders_per_pass", [12, 1000])
 def test_skyline_of_opposed_measures(spark, rng, leaders_per_pass):
-    points = [(a := rng.randint(0, 20), 20 - a + rng.randint(0, 3), rng.randint(0, 2)) for _ in range(150)]
+    points = [
+        (a := rng.randint(0, 20), 20 - a + rng.randint(0, 3), rng.randint(0, 2)) for _ in range(150)
+    ]
     points += [(2**62, -5, 0), (2**62 + 1, -5, 0)]
     rows = [(n % 140, *point) for n, point in enumerate(points)] * 2
     expected = {
-        row for row in rows if not any(p != row[1:] and all(map(int.__ge__, p, row[1:])) for p in points)
+        row
+        for row in rows
+        if not any(p != row[1:] and all(map(int.__ge__, p, row[1:])) for p in points)
     }
     table = frame(spark, rows, "id long, a long, b long, c long").repartition(3)
     assert_rows(skyline(table, ["a", "b", "c"], leaders_per_pass), expected)

@@ -28,7 +28,9 @@ AS_IF_LARGE = {
 @pytest.fixture
 def hot_rows(spark):
     """Rows of which a third have the key 0."""
-    return spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    return spark.range(0, 9000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x"
+    )
 
 
 @pytest.mark.parametrize(
@@ -59,7 +61,8 @@ def test_a_document_is_parsed_once_however_many_members_are_checked(spark, datas
 
 def test_the_action_and_cursor_filters_reach_the_scan(spark, datasets, folder):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "EqualTo(change_action,INSERT)" in final_plan(flatten_staged_records(spark, datasets["small"]))
+        records = flatten_staged_records(spark, datasets["small"])
+        assert "EqualTo(change_action,INSERT)" in final_plan(records)
         cursor = Cursor(folder)
         cursor.advance({"type": 17})
         pending = cursor.pending(Dataset(spark, datasets["small"]).read("staged_changes"))

@@ -65,7 +65,9 @@ def test_unknown_resources_and_bad_pages_are_refused(source):
 
 def test_either_source_lands_the_same_snapshots(source, lake):
     assert lake.refresher(source).refresh() == {"creature": 7, "generation": 2, "type": 1}
-    assert_rows(lake.snapshots.records(["id"], ["creature"]).select("pos", "id"), enumerate(range(1, 8)))
+    assert_rows(
+        lake.snapshots.records(["id"], ["creature"]).select("pos", "id"), enumerate(range(1, 8))
+    )
 
 
 def test_a_short_page_fails_the_listing(spark):
@@ -83,7 +85,13 @@ def test_failed_requests_are_retried_and_lose_no_other_document(spark):
             raise OSError("connection reset")
         return {"good": "{}", "page": "<html>"}.get(address)
 
-    statuses = {"good": "ok", "page": "invalid", "gone": "missing", "down": "missing", None: "missing"}
+    statuses = {
+        "good": "ok",
+        "page": "invalid",
+        "gone": "missing",
+        "down": "missing",
+        None: "missing",
+    }
     entries = frame(spark, [("creature", at) for at in statuses], "resource string, url string")
     fetched = fetch_documents(entries, WebSource(spark, BASE, rate_limit=None, transport=flaky))
     assert_rows(fetched.select("url", "status"), statuses.items())
@@ -128,7 +136,12 @@ def test_a_missing_snapshot_has_no_records(folder):
 
 
 def test_only_files_with_the_exact_name_belong_to_a_snapshot(folder, tmp_path):
-    for path in ("day 1/creature.json", "old_creature.json", "Creature.JSON", "_drafts/creature.json"):
+    for path in (
+        "day 1/creature.json",
+        "old_creature.json",
+        "Creature.JSON",
+        "_drafts/creature.json",
+    ):
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text('[\n {"id": "4"},\n {}\n]')
     records = saved_records(scan_folder(folder), "creature", ["id"])

@@ -64,7 +64,9 @@ def creature(change_id: int, id: int, stat: int | None) -> tuple:
         ("stream_ingest_runs", IngestRuns),
     ],
 )
-def test_neither_arrival_order_nor_a_replayed_batch_matters(spark, datasets, folder, feed, name, kind):
+def test_neither_arrival_order_nor_a_replayed_batch_matters(
+    spark, datasets, folder, feed, name, kind
+):
     stored = Dataset(spark, datasets["odd"]).stored("species") if kind is LateSpecies else []
     job, changes = kind(folder, *stored), odd_tables()["staged_changes"]
     feed.deliver(job, *changes[::2])
@@ -116,7 +118,9 @@ def test_consumers_advance_independently_and_count_nothing_twice(folder, feed):
     for _ in range(2):
         moves.catch_up(feed.stream)
     assert moves.receipts.batches() == [1]
-    assert_rows(group.result().where("rows_seen > 0"), [("moves", 2, 1, 7, 2), ("stats", 1, 1, 7, 1)])
+    assert_rows(
+        group.result().where("rows_seen > 0"), [("moves", 2, 1, 7, 2), ("stats", 1, 1, 7, 1)]
+    )
 
 
 def test_a_running_stream_loads_what_is_staged(spark, lake):

@@ -80,8 +80,9 @@ def test_count_by_move_puts_an_unused_move_first(spark, loaded):
 
 def test_total_stats_put_a_missing_total_first(loaded):
     rating = loaded.catalog.read(marts.TOTAL_STATS).collect()
-    assert [row.creature_name for row in rating] == ["owl", "alt", "magnet", "puff", "nova", "sprout"]
-    assert [row.total_stats for row in rating] == [None, 600, 325, 323, 318, 318]
+    _, names, totals = zip(*rating)
+    assert names == ("owl", "alt", "magnet", "puff", "nova", "sprout")
+    assert totals == (None, 600, 325, 323, 318, 318)
 
 
 def test_the_cross_tab_takes_any_generations(loaded):
@@ -105,7 +106,13 @@ def test_changes_that_bypass_the_cursor_insert_nothing_twice(spark, loaded):
 
 
 def test_a_load_that_is_stopped_at_every_step_ends_with_the_same_tables(lake, loaded, stop_at):
-    for target in ("/moves/", "/creatures/", "/type_history/", "/waiting_creatures/v", "/admitted/"):
+    for target in (
+        "/moves/",
+        "/creatures/",
+        "/type_history/",
+        "/waiting_creatures/v",
+        "/admitted/",
+    ):
         stop_at(target)
         with pytest.raises(Stopped):
             load(lake, FEED)
