@@ -15,7 +15,6 @@ from faunaflow.operators.keys import first_per_key
 from faunaflow.schemas import CHANGE, LONG, TEXT, struct_of
 from faunaflow.session import run_together
 from faunaflow.sources.records import FEED_ORDER, inserts_only, record_fields
-from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import materialize, scratch_scope
 from faunaflow.storage.table import Table
 from faunaflow.warehouse import loads
@@ -46,15 +45,15 @@ LOADS = {
 
 VERSION = struct_of(first_generation=LONG, types=ArrayType(TEXT))
 ADMITTED = struct_of(resource=TEXT, id=LONG, types_by_generation=ArrayType(VERSION))
-WAITING_CREATURE = struct_of(creature_id=LONG, creature_name=TEXT, species_name=TEXT)
-WAITING_VERSION = struct_of(creature_id=LONG, first_generation=LONG, type_name=TEXT)
+AWAITED = struct_of(lookup=TEXT, missing_name=TEXT)
+WAITING = struct_of(ADMITTED, name=TEXT, species=TEXT, awaits=ArrayType(AWAITED))
 
 
 class Loader:
     """Fills the given tables, and the ones they look keys up in, from staged changes.
 
     Between runs it remembers its cursor, the ids whose first record it has ``admitted``, and the
-    rows that still wait for a species or type. Each selection of tables has its own memory.
+    records ``waiting`` for a species or type. Each selection of tables has its own memory.
     """
 
     def __init__(self, warehouse: Warehouse, tables: Iterable[str] = tuple(LOADS)):
@@ -67,8 +66,7 @@ class Loader:
         state = warehouse.folder / "loads" / name
         self.cursor = Cursor(state / "cursor")
         self.admitted = Table(state / "admitted", ADMITTED)
-        self.waiting_creatures = Table(state / "waiting_creatures", WAITING_CREATURE)
-        self.waiting_versions = Table(state / "waiting_versions", WAITING_VERSION)
+        self.waiting = Table(state / "waiting", WAITING)
         self.quarantine = Table(state / "quarantine", CHANGE)
 
     def run(self, changes: DataFrame) -> bool:
@@ -90,12 +88,7 @@ class Loader:
 
     def pending_lookups(self) -> DataFrame:
         """(creature_id, lookup, missing_name) for each species or type that is still awaited."""
-        species = self.waiting_creatures.read().selectExpr(
-            "creature_id", "'species' AS lookup", "species_name AS missing_name"
-        )
-        untyped = unseen(self.waiting_versions.read(), self.warehouse.read("types"), ["type_name"])
-        types = untyped.selectExpr("creature_id", "'type' AS lookup", "type_name AS missing_name")
-        return species.unionByName(types.distinct())
+        return self.waiting.read().selectExpr("id AS creature_id", "inline(awaits)")
 
     def _relevant(self, changes: DataFrame) -> DataFrame:
         resources = {LOADS[table].resource for table in self.tables}
@@ -123,101 +116,99 @@ class _Run:
 
     def __init__(self, loader: Loader, parsed: DataFrame):
         self.loader = loader
-        self.read = loader.warehouse.read
+        self.warehouse = loader.warehouse
         self.parsed = parsed
-        self.winners: DataFrame | None = None
-        self.drafts: dict[str, Folder] = {}
 
     def execute(self) -> None:
-        self._step(["species", "moves"], self._choose_winners, self._quarantine)
-        if self.winners is None:
+        loader = self.loader
+        winners, _ = self._step(["species", "moves"], self.parsed, self._winners, self._quarantine)
+        if winners is None:
             return
-        self._step(["types", "stats", "creatures", "creature_moves"], self._draft_admitted)
-        self._step(["type_history"], self._draft_waiting_creatures, self._draft_waiting_versions)
-        for table in (self.loader.waiting_versions, self.loader.waiting_creatures):
-            if draft := self.drafts.get(table.folder.name):
-                table.commit_replace(draft)
-        self.loader.admitted.commit_append(self.drafts["admitted"])
-
-    def _step(self, tables: list[str], *other_jobs: Callable[[], None]) -> None:
-        inserts = [partial(self._insert, table) for table in tables if table in self.loader.tables]
-        run_together(self.loader.warehouse.folder.spark, [*inserts, *other_jobs])
-
-    def _insert(self, table: str) -> None:
-        stored = self.read(table)
+        (admitted,) = self._step(
+            ["types", "stats", "creatures", "creature_moves"],
+            winners,
+            lambda: loader.admitted.draft(winners.where("is_new").to(ADMITTED)),
+        )
+        if "creatures" in loader.tables:
+            (waiting,) = self._step(
+                ["type_history"], winners, lambda: loader.waiting.draft(self._waiting(winners))
+            )
+            loader.waiting.commit_replace(waiting)
+        loader.admitted.commit_append(admitted)
+
+    def _step(self, tables: list[str], records: DataFrame, *jobs: Callable[[], object]) -> list:
+        """Run the wanted ones among these loads next to other jobs; return the jobs' results."""
+        inserts = [partial(self._load, t, records) for t in tables if t in self.loader.tables]
+        return run_together(self.warehouse.folder.spark, [*jobs, *inserts])[: len(jobs)]
+
+    def _load(self, table: str, records: DataFrame) -> None:
+        read = self.warehouse.read
+        own, stored = _of(records, LOADS[table].resource), read(table)
         match table:
             case "species":
-                rows = loads.new_species(_of(self.parsed, "generation"), stored)
+                rows = loads.new_species(own, stored)
             case "moves":
-                rows = loads.new_moves(_of(self.parsed, "creature"), stored)
+                rows = loads.new_moves(own, stored)
             case "types":
-                rows = loads.new_types(_of(self.winners, "type"), stored)
+                rows = loads.new_types(own, stored)
             case "stats":
-                rows = loads.new_stats(self._records(), stored)
+                rows = loads.new_stats(own.where("is_new"), stored)
             case "creatures":
-                rows = loads.new_creatures(self._creatures(), self.read("species"), stored)
+                rows = loads.new_creatures(own, read("species"), stored)
             case "creature_moves":
-                rows = loads.new_creature_moves(self._records(), self.read("moves"), stored)
+                rows = loads.new_creature_moves(own.where("is_new"), read("moves"), stored)
             case _:
-                rows = self._new_type_history(stored)
-        self.loader.warehouse[table].append(rows)
-
-    def _new_type_history(self, stored: DataFrame) -> DataFrame:
-        versions, admitted = self._versions(), self.loader.admitted
-        new_names = _of(self.winners, "type").selectExpr("name AS type_name")
-        if admitted.batches() and not new_names.isEmpty():
-            # A new type may share the name of an old one, and so match records that did not wait.
-            earlier = loads.version_rows(_of(admitted.read(), "creature"))
-            versions = versions.unionByName(earlier.join(new_names, "type_name", "left_semi"))
-        parents = (self.loader.warehouse[name].read_numbered() for name in ("creatures", "species"))
-        return loads.new_type_history(versions, self.read("types"), *parents, stored)
-
-    def _records(self) -> DataFrame:
-        return _of(self.winners, "creature")
-
-    def _creatures(self) -> DataFrame:
-        """Creatures to load: those of this run, and those that waited for their species."""
-        waiting = self.loader.waiting_creatures.read()
-        fresh = unseen(loads.creature_rows(self._records()), waiting, ["creature_id"])
-        return fresh.unionByName(waiting)
-
-    def _versions(self) -> DataFrame:
-        """Type versions to load: those of this run, and those that waited."""
-        return loads.version_rows(self._records()).unionByName(self.loader.waiting_versions.read())
-
-    def _still_without_species(self) -> DataFrame:
-        return not_stored(self._creatures(), self.read("creatures"), ["creature_id"])
-
-    def _choose_winners(self) -> None:
-        """Keep each id's first record ever. Species and move names come from all records."""
-        if self.loader.tables - {"species", "moves"}:
-            keys = ["resource", "id"]
-            records = self.parsed.where("resource <> 'generation' AND id IS NOT NULL")
-            first = first_per_key(records.drop("creature_species", "unreadable"), keys, FEED_ORDER)
-            self.winners = materialize(not_stored(first, self.loader.admitted.read(), keys))
+                parents = [
+                    self.warehouse[name].read_numbered() for name in ("creatures", "species")
+                ]
+                rows = loads.new_type_history(self._typed(records), read("types"), *parents, stored)
+        self.warehouse[table].append(rows)
+
+    def _winners(self) -> DataFrame | None:
+        """Each id's first record ever, marked ``is_new``, and the records that have been waiting.
+
+        Species and move names come from all records, so these two loads alone need no winners.
+        """
+        if self.loader.tables <= {"species", "moves"}:
+            return None
+        keys = ["resource", "id"]
+        records = self.parsed.where("resource <> 'generation' AND id IS NOT NULL")
+        first = first_per_key(records.drop("creature_species", "unreadable"), keys, FEED_ORDER)
+        new = not_stored(first, self.loader.admitted.read(), keys).withColumn("is_new", F.lit(True))
+        waiting = self.loader.waiting.read().drop("awaits").withColumn("is_new", F.lit(False))
+        return materialize(new.unionByName(unseen(waiting, new, keys), allowMissingColumns=True))
+
+    def _typed(self, winners: DataFrame) -> DataFrame:
+        """The creature records whose types are to be looked up.
+
+        A new type may share the name of an old one and so match records that never had to wait.
+        In the rare run that brings a type, those earlier records are looked at again.
+        """
+        records, admitted = _of(winners, "creature").to(ADMITTED), self.loader.admitted
+        new_names = _of(winners, "type").selectExpr("name AS type_name")
+        if not admitted.batches() or new_names.isEmpty():
+            return records
+        earlier = _of(admitted.read(), "creature")
+        matches = loads.version_rows(earlier).join(new_names, "type_name", "left_semi")
+        ids = matches.selectExpr("creature_id AS id")
+        return records.unionByName(earlier.join(ids, "id", "left_semi"))
+
+    def _waiting(self, winners: DataFrame) -> DataFrame:
+        """The creature records that still miss a lookup, each with what it ``awaits``."""
+        records = _of(winners, "creature")
+        missing = loads.awaited_species(records, self.warehouse.read("creatures"))
+        if "type_history" in self.loader.tables:
+            missing = missing.unionByName(
+                loads.awaited_types(records, self.warehouse.read("types"))
+            )
+        awaits = F.collect_set(F.struct(*AWAITED.names)).alias("awaits")
+        return records.join(missing.groupBy("id").agg(awaits), "id").to(WAITING)
 
     def _quarantine(self) -> None:
         quarantine = self.loader.quarantine
         unreadable = self.parsed.where("unreadable IS NOT NULL").select("unreadable.*")
         quarantine.append(unseen(unreadable, quarantine.read(), ["change_id", "filename"]))
 
-    def _draft_admitted(self) -> None:
-        self._draft(self.loader.admitted, self.winners.to(ADMITTED))
-
-    def _draft_waiting_creatures(self) -> None:
-        if "creatures" in self.loader.tables:
-            self._draft(self.loader.waiting_creatures, self._still_without_species())
-
-    def _draft_waiting_versions(self) -> None:
-        if "type_history" in self.loader.tables:
-            versions = self._versions()
-            untyped = unseen(versions, self.read("types"), ["type_name"])
-            unborn = versions.join(self._still_without_species(), "creature_id", "left_semi")
-            self._draft(self.loader.waiting_versions, untyped.unionByName(unborn).distinct())
-
-    def _draft(self, table: Table, rows: DataFrame) -> None:
-        self.drafts[table.folder.name] = table.draft(rows)
-
 
 def _of(rows: DataFrame, resource: str) -> DataFrame:
     return rows.where(f"resource = '{resource}'")

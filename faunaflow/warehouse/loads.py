@@ -1,7 +1,7 @@
-"""The rows that each of the seven loads inserts, as pure functions of records and tables.
+"""The rows that each of the seven loads inserts, as functions of records and tables.
 
 Every load inserts unseen natural keys only, so running one again after a stop adds nothing twice.
-``winners`` are creature or type records that have already been cut to the first one per id.
+``winners`` are creature or type records that have already been cut to one per id.
 """
 
 from pyspark.sql import DataFrame
@@ -19,12 +19,6 @@ from faunaflow.storage.table import BASE_BATCH, BATCH
 SINCE_BIRTH = 0
 
 
-def creature_rows(winners: DataFrame) -> DataFrame:
-    """(creature_id, creature_name, species_name) of the records that name a species."""
-    named = winners.where("species IS NOT NULL")
-    return named.selectExpr("id AS creature_id", "name AS creature_name", "species AS species_name")
-
-
 def stat_rows(winners: DataFrame) -> DataFrame:
     """Each record's positional stats list, spread over the six stat columns."""
     return winners.select(F.col("id").alias("creature_id"), *array_to_columns("stats", STATS))
@@ -42,6 +36,11 @@ def version_rows(winners: DataFrame) -> DataFrame:
     return flatten_array(versions, ["creature_id", "first_generation"], "types", "type_name")
 
 
+def own_rows(table: DataFrame, winners: DataFrame) -> DataFrame:
+    """A table's rows for the records' creatures; ``matching`` for ids that are unique already."""
+    return table.join(winners.selectExpr("id AS creature_id"), "creature_id", "left_semi")
+
+
 def new_species(generations: DataFrame, species: DataFrame) -> DataFrame:
     """Newly listed species, each with a key and the first generation record that lists it."""
     records = generations.withColumnRenamed("id", "first_generation")
@@ -65,21 +64,27 @@ def new_moves(records: DataFrame, moves: DataFrame) -> DataFrame:
 
 def new_stats(winners: DataFrame, stats: DataFrame) -> DataFrame:
     """Stats of creatures that have none yet, whether or not their species is known."""
-    return not_stored(stat_rows(winners), stats, ["creature_id"])
+    return unseen(stat_rows(winners), own_rows(stats, winners), ["creature_id"])
 
 
-def new_creatures(candidates: DataFrame, species: DataFrame, creatures: DataFrame) -> DataFrame:
-    """Those unstored ``creature_rows`` whose species is known, with that species' key."""
-    named = matching(species, candidates, ["species_name"])
+def unstored_creatures(winners: DataFrame, creatures: DataFrame) -> DataFrame:
+    """(creature_id, creature_name, species_name) of unstored creatures that name a species."""
+    named = winners.where("species IS NOT NULL").selectExpr(
+        "id AS creature_id", "name AS creature_name", "species AS species_name"
+    )
+    return unseen(named, own_rows(creatures, winners), ["creature_id"])
+
+
+def new_creatures(winners: DataFrame, species: DataFrame, creatures: DataFrame) -> DataFrame:
+    """The unstored creatures whose species is known, with that species' key."""
+    named = matching(species, winners.selectExpr("species AS species_name"), ["species_name"])
     keys = smallest_keys(named, "species_name", "species_id")
-    return lookup(not_stored(candidates, creatures, ["creature_id"]), keys, "species_name")
+    return lookup(unstored_creatures(winners, creatures), keys, "species_name")
 
 
 def held_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -> DataFrame:
     """The stored links of the records' creatures to named moves, with ``move_name``."""
-    ids = winners.select(F.col("id").alias("creature_id"))
-    own_links = links.join(ids, "creature_id", "left_semi")
-    return own_links.join(moves.where("move_name IS NOT NULL"), "move_id")
+    return own_rows(links, winners).join(moves.where("move_name IS NOT NULL"), "move_id")
 
 
 def new_creature_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -> DataFrame:
@@ -97,25 +102,41 @@ def birth_generations(creatures: DataFrame, species: DataFrame) -> DataFrame:
     """
     parents = species.selectExpr("species_id", "first_generation AS birth", f"{BATCH} AS keyed_in")
     pairs = creatures.join(parents, "species_id")
-    is_genuine = (F.col(BATCH) != BASE_BATCH) | (F.col("keyed_in") == BASE_BATCH)
+    is_genuine = f"{BATCH} <> {BASE_BATCH} OR keyed_in = {BASE_BATCH}"
     return pairs.where(is_genuine).select("creature_id", "birth").distinct()
 
 
 def new_type_history(
-    versions: DataFrame,
+    winners: DataFrame,
     types: DataFrame,
     creatures: DataFrame,
     species: DataFrame,
     history: DataFrame,
 ) -> DataFrame:
     """History rows for those ``version_rows`` whose type and creature are both known."""
-    births = birth_generations(matching(creatures, versions, ["creature_id"]), species)
-    key = F.col("first_generation")
+    births = birth_generations(own_rows(creatures, winners), species)
+    since = F.expr(f"if(first_generation = {SINCE_BIRTH}, birth, first_generation)")
+    columns = WAREHOUSE["type_history"].names
     resolved = (
-        versions.join(types.distinct(), "type_name")
+        version_rows(winners)
+        .join(types.distinct(), "type_name")
         .join(births, "creature_id")
-        .withColumn("first_generation", F.when(key == SINCE_BIRTH, F.col("birth")).otherwise(key))
+        .withColumn("first_generation", since)
+        .select(*columns)
+        .distinct()
+    )
+    return unseen(resolved, own_rows(history, winners), columns, nullable=["first_generation"])
+
+
+def awaited_species(winners: DataFrame, creatures: DataFrame) -> DataFrame:
+    """(id, lookup, missing_name) of the records that the creature load has had to leave out."""
+    return unstored_creatures(winners, creatures).selectExpr(
+        "creature_id AS id", "'species' AS lookup", "species_name AS missing_name"
+    )
+
+
+def awaited_types(winners: DataFrame, types: DataFrame) -> DataFrame:
+    """(id, lookup, missing_name) for each mention of a type that is not known."""
+    return unseen(version_rows(winners), types, ["type_name"]).selectExpr(
+        "creature_id AS id", "'type' AS lookup", "type_name AS missing_name"
     )
-    columns = WAREHOUSE["type_history"].names
-    stored = matching(history, versions, ["creature_id"])
-    return unseen(resolved.select(*columns).distinct(), stored, columns, ["first_generation"])

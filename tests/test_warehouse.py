@@ -106,13 +106,7 @@ def test_changes_that_bypass_the_cursor_insert_nothing_twice(spark, loaded):
 
 
 def test_a_load_that_is_stopped_at_every_step_ends_with_the_same_tables(lake, loaded, stop_at):
-    for target in (
-        "/moves/",
-        "/creatures/",
-        "/type_history/",
-        "/waiting_creatures/v",
-        "/admitted/",
-    ):
+    for target in ("/moves/", "/creatures/", "/type_history/", "/waiting/v", "/admitted/"):
         stop_at(target)
         with pytest.raises(Stopped):
             load(lake, FEED)
