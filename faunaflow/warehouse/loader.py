@@ -142,7 +142,9 @@ class _Run:
         return run_together(self.warehouse.folder.spark, [*jobs, *inserts])[: len(jobs)]
 
     def _load(self, table: str, records: DataFrame) -> None:
-        read = self.warehouse.read
+        def read(name: str) -> DataFrame:
+            return self.warehouse[name].read_numbered()
+
         own, stored = _of(records, LOADS[table].resource), read(table)
         match table:
             case "species":
@@ -158,10 +160,8 @@ class _Run:
             case "creature_moves":
                 rows = loads.new_creature_moves(own.where("is_new"), read("moves"), stored)
             case _:
-                parents = [
-                    self.warehouse[name].read_numbered() for name in ("creatures", "species")
-                ]
-                rows = loads.new_type_history(self._typed(records), read("types"), *parents, stored)
+                lookups = map(read, ("types", "creatures", "species"))
+                rows = loads.new_type_history(self._typed(records), *lookups, stored)
         self.warehouse[table].append(rows)
 
     def _winners(self) -> DataFrame | None:

@@ -1,7 +1,8 @@
 """The rows that each of the seven loads inserts, as functions of records and tables.
 
 Every load inserts unseen natural keys only, so running one again after a stop adds nothing twice.
-``winners`` are creature or type records that have already been cut to one per id.
+``winners`` are creature or type records that have already been cut to one per id, and tables
+come from ``Table.read_numbered``.
 """
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,17 @@ def own_rows(table: DataFrame, winners: DataFrame) -> DataFrame:
     return table.join(winners.selectExpr("id AS creature_id"), "creature_id", "left_semi")
 
 
+def with_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Follow a generated key between two tables that were read with their batch numbers.
+
+    A row that was taken over with a dangling key does not belong to the unrelated species or move
+    that a later load happens to give that key.
+    """
+    pairs = children.join(parents.withColumnRenamed(BATCH, "keyed_in"), key)
+    is_genuine = f"{BATCH} <> {BASE_BATCH} OR keyed_in = {BASE_BATCH}"
+    return pairs.where(is_genuine).drop(BATCH, "keyed_in")
+
+
 def new_species(generations: DataFrame, species: DataFrame) -> DataFrame:
     """Newly listed species, each with a key and the first generation record that lists it."""
     records = generations.withColumnRenamed("id", "first_generation")
@@ -84,7 +96,7 @@ def new_creatures(winners: DataFrame, species: DataFrame, creatures: DataFrame)
 
 def held_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -> DataFrame:
     """The stored links of the records' creatures to named moves, with ``move_name``."""
-    return own_rows(links, winners).join(moves.where("move_name IS NOT NULL"), "move_id")
+    return with_parents(own_rows(links, winners), moves.where("move_name IS NOT NULL"), "move_id")
 
 
 def new_creature_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -> DataFrame:
@@ -94,18 +106,6 @@ def new_creature_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -
     return lookup_key(missing, smallest_keys(moves, "move_name", "move_id"), "move_name")
 
 
-def birth_generations(creatures: DataFrame, species: DataFrame) -> DataFrame:
-    """(creature_id, birth): the generations in which a creature's species appeared.
-
-    Both tables come with batch numbers. A creature taken over with a dangling species key does
-    not belong to the unrelated species that a later load happens to give that key.
-    """
-    parents = species.selectExpr("species_id", "first_generation AS birth", f"{BATCH} AS keyed_in")
-    pairs = creatures.join(parents, "species_id")
-    is_genuine = f"{BATCH} <> {BASE_BATCH} OR keyed_in = {BASE_BATCH}"
-    return pairs.where(is_genuine).select("creature_id", "birth").distinct()
-
-
 def new_type_history(
     winners: DataFrame,
     types: DataFrame,
@@ -114,12 +114,13 @@ def new_type_history(
     history: DataFrame,
 ) -> DataFrame:
     """History rows for those ``version_rows`` whose type and creature are both known."""
-    births = birth_generations(own_rows(creatures, winners), species)
+    members = with_parents(own_rows(creatures, winners), species, "species_id")
+    births = members.selectExpr("creature_id", "first_generation AS birth").distinct()
     since = F.expr(f"if(first_generation = {SINCE_BIRTH}, birth, first_generation)")
     columns = WAREHOUSE["type_history"].names
     resolved = (
         version_rows(winners)
-        .join(types.distinct(), "type_name")
+        .join(types.drop(BATCH).distinct(), "type_name")
         .join(births, "creature_id")
         .withColumn("first_generation", since)
         .select(*columns)

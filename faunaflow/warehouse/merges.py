@@ -42,7 +42,8 @@ def sync_creature_moves(changes: DataFrame, warehouse: Warehouse) -> DataFrame:
     moves, links = warehouse.read("moves"), warehouse.read("creature_moves")
     latest = materialize(_latest_records(changes, "moves"))
     wanted = move_rows(latest).withColumn("wanted", F.lit(True))
-    held = held_moves(latest, moves, links).distinct()
+    numbered = (warehouse[name].read_numbered() for name in ("moves", "creature_moves"))
+    held = held_moves(latest, *numbered).distinct()
     edits = materialize(
         wanted.join(held, NAMED_LINK, "full").where("wanted IS NULL OR move_id IS NULL")
     )

@@ -75,7 +75,8 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
         for side in (actual, expected)
     )
     differing = [pair for pair in zip(got, wanted) if not _same(*pair)]
-    assert (len(got), differing[:3]) == (len(wanted), [])
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {differing[:3]}"
+    assert not differing, f"{len(differing)} rows differ: {differing[:3]}"
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

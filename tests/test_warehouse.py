@@ -133,12 +133,13 @@ def test_a_later_type_of_the_same_name_reaches_earlier_creatures(lake):
     assert_rows(lake.warehouse["type_history"].read_batch(2), [(60, 3, 2)])
 
 
-def test_a_dangling_species_key_does_not_adopt_a_new_species(spark, tmp_path):
-    stored = {"stored_creatures": [(3, "magnet", 1)]}
+def test_a_dangling_key_does_not_adopt_a_new_species_or_move(spark, tmp_path):
+    stored = {"stored_creatures": [(3, "magnet", 1)], "stored_creature_moves": [(1, 5)]}
     lake = new_lake(spark, stored=Dataset(spark, write_dataset(tmp_path, stored)).stored_paths())
     load(lake, FEED)
     assert lake.warehouse.read("species").where("species_id = 1").count() == 1
     assert lake.warehouse.read("type_history").where("creature_id = 3").isEmpty()
+    assert_rows(lake.warehouse["creature_moves"].read_batch(1).where("creature_id = 5"), [(1, 5)])
 
 
 def test_unknown_tables_are_refused(lake):
