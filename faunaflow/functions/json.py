@@ -1,10 +1,12 @@
 """Strict reading of JSON text through Spark's variant type.
 
-``from_json`` is too forgiving for dirty files and too strict at once: it turns a number into a
-name and accepts text after the closing bracket, yet loses a whole array over one element of the
-wrong kind. Here each value is judged alone, and one of the wrong kind reads as null.
+A typed ``from_json`` is too forgiving for dirty files and too strict at once: it turns a number
+into a name and accepts text after the closing bracket, yet loses a whole array over one element of
+the wrong kind. Here each value is judged alone, and one of the wrong kind reads as null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -20,6 +22,7 @@ from pyspark.sql.types import (
 from faunaflow.functions.text import digits_to_long
 
 ROOT = "$"
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_strict(text: Column | str) -> Column:
@@ -31,8 +34,26 @@ def parse_strict(text: Column | str) -> Column:
     """
     seal = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    sealed = F.filter(F.array(pair), lambda both: F.try_variant_get(both, "$[1]", "long") == seal)
-    return member(F.get(sealed, 0), "$[0]")
+    sealed = _only_if(pair, lambda both: F.try_variant_get(both, "$[1]", "long") == seal)
+    return member(sealed, "$[0]")
+
+
+def parse_array(text: Column | str) -> Column:
+    """The elements of the text's root array as variants; null unless it is one whole array.
+
+    The text is sealed as in ``parse_strict``. Each element becomes a variant of its own, so
+    Spark's limit on the size of a variant applies to a record and not to its file.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
+    pair = F.from_json(wrapped, "array<array<variant>>", STANDARD_JSON)
+    return F.get(_only_if(pair, lambda both: F.get(F.get(both, 1), 0).try_cast("long") == seal), 0)
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether the whole text is one JSON value."""
+    is_array = F.regexp_like(text, F.lit(r"\A\s*\[")) & F.isnotnull(parse_array(text))
+    return is_array | F.isnotnull(parse_strict(text))
 
 
 def member(value: Column | str, path: str) -> Column:
@@ -52,7 +73,7 @@ def is_object(value: Column | str, path: str = ROOT) -> Column:
 
 def array_length(text: Column | str) -> Column:
     """The length of the text's root array; null if it is not valid JSON or not an array."""
-    return F.array_size(elements(parse_strict(text)))
+    return F.array_size(parse_array(text))
 
 
 def json_kind(value: Column | str) -> Column:
@@ -97,5 +118,10 @@ def pluck_present(items: Column, path: str, schema: DataType) -> Column:
     return F.transform(present, lambda item: read_as(item, schema, path))
 
 
+def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """The value if it passes the test. Unlike ``when``, this computes the value only once."""
+    return F.get(F.filter(F.array(value), test), 0)
+
+
 def _holds(value: Column | str, path: str, spark_type: str) -> Column:
     return F.schema_of_variant(value if path == ROOT else member(value, path)) == spark_type

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.functions.json import array_length, elements, parse_strict, read_as
+from faunaflow.functions.json import array_length, parse_array, read_as
 from faunaflow.operators.flatten import compute_once, flatten_root
 from faunaflow.operators.positions import with_position
 from faunaflow.schemas import LONG, RESOURCES, known_resources
@@ -113,7 +113,7 @@ class Snapshots:
     def chunks(self) -> DataFrame:
         """Each delivered file that has records: its size, first and last id, and text."""
         delivered = self.files().where(F.col("delivery") != INHERITED)
-        parsed = compute_once(delivered, records=elements(parse_strict("content")))
+        parsed = compute_once(delivered, records=parse_array("content"))
         return parsed.where("array_size(records) > 0").select(
             "resource",
             _from_path("chunk_no"),

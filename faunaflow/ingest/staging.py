@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.functions.json import parse_strict
+from faunaflow.functions.json import is_json
 from faunaflow.operators.joins import not_stored, union_all
 from faunaflow.schemas import CHANGE, RESOURCES, STAGED_FILE
 from faunaflow.sources.landing import resource_of, route_files
@@ -28,7 +28,7 @@ class Staging:
         One pass validates the files and sorts them by table. A file is known by its path, so a
         rerun, a replayed micro-batch or a backfill that overlaps the stream stages nothing twice.
         """
-        destination = F.when(F.isnull(parse_strict("content")), QUARANTINE)
+        destination = F.when(is_json("content"), F.col("resource")).otherwise(QUARANTINE)
         routed = route_files(files).withColumnRenamed("file_path", "filename")
         seen = union_all(table.read() for table in self.tables.values())
         rows = not_stored(routed, seen, ["filename"]).select(
@@ -36,7 +36,7 @@ class Staging:
             "filename",
             F.current_user().alias("amnd_user"),
             F.current_timestamp().alias("amnd_date"),
-            destination.otherwise(F.col("resource")).alias("table"),
+            destination.alias("table"),
         )
         draft = self.folder.new_draft()
         draft.write_parquet(rows, "table")
@@ -70,9 +70,9 @@ class Staging:
         """The staged rows as a change feed. A row's ``change_id`` is the batch that staged it."""
         return self._as_changes(Table.read_numbered)
 
-    def change_stream(self, spark: SparkSession) -> DataFrame:
-        """``changes`` as a stream of the given session."""
-        return self._as_changes(lambda table: table.read_stream(spark))
+    def change_stream(self) -> DataFrame:
+        """``changes`` as a stream."""
+        return self._as_changes(Table.read_stream)
 
     def _by_resource(self, read: Callable[[Table], DataFrame]) -> DataFrame:
         return union_all(

@@ -11,7 +11,6 @@ from faunaflow.ingest.staging import Staging
 from faunaflow.sources.catalogue import Source
 from faunaflow.sources.landing import watch_folder
 from faunaflow.storage.folder import Folder
-from faunaflow.streaming.job import stream_session
 from faunaflow.streaming.loading import AutoIngest
 from faunaflow.warehouse.catalog import Catalog
 from faunaflow.warehouse.loader import LOADS, Loader
@@ -45,7 +44,7 @@ class Lake:
     def ingest(self, every: str | None = None) -> None:
         """Stage the new files in the landing folder; with ``every``, keep doing so."""
         job = AutoIngest(self.root / "auto_ingest", self.staging)
-        arrivals = watch_folder(stream_session(self.root.spark), self.snapshots.folder, "*.json")
+        arrivals = watch_folder(self.snapshots.folder, "*.json")
         if every:
             job.start(arrivals, every).awaitTermination()
         else:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.functions.json import elements, parse_strict
+from faunaflow.functions.json import parse_array
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -20,7 +20,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def flatten_root(files: DataFrame, text: str) -> DataFrame:
     """Replace a column of JSON array texts by ``pos`` and ``record``, one row per element."""
-    records = F.posexplode(elements(parse_strict(text))).alias("pos", "record")
+    records = F.posexplode(parse_array(text)).alias("pos", "record")
     return files.select("*", records).drop(text).withColumn("pos", F.expr("bigint(pos)"))
 
 

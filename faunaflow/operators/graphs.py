@@ -14,7 +14,7 @@ from faunaflow.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 # A contracted graph with no more edges than this, a few megabytes, is finished in one step.
-FINAL_EDGES = 250_000
+FINAL_EDGES = 100_000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -23,11 +23,12 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
 
     A component is labelled by one of its nodes. This is randomised contraction (Bögeholz et al.
     2020): every node merges into the neighbour, or itself, with the lowest hash. Each step removes
-    a fixed share of the nodes on average, so even a long chain takes logarithmically many.
+    a fixed share of the nodes on average, so even a long chain takes logarithmically many. The
+    first step goes by the ids themselves, which dissolves every star around a lowest id at once.
     """
     edges = _simplified(edges.toDF("a", "b"))
     merges: list[DataFrame] = []
-    while edges.count() > final_edges:
+    while not merges or edges.count() > final_edges:
         merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
@@ -77,7 +78,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.expr(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS target)") for end in "ab")
+    rank = f"xxhash64({seed}, {{0}})" if seed else "{0}"
+    a, b = (F.expr(f"struct({rank.format(end)} AS rank, {end} AS target)") for end in "ab")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lowest"))
     return ends.groupBy("node").agg(F.min("lowest")["target"].alias("target"))
 

@@ -10,8 +10,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.operators.joins import join_in_tiles, lookup
+from faunaflow.operators.joins import join_in_tiles, lookup, union_all
 from faunaflow.operators.positions import with_position
+from faunaflow.session import run_together
 from faunaflow.storage.scratch import materialize
 
 # How many shared items make a candidate pair.
@@ -32,19 +33,61 @@ def similar_sets(
     if not 0 < threshold <= 1 or min_size * threshold <= SIGNATURE - 1:
         raise ValueError(f"the threshold and minimum size must imply {SIGNATURE} shared items")
     links = links.select(owner, item).toDF("owner", "item")
-    sizes = links.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    owners = materialize(_with_originals(links, min_size))
+    originals = owners.where("owner = original")
     holders = links.groupBy("item").agg(F.count("*").alias("holders"))
-    members = materialize(lookup(lookup(links, holders, "item"), sizes, "owner"))
+    members = materialize(
+        lookup(links.join(originals.select("owner", "size"), "owner"), holders, "item")
+    )
 
-    pairs = _small_pairs(members.where(F.col("size") <= array_limit), threshold)
+    small = members.where(F.col("size") <= array_limit)
     large = members.where(F.col("size") > int(array_limit * threshold))
-    pairs = pairs.unionByName(_large_pairs(large, threshold, array_limit))
-    either = F.expr("size_a + size_b - shared")
-    return pairs.where(_at_least(F.col("shared"), threshold, either)).select(
-        F.least("owner_a", "owner_b").alias("owner_a"),
-        F.greatest("owner_a", "owner_b").alias("owner_b"),
+    overlaps = run_together(
+        links.sparkSession,
+        [
+            lambda: _small_pairs(small, threshold),
+            lambda: _large_pairs(large, threshold, array_limit),
+        ],
+    )
+    similar = (
+        union_all(overlaps)
+        .selectExpr("owner_a", "owner_b", "shared", "size_a + size_b - shared AS either")
+        .where(_at_least(F.col("shared"), threshold, F.col("either")))
+    )
+    identical = originals.where("copies > 1").selectExpr(
+        "owner AS owner_a", "owner AS owner_b", "size AS shared", "size AS either"
+    )
+    return _between_copies(materialize(similar.unionByName(identical)), owners)
+
+
+def _with_originals(links: DataFrame, min_size: int) -> DataFrame:
+    """Each owner with its ``size``, the ``original`` owner of the same set, and their number.
+
+    Only originals are compared, so a crowd of copies costs no more than the pairs it returns.
+    Equal sets are recognised by their size and a 128-bit fingerprint.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2))
+    sets = (
+        links.groupBy("owner")
+        .agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
+        .where(F.col("size") >= min_size)
+    )
+    groups = sets.groupBy("size", "fingerprint").agg(
+        F.min("owner").alias("original"), F.count("*").alias("copies")
+    )
+    return lookup(sets, groups, ["size", "fingerprint"]).drop("fingerprint")
+
+
+def _between_copies(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Turn pairs of originals into the pairs of all their copies."""
+    for side in "ab":
+        copies = owners.selectExpr(f"original AS owner_{side}", f"owner AS copy_{side}")
+        pairs = join_in_tiles(pairs, copies, [f"owner_{side}"])
+    return pairs.where("owner_a <> owner_b OR copy_a < copy_b").selectExpr(
+        "least(copy_a, copy_b) AS owner_a",
+        "greatest(copy_a, copy_b) AS owner_b",
         "shared",
-        (F.col("shared") / either).alias("jaccard"),
+        "shared / either AS jaccard",
     )
 
 

@@ -33,8 +33,8 @@ def skyline(
     undecided, points, settled = rows, rows.select(*measures), []
     while True:
         leaders = _matrix(points.orderBy(*order).limit(leaders_per_pass).toArrow(), measures)
-        unbeaten, _ = _compare(leaders, leaders)
-        sift = partial(_sift, measures=list(measures), leaders=leaders[:, unbeaten])
+        _, dominated = _Leaders(leaders).compare(leaders)
+        sift = partial(_sift, measures=list(measures), unbeaten=leaders[:, ~dominated])
         survivors = materialize(undecided.mapInArrow(sift, schema))
         settled.append(survivors.where("_settled"))
         if leaders.shape[1] < leaders_per_pass:
@@ -43,24 +43,33 @@ def skyline(
         points = undecided.select(*measures).distinct()
 
 
+class _Leaders:
+    """Points to compare with. For each measure and value, a bitmap marks those that reach it."""
+
+    def __init__(self, points: np.ndarray):
+        self.levels = [np.unique(values) for values in points]
+        self.reaching = [
+            np.pad(np.packbits(values >= levels[:, None], axis=1), ((0, 1), (0, 0)))
+            for values, levels in zip(points, self.levels)
+        ]
+
+    def compare(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per point, whether a leader is as high in all measures, and whether one dominates it."""
+        as_high, higher = np.uint8(255), np.uint8(0)
+        for values, levels, reaching in zip(points, self.levels, self.reaching):
+            as_high = as_high & reaching[np.searchsorted(levels, values, "left")]
+            higher = higher | reaching[np.searchsorted(levels, values, "right")]
+        return as_high.any(axis=1), (as_high & higher).any(axis=1)
+
+
 def _sift(
-    batches: Iterator[pa.RecordBatch], measures: list[str], leaders: np.ndarray
+    batches: Iterator[pa.RecordBatch], measures: list[str], unbeaten: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    """Drop dominated rows. A row that is matched yet not dominated is one of the leaders."""
+    leaders = _Leaders(unbeaten)
     for batch in batches:
-        unbeaten, is_leader = _compare(_matrix(batch, measures), leaders)
-        yield batch.take(unbeaten).append_column("_settled", pa.array(is_leader[unbeaten]))
-
-
-def _compare(points: np.ndarray, leaders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the points that no leader dominates, and which points equal a leader."""
-    is_leader = np.zeros(points.shape[1], bool)
-    open_indices = np.arange(points.shape[1])
-    for leader in leaders.T[:, :, None]:
-        covered = (points <= leader).all(axis=0)
-        if covered.any():
-            is_leader[open_indices[covered]] = (points[:, covered] == leader).all(axis=0)
-            points, open_indices = points[:, ~covered], open_indices[~covered]
-    return np.union1d(open_indices, np.flatnonzero(is_leader)), is_leader
+        matched, dominated = leaders.compare(_matrix(batch, measures))
+        yield batch.append_column("_settled", pa.array(matched)).filter(pa.array(~dominated))
 
 
 def _matrix(table: pa.Table | pa.RecordBatch, measures: Sequence[str]) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunaflow.functions.json import parse_strict
+from faunaflow.functions.json import is_json
 from faunaflow.operators.joins import union_all
 from faunaflow.schemas import LISTING_PAGE, RESOURCES, known_resources
 
@@ -90,7 +90,7 @@ def fetch_documents(
     because, unlike an outer join, an inner join can broadcast a short list of entries.
     """
     served = source.documents(entries.select("resource", "url"), rate_limit or source.rate_limit)
-    status = F.when(F.isnull(parse_strict("body")), "invalid").otherwise("ok")
+    status = F.when(is_json("body"), "ok").otherwise("invalid")
     found = entries.join(served.withColumns({"found": F.lit(True), "status": status}), "url")
     missing = entries.join(served, "url", "left_anti").withColumns(
         {"found": F.lit(False), "status": F.lit("missing")}

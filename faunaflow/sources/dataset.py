@@ -25,7 +25,7 @@ class Dataset:
         if name in JSON_TABLES:
             # JSON compresses so well that a file too small to split can take long to parse.
             cores = self.spark.sparkContext.defaultParallelism
-            if rows.rdd.getNumPartitions() < cores:
+            if rows.rdd.getNumPartitions() <= cores // 2:
                 return rows.repartition(cores, DATASET[name].names[0])
         return rows
 

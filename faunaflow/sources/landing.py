@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -37,14 +37,10 @@ def scan_folder(folder: Folder, pattern: str = "*", within: Iterable[str] = ("",
     return _as_landed(_whole_files(folder.spark.read, pattern).load(paths), folder)
 
 
-def watch_folder(
-    spark: SparkSession, folder: Folder, pattern: str = "*", files_per_batch: int | None = None
-) -> DataFrame:
+def watch_folder(folder: Folder, pattern: str = "*") -> DataFrame:
     """``scan_folder`` as a stream of files in order of arrival."""
     # By default Spark would pass over a file that was written a week before it was moved here.
-    reader = _whole_files(spark.readStream, pattern).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = _whole_files(folder.spark.readStream, pattern).option("maxFileAge", "36500d")
     return _as_landed(reader.load(folder.create().path), folder)
 
 

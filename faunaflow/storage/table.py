@@ -77,9 +77,10 @@ class Table:
         path = (self.location / f"{BATCH}={batch}").path
         return self.folder.spark.read.schema(self.schema).parquet(path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The appended rows, with their batch numbers, as a stream of the given session."""
-        return spark.readStream.schema(self._numbered_schema).parquet(self.location.create().path)
+    def read_stream(self) -> DataFrame:
+        """The appended rows, with their batch numbers, as a stream."""
+        reader = self.folder.spark.readStream.schema(self._numbered_schema)
+        return reader.parquet(self.location.create().path)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows, matched by column name, and return them as read back.

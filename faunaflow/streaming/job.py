@@ -1,6 +1,8 @@
 """What all streaming jobs share: their session settings, checkpoint and batch numbering."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,8 +13,9 @@ from faunaflow.storage.scratch import scratch_scope
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session to read streams with. Settings that the user has made are kept."""
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Within the block, fill in the settings that streams need and the user has left unset."""
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # State grows with the catalogue, so it is kept off the heap and saved incrementally.
@@ -22,11 +25,14 @@ def stream_session(spark: SparkSession) -> SparkSession:
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    session = spark.newSession()
-    for key, value in (defaults | spark.conf.getAll).items():
-        if key in defaults or session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 class StreamJob(ABC):
@@ -51,11 +57,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Process rows as they arrive, until the returned query is stopped."""
-        return self._writer(stream).trigger(processingTime=every).start()
+        with stream_defaults(stream.sparkSession):
+            return self._writer(stream).trigger(processingTime=every).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the rows that have arrived since the last run, if any, and stop."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        with stream_defaults(stream.sparkSession):
+            self._writer(stream).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def write_batch(rows: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,6 @@ from faunaflow.sources.archive import escape_path, with_original_paths
 from faunaflow.sources.landing import watch_folder
 from faunaflow.storage.files import write_files
 from faunaflow.storage.folder import Folder
-from faunaflow.streaming.job import stream_session
 
 INSTALMENTS = 3
 INSTALMENT = "instalment"
@@ -28,7 +27,7 @@ def replay_changes(
     draft = folder.new_draft()
     numbered = changes.withColumn(INSTALMENT, _instalment(changes, F.col("change_id"), instalments))
     draft.write_parquet(numbered, INSTALMENT)
-    reader = stream_session(folder.spark).readStream.schema(changes.schema)
+    reader = folder.spark.readStream.schema(changes.schema)
     stream = reader.option("recursiveFileLookup", True).parquet(folder.path)
     for _ in _deliver(draft, folder):
         catch_up(stream)
@@ -42,7 +41,7 @@ def replay_files(
     arrival = _instalment(archive, F.unix_micros(F.col("landed_at").cast("timestamp")), instalments)
     path = F.format_string(f"{INSTALMENT}=%d/%s", arrival, escape_path("file_path"))
     write_files(archive.withColumn("file_path", path), draft)
-    stream = with_original_paths(watch_folder(stream_session(folder.spark), folder))
+    stream = with_original_paths(watch_folder(folder))
     for _ in _deliver(draft, folder):
         catch_up(stream)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from faunaflow.functions.json import elements, parse_strict
+from faunaflow.functions.json import parse_array
 from faunaflow.operators.joins import not_stored, unseen
 from faunaflow.operators.keys import first_per_key
 from faunaflow.schemas import CHANGE, LONG, TEXT, struct_of
@@ -97,7 +97,7 @@ class Loader:
     def _parse(self, changes: DataFrame) -> DataFrame:
         """The typed records of all loads in one pass, and a row for each ``unreadable`` change."""
         fields = {field for table in self.tables for field in LOADS[table].fields}
-        records = F.coalesce(elements(parse_strict("json_data")), F.array(F.lit(None)))
+        records = F.coalesce(parse_array("json_data"), F.array(F.lit(None)))
         inserts = inserts_only(self._relevant(changes))
         return inserts.select("*", F.posexplode(records).alias("pos", "record")).select(
             "resource",

@@ -14,7 +14,14 @@ from faunaflow.functions.arrays import (
     set_label,
     versions_from_past,
 )
-from faunaflow.functions.json import array_length, json_kind, parse_strict, pluck_present, read_as
+from faunaflow.functions.json import (
+    array_length,
+    is_json,
+    json_kind,
+    parse_strict,
+    pluck_present,
+    read_as,
+)
 from faunaflow.functions.text import id_from_url, json_file_stem
 from faunaflow.schemas import JSON_LIST, LONG, TEXT, struct_of
 from faunaflow.sources.records import record_fields
@@ -38,12 +45,15 @@ def test_only_one_whole_json_value_parses(spark):
         "[1][2]",
         "[1]]",
         "1,2",
+        "[1],[2]",
         "[1,]",
         "['a']",
         "[NaN]",
     ]
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     assert_maps(spark, F.isnotnull(parse_strict("text")), cases)
+    assert_maps(spark, is_json("text"), cases)
+    assert_maps(spark, array_length("text"), dict.fromkeys(cases) | {"[1]": 1})
 
 
 def test_whole_numbers_and_quoted_digits_read_as_integers(spark):

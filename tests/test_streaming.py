@@ -11,7 +11,7 @@ from faunaflow.schemas import CHANGE, DATASET
 from faunaflow.sources.dataset import Dataset
 from faunaflow.streaming.counts import CountByMove, CountByType, TopTotalStats
 from faunaflow.streaming.histories import LateSpecies, RecordVersions
-from faunaflow.streaming.job import StreamJob, stream_session
+from faunaflow.streaming.job import ROCKSDB, StreamJob
 from faunaflow.streaming.loading import ChangeConsumers, WarehouseLoad
 from faunaflow.streaming.monitors import IngestRuns, NightlyVolume
 from faunaflow.warehouse.loader import Loader
@@ -24,7 +24,7 @@ class Feed:
 
     def __init__(self, spark, folder: Path):
         self.folder = folder
-        self.stream = stream_session(spark).readStream.schema(CHANGE).parquet(str(folder))
+        self.stream = spark.readStream.schema(CHANGE).parquet(str(folder))
 
     def deliver(self, job, *changes: tuple) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
@@ -92,6 +92,13 @@ def test_the_leaderboard_follows_edits_both_ways(folder, feed):
     assert leaders() == [2, 1]
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, folder, feed):
+    settings = spark.conf.getAll
+    feed.deliver(NightlyVolume(folder), creature(1, 1, 10))
+    assert ROCKSDB in Path(folder.path, "checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_row_joins_two_runs(folder, feed):
     job = IngestRuns(folder)
     feed.deliver(job, *(change(n, "type", [], minute=n) for n in (0, 60, 91)))
@@ -125,7 +132,7 @@ def test_consumers_advance_independently_and_count_nothing_twice(folder, feed):
 
 def test_a_running_stream_loads_what_is_staged(spark, lake):
     job = WarehouseLoad(lake.root / "load", Loader(lake.warehouse, ["types"]))
-    query = job.start(lake.staging.change_stream(stream_session(spark)), every="100 milliseconds")
+    query = job.start(lake.staging.change_stream(), every="100 milliseconds")
     try:
         for id in (1, 2):
             files = [(f"{id}/type.json", START, f'[{{"id": {id}, "name": "type {id}"}}]')]
@@ -133,5 +140,5 @@ def test_a_running_stream_loads_what_is_staged(spark, lake):
             query.processAllAvailable()
     finally:
         query.stop()
-    job.catch_up(lake.staging.change_stream(stream_session(spark)))
+    job.catch_up(lake.staging.change_stream())
     assert_rows(lake.warehouse.read("types"), [(1, "type 1"), (2, "type 2")])
