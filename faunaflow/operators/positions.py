@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,24 +32,14 @@ def with_position(
     """Add each row's 0-based place by ``order`` within its ``by`` group, which must not be null.
 
     This is ``row_number`` for groups of any size. Rows are counted per sorted slice, and only
-    those counts, one per slice, pass through a window. ``size`` names an optional further column
+    those counts, one per slice, are brought together. ``size`` names an optional further column
     for the number of rows in the group.
     """
     sliced = sorted_slices(rows, [*by, *order])
-    group = Window.partitionBy(*by)
-    rows_before = F.sum("_rows").over(group.orderBy(SLICE)) - F.col("_rows")
-    shifts = (
-        sliced.groupBy(*by, SLICE)
-        .agg(F.count("*").alias("_rows"), F.min(SERIAL).alias("_first"))
-        .select(
-            *by,
-            SLICE,
-            (rows_before - F.col("_first")).alias("_shift"),
-            F.sum("_rows").over(group).alias("_size"),
-        )
+    extents = sliced.groupBy(*by, SLICE).agg(
+        F.count("*").alias("_rows"), F.min(SERIAL).alias("_first")
     )
-    # Ungrouped there is one shift per shuffle partition; grouped, their written size decides.
-    shifts = materialize(shifts) if by else F.broadcast(shifts)
+    shifts = _shifts_per_group(extents, by) if by else _shifts(extents)
     added = [(F.col(SERIAL) + F.col("_shift")).alias(name)]
     if size:
         added.append(F.col("_size").alias(size))
@@ -60,3 +51,20 @@ def offset_limit(
 ) -> DataFrame:
     """The rows whose position is at least ``offset`` and below ``offset + limit``."""
     return rows.where((F.col(position) >= offset) & (F.col(position) < offset + limit))
+
+
+def _shifts(extents: DataFrame) -> DataFrame:
+    """What turns each slice's serials into positions. There is one row per shuffle partition."""
+    slices = extents.toArrow().sort_by(SLICE)
+    rows, first = slices["_rows"].to_numpy(), slices["_first"].to_numpy()
+    shifts = pa.table({SLICE: slices[SLICE], "_shift": rows.cumsum() - rows - first})
+    size = F.lit(int(rows.sum())).cast("long")
+    return F.broadcast(extents.sparkSession.createDataFrame(shifts).withColumn("_size", size))
+
+
+def _shifts_per_group(extents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same for any number of groups. They are written out, so their size decides the join."""
+    group = Window.partitionBy(*by)
+    rows_before = F.sum("_rows").over(group.orderBy(SLICE)) - F.col("_rows")
+    shift = (rows_before - F.col("_first")).alias("_shift")
+    return materialize(extents.select(*by, SLICE, shift, F.sum("_rows").over(group).alias("_size")))

@@ -22,6 +22,9 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # Partitions that are measured to be this small are joined by hashing, without a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+}
+# These take effect only when the session is created.
+START_SETTINGS = {
     # One load generates more classes than the default 100, so each batch would compile all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation dominates the time to build a plan.
@@ -34,8 +37,19 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("faunaflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("faunaflow")
+    builder = builder.config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SETTINGS) -> list[str]:
+    """Make those settings that neither the user nor the cluster has made; return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faunaflow.session import apply_defaults
 from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import scratch_scope
 
@@ -25,13 +26,11 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    filled = apply_defaults(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
 
 

@@ -13,16 +13,7 @@ from faunaflow.plans.ingestion.queries import flatten_staged_records
 from faunaflow.plans.warehouse.queries import mart_count_by_move
 from faunaflow.sources.dataset import Dataset
 from faunaflow.warehouse.cursor import Cursor
-from tests.support import configured, final_plan
-
-# Thresholds under which a few thousand rows count as too large to broadcast, and as skewed.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
-}
+from tests.support import AS_IF_LARGE, configured, final_plan
 
 
 @pytest.fixture

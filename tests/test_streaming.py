@@ -1,11 +1,13 @@
 """The streaming jobs under replayed batches and out-of-order arrival."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from faunaflow.operators.joins import lookup
 from faunaflow.plans.equivalents import equivalent_sql
 from faunaflow.schemas import CHANGE, DATASET
 from faunaflow.sources.dataset import Dataset
@@ -16,7 +18,16 @@ from faunaflow.streaming.loading import ChangeConsumers, WarehouseLoad
 from faunaflow.streaming.monitors import IngestRuns, NightlyVolume
 from faunaflow.warehouse.loader import Loader
 from tests.catalogues import CREATURES, GENERATIONS, START, change, odd_tables, record
-from tests.support import Stopped, arrow_table, assert_matches_sql, assert_rows, frame
+from tests.support import (
+    AS_IF_LARGE,
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    final_plan,
+    frame,
+)
 
 
 class Feed:
@@ -99,6 +110,18 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, folder, fe
     assert spark.conf.getAll == settings
 
 
+def test_a_load_inside_a_stream_can_split_hot_keys(spark, folder, feed):
+    plans = []
+
+    def join_hot_key(changes) -> None:
+        rows = changes.sparkSession.range(0, 9000, 1, 8).selectExpr("id % 3 * id AS key", "id")
+        plans.append(final_plan(lookup(rows, rows.groupBy("key").count(), "key")))
+
+    with configured(spark, AS_IF_LARGE):
+        feed.deliver(WarehouseLoad(folder, SimpleNamespace(apply=join_hot_key)), creature(1, 1, 10))
+    assert "skew=true" in plans[0]
+
+
 def test_a_late_row_joins_two_runs(folder, feed):
     job = IngestRuns(folder)
     feed.deliver(job, *(change(n, "type", [], minute=n) for n in (0, 60, 91)))
