@@ -14,6 +14,14 @@ from tests.catalogues import odd_tables, write_dataset
 from tests.support import Stopped, configured
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Start the comparisons with SQL first and look at them last, so they overlap other tests."""
+    compared = [item for item in items if "comparisons" in item.fixturenames]
+    others = [item for item in items if "comparisons" not in item.fixturenames]
+    items[:] = [*compared[:1], *others, *compared[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -64,12 +72,12 @@ def many_slices(spark) -> Iterator[None]:
 
 
 @pytest.fixture
-def stop_at(monkeypatch):
+def stop_at(spark, monkeypatch):
     """Make the next publication to a path that holds the given text fail, once."""
     publish, armed = Folder.publish_as, []
 
     def guarded(draft: Folder, target: Folder) -> None:
-        if armed and armed[0] in target.path:
+        if target.spark is spark and armed and armed[0] in target.path:
             raise Stopped(armed.pop())
         publish(draft, target)
 

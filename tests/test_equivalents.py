@@ -11,21 +11,25 @@ from faunaflow.plans.equivalents import equivalent_sql
 from faunaflow.plans.ingestion import queries as ingestion
 from faunaflow.plans.streams import queries as streams
 from faunaflow.plans.warehouse import queries as warehouse
+from faunaflow.session import apply_defaults
 from tests.support import assert_matches_sql
 
 SQL = equivalent_sql()
 JOBS = vars(analytics) | vars(audits) | vars(ingestion) | vars(streams) | vars(warehouse)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def comparisons(request, spark, datasets) -> Iterator[dict[tuple[str, str], Future]]:
-    """All selected comparisons, a few at a time: one job on such small tables leaves cores idle."""
+    """All selected comparisons, running in the background on a session of their own."""
+    session = spark.newSession()
+    apply_defaults(session)
 
     def compare(job: str, dataset: str) -> None:
-        assert_matches_sql(JOBS[job](spark, datasets[dataset]), SQL[job], datasets[dataset])
+        assert_matches_sql(JOBS[job](session, datasets[dataset]), SQL[job], datasets[dataset])
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(4)
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(3)
     yield {(case["job"], case["dataset"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -113,7 +113,7 @@ def test_all_tasks_together_keep_to_the_rate_limit_and_ask_once(spark, tmp_path)
     for initial in "cg":
         times = sorted(float(at) for kind, at in requests if kind == initial)
         assert len(times) == 25
-        assert min(later - earlier for earlier, later in zip(times, times[10:])) > 0.95
+        assert min(later - earlier for earlier, later in zip(times, times[10:])) >= 1
 
 
 def test_the_default_transport_follows_only_web_addresses(tmp_path):
