@@ -9,7 +9,7 @@ from faunaflow.functions.json import is_json
 from faunaflow.operators.joins import not_stored, union_all
 from faunaflow.schemas import CHANGE, RESOURCES, STAGED_FILE
 from faunaflow.sources.landing import resource_of, route_files
-from faunaflow.storage.folder import Folder
+from faunaflow.storage.folder import LARGE_ROWS, Folder
 from faunaflow.storage.table import BATCH, Table
 
 QUARANTINE = "quarantine"
@@ -39,7 +39,7 @@ class Staging:
             destination.alias("table"),
         )
         draft = self.folder.new_draft()
-        draft.write_parquet(rows, "table")
+        draft.write_parquet(rows, "table", **LARGE_ROWS)
         for name, table in self.tables.items():
             if (part := draft / f"table={name}").exists():
                 table.commit_append(part)

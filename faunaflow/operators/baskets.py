@@ -67,7 +67,7 @@ def frequent_sets(
         .agg(F.collect_list(item).alias("items"))
         .drop(basket)
     )
-    # The miner rounds share times rows up; half a row less keeps that clear of rounding errors.
+    # The miner takes the ceiling of share times rows; half a row less makes that come out exact.
     share = (needed - 0.5) / max(pruned.count(), needed)
     cores = links.sparkSession.sparkContext.defaultParallelism
     model = FPGrowth(minSupport=share, numPartitions=cores).fit(pruned)

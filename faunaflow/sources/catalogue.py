@@ -61,8 +61,10 @@ def paged_listing(
     failure = F.raise_error(F.format_string("bad %s page at offset %d", "resource", "start"))
     is_whole = F.array_size("page.results") == F.col("size")
     results = F.when(is_whole, F.col("page.results")).otherwise(failure)
-    return pages.select("*", F.posexplode(results).alias("index", "entry")).selectExpr(
-        "resource", "start + index AS pos", "entry.name", "entry.url", "page.count AS source_count"
+    return (
+        pages.withColumn("source_count", F.col("page.count"))
+        .select("resource", "start", "source_count", F.posexplode(results).alias("index", "entry"))
+        .selectExpr("resource", "start + index AS pos", "entry.name", "entry.url", "source_count")
     )
 
 

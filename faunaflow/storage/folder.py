@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark's readers skip names that begin with an underscore, so unfinished output waits here.
 DRAFTS = "_drafts"
 
+# Parquet options for rows that each hold a whole file. Spark reads thousands of rows at a time,
+# and only the end of a row group keeps those from adding up to gigabytes.
+LARGE_ROWS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -76,10 +80,10 @@ class ScratchFolder(Folder):
     def inside(cls, parent: Folder) -> "ScratchFolder":
         return cls(parent.spark, (parent / f"faunaflow_{uuid.uuid4().hex}").path)
 
-    def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
+    def write_parquet(self, rows: DataFrame, *partition_by: str, **options: int) -> None:
         """Fill the folder. It needs no success marker, as nobody reads it before this returns."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*partition_by).parquet(self.path)
+        writer.options(**options).partitionBy(*partition_by).parquet(self.path)
 
     def remove(self) -> None:
         self._files.delete(self._location, True)

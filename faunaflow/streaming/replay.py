@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faunaflow.sources.archive import escape_path, with_original_paths
 from faunaflow.sources.landing import watch_folder
 from faunaflow.storage.files import write_files
-from faunaflow.storage.folder import Folder
+from faunaflow.storage.folder import LARGE_ROWS, Folder
 
 INSTALMENTS = 3
 INSTALMENT = "instalment"
@@ -26,7 +26,7 @@ def replay_changes(
     """Feed a table of changes to ``catch_up`` as a stream, in ``change_id`` order."""
     draft = folder.new_draft()
     numbered = changes.withColumn(INSTALMENT, _instalment(changes, F.col("change_id"), instalments))
-    draft.write_parquet(numbered, INSTALMENT)
+    draft.write_parquet(numbered, INSTALMENT, **LARGE_ROWS)
     reader = folder.spark.readStream.schema(changes.schema)
     stream = reader.option("recursiveFileLookup", True).parquet(folder.path)
     for _ in _deliver(draft, folder):

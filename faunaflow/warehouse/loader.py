@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from faunaflow.functions.json import parse_array
+from faunaflow.operators.flatten import compute_once
 from faunaflow.operators.joins import not_stored, unseen
 from faunaflow.operators.keys import first_per_key
 from faunaflow.schemas import CHANGE, LONG, TEXT, struct_of
@@ -84,28 +85,29 @@ class Loader:
     @scratch_scope()
     def apply(self, changes: DataFrame) -> None:
         """Apply changes regardless of the cursor. Applying them again inserts nothing."""
-        _Run(self, materialize(self._parse(changes))).execute()
+        _Run(self, materialize(self.parse(changes))).execute()
 
     def pending_lookups(self) -> DataFrame:
         """(creature_id, lookup, missing_name) for each species or type that is still awaited."""
         return self.waiting.read().selectExpr("id AS creature_id", "inline(awaits)")
 
-    def _relevant(self, changes: DataFrame) -> DataFrame:
-        resources = {LOADS[table].resource for table in self.tables}
-        return changes.where(F.col("resource").isin(sorted(resources)))
-
-    def _parse(self, changes: DataFrame) -> DataFrame:
+    def parse(self, changes: DataFrame) -> DataFrame:
         """The typed records of all loads in one pass, and a row for each ``unreadable`` change."""
         fields = {field for table in self.tables for field in LOADS[table].fields}
-        records = F.coalesce(parse_array("json_data"), F.array(F.lit(None)))
-        inserts = inserts_only(self._relevant(changes))
-        return inserts.select("*", F.posexplode(records).alias("pos", "record")).select(
-            "resource",
-            *FEED_ORDER,
-            *record_fields(["id", *sorted(fields)]),
-            F.when(F.isnull("record"), F.struct(*CHANGE.names)).alias("unreadable"),
+        files = compute_once(inserts_only(self._relevant(changes)), items=parse_array("json_data"))
+        # A readable file's text is dropped before flattening, or each record would get a copy.
+        unreadable = F.when(F.isnull("items"), F.struct(*CHANGE.names))
+        records = F.posexplode(F.coalesce("items", F.array(F.lit(None)))).alias("pos", "record")
+        return (
+            files.withColumn("unreadable", unreadable)
+            .select("resource", "change_id", "filename", "unreadable", records)
+            .select("resource", *FEED_ORDER, *record_fields(["id", *sorted(fields)]), "unreadable")
         )
 
+    def _relevant(self, changes: DataFrame) -> DataFrame:
+        resources = {LOADS[table].resource for table in self.tables}
+        return changes.where(F.col("resource").isin(sorted(resources)))
+
 
 class _Run:
     """One application of parsed changes, in three steps whose jobs each run side by side.

@@ -12,7 +12,9 @@ from faunaflow.plans.analytics.queries import top_creatures_per_type
 from faunaflow.plans.ingestion.queries import flatten_staged_records
 from faunaflow.plans.warehouse.queries import mart_count_by_move
 from faunaflow.sources.dataset import Dataset
+from faunaflow.sources.records import staged_records
 from faunaflow.warehouse.cursor import Cursor
+from faunaflow.warehouse.loader import Loader
 from tests.support import AS_IF_LARGE, configured, final_plan
 
 
@@ -50,6 +52,13 @@ def test_a_document_is_parsed_once_however_many_members_are_checked(spark, datas
     assert "Python" not in plan
 
 
+def test_a_files_text_is_not_copied_to_each_of_its_records(spark, datasets, lake):
+    changes = Dataset(spark, datasets["small"]).read("staged_changes")
+    for records in (Loader(lake.warehouse).parse(changes), staged_records(changes, None, ["id"])):
+        (carried,) = re.findall(r"Generate posexplode\(.*\), \[(.*?)\], false", final_plan(records))
+        assert "filename" in carried and "json_data" not in carried and "items" not in carried
+
+
 def test_the_action_and_cursor_filters_reach_the_scan(spark, datasets, folder):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         records = flatten_staged_records(spark, datasets["small"])
