@@ -153,6 +153,15 @@ def test_consumers_advance_independently_and_count_nothing_twice(folder, feed):
     )
 
 
+def test_a_replayed_batch_inserts_nothing_twice_and_changes_no_key(lake, feed):
+    job = WarehouseLoad(lake.root / "load", Loader(lake.warehouse, ["moves"]))
+    lose_next_commit(job)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        feed.deliver(job, change(1, "creature", CREATURES[:1]))
+    feed.deliver(job, change(2, "creature", CREATURES[:2]))
+    assert_rows(lake.warehouse.read("moves"), [(1, "tackle"), (2, "vine"), (3, "sing")])
+
+
 def test_a_running_stream_loads_what_is_staged(spark, lake):
     job = WarehouseLoad(lake.root / "load", Loader(lake.warehouse, ["types"]))
     query = job.start(lake.staging.change_stream(), every="100 milliseconds")
