@@ -90,14 +90,12 @@ def identity_clusters(creatures: DataFrame) -> DataFrame:
     """
     hubs = smallest_keys(creatures, "creature_name", "creature_id").toDF("creature_name", "hub")
     edges = lookup(creatures, hubs, "creature_name").select("creature_id", "hub")
-    linked = connected_components(edges).toDF("creature_id", "component")
-    clusters = linked.groupBy("component").agg(
-        F.min("creature_id").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
+    linked = connected_components(edges).toDF("creature_id", "cluster_id")
+    clusters = linked.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return (
         creatures.select("creature_id")
         .distinct()
-        .join(lookup(linked, clusters, "component"), "creature_id", "left")
+        .join(lookup(linked, clusters, "cluster_id"), "creature_id", "left")
         .selectExpr(
             "creature_id",
             "coalesce(cluster_id, creature_id) AS cluster_id",

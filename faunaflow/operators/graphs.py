@@ -9,40 +9,24 @@ from pyspark.sql import functions as F
 
 from faunaflow.operators.joins import lookup
 from faunaflow.session import ship_with_tasks
-from faunaflow.storage.scratch import materialize
+from faunaflow.storage.scratch import materialize, materialized
 
 ship_with_tasks(__name__)
 
-# A contracted graph with no more edges than this, a few megabytes, is finished in one step.
-FINAL_EDGES = 100_000
 STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+@materialized
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes of two-column integer ``edges``, self-loops aside.
 
-    A component is labelled by one of its nodes. This is randomised contraction (Bögeholz et al.
-    2020): every node merges into the neighbour, or itself, with the lowest hash. Each step removes
-    a fixed share of the nodes on average, so even a long chain takes logarithmically many. The
-    first step goes by the ids themselves, which dissolves every star around a lowest id at once.
+    A component is labelled by its smallest node. This is randomised contraction (Bögeholz et al.
+    2020), repeated until no edge is left: every node merges into the node of lowest hash that it
+    reaches within any one batch of edges, which is at least as far as its neighbours. Each step
+    removes a fixed share of the nodes on average, so even a long chain takes logarithmically many.
+    The first step goes by the ids themselves, which dissolves every star around a lowest id at once.
     """
-    edges = _simplified(edges.toDF("a", "b"))
-    merges: list[DataFrame] = []
-    while not merges or edges.count() > final_edges:
-        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-        edges = _simplified(moved.select("new_a", "new_b").toDF("a", "b"))
-
-    labels = materialize(
-        edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
-    )
-    for merge in reversed(merges):
-        labelled = merge.join(labels.toDF("target", "component"), "target", "left")
-        labels = materialize(
-            labelled.selectExpr("node", "coalesce(component, target) AS component")
-        )
-    return labels
+    return _contract(_simplified(edges), step=0)
 
 
 def bipartite_pagerank(
@@ -73,25 +57,49 @@ def bipartite_pagerank(
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    rank = f"xxhash64({seed}, {{0}})" if seed else "{0}"
-    a, b = (F.expr(f"struct({rank.format(end)} AS rank, {end} AS target)") for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lowest"))
-    return ends.groupBy("node").agg(F.min("lowest")["target"].alias("target"))
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
-    while ((roots := parent[ends])[0] != roots[1]).any():
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while ((grandparent := parent[parent]) != parent).any():
-            parent = grandparent
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+    ends = ("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
+    return materialize(edges.toDF("a", "b").where("a <> b").selectExpr(*ends).distinct())
+
+
+def _contract(edges: DataFrame, step: int) -> DataFrame:
+    merges = materialize(_merge_targets(edges, step))
+    moved = edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
+    remaining = _simplified(moved.select("new_a", "new_b"))
+    if remaining.isEmpty():
+        return merges.toDF("node", "component")
+    labels = materialize(_contract(remaining, step + 1))
+    if step == 0:
+        # The first step merges no smallest node away, so each is still among these.
+        smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+        labels = lookup(labels, smallest, "component").select("node", "smallest")
+    labelled = merges.join(labels.toDF("target", "component"), "target", "left")
+    return labelled.selectExpr("node", "coalesce(component, target) AS component")
+
+
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    ranks = {f"rank_{end}": F.xxhash64(F.lit(step), end) if step else F.col(end) for end in "ab"}
+    ranked = edges.sortWithinPartitions("a", "b").withColumns(ranks)
+    reached = ranked.mapInArrow(_lowest_in_reach, "node long, rank long, target long")
+    return reached.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
+
+
+def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ranks, first, ends = np.unique(
+            np.concatenate([batch["rank_a"], batch["rank_b"]]),
+            return_index=True,
+            return_inverse=True,
+        )
+        nodes = np.concatenate([batch["a"], batch["b"]])[first]
+        lowest = lowest_connected(ends.reshape(2, -1), np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes, "rank": ranks[lowest], "target": nodes[lowest]})
+
+
+def lowest_connected(ends: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """Update each node's ``lowest`` connected node for more edges, given as two rows of ``ends``."""
+    lowest = lowest.copy()
+    while ((roots := lowest[ends])[0] != roots[1]).any():
+        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        while ((further := lowest[lowest]) != lowest).any():
+            lowest = further
+    return lowest

@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,17 @@ def scratch_scope() -> Iterator[None]:
         _written.reset(token)
         for folder in written:
             folder.remove()
+
+
+def materialized[**Arguments](
+    job: Callable[Arguments, DataFrame],
+) -> Callable[Arguments, DataFrame]:
+    """Make a job write out its result and then remove the intermediate results that led to it."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with scratch_scope():
+            return callers_scope.run(materialize, job(*args, **kwargs))
+
+    return run

@@ -21,7 +21,7 @@ from faunaflow.operators.positions import SLICE, sorted_slices, with_position
 from faunaflow.operators.similarity import similar_sets
 from faunaflow.operators.skyline import skyline
 from faunaflow.operators.versions import collapse_runs, latest_version
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, configured, frame
 
 
 @pytest.fixture
@@ -178,14 +178,14 @@ def test_similar_sets_are_all_found(spark, rng, array_limit):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("final_edges", [0, 20, 1000])
-def test_components_of_a_chain_and_a_star(spark, rng, final_edges):
+@pytest.mark.parametrize("batch_edges", [1, 20, 1000])
+def test_components_of_a_chain_and_a_star(spark, rng, batch_edges):
     chain = rng.sample(range(-40, 40), 40)
-    edges = [*zip(chain, chain[1:]), *((100, n) for n in range(101, 130)), (200, 2**62), (300, 300)]
-    labels = connected_components(frame(spark, edges * 2, "x long, y long"), final_edges)
-    components = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
-    expected = [sorted(chain), list(range(100, 130)), [200, 2**62]]
-    assert_rows(components.drop("component"), [(nodes,) for nodes in expected])
+    edges = [*zip(chain, chain[1:]), *((129, n) for n in range(100, 129)), (2**62, 200), (300, 300)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_edges)}):
+        labels = connected_components(frame(spark, edges * 2, "x long, y long"))
+    components = [chain, range(100, 130), [200, 2**62]]
+    assert_rows(labels, [(node, min(nodes)) for nodes in components for node in nodes])
 
 
 @pytest.mark.parametrize("iterations", [0, 3])
