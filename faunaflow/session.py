@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+PLANNED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,8 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed files understate a join side many times over. Their size decides only when it is
     # tiny; otherwise the measured size of the side's shuffle does.
-    "spark.sql.autoBroadcastJoinThreshold": "2MB",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    PLANNED_BROADCAST: "2MB",
+    MEASURED_BROADCAST: "10MB",
     # Partitions that are measured to be this small are joined by hashing, without a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
@@ -47,6 +49,9 @@ def build_session(
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SETTINGS) -> list[str]:
     """Make those settings that neither the user nor the cluster has made; return their keys."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    if PLANNED_BROADCAST not in unset:
+        # A limit that the user has set holds for measured sizes too.
+        unset = [key for key in unset if key != MEASURED_BROADCAST]
     for key in unset:
         spark.conf.set(key, defaults[key])
     return unset

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from faunaflow.schemas import DATASET, WAREHOUSE
+from faunaflow.session import apply_defaults
 from faunaflow.sources.mirror import MirrorSource
 
 JSON_TABLES = ("api_documents", "landed_files", "staged_changes")
@@ -12,11 +13,17 @@ JSON_TABLES = ("api_documents", "landed_files", "staged_changes")
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables ``<folder>/<name>.parquet``, read with their declared schemas."""
+    """The tables ``<folder>/<name>.parquet``, read with their declared schemas.
+
+    Opening one gives the session the library's join settings, wherever the user has made none.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
