@@ -191,9 +191,11 @@ def _page_records(pages: DataFrame, min_revisit_bytes: int, date: str) -> DataFr
         .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    revisits = lookup(large, originals, "content").where("record_id <> original.record_id")
+    copies = lookup(large, originals, "content").where("record_id <> original.record_id")
+    revisits = materialize(copies.select("record_id", "original").distinct())
     return (
-        described.join(materialize(revisits.select("record_id", "original").distinct()), "record_id", "left")
+        described.repartition("record_id")
+        .join(revisits, "record_id", "left")
         .withColumn("payload_digest", F.sha1("payload"))
         .withColumn("payload", F.expr("if(original IS NULL, payload, X'')"))
         .drop("content")
