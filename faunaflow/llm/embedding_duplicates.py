@@ -65,7 +65,7 @@ def embedding_duplicates(
             F.any_value("vector").alias("vector"),
         )
         .select("vec_id", "fingerprint", "copies", "vector")
-        .mapInArrow(_quantize, QUANTIZED)
+        .mapInArrow(quantize, QUANTIZED)
     )
     found = _compare_blocks(originals, threshold, block_vectors)
     components = connected_components(found.select("vec_id", "linked_id"))
@@ -102,7 +102,8 @@ def _one_per_id(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _quantize(batches: Batches) -> Batches:
+def quantize(batches: Batches) -> Batches:
+    """Add the ``codes``, ``scale`` and ``error`` of each finite, non-zero ``vector``."""
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         offsets = offsets_of(lengths)

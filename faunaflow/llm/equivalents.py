@@ -43,27 +43,33 @@ WITH
 texts AS (SELECT doc_id, {_BARE_WORDS} AS w FROM documents),
 items AS (SELECT item_id, {_BARE_WORDS} AS w, least(len(w), 10) AS width FROM benchmark),
 windows AS (
-    SELECT item_id, width, unnest([w[i:i + width - 1] FOR i IN range(1, len(w) - width + 2)]) AS run
+    SELECT item_id, width,
+           unnest([array_to_string(w[i:i + width - 1], ' ') FOR i IN range(1, len(w) - width + 2)])
+               AS run
     FROM items WHERE width > 0
 ),
+placed AS (
+    SELECT doc_id, i,
+           list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+               AS next_ten
+    FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM texts)
+),
 runs AS (
-    SELECT doc_id,
-           unnest(range(1, len(w) - width + 2)) AS first_word,
-           unnest([w[i:i + width - 1] FOR i IN range(1, len(w) - width + 2)]) AS run
-    FROM texts JOIN (SELECT DISTINCT width FROM windows) ON width <= len(w)
+    SELECT doc_id, i, array_to_string(next_ten[:width], ' ') AS run
+    FROM placed JOIN (SELECT DISTINCT width FROM windows) ON width <= len(next_ten)
 ),
 hits AS (
-    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(first_word, first_word + width)) AS word
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(i, i + width)) AS word
     FROM runs JOIN windows USING (run)
 )
 SELECT doc_id,
-       len(w) AS n_words,
+       n_words,
        count(DISTINCT word) AS n_hit,
        count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        count(word) > 0 AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id)
-GROUP BY doc_id, len(w)
+FROM (SELECT doc_id, len(w) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
 """
 
 EMBEDDING_GROUPS = f"""
