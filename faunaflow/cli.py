@@ -3,9 +3,11 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from faunaflow.ingest.snapshots import DELIVERY, Snapshots
 from faunaflow.lake import Lake
 from faunaflow.schemas import RESOURCES
 from faunaflow.session import build_session
@@ -17,6 +19,7 @@ from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import scratch_scope
 from faunaflow.warehouse.loader import Loader
 from faunaflow.warehouse.marts import MARTS
+from faunaflow.warehouse.repair import Repair
 
 MARTS_BY_NAME = {mart.name: mart for mart in MARTS}
 
@@ -39,14 +42,27 @@ def daily_check(lake: Lake, options: argparse.Namespace) -> None:
     print(check.status, check.added)
 
 
+def daily_cycle(lake: Lake, options: argparse.Namespace) -> None:
+    """Check, refresh, stage and load, and show what changed in the marts."""
+    changes = lake.daily_cycle(_source(lake, options), options.day, options.strict)
+    changes.orderBy("view_name", "item_name").show(options.rows, truncate=False)
+
+
 def compact(lake: Lake, options: argparse.Namespace) -> None:
     """Rewrite the snapshots as files of equal length."""
     lake.snapshots.compact(options.records_per_file)
 
 
 def ingest(lake: Lake, options: argparse.Namespace) -> None:
-    """Stage the files that have arrived in the landing folder."""
-    lake.ingest(options.every)
+    """Stage the deliveries in the landing folder, or the files that arrive in another folder."""
+    inbox = Folder(lake.root.spark, options.folder) if options.folder else None
+    lake.ingest(options.every, inbox)
+
+
+def ingest_versions(lake: Lake, options: argparse.Namespace) -> None:
+    """Stage the new and the rewritten files of an outside folder, and show which they were."""
+    added = lake.staging.stage_versions(Folder(lake.root.spark, options.folder))
+    added.orderBy(added["version"].desc(), "filename").show(options.rows, truncate=False)
 
 
 def nightly_load(lake: Lake, options: argparse.Namespace) -> None:
@@ -57,8 +73,17 @@ def nightly_load(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def rebuild(lake: Lake, options: argparse.Namespace) -> None:
-    """Build staging and the warehouse from the files of another landing folder."""
-    lake.load_files(scan_folder(Folder(lake.root.spark, options.landing), "*.json"))
+    """Build staging and the warehouse from the current snapshots of another landing folder."""
+    landing = Folder(lake.root.spark, options.landing)
+    has_deliveries = any(name.startswith(DELIVERY) for name in landing.names())
+    lake.load_files(Snapshots(landing).files() if has_deliveries else scan_folder(landing, "*.json"))
+    lake.publish()
+    print(lake.warehouse.row_counts())
+
+
+def repair(lake: Lake, options: argparse.Namespace) -> None:
+    """Rewrite the warehouse tables without orphans and duplicates."""
+    Repair(lake.warehouse).run()
     lake.publish()
     print(lake.warehouse.row_counts())
 
@@ -85,9 +110,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", required=True, help="the folder that holds all layers")
     parser.add_argument("--namespace", default="faunaflow", help="prefix of the catalog databases")
     subparsers = parser.add_subparsers(required=True, metavar="job")
-    from_source = (refresh, refresh_by_key, daily_check, run_all)
+    from_source = (refresh, refresh_by_key, daily_check, daily_cycle, run_all)
+    local = (compact, ingest, ingest_versions, nightly_load, rebuild, repair, report, pending)
     jobs = {}
-    for job in (*from_source, compact, ingest, nightly_load, rebuild, report, pending):
+    for job in (*from_source, *local):
         jobs[job] = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         jobs[job].set_defaults(job=job)
 
@@ -103,11 +129,14 @@ def build_parser() -> argparse.ArgumentParser:
         jobs[job].add_argument(
             "--set", action="append", type=_setting, default=[], metavar="KEY=VALUE"
         )
-    for job in (report, pending):
+    for job in (daily_cycle, ingest_versions, report, pending):
         jobs[job].add_argument("--rows", type=int, default=20)
     jobs[refresh].add_argument("--resources", nargs="+", choices=RESOURCES, default=RESOURCES)
     jobs[compact].add_argument("--records-per-file", type=int, default=500)
     jobs[ingest].add_argument("--every", help="keep watching at this interval, e.g. '1 minute'")
+    jobs[ingest].add_argument("folder", nargs="?", help="an outside folder to watch instead")
+    jobs[ingest_versions].add_argument("folder", help="the outside folder to read")
+    jobs[daily_cycle].add_argument("--day", type=date.fromisoformat, help="today, unless rerun later")
     jobs[rebuild].add_argument("landing", help="the landing folder to read")
     jobs[report].add_argument("mart", choices=MARTS_BY_NAME)
     return parser
@@ -125,7 +154,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _source(lake: Lake, options: argparse.Namespace) -> Source:
     if options.mirror:
         return Dataset(lake.root.spark, options.mirror).source()
-    return WebSource(lake.root.spark, options.url, options.rate)
+    return WebSource(lake.root.spark, options.url, options.rate, keep_in=lake.root / "answers")
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -5,8 +5,11 @@ into a name and accepts text after the closing bracket, yet loses a whole array
 the wrong kind. Here each value is judged alone, and one of the wrong kind reads as null.
 """
 
+import json
+import re
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,7 +25,13 @@ from pyspark.sql.types import (
 from faunaflow.functions.text import digits_to_long
 
 ROOT = "$"
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+# A text shorter than this cannot hold a value that is too large for a variant.
+SURELY_READABLE_BYTES = 16 * 2**20
 
 
 def parse_strict(text: Column | str) -> Column:
@@ -33,9 +42,9 @@ def parse_strict(text: Column | str) -> Column:
     hash. That hash is found in second place only if nothing else stood in between.
     """
     seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    sealed = _only_if(pair, lambda both: F.try_variant_get(both, "$[1]", "long") == seal)
-    return member(sealed, "$[0]")
+    wrapped = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    pair = F.from_json(wrapped, "array<variant>", STANDARD_JSON)
+    return F.get(_only_if(pair, lambda both: F.get(both, 1).try_cast("long") == seal), 0)
 
 
 def parse_array(text: Column | str) -> Column:
@@ -51,9 +60,50 @@ def parse_array(text: Column | str) -> Column:
 
 
 def is_json(text: Column | str) -> Column:
-    """Whether the whole text is one JSON value."""
-    is_array = F.regexp_like(text, F.lit(r"\A\s*\[")) & F.isnotnull(parse_array(text))
-    return is_array | F.isnotnull(parse_strict(text))
+    """Whether the whole text is one JSON value.
+
+    The usual file, an array of objects, is checked without building any of its values.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',[{"_seal":'), seal, F.lit("}]]"))
+    skimmed = F.from_json(wrapped, "array<array<struct<_seal: long>>>", STANDARD_JSON)
+    is_sealed = F.get(F.get(skimmed, 1), 0)["_seal"].eqNullSafe(seal)
+    holds_records = F.regexp_like(text, F.lit(r"\A\s*\[")) & is_sealed
+    return holds_records | F.isnotnull(parse_strict(text))
+
+
+def unless_too_large(text: str, name: str) -> Column:
+    """The text, or an error with the file's ``name`` if a record in it is too large for Spark.
+
+    Such a file would otherwise pass for one that is not JSON, and its records would vanish.
+    """
+    is_large = F.octet_length(text) >= SURELY_READABLE_BYTES
+    is_unreadable = is_large & F.isnull(parse_array(text)) & F.isnotnull(F.json_array_length(text))
+    failure = F.raise_error(F.format_string("%s holds a record that is too large to read", name))
+    return F.when(is_unreadable & is_json(text), failure).otherwise(F.col(text))
+
+
+def element_texts(array_text: Column | str) -> Column:
+    """The elements of a valid JSON array, each exactly as it is written.
+
+    Spark can give them only as it would write them anew, which rounds numbers. Python's decoder
+    tells where each one ends.
+    """
+
+    def split(text: str) -> list[str]:
+        decoder, gap = json.JSONDecoder(parse_int=str, parse_float=str), re.compile(r"[\s,]*")
+        texts, start = [], gap.match(text, text.index("[") + 1).end()
+        while text[start] != "]":
+            _, end = decoder.raw_decode(text, start)
+            texts.append(text[start:end])
+            start = gap.match(text, end).end()
+        return texts
+
+    @F.arrow_udf("array<string>")
+    def split_all(texts: pa.Array) -> pa.Array:
+        return pa.array([split(text.as_py()) for text in texts], pa.list_(pa.string()))
+
+    return split_all(F.make_valid_utf8(array_text))
 
 
 def member(value: Column | str, path: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.functions.json import array_length
+from faunaflow.functions.json import array_length, unless_too_large
 from faunaflow.functions.text import json_file_stem
 from faunaflow.schemas import RESOURCES
 
@@ -33,8 +33,9 @@ def check_drift(files: DataFrame, listing: DataFrame) -> DataFrame:
         .groupBy("resource")
         .agg(F.sum("entries").alias("source_count"))
     )
+    records = array_length(unless_too_large("content", "file_path"))
     stored = files.groupBy(json_file_stem("file_path").alias("resource")).agg(
-        F.coalesce(F.sum(array_length("content")), F.lit(0)).alias("stored_count")
+        F.coalesce(F.sum(records), F.lit(0)).alias("stored_count")
     )
     status = drift_status(F.col("stored_count"), F.col("source_count"))
     return listed.join(stored, "resource", "left").select(

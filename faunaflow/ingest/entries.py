@@ -14,6 +14,7 @@ from faunaflow.ingest.normalize import (
     rejected_body,
 )
 from faunaflow.ingest.quarantine import EntryQuarantine, RejectedEntries
+from faunaflow.operators.joins import lookup
 from faunaflow.schemas import DOCUMENT_RESOURCES
 from faunaflow.sources.catalogue import Source, fetch_documents
 from faunaflow.storage.scratch import materialize
@@ -32,9 +33,9 @@ def inspect_entries(entries: DataFrame, source: Source) -> DataFrame:
         *REQUEST, "reason", "field", rejected_body(), F.when(is_accepted, record).alias("json")
     )
     types = inspect_type_entries(entries.where("resource = 'type'"))
-    return _with_outcomes(documented, outcomes).unionByName(
-        types.withColumn("json", F.when(is_accepted, record_json("type"))), allowMissingColumns=True
-    )
+    typed = types.withColumn("json", F.when(is_accepted, record_json("type")))
+    inspected = _with_outcomes(documented, outcomes)
+    return materialize(inspected.unionByName(typed, allowMissingColumns=True))
 
 
 def validate_entries(
@@ -45,7 +46,8 @@ def validate_entries(
     They are written to the quarantine, after which ``strict`` mode raises if there are any.
     """
     faults = _inspect_urls(entries, source).where("reason IS NOT NULL")
-    rejected = _with_outcomes(entries, faults.select(*REQUEST, "reason", "field", "body"))
+    described = faults.select(*REQUEST, "reason", "field", "body")
+    rejected = materialize(_with_outcomes(entries, described))
     quarantine.admit(rejected)
     if strict and (failed := dict(rejected.groupBy("resource").count().collect())):
         raise RejectedEntries(failed)
@@ -60,5 +62,5 @@ def _inspect_urls(entries: DataFrame, source: Source) -> DataFrame:
 def _with_outcomes(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The entries whose url has an outcome, and those that are rejected for having no url."""
     without_url = entries.where("url IS NULL").withColumn("reason", F.lit(NO_DOCUMENT))
-    with_url = entries.join(materialize(outcomes), REQUEST)
+    with_url = lookup(entries, outcomes, REQUEST)
     return with_url.unionByName(without_url, allowMissingColumns=True)

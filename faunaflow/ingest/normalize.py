@@ -14,6 +14,7 @@ from faunaflow.functions.text import id_from_url
 from faunaflow.ingest.quarantine import EntryQuarantine
 from faunaflow.operators.flatten import compute_once
 from faunaflow.schemas import DOCUMENT_RESOURCES, DOCUMENTS, LONG, TEXT
+from faunaflow.sources.catalogue import UNAVAILABLE
 from faunaflow.storage.scratch import materialize
 
 NO_DOCUMENT = "no_document"
@@ -28,7 +29,7 @@ REQUIRED = {
 def inspect_documents(
     fetched: DataFrame, resources: Sequence[str] = DOCUMENT_RESOURCES
 ) -> DataFrame:
-    """Parse and validate rows that have ``resource``, ``found`` and ``body``.
+    """Parse and validate rows that have ``resource``, ``found``, ``unavailable`` and ``body``.
 
     Adds the typed document in a column named after its resource, and the ``reason`` and ``field``
     for which it is rejected. A document without a reason is complete.
@@ -38,7 +39,7 @@ def inspect_documents(
     typed = compute_once(
         parsed, **{name: F.when(is_a[name], read_as("document", DOCUMENTS[name])) for name in is_a}
     )
-    fault = F.when(~F.col("found"), _fault(NO_DOCUMENT))
+    fault = F.when(~F.col("found"), _fault(NO_DOCUMENT)).when(F.col("unavailable"), _fault(UNAVAILABLE))
     for resource in resources:
         fault = fault.when(is_a[resource], _document_fault(resource))
     return typed.withColumn("fault", fault).select(*fetched.columns, *resources, "fault.*")
@@ -121,7 +122,7 @@ def rejected_body() -> Column:
 
 def _inspect_by_url(documents: DataFrame, resource: str) -> DataFrame:
     own = documents.where(F.col("url").contains(f"/{resource}/"))
-    fetched = own.withColumns({"resource": F.lit(resource), "found": F.lit(True)})
+    fetched = own.withColumns({"resource": F.lit(resource), "found": F.lit(True), "unavailable": F.lit(False)})
     return inspect_documents(fetched, [resource])
 
 

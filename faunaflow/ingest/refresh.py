@@ -16,7 +16,7 @@ from faunaflow.operators.joins import unseen
 from faunaflow.operators.keys import first_per_key
 from faunaflow.schemas import RESOURCES, known_resources
 from faunaflow.session import run_together
-from faunaflow.sources.catalogue import Source
+from faunaflow.sources.catalogue import UNAVAILABLE, Source, Unavailable
 from faunaflow.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -35,13 +35,30 @@ class DailyCheck:
     added: dict[str, int]
 
 
+@dataclass(frozen=True)
+class _Outcome:
+    """The accepted entries with their records as ``json``, and how each resource has fared."""
+
+    records: DataFrame
+    accepted: dict[str, int]
+    unavailable: set[str]
+    refused: dict[str, int]
+
+    def raise_failures(self, unlisted: Iterable[str] = ()) -> None:
+        if unavailable := self.unavailable.union(unlisted):
+            raise Unavailable(unavailable) from (RejectedEntries(self.refused) if self.refused else None)
+        if self.refused:
+            raise RejectedEntries(self.refused)
+
+
 @dataclass
 class Refresher:
     """Lists, fetches, normalises and lands the resources of one source.
 
     A run lands all its resources in one delivery, so a stopped run changes nothing and can simply
-    be started again. Rejected entries go to the quarantine. In ``strict`` mode a resource with a
-    rejected entry is not landed, and the run raises once the other resources are.
+    be started again. Rejected entries go to the quarantine. A resource fails if its listing or any
+    of its documents is unavailable or, in ``strict`` mode, if an entry is rejected. It then keeps
+    its snapshot, and the run raises once the other resources have landed.
     """
 
     source: Source
@@ -61,15 +78,13 @@ class Refresher:
         resources = known_resources(resources)
         full = wants_full_copy(settings)
         saved = {} if full else self.snapshots.counts(resources)
-        entries = self.source.entries({name: saved.get(name, 0) for name in resources})
-        records, accepted, failed = self._normalize(entries, resources)
-        due = [name for name in accepted if accepted[name] or name not in saved]
-        if due:
-            self.snapshots.deliver(records, due, full)
-        log.info("%s refresh landed %s", "full" if full else "incremental", accepted)
-        if failed:
-            raise RejectedEntries(failed)
-        return accepted
+        entries, listed = self._list({name: saved.get(name, 0) for name in resources})
+        outcome = self._normalize(entries, listed)
+        if due := [name for name, count in outcome.accepted.items() if count or name not in saved]:
+            self.snapshots.deliver(outcome.records, due, full)
+        log.info("%s refresh landed %s", "full" if full else "incremental", outcome.accepted)
+        outcome.raise_failures(unlisted=set(resources) - set(listed))
+        return outcome.accepted
 
     def refresh_by_key(self) -> DataFrame:
         """Append the listed creatures whose ids are not saved; return their (id, entry_no).
@@ -81,10 +96,9 @@ class Refresher:
         entries = self.source.entries({"creature": 0})
         listed = entries.withColumn("id", id_from_url("url", "creature"))
         candidates = unseen(listed, saved_ids, ["id"]).drop("id")
-        records, _, failed = self._normalize(candidates, ["creature"])
-        if failed:
-            raise RejectedEntries(failed)
-        identified = records.withColumn("id", F.get_json_object("json", "$.id").cast("long"))
+        outcome = self._normalize(candidates, ["creature"])
+        outcome.raise_failures()
+        identified = outcome.records.withColumn("id", F.expr("bigint(get_json_object(json, '$.id'))"))
         unsaved = unseen(identified, saved_ids, ["id"])
         new = materialize(first_per_key(unsaved, ["id"], [F.col("pos")]))
         if not new.isEmpty():
@@ -101,21 +115,36 @@ class Refresher:
         added = dict.fromkeys(RESOURCES, 0) if status == CURRENT else self.refresh()
         return DailyCheck(status, added)
 
-    def _normalize(
-        self, entries: DataFrame, resources: Sequence[str]
-    ) -> tuple[DataFrame, dict[str, int], dict[str, int]]:
-        """Fetch and inspect entries once, and quarantine the rejected ones.
-
-        Returns the accepted rows with their records as ``json``, their number for each resource
-        that may land, and the number of rejected rows for each resource that may not.
-        """
-        outcome = inspect_entries(entries, self.source)
-        counts = outcome.groupBy("resource").agg(F.count_if(F.isnull("reason")), F.count("reason"))
+    def _list(self, offsets: Mapping[str, int]) -> tuple[DataFrame, list[str]]:
+        """The entries of those resources whose listing is available, and their names."""
+        available = dict(offsets)
+        while available:
+            try:
+                return self.source.entries(available), list(available)
+            except Unavailable as outage:
+                for resource in outage.resources:
+                    del available[resource]
+        raise Unavailable(offsets)
+
+    def _normalize(self, entries: DataFrame, resources: Sequence[str]) -> _Outcome:
+        """Fetch and inspect entries once, and quarantine the rejected ones."""
+        inspected = inspect_entries(entries, self.source)
+        is_rejected = F.col("reason") != UNAVAILABLE
+        counts = inspected.groupBy("resource").agg(
+            F.count_if(F.isnull("reason")).alias("accepted"),
+            F.count_if(is_rejected).alias("rejected"),
+            F.count_if(~is_rejected).alias("unavailable"),
+        )
         tally, _ = run_together(
-            self.source.spark, [counts.collect, lambda: self.quarantine.admit(outcome)]
+            self.source.spark,
+            [counts.collect, lambda: self.quarantine.admit(inspected.where(is_rejected))],
+        )
+        unavailable = {row.resource for row in tally if row.unavailable}
+        refused = {row.resource: row.rejected for row in tally if row.rejected and self.strict}
+        counted = {row.resource: row.accepted for row in tally}
+        return _Outcome(
+            inspected.where("reason IS NULL").select("resource", "pos", "entry_no", "json"),
+            {name: counted.get(name, 0) for name in resources if name not in {*unavailable, *refused}},
+            unavailable,
+            refused,
         )
-        failed = {name: rejected for name, _, rejected in tally if rejected and self.strict}
-        counted = {name: accepted for name, accepted, _ in tally}
-        accepted = {name: counted.get(name, 0) for name in resources if name not in failed}
-        records = outcome.where("reason IS NULL").select("resource", "pos", "entry_no", "json")
-        return records, accepted, failed

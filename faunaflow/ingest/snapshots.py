@@ -2,7 +2,7 @@
 
 Files are never rewritten. A run adds one delivery, which appears whole or not at all:
 
-    delivery-<number>/<resource>-<kind>/<chunk>-<records>/<resource>.json
+    delivery-<number>.<attempt>/<resource>-<kind>/<chunk>-<records>/<resource>.json
 
 A resource's snapshot is its latest delivery of kind ``full`` followed by those of kind ``tail``.
 The path states how many records a file holds, so a snapshot is counted without being read.
@@ -10,23 +10,31 @@ The path states how many records a file holds, so a snapshot is counted without
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.functions.json import array_length, parse_array, read_as
-from faunaflow.operators.flatten import compute_once, flatten_root
-from faunaflow.operators.positions import with_position
+from faunaflow.functions.json import (
+    array_length,
+    element_texts,
+    parse_array,
+    read_as,
+    unless_too_large,
+)
+from faunaflow.operators.flatten import compute_once
+from faunaflow.operators.positions import with_running_start
 from faunaflow.schemas import LONG, RESOURCES, known_resources
 from faunaflow.sources.landing import route_files, scan_folder
 from faunaflow.sources.records import typed_records
-from faunaflow.storage.files import write_files
+from faunaflow.storage.deliveries import Deliveries
 from faunaflow.storage.folder import Folder
-from faunaflow.storage.scratch import scratch_scope
+from faunaflow.storage.scratch import materialize, materialize_for_good, scratch_scope
 
 DELIVERY = "delivery-"
-PATH_PATTERN = f"^{DELIVERY}([0-9]+)/[^/]+/([0-9]+)-([0-9]+)/"
+PATH_PATTERN = f"^{DELIVERY}([0-9]+)[^/]*/[^/]+/([0-9]+)-([0-9]+)/"
 PATH_NUMBERS = ("delivery", "chunk_no", "record_count")
+FILE = ["resource", "delivery", "file_path"]
 INHERITED = 0
 RECORDS_PER_FILE = 2000
 
@@ -42,30 +50,27 @@ class Snapshots:
     folder: Folder
     inherited: DataFrame | None = None
 
+    @property
+    def deliveries(self) -> Deliveries:
+        return Deliveries(self.folder)
+
     def files(self, resources: Iterable[str] = RESOURCES) -> DataFrame:
-        """The current files as (resource, delivery, file_path, content, record_count)."""
-        resources = known_resources(resources)
-        parts = self._current_parts(resources)
-        delivered = scan_folder(self.folder, within=sum(parts.values(), []))
-        files = route_files(delivered, resources).select(
-            "resource", _from_path("delivery"), "file_path", "content", _from_path("record_count")
-        )
-        extended = [name for name in resources if not _starts_full(parts[name])]
-        if self.inherited is None or not extended:
-            return files
-        parsed_count = F.coalesce(array_length("content"), F.lit(0))
-        older = route_files(self.inherited, extended).withColumns(
-            {"delivery": F.lit(INHERITED), "record_count": parsed_count}
-        )
-        return files.unionByName(older.select(*files.columns))
+        """The current files as (resource, delivery, file_path, content)."""
+        return self._current(resources, self.inherited, "content")
 
     def counts(self, resources: Iterable[str] = RESOURCES) -> dict[str, int]:
         """The number of records per resource; one without any file is left out."""
-        return dict(self.files(resources).groupBy("resource").sum("record_count").collect())
+        return dict(self._sizes(resources).groupBy("resource").sum("record_count").collect())
 
     def records(self, fields: Sequence[str], resources: Iterable[str] = RESOURCES) -> DataFrame:
         """The current records: their file's columns, ``pos`` in that file and the wanted fields."""
-        return typed_records(self.files(resources).drop("record_count"), "content", fields)
+        files = self.files(resources).withColumn("content", unless_too_large("content", "file_path"))
+        return typed_records(files, "content", fields)
+
+    def numbered(self, fields: Sequence[str], resources: Iterable[str] = RESOURCES) -> DataFrame:
+        """``records`` whose ``pos`` is their place in the resource's whole snapshot."""
+        records = typed_records(self._with_starts(resources), "content", fields)
+        return records.withColumn("pos", F.expr("start + pos")).drop("start", "file_path")
 
     def deliver(
         self,
@@ -96,18 +101,21 @@ class Snapshots:
             )
             .withColumn("file_path", F.format_string(path, "resource", "chunk", "records"))
         )
-        draft = self.folder.new_draft()
-        write_files(files, draft)
-        number = max(self.folder.numbers(DELIVERY), default=INHERITED) + 1
-        draft.publish_as(self.folder / f"{DELIVERY}{number:08d}")
+        numbers = [int(name.removeprefix(DELIVERY)) for name in self._complete()]
+        name = f"{DELIVERY}{max(numbers, default=INHERITED) + 1:08d}"
+        self.deliveries.land(files.withColumn("delivery", F.lit(name)))
 
     @scratch_scope()
     def compact(self, chunk_size: int, resources: Iterable[str] = RESOURCES) -> None:
-        """Replace the existing snapshots by files of ``chunk_size`` records, but for the last."""
-        files = self.files(resources).drop("record_count")
-        if existing := [row.resource for row in files.select("resource").distinct().collect()]:
-            records = flatten_root(files, "content").withColumn("json", F.to_json("record"))
-            ordered = in_snapshot_order(records.drop("record"))
+        """Replace the existing snapshots by files of ``chunk_size`` records, but for the last.
+
+        Each record keeps its very text, so no number is rounded or respelled.
+        """
+        resources = known_resources(resources)
+        if existing := list(self.counts(resources)):
+            elements = F.posexplode(element_texts("content")).alias("pos", "json")
+            records = self._with_starts(resources).select("resource", "start", elements)
+            ordered = records.withColumn("pos", F.expr("start + pos"))
             self.deliver(ordered, existing, full=True, chunk_size=chunk_size)
 
     def chunks(self) -> DataFrame:
@@ -123,12 +131,45 @@ class Snapshots:
             F.col("content").alias("json_text"),
         )
 
+    def _with_starts(self, resources: Iterable[str]) -> DataFrame:
+        """The files that have records, each with the number of records before it as ``start``."""
+        filled = self._sizes(resources).where("record_count > 0")
+        starts = with_running_start(filled, FILE[1:], "record_count", by=["resource"])
+        return self.files(resources).join(materialize(starts.drop("record_count")), FILE)
+
+    def _sizes(self, resources: Iterable[str]) -> DataFrame:
+        return self._current(resources, self._inherited_sizes, "record_count")
+
+    @cached_property
+    def _inherited_sizes(self) -> DataFrame | None:
+        """Inherited paths do not state their number of records, so the files are counted, once."""
+        if self.inherited is None:
+            return None
+        count = F.coalesce(array_length(unless_too_large("content", "file_path")), F.lit(0))
+        sizes = route_files(self.inherited).select("file_path", count.alias("record_count"))
+        return materialize_for_good(sizes)
+
+    def _current(self, resources: Iterable[str], inherited: DataFrame | None, column: str) -> DataFrame:
+        """One column of the current files, with the columns of ``FILE``."""
+        resources = known_resources(resources)
+        parts = self._current_parts(resources)
+        delivered = scan_folder(self.folder, within=sum(parts.values(), []))
+        numbers = {name: _from_path(name) for name in ("delivery", "record_count")}
+        files = route_files(delivered, resources).withColumns(numbers).select(*FILE, column)
+        extended = [name for name in resources if not _starts_full(parts[name])]
+        if inherited is None or not extended:
+            return files
+        older = route_files(inherited, extended).withColumn("delivery", F.lit(INHERITED))
+        return files.unionByName(older.select(*FILE, column))
+
+    def _complete(self) -> dict[str, str]:
+        complete = self.deliveries.complete()
+        return {name: attempt for name, attempt in complete.items() if name.startswith(DELIVERY)}
+
     def _current_parts(self, resources: Sequence[str]) -> dict[str, list[str]]:
         """Per resource, the subfolders that make up its snapshot, oldest first."""
         parts: dict[str, list[str]] = {resource: [] for resource in resources}
-        for delivery in self.folder.names():
-            if not delivery.startswith(DELIVERY):
-                continue
+        for delivery in self._complete().values():
             for part in (self.folder / delivery).names():
                 resource, _, kind = part.rpartition("-")
                 if resource in parts:
@@ -137,13 +178,6 @@ class Snapshots:
         return parts
 
 
-def in_snapshot_order(records: DataFrame) -> DataFrame:
-    """Turn each record's ``pos`` in its file into its place in the resource's whole snapshot."""
-    in_file = records.withColumnRenamed("pos", "file_pos")
-    numbered = with_position(in_file, ["delivery", "file_path", "file_pos"], by=["resource"])
-    return numbered.drop("file_path", "file_pos")
-
-
 def _from_path(number: str) -> Column:
     group = PATH_NUMBERS.index(number) + 1
     return F.regexp_extract("file_path", PATH_PATTERN, group).try_cast("long").alias(number)

@@ -1,87 +1,150 @@
 """The staging layer: one table per resource, holding each file whole with audit columns."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.functions.json import is_json
-from faunaflow.operators.joins import not_stored, union_all
+from faunaflow.operators.joins import key_ranges, not_stored, union_all
+from faunaflow.operators.keys import last_per_key
 from faunaflow.schemas import CHANGE, RESOURCES, STAGED_FILE
 from faunaflow.sources.landing import resource_of, route_files
+from faunaflow.storage.files import list_files, read_files
 from faunaflow.storage.folder import LARGE_ROWS, Folder
 from faunaflow.storage.table import BATCH, Table
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
+RECORD_COUNT = "bigint(coalesce(json_array_length(json_data), 0))"
 
 
 class Staging:
-    """Three append-only staging tables, and a quarantine for files that are not JSON."""
+    """Three append-only staging tables, and a quarantine for files that are not JSON.
+
+    ``inherited`` holds changes that were staged elsewhere before. They are read in place, ahead of
+    all that is staged here.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, inherited: DataFrame | None = None):
         self.folder = folder
+        self.inherited = inherited
         self.tables = {name: Table(folder / name, STAGED_FILE) for name in (*RESOURCES, QUARANTINE)}
 
     def stage(self, files: DataFrame) -> None:
         """Stage those of the files (file_path, content) that belong to a resource and are new.
 
-        One pass validates the files and sorts them by table. A file is known by its path, so a
-        rerun, a replayed micro-batch or a backfill that overlaps the stream stages nothing twice.
+        A file is known by its path, so a rerun, a replayed micro-batch or a backfill that overlaps
+        the stream stages nothing twice. For files that get rewritten, see ``stage_versions``.
         """
-        destination = F.when(is_json("content"), F.col("resource")).otherwise(QUARANTINE)
-        routed = route_files(files).withColumnRenamed("file_path", "filename")
-        seen = union_all(table.read() for table in self.tables.values())
-        rows = not_stored(routed, seen, ["filename"]).select(
-            F.col("content").alias("json_data"),
+        self._append(self._with_new_paths(files))
+
+    def stage_from(self, folder: Folder, listed: DataFrame) -> None:
+        """``stage`` for rows of (file_path, location) in a folder. Only new files are opened."""
+        self._append(read_files(self._with_new_paths(listed), folder))
+
+    def stage_versions(self, folder: Folder) -> DataFrame:
+        """Stage the files of an outside folder that are new or differ from their last version.
+
+        Bytes decide, not times or sizes, so every file is read, but only the changed ones go any
+        further. What was seen last is looked up in the staging tables themselves, so a stopped run
+        can simply be repeated. Returns the rows of ``versions`` that this run added.
+        """
+        listed = route_files(list_files(folder).withColumn("file_path", F.col("location")))
+        known = self._all_rows().selectExpr("filename AS file_path", "version", "content_hash")
+        last = last_per_key(known, ["file_path"], [F.col("version")])
+        changed = read_files(listed.join(last, "file_path", "left"), folder).where(
+            "NOT xxhash64(content) <=> content_hash"
+        )
+        before = {name: table.last_batch() for name, table in self.tables.items()}
+        self._append(changed.withColumn("version", F.expr("coalesce(version, 0) + 1")))
+        added = self.versions(after=before)
+        if rewritten := added.where("change_kind = 'rewritten'").count():
+            log.warning("%d paths in %s were rewritten", rewritten, folder.path)
+        return added
+
+    def versions(self, after: dict[str, int] | None = None) -> DataFrame:
+        """What became of each version of each path, or of those ``after`` a batch of each table."""
+        rows = union_all(
+            table.read_numbered()
+            .where(F.col(BATCH) > (after or {}).get(name, 0))
+            .withColumn("outcome", F.lit("rejected" if name == QUARANTINE else "staged"))
+            for name, table in self.tables.items()
+        )
+        return rows.select(
             "filename",
-            F.current_user().alias("amnd_user"),
-            F.current_timestamp().alias("amnd_date"),
-            destination.alias("table"),
+            "version",
+            resource_of("filename").alias("resource"),
+            F.expr("if(version = 1, 'new', 'rewritten') AS change_kind"),
+            "outcome",
+            F.expr(f"if(outcome = 'staged', {RECORD_COUNT}, NULL) AS record_count"),
         )
-        draft = self.folder.new_draft()
-        draft.write_parquet(rows, "table", **LARGE_ROWS)
-        for name, table in self.tables.items():
-            if (part := draft / f"table={name}").exists():
-                table.commit_append(part)
-        draft.remove()
 
     def report(self, files: DataFrame) -> DataFrame:
         """Each file's fate: ``staged`` with its record count, ``rejected`` or ``ignored``."""
-        staged = self.inventory().selectExpr("filename", "'staged' AS outcome", "record_count")
-        rejected = self.tables[QUARANTINE].read().selectExpr("filename", "'rejected' AS outcome")
-        kept = staged.unionByName(rejected, allowMissingColumns=True)
+        kept = self.versions().selectExpr("filename AS file_path", "outcome", "record_count")
         return (
             files.select("file_path", resource_of("file_path").alias("resource"))
-            .join(kept.withColumnRenamed("filename", "file_path"), "file_path", "left")
+            .join(kept, "file_path", "left")
             .fillna({"outcome": "ignored"})
         )
 
     def inventory(self) -> DataFrame:
         """Each staged file's resource, number of records and audit columns."""
         return self._by_resource(Table.read).selectExpr(
-            "filename",
-            "resource",
-            "bigint(coalesce(json_array_length(json_data), 0)) AS record_count",
-            "amnd_user",
-            "amnd_date",
+            "filename", "resource", f"{RECORD_COUNT} AS record_count", "amnd_user", "amnd_date"
         )
 
     def changes(self) -> DataFrame:
         """The staged rows as a change feed. A row's ``change_id`` is the batch that staged it."""
-        return self._as_changes(Table.read_numbered)
+        own = self._as_changes(Table.read_numbered)
+        return own if self.inherited is None else self.inherited.unionByName(own)
 
     def change_stream(self) -> DataFrame:
-        """``changes`` as a stream."""
+        """The changes staged here as a stream, in micro-batches of bounded size."""
         return self._as_changes(Table.read_stream)
 
+    def _with_new_paths(self, files: DataFrame) -> DataFrame:
+        routed = route_files(files).withColumns({"filename": F.col("file_path"), "version": F.lit(1)})
+        if not any(table.batches() for table in self.tables.values()):
+            return routed
+        nearby = self._all_rows().where(key_ranges(routed, "filename"))
+        return not_stored(routed, nearby, ["filename"])
+
+    def _append(self, files: DataFrame) -> None:
+        """Validate rows of (file_path, resource, version, content) and sort them by table."""
+        rows = files.select(
+            F.col("content").alias("json_data"),
+            F.col("file_path").alias("filename"),
+            F.current_user().alias("amnd_user"),
+            F.current_timestamp().alias("amnd_date"),
+            F.col("version").cast("long"),
+            F.xxhash64(F.coalesce("content", F.lit(""))).alias("content_hash"),
+            F.when(is_json("content"), F.col("resource")).otherwise(QUARANTINE).alias("table"),
+        )
+        draft = self.folder.new_draft()
+        draft.write_parquet(rows, "table", **LARGE_ROWS)
+        for name, table in self.tables.items():
+            if (part := draft / f"table={name}").exists():
+                table.commit_append(part)
+        draft.remove()
+
+    def _all_rows(self) -> DataFrame:
+        return union_all(table.read() for table in self.tables.values())
+
     def _by_resource(self, read: Callable[[Table], DataFrame]) -> DataFrame:
         return union_all(
             read(self.tables[name]).withColumn("resource", F.lit(name)) for name in RESOURCES
         )
 
     def _as_changes(self, read: Callable[[Table], DataFrame]) -> DataFrame:
+        last_inherited = 0
+        if self.inherited is not None:
+            last_inherited = self.inherited.agg(F.max("change_id")).first()[0] or 0
         feed_columns = {
-            "change_id": F.col(BATCH),
+            "change_id": F.col(BATCH) + last_inherited if last_inherited else F.col(BATCH),
             "change_action": F.lit("INSERT"),
             "amnd_date": F.convert_timezone(None, F.lit("UTC"), "amnd_date"),
         }

@@ -1,27 +1,35 @@
 """One deployment: all layers under a root folder, and the jobs that span several of them."""
 
+import uuid
 from collections.abc import Iterable, Mapping
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from faunaflow.ingest.drift import CURRENT
 from faunaflow.ingest.quarantine import EntryQuarantine
 from faunaflow.ingest.refresh import Refresher
-from faunaflow.ingest.snapshots import Snapshots
+from faunaflow.ingest.snapshots import INHERITED, Snapshots
 from faunaflow.ingest.staging import Staging
+from faunaflow.schemas import LONG, TEXT, struct_of
 from faunaflow.sources.catalogue import Source
-from faunaflow.sources.landing import watch_folder
+from faunaflow.sources.landing import watch_deliveries, watch_folder
 from faunaflow.storage.folder import Folder
-from faunaflow.streaming.loading import AutoIngest
+from faunaflow.storage.table import Table
+from faunaflow.streaming.loading import AutoIngest, DeliveryIngest
 from faunaflow.warehouse.catalog import Catalog
 from faunaflow.warehouse.loader import LOADS, Loader
 from faunaflow.warehouse.tables import Warehouse
 
+ITEM_TOTALS = struct_of(view_name=TEXT, item_name=TEXT, rows=LONG, measure=LONG)
+
 
 class Lake:
     """The landing folder, staging tables, warehouse and catalog entries under ``root``.
 
-    ``landed`` and ``stored`` take over files and warehouse tables that already exist elsewhere.
-    They are read in place and never changed.
+    ``landed``, ``staged`` and ``stored`` take over files, changes and warehouse tables that already
+    exist elsewhere. They are read in place and never changed.
     """
 
     def __init__(
@@ -30,21 +38,29 @@ class Lake:
         namespace: str = "faunaflow",
         landed: DataFrame | None = None,
         stored: Mapping[str, str] | None = None,
+        staged: DataFrame | None = None,
     ):
         self.root = root
         self.snapshots = Snapshots(root / "landing", landed)
         self.quarantine = EntryQuarantine(root / "rejected_entries")
-        self.staging = Staging(root / "staging")
+        self.staging = Staging(root / "staging", staged)
         self.warehouse = Warehouse(root / "warehouse", stored)
         self.catalog = Catalog(root / "catalog", namespace)
 
     def refresher(self, source: Source, strict: bool = False) -> Refresher:
         return Refresher(source, self.snapshots, self.quarantine, strict)
 
-    def ingest(self, every: str | None = None) -> None:
-        """Stage the new files in the landing folder; with ``every``, keep doing so."""
-        job = AutoIngest(self.root / "auto_ingest", self.staging)
-        arrivals = watch_folder(self.snapshots.folder, "*.json")
+    def ingest(self, every: str | None = None, inbox: Folder | None = None) -> None:
+        """Stage the new deliveries, or the new files in ``inbox``; with ``every``, keep doing so.
+
+        A file in an inbox is taken once. If files get rewritten, use ``Staging.stage_versions``.
+        """
+        if inbox is None:
+            job = DeliveryIngest(self.root / "delivery_ingest", self.staging, self.snapshots.folder)
+            arrivals = watch_deliveries(self.snapshots.folder)
+        else:
+            state = self.root / "inboxes" / uuid.uuid5(uuid.NAMESPACE_URL, inbox.qualified).hex
+            job, arrivals = AutoIngest(state, self.staging, inbox), watch_folder(inbox)
         if every:
             job.start(arrivals, every).awaitTermination()
         else:
@@ -72,3 +88,38 @@ class Lake:
         self.ingest()
         self.nightly_load()
         self.publish()
+
+    def daily_cycle(self, source: Source, day: date | None = None, strict: bool = False) -> DataFrame:
+        """Check the source, refresh, stage and load; return the marts' items that this changed.
+
+        The marts' state is saved at the first start on a ``day``, by default today. After a stop at
+        any layer, call it again for the same day to get the same report.
+        """
+        self.publish()
+        morning = Table(self.root / "marts_at_start_of_day", ITEM_TOTALS)
+        number = (day or datetime.now(UTC).date()).toordinal()
+        if number > morning.last_batch():
+            morning.replace(self.catalog.item_totals(), number)
+
+        check = self.refresher(source, strict).daily_check()
+        # A delivery that a stopped run landed makes the check pass, yet may still await staging.
+        if check.status != CURRENT or self.snapshots.deliveries.complete():
+            if self.snapshots.inherited is not None:
+                self.staging.stage(self.snapshots.files().where(F.col("delivery") == INHERITED))
+            self.ingest()
+        self.nightly_load()
+        return _differences(morning.read(), self.catalog.item_totals())
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The items whose number of rows or measure differs, with 0 for a side that lacks them."""
+    item = ["view_name", "item_name"]
+    figures = ["rows_before", "rows_after", "measure_before", "measure_after"]
+    return (
+        before.selectExpr(*item, "rows", "0", "measure", "0")
+        .toDF(*item, *figures)
+        .union(after.selectExpr(*item, "0", "rows", "0", "measure"))
+        .groupBy(item)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .where("rows_before <> rows_after OR measure_before <> measure_after")
+    )

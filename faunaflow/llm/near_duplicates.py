@@ -222,7 +222,7 @@ def _confirm(
     sized = lookup(merged, merged.groupBy("block").count(), "block")
     tile = F.xxhash64("block", _slot("count", tile_size)).alias("tile")
     probes = sized.select(tile, "doc_id", "partners")
-    held = probes.select("tile", F.explode("partners").alias("doc_id")).distinct()
+    held = probes.groupBy("tile").agg(partners).selectExpr("tile", "explode(partners) AS doc_id")
     return (
         probes.unionByName(held, allowMissingColumns=True)
         .join(candidates.select("doc_id", "component", "text"), "doc_id")

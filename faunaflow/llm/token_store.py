@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faunaflow.llm.batches import Batches, offsets_of, texts_of
-from faunaflow.llm.tokenizing import Vocabulary, encode
+from faunaflow.llm.tokenizing import Vocabulary, encoding
 from faunaflow.session import ship_with_tasks
 from faunaflow.storage.folder import Folder
 
@@ -72,7 +72,8 @@ class TokenStore:
         shards = ordered.sortWithinPartitions("doc_id", "text").withColumn(
             "shard", F.spark_partition_id()
         )
-        rows = encode(shards, vocabulary, end_id).mapInArrow(_with_offsets, SHARD_SCHEMA)
+        with_ids = encoding(self.folder.spark, vocabulary, end_id)
+        rows = shards.mapInArrow(lambda batches: _with_offsets(with_ids(batches)), SHARD_SCHEMA)
         rows.write.options(**layout.options()).parquet((self.folder / "shards").path)
 
         totals = self._shards.groupBy("shard").agg(

@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -30,6 +30,8 @@ from faunaflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Step = Callable[[Batches], Batches]
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 REMEMBERED_BYTES = 32 * 2**20
 FRAGMENTS_PER_CALL = 256
@@ -58,24 +60,41 @@ class Vocabulary:
         return f"{self.name}@{hashlib.sha256(self.definition.encode()).hexdigest()[:12]}"
 
 
-def encode(rows: DataFrame, vocabulary: Vocabulary, end_id: int | None = None) -> DataFrame:
-    """Replace ``text`` by its ``ids``, followed by ``end_id`` if given. Null counts as empty."""
+def encoding(spark: SparkSession, vocabulary: Vocabulary, end_id: int | None = None) -> Step:
+    """A step for tasks that replaces ``text`` by its ``ids``, followed by ``end_id`` if given.
+
+    A null text counts as empty. Further steps can take its batches within the same Python worker,
+    which spares the ids a trip through the JVM.
+    """
+    definition = spark.sparkContext.broadcast(vocabulary.definition)
+    encoder_type = FragmentEncoder if FragmentEncoder.suits(vocabulary.definition) else Encoder
 
-    def ended(ids: pa.ListArray) -> pa.ListArray:
-        if end_id is None:
-            return ids
-        offsets = ids.offsets.to_numpy()
-        values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
-        return lists(offsets + np.arange(len(offsets)), values)
+    def step(batches: Batches) -> Batches:
+        encoder = None
+        for batch in text_slices(batches):
+            encoder = encoder or encoder_type(definition.value)
+            ids = encoder.encode(batch["text"])
+            yield in_place_of_text(batch, ids=ids if end_id is None else _ended(ids, end_id))
 
-    return _from_ids(rows, vocabulary, "ids", "array<int>", ended)
+    return step
+
+
+def encode(rows: DataFrame, vocabulary: Vocabulary, end_id: int | None = None) -> DataFrame:
+    """``encoding`` applied to a DataFrame."""
+    rows, step = rows.drop("ids"), encoding(rows.sparkSession, vocabulary, end_id)
+    return rows.mapInArrow(step, schema_in_place_of_text(rows, "ids array<int>"))
 
 
 def count_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by ``n_tokens``; the ids never leave the task. Null counts as empty."""
-    return _from_ids(
-        rows, vocabulary, "n_tokens", "long", lambda ids: ids.value_lengths().cast(pa.int64())
-    )
+    rows, step = rows.drop("ids", "n_tokens"), encoding(rows.sparkSession, vocabulary)
+
+    def count(batches: Batches) -> Batches:
+        for batch in step(batches):
+            counts = batch["ids"].value_lengths().cast(pa.int64())
+            yield batch.drop_columns(["ids"]).append_column("n_tokens", counts)
+
+    return rows.mapInArrow(count, schema_in_place_of_text(rows, "n_tokens long"))
 
 
 def ids_crc32(ids: Column | str) -> Column:
@@ -90,24 +109,10 @@ def ids_crc32(ids: Column | str) -> Column:
     return checksums(ids)
 
 
-def _from_ids(
-    rows: DataFrame,
-    vocabulary: Vocabulary,
-    name: str,
-    kind: str,
-    derive: Callable[[pa.ListArray], pa.Array],
-) -> DataFrame:
-    definition = rows.sparkSession.sparkContext.broadcast(vocabulary.definition)
-    encoder_type = FragmentEncoder if FragmentEncoder.suits(vocabulary.definition) else Encoder
-
-    def run(batches: Batches) -> Batches:
-        encoder = None
-        for batch in text_slices(batches):
-            encoder = encoder or encoder_type(definition.value)
-            yield in_place_of_text(batch, **{name: derive(encoder.encode(batch["text"]))})
-
-    rows = rows.drop(name)
-    return rows.mapInArrow(run, schema_in_place_of_text(rows, f"{name} {kind}"))
+def _ended(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    offsets = ids.offsets.to_numpy()
+    values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
+    return lists(offsets + np.arange(len(offsets)), values)
 
 
 class Encoder:

@@ -1,8 +1,9 @@
-"""Suggesting moves by item-to-item collaborative filtering.
+"""Suggesting moves from what creatures of the same taste know.
 
-A move's score for a creature is its popularity, raised by each own move whose creatures know it
-unusually often. The model keeps the few strongest such ties per move and scoring is a join with
-them, so no creature is ever compared with every move or every other creature.
+Creatures are clustered into a fixed number of tastes by all their moves. A move's score is the
+share of the creature's taste that knows it. Creatures of one taste thus rank the moves alike, and
+the best ten that one lacks are found exactly without scoring it against every move. No pairs of
+moves or of creatures are formed.
 """
 
 import logging
@@ -11,87 +12,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faunaflow.models.evaluation import Scored
-from faunaflow.operators.baskets import co_occurrences
+from faunaflow.models.votes import by_creature, favourite_labels
 from faunaflow.operators.flatten import flatten_range
-from faunaflow.operators.joins import union_all
 from faunaflow.operators.positions import with_position
-from faunaflow.session import run_together
-from faunaflow.storage.scratch import materialize
+from faunaflow.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
 LINK = ["creature_id", "move_id"]
 HIDE_EVERY = 10
-TIES_PER_MOVE = 5
-MIN_SHARED_CREATURES = 5
-# How many imagined average creatures temper the ties of a rare move.
+TASTES = 48
+REFINEMENTS = 2
+# How many imagined average creatures temper the shares within a small taste.
 SMOOTHING = 20
-# A creature's moves largely repeat each other's evidence, so each tie counts only in part.
-TIE_WEIGHT = 0.5
-# Votes are whole numbers of this size, so their sums do not depend on the order of the rows.
-VOTE_UNIT = 1e-12
 
 
 def recommend_moves(links: DataFrame, limit: int = 10) -> Scored:
     """Suggest moves while a tenth of the links is hidden. The measure is the share recovered."""
     is_hidden = F.expr(f"(move_id % {HIDE_EVERY} + creature_id % {HIDE_EVERY}) % {HIDE_EVERY} = 0")
-    suggestions = materialize(suggest_moves(links.where(~is_hidden), limit))
+    suggestions = suggest_moves(links.where(~is_hidden), limit)
     hidden = links.where(is_hidden).distinct().join(suggestions.where(is_hidden), LINK, "left")
     recovered = hidden.selectExpr("try_divide(count(place), count(*))").first()[0]
     log.info("share of hidden links among the suggestions: %s", recovered)
     return Scored(suggestions, recovered)
 
 
-def suggest_moves(links: DataFrame, limit: int = 10) -> DataFrame:
+@materialized
+def suggest_moves(links: DataFrame, limit: int = 10, tastes: int = TASTES) -> DataFrame:
     """(creature_id, place, move_id, score) of the best moves that each creature lacks."""
-    known = materialize(links.select(*LINK).distinct())
+    known = by_creature(links.select(*LINK))
     creatures = materialize(known.groupBy("creature_id").agg(F.count("*").alias("moves")))
-    population = creatures.count()
-    ties, chart = run_together(
-        links.sparkSession, [lambda: _ties(known, population), lambda: _chart(known, population)]
-    )
-    votes = known.toDF("creature_id", "own_move").join(ties, "own_move").drop("own_move")
-    vetoes = known.withColumn("vote", F.lit(None))
-    best_first = Window.partitionBy("creature_id").orderBy(F.desc("score"), "move_id")
+    share = (F.count("*") / creatures.count()).alias("share")
+    shares = materialize(known.groupBy("move_id").agg(share))
+    members = _cluster(known, shares, tastes)
+    # A creature with n moves finds its best ones among the first limit + n of its taste's chart.
+    offers = flatten_range(creatures.join(members, "creature_id"), F.col("moves") + limit, "pos")
     return (
-        union_all([votes, _popular_votes(creatures, chart, limit), vetoes])
-        .groupBy(*LINK)
-        .agg((F.sum("vote") * VOTE_UNIT).alias("score"), F.expr("bool_or(vote IS NULL) AS is_own"))
-        .where("NOT is_own")
-        .withColumn("place", F.row_number().over(best_first))
+        offers.join(_charts(known, members, shares, tastes), ["taste", "pos"])
+        .join(known, LINK, "left_anti")
+        .withColumn("place", F.row_number().over(Window.partitionBy("creature_id").orderBy("pos")))
         .where(F.col("place") <= limit)
         .selectExpr("creature_id", "bigint(place) AS place", "move_id", "score")
     )
 
 
-def _ties(known: DataFrame, population: int) -> DataFrame:
-    """(own_move, move_id, vote): how much likelier the first move makes the second."""
-    pairs = co_occurrences(known, "creature_id", "move_id", MIN_SHARED_CREATURES)
-    both_ways = pairs.selectExpr(
-        f"support - support_a / {population} * support_b AS excess",
-        "stack(2, item_a, item_b, support_a, item_b, item_a, support_b) AS (own_move, move_id, n)",
+def _cluster(known: DataFrame, shares: DataFrame, tastes: int) -> DataFrame:
+    """(creature_id, taste), first by the move that is about as common as a taste, then by vote."""
+    telling_move = F.expr(f"min(struct(abs(ln(share * {tastes})), move_id)).move_id")
+    members = materialize(
+        known.join(shares, "move_id")
+        .groupBy("creature_id")
+        .agg(F.pmod(F.xxhash64(telling_move), F.lit(tastes)).alias("label"))
     )
-    vote = f"bigint({TIE_WEIGHT} * excess / (n + {SMOOTHING}) / {VOTE_UNIT}) AS vote"
-    strongest_first = Window.partitionBy("own_move").orderBy(F.desc("excess"), "move_id")
-    return materialize(
-        both_ways.where("excess > 0")
-        .withColumn("rank", F.row_number().over(strongest_first))
-        .where(F.col("rank") <= TIES_PER_MOVE)
-        .selectExpr("own_move", "move_id", vote)
+    for _ in range(REFINEMENTS):
+        labelled = members.select("creature_id", F.array("label").alias("labels"))
+        members = materialize(favourite_labels(known, labelled))
+    return members.withColumnRenamed("label", "taste")
+
+
+def _charts(known: DataFrame, members: DataFrame, shares: DataFrame, tastes: int) -> DataFrame:
+    """Every move's ``score`` within every taste, and its ``pos`` by that score."""
+    knowers = known.join(members, "creature_id").groupBy("taste", "move_id").count()
+    scored = (
+        shares.selectExpr("*", f"explode(sequence(0L, {tastes - 1})) AS taste")
+        .join(knowers, ["taste", "move_id"], "left")
+        .join(F.broadcast(members.groupBy("taste").agg(F.count("*").alias("size"))), "taste")
+        .selectExpr(
+            "taste",
+            "move_id",
+            f"(coalesce(count, 0) + {SMOOTHING} * share) / (size + {SMOOTHING}) AS score",
+        )
     )
-
-
-def _chart(known: DataFrame, population: int) -> DataFrame:
-    """Each move's ``share`` of all creatures, and its ``pos`` by that share."""
-    shares = known.groupBy("move_id").agg((F.count("*") / population).alias("share"))
-    return materialize(with_position(shares, [F.desc("share"), "move_id"]))
-
-
-def _popular_votes(creatures: DataFrame, chart: DataFrame, limit: int) -> DataFrame:
-    """Votes for the top of the chart, a little stronger for a creature that knows many moves.
-
-    Of the ``limit + n`` most popular moves, a creature with n moves lacks at least ``limit``.
-    """
-    offers = flatten_range(creatures, F.col("moves") + limit, "pos")
-    vote = f"bigint(share * moves / (moves + 1) / {VOTE_UNIT}) AS vote"
-    return offers.join(chart, "pos").selectExpr(*LINK, vote)
+    return with_position(scored, [F.desc("score"), "move_id"], by=["taste"])

@@ -1,65 +1,47 @@
-"""Predicting a creature's type from its moves and stats.
-
-The vocabulary of moves grows with the catalogue, so the model is itself a table, in which each
-feature votes for the few types that it makes likeliest. Fitting is a grouped count and predicting
-is a join.
-"""
+"""Predicting a creature's type from its moves and stats."""
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.analytics.types import creature_types
 from faunaflow.models.evaluation import Scored, split_role
+from faunaflow.models.votes import by_creature, favourite_labels
 from faunaflow.schemas import STATS
 from faunaflow.session import run_together
-from faunaflow.storage.scratch import materialize
+from faunaflow.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
-FEATURE = ["is_move", "value"]
-VOTES_PER_FEATURE = 2
-# How many imagined creatures, typed like the average one, temper the evidence of a rare feature.
-SMOOTHING = 10
-
 
 def predict_type(
     creatures: DataFrame, history: DataFrame, stats: DataFrame, links: DataFrame
 ) -> Scored:
     """Propose a type for every creature. The measure is the share right among test creatures."""
+    predicted = _predictions(creatures, history, _features(stats, links))
+    is_right = F.array_contains("type_ids", F.col("predicted_type_id")).cast("int")
+    accuracy = predicted.where("role = 'test'").agg(F.avg(is_right)).first()[0]
+    log.info("share of test creatures whose predicted type is right: %s", accuracy)
+    return Scored(predicted.select("creature_id", "role", "predicted_type_id"), accuracy)
+
+
+@materialized
+def _predictions(creatures: DataFrame, history: DataFrame, features: DataFrame) -> DataFrame:
+    """Each creature's role, true ``type_ids`` and predicted type; the commonest if nothing tells."""
     everyone = creatures.select("creature_id").distinct()
     with_roles = everyone.join(creature_types(history), "creature_id", "left").select(
         "creature_id", "type_ids", split_role(F.isnotnull("type_ids"), "unlabelled").alias("role")
     )
-    labelled, features = run_together(
-        creatures.sparkSession,
-        [lambda: materialize(with_roles), lambda: materialize(_features(stats, links))],
-    )
-    training = labelled.where("role = 'train'")
-    priors = materialize(
-        training.select(F.explode("type_ids").alias("type_id"))
-        .groupBy("type_id")
-        .count()
-        .select("type_id", (F.col("count") / training.agg(F.count("*")).scalar()).alias("prior"))
-    )
-    favourites = (
-        features.join(materialize(_votes(features, training, priors)), FEATURE)
-        .groupBy("creature_id", "type_id")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("creature_id")
-        .agg(F.max(F.struct("weight", "type_id"))["type_id"].alias("favourite"))
+    labelled, stored = run_together(
+        creatures.sparkSession, [lambda: materialize(with_roles), lambda: by_creature(features)]
     )
-    commonest = priors.agg(F.max(F.struct("prior", "type_id"))["type_id"]).scalar()
-    predicted = materialize(
-        labelled.join(favourites, "creature_id", "left").withColumn(
-            "predicted_type_id", F.coalesce("favourite", commonest)
-        )
+    training = labelled.where("role = 'train'").selectExpr("creature_id", "type_ids AS labels")
+    counts = training.select(F.explode("labels").alias("type_id")).groupBy("type_id").count()
+    commonest = counts.agg(F.max(F.struct("count", "type_id"))["type_id"]).scalar()
+    return labelled.join(favourite_labels(stored, training), "creature_id", "left").withColumn(
+        "predicted_type_id", F.coalesce("label", commonest)
     )
-    is_right = F.array_contains("type_ids", F.col("predicted_type_id")).cast("int")
-    accuracy = predicted.where("role = 'test'").agg(F.avg(is_right)).first()[0]
-    log.info("share of test creatures whose predicted type is right: %s", accuracy)
-    return Scored(predicted.select("creature_id", "role", "predicted_type_id"), accuracy)
 
 
 def _features(stats: DataFrame, links: DataFrame) -> DataFrame:
@@ -70,28 +52,3 @@ def _features(stats: DataFrame, links: DataFrame) -> DataFrame:
     builds = stats.select("creature_id", F.lit(False).alias("is_move"), build).dropna()
     moves = links.selectExpr("creature_id", "true AS is_move", "move_id AS value")
     return moves.unionByName(builds).distinct()
-
-
-def _votes(features: DataFrame, training: DataFrame, priors: DataFrame) -> DataFrame:
-    """Per feature, its likeliest types, weighted by how much likelier the feature makes them.
-
-    Weights are whole numbers, so their sums do not depend on the order of the rows.
-    """
-    per_feature = Window.partitionBy(*FEATURE)
-    # A null type stands for any type, so one aggregation also counts each feature's creatures.
-    counts = (
-        features.join(training, "creature_id")
-        .select(*FEATURE, F.explode(F.array_append("type_ids", None)).alias("type_id"))
-        .groupBy(*FEATURE, "type_id")
-        .count()
-        .withColumn("holders", F.max("count").over(per_feature))
-    )
-    # A difference, unlike a ratio, does not let one stray creature speak for a rare type.
-    gain = f"(count - holders * prior) / (holders + {SMOOTHING})"
-    return (
-        counts.join(priors, "type_id")
-        .selectExpr(*FEATURE, "type_id", f"bigint(1e9 * {gain}) AS weight")
-        .withColumn("rank", F.row_number().over(per_feature.orderBy(F.desc("weight"), "type_id")))
-        .where(f"rank <= {VOTES_PER_FEATURE} AND weight > 0")
-        .drop("rank")
-    )

@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.storage.scratch import materialize
 
 TILE_SIZE = 512
+KEY_RANGES = 32
 BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 48
 
@@ -49,6 +51,23 @@ def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A filter of at most ``KEY_RANGES`` ranges that lets through all non-null keys of ``rows``.
+
+    Unlike a join it reaches the scan, where it skips the files and pages of a table that is stored
+    in order of the key. A few keys each get a range of their own.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(KEY_RANGES))
+    bounds = rows.where(F.isnotnull(key)).groupBy(slot).agg(F.min(key), F.max(key)).collect()
+    merged: list[list] = []
+    for low, high in sorted(row[1:] for row in bounds):
+        if merged and low <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    return reduce(or_, (F.col(key).between(low, high) for low, high in merged), F.lit(False))
+
+
 def unseen(
     rows: DataFrame, existing: DataFrame, keys: Sequence[str], nullable: Sequence[str] = ()
 ) -> DataFrame:
@@ -104,6 +123,6 @@ def join_in_tiles(
     return spread.join(tiled(right, "_column", "_row").hint("merge"), tile).drop("_row", "_column")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of all frames, matched by column name, repeats kept."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)

@@ -46,6 +46,21 @@ def with_position(
     return sliced.join(shifts, [*by, SLICE]).select(*rows.columns, *added)
 
 
+def with_running_start(
+    rows: DataFrame, order: Sequence[Column | str], length: str, by: Sequence[str]
+) -> DataFrame:
+    """Add ``start``, the sum of ``length`` over the earlier rows of a group of any size."""
+    sliced = sorted_slices(rows, [*by, *order])
+    slices = sliced.groupBy(*by, SLICE).agg(F.sum(length).alias(length))
+
+    def before(group: Sequence[str], place: str) -> Column:
+        return F.sum(length).over(Window.partitionBy(*group).orderBy(place)) - F.col(length)
+
+    shifts = slices.select(*by, SLICE, before(by, SLICE).alias("_shift"))
+    start = (F.col("_shift") + before([*by, SLICE], SERIAL)).alias("start")
+    return sliced.join(shifts, [*by, SLICE]).select(*rows.columns, start)
+
+
 def offset_limit(
     rows: DataFrame, offset: Column | int, limit: int, position: str = "pos"
 ) -> DataFrame:

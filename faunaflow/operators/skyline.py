@@ -1,49 +1,80 @@
-"""The rows that no other row dominates, by a distributed sort-filter-skyline."""
+"""The rows that no other row dominates, in a fixed number of distributed steps."""
 
+import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from faunaflow.operators.joins import union_all
 from faunaflow.session import ship_with_tasks
 from faunaflow.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-LEADERS_PER_PASS = 4096
+BLOCK_POINTS = 65_536
+POINTS_PER_BITMAP = 4096
 
 
-def skyline(
-    rows: DataFrame, measures: Sequence[str], leaders_per_pass: int = LEADERS_PER_PASS
-) -> DataFrame:
+def skyline(rows: DataFrame, measures: Sequence[str], block_points: int = BLOCK_POINTS) -> DataFrame:
     """The distinct rows for which no other is as high in all ``measures`` and higher in one.
 
-    A point can be dominated only by one with a higher sum. Each pass sends a fixed number of the
-    highest remaining points to all tasks. That settles those leaders and removes whatever they
-    dominate, which is nearly everything; the passes go on until no row is left undecided.
+    Each task first drops what a fixed number of the points with the highest sums dominate, which is
+    nearly everything, and then what its own batch dominates. The survivors are hashed into blocks,
+    and each block is held against each other in a task of its own.
     """
+    measures = list(measures)
     strength = sum(F.col(measure).cast("double") for measure in measures)
-    order = [strength.desc(), *map(F.desc, measures)]
-    schema = StructType(list(rows.schema)).add("_settled", "boolean")
-    undecided, points, settled = rows, rows.select(*measures), []
-    while True:
-        leaders = _matrix(points.orderBy(*order).limit(leaders_per_pass).toArrow(), measures)
-        _, dominated = _Leaders(leaders).compare(leaders)
-        sift = partial(_sift, measures=list(measures), unbeaten=leaders[:, ~dominated])
-        survivors = materialize(undecided.mapInArrow(sift, schema))
-        settled.append(survivors.where("_settled"))
-        if leaders.shape[1] < leaders_per_pass:
-            return union_all(settled).drop("_settled").distinct()
-        undecided = survivors.where("NOT _settled").drop("_settled")
-        points = undecided.select(*measures).distinct()
-
-
-class _Leaders:
+    strongest = rows.select(measures).orderBy(strength.desc())
+    leaders = _matrix(strongest.limit(min(block_points, POINTS_PER_BITMAP)).toArrow(), measures)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unbeaten = leaders[:, ~_dominated(leaders, leaders)]
+        for batch in batches:
+            left = batch.filter(~_dominated(_matrix(batch, measures), unbeaten))
+            points = _matrix(left, measures)
+            yield left.filter(~_dominated(points, points))
+
+    survivors = materialize(rows.mapInArrow(sift, rows.schema).distinct())
+    blocks = max(1, math.ceil(survivors.count() / block_points))
+    beaten = _beaten(survivors.select(measures).distinct(), blocks)
+    return survivors.join(beaten.distinct(), measures, "left_anti").select(rows.columns)
+
+
+def _beaten(points: DataFrame, blocks: int) -> DataFrame:
+    """The dominated ones among distinct points, found in one tile for each pair of blocks."""
+    measures = points.columns
+
+    def compare(tile: pa.Table) -> pa.Table:
+        both = _matrix(tile, measures)
+        return tile.select(measures).filter(_dominated(both, both))
+
+    own = F.pmod(F.xxhash64(*measures), F.lit(blocks))
+    # A stated number of partitions keeps the tiles from being coalesced for their small size.
+    partitions = min(blocks**2, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (
+        points.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("tile", F.least(own, "other") * blocks + F.greatest(own, "other"))
+        .repartition(partitions, "tile")
+        .groupBy("tile")
+        .applyInArrow(compare, points.schema)
+    )
+
+
+def _dominated(points: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+    """Per point, whether one of the rivals dominates it."""
+    dominated = np.zeros(points.shape[1], bool)
+    for first in range(0, rivals.shape[1], POINTS_PER_BITMAP):
+        bitmaps = _Bitmaps(rivals[:, first : first + POINTS_PER_BITMAP])
+        undecided = np.flatnonzero(~dominated)
+        for start in range(0, len(undecided), POINTS_PER_BITMAP):
+            part = undecided[start : start + POINTS_PER_BITMAP]
+            dominated[part] = bitmaps.dominate(points[:, part])
+    return dominated
+
+
+class _Bitmaps:
     """Points to compare with. For each measure and value, a bitmap marks those that reach it."""
 
     def __init__(self, points: np.ndarray):
@@ -53,23 +84,12 @@ class _Leaders:
             for values, levels in zip(points, self.levels)
         ]
 
-    def compare(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per point, whether a leader is as high in all measures, and whether one dominates it."""
+    def dominate(self, points: np.ndarray) -> np.ndarray:
         as_high, higher = np.uint8(255), np.uint8(0)
         for values, levels, reaching in zip(points, self.levels, self.reaching):
             as_high = as_high & reaching[np.searchsorted(levels, values, "left")]
             higher = higher | reaching[np.searchsorted(levels, values, "right")]
-        return as_high.any(axis=1), (as_high & higher).any(axis=1)
-
-
-def _sift(
-    batches: Iterator[pa.RecordBatch], measures: list[str], unbeaten: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Drop dominated rows. A row that is matched yet not dominated is one of the leaders."""
-    leaders = _Leaders(unbeaten)
-    for batch in batches:
-        matched, dominated = leaders.compare(_matrix(batch, measures))
-        yield batch.append_column("_settled", pa.array(matched)).filter(pa.array(~dominated))
+        return (as_high & higher).any(axis=1)
 
 
 def _matrix(table: pa.Table | pa.RecordBatch, measures: Sequence[str]) -> np.ndarray:

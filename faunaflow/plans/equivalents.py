@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the jobs return, for checking them on any dataset folder.
 
 A job's SQL lies beside it as ``<job>.sql`` and reads the dataset's tables under their names. It
-may also read the common table expressions of ``records.sql`` and ``loads.sql``.
+may also read the common table expressions of ``records.sql`` and ``loads.sql``, or have them
+repeated over other input by a line ``-- include <file>``.
 """
 
 import re
@@ -12,21 +13,22 @@ SHARED = ("records.sql", "loads.sql")
 
 def equivalent_sql() -> dict[str, str]:
     """One self-contained statement per job that has one."""
-    root = files(__package__)
-    shared = [(root / name).read_text() for name in SHARED]
     return {
-        file.name.removesuffix(".sql"): _with_shared(file.read_text(), shared)
-        for area in root.iterdir()
+        file.name.removesuffix(".sql"): self_contained(file.read_text())
+        for area in files(__package__).iterdir()
         if area.is_dir()
         for file in area.iterdir()
         if file.name.endswith(".sql")
     }
 
 
-def _with_shared(query: str, shared: list[str]) -> str:
-    """Wrap the query in each group of shared expressions that it draws on."""
-    for expressions in reversed(shared):
+def self_contained(query: str) -> str:
+    """Wrap a query in each group of shared expressions that it draws on."""
+    for name in reversed(SHARED):
+        expressions = (files(__package__) / name).read_text()
         names = re.findall(r"^(\w+) AS \(", expressions, re.MULTILINE)
-        if re.search(rf"\b({'|'.join(names)})\b", query):
+        if (directive := f"-- include {name}") in query:
+            query = query.replace(directive, expressions)
+        elif re.search(rf"\b({'|'.join(names)})\b", query):
             query = f"WITH\n{expressions}SELECT * FROM (\n{query})\n"
     return query

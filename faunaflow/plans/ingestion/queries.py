@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faunaflow.ingest import drift, normalize
 from faunaflow.ingest.entries import validate_entries
-from faunaflow.ingest.snapshots import INHERITED, in_snapshot_order
+from faunaflow.ingest.snapshots import INHERITED
 from faunaflow.plans.workspace import new_lake, run_report
 from faunaflow.schemas import DOCUMENT_RESOURCES, RESOURCES
 from faunaflow.sources import catalogue
@@ -68,10 +68,9 @@ def copy_source(source: catalogue.Source) -> DataFrame:
     """Copy any source into fresh snapshots; each landed record with its number of list items."""
     lake = new_lake(source.spark)
     lake.refresher(source).refresh({"copy": "True"})
-    records = lake.snapshots.records(["id", "name", "moves", "creature_species"])
+    records = lake.snapshots.numbered(["id", "name", "moves", "creature_species"])
     items = F.array_size(F.coalesce("moves", "creature_species")).cast("long")
-    counted = records.withColumn("item_count", items).drop("moves", "creature_species")
-    return in_snapshot_order(counted).select("resource", "pos", "id", "name", "item_count")
+    return records.select("resource", "pos", "id", "name", items.alias("item_count"))
 
 
 def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = new_lake(spark, landed=data.read("landed_files"))
     lake.refresher(data.source()).refresh()
-    return in_snapshot_order(lake.snapshots.records(["id", "name"])).selectExpr(
+    return lake.snapshots.numbered(["id", "name"]).selectExpr(
         "resource",
         "pos",
         "id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faunaflow.plans.workspace import new_lake
+from faunaflow.sources.archive import unescape_path
 from faunaflow.sources.dataset import Dataset
 from faunaflow.storage.scratch import new_workspace
 from faunaflow.streaming.counts import CountByMove, CountByType, TopTotalStats
@@ -16,9 +17,9 @@ from faunaflow.warehouse.loader import Loader
 def auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landed files as they arrive in a folder; one row per staged file."""
     lake = new_lake(spark)
-    job = AutoIngest(lake.root / "auto_ingest", lake.staging)
-    archive = Dataset(spark, data_dir).read("landed_files")
-    replay_files(archive, lake.root / "arrivals", job.catch_up)
+    inbox = lake.root / "arrivals"
+    job = AutoIngest(lake.root / "auto_ingest", lake.staging, inbox, unescape_path)
+    replay_files(Dataset(spark, data_dir).read("landed_files"), inbox, job.catch_up)
     return lake.staging.inventory()
 
 

@@ -1,5 +1,7 @@
 """Loading the warehouse, repairing it and reading its marts."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,21 @@ from faunaflow.sources.records import staged_records
 from faunaflow.storage.table import BASE_BATCH, BATCH
 from faunaflow.warehouse import marts, merges
 from faunaflow.warehouse.loader import Loader
+from faunaflow.warehouse.repair import Repair
 from faunaflow.warehouse.tables import Warehouse
 
 
 def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending changes to all seven tables, twice; each table's growth in either run."""
     changes, warehouse = _open(spark, data_dir)
-    counts = [warehouse.row_counts()]
+    marks = [warehouse.last_batches()]
     for _ in range(2):
         Loader(warehouse).run(changes)
-        counts.append(warehouse.row_counts())
-    before, after, after_rerun = counts
+        marks.append(warehouse.last_batches())
+    before, after, after_rerun = counts = Counter(), Counter(), Counter()
+    for (table, batch), rows in warehouse.batch_sizes().items():
+        for last_batches, sizes in zip(marks, counts):
+            sizes[table] += rows if batch <= last_batches[table] else 0
     lines = (
         {
             "table_name": table,
@@ -119,6 +125,13 @@ def merge_duplicate_species(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge_duplicate_species(_stored_lake(spark, data_dir).warehouse)
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite all tables so that their keys hold; per creature, what stays and what was removed."""
+    repair = Repair(_stored_lake(spark, data_dir).warehouse)
+    repair.run()
+    return repair.creature_report()
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staging and all tables anew from the landed files; an overview of each creature."""
     lake = new_lake(spark)
@@ -190,6 +203,13 @@ def source_to_total_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.catalog.read(marts.TOTAL_STATS)
 
 
+def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One day from the source check to the marts, on all layers as given; the items that changed."""
+    data = Dataset(spark, data_dir)
+    landed, staged = data.read("landed_files"), data.read("staged_changes")
+    return new_lake(spark, landed, data.stored_paths(), staged).daily_cycle(data.source())
+
+
 def _stored_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A lake whose warehouse starts out with the dataset's stored tables."""
     return new_lake(spark, stored=Dataset(spark, data_dir).stored_paths())

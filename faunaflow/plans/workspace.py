@@ -1,22 +1,43 @@
 """The place where a job on a dataset folder does its writing."""
 
+import atexit
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from faunaflow.lake import Lake
+from faunaflow.storage.folder import ScratchFolder
 from faunaflow.storage.scratch import new_workspace
+from faunaflow.warehouse.catalog import LAYERS
 
 
 def new_lake(
-    spark: SparkSession, landed: DataFrame | None = None, stored: Mapping[str, str] | None = None
+    spark: SparkSession,
+    landed: DataFrame | None = None,
+    stored: Mapping[str, str] | None = None,
+    staged: DataFrame | None = None,
 ) -> Lake:
-    """A lake in a new workspace, with catalog names that no other run uses."""
+    """A lake in a new workspace, with catalog names that no other run uses.
+
+    The databases that it may publish under these names are dropped when the program ends.
+    """
     root = new_workspace(spark)
-    return Lake(root, root.name, landed, stored)
+    atexit.register(_drop_databases, root)
+    return Lake(root, root.name, landed, stored, staged)
 
 
 def run_report(spark: SparkSession, lines: Iterable[Mapping[str, str | int]]) -> DataFrame:
     """A job's few lines of counts as a DataFrame."""
     return spark.createDataFrame(pa.Table.from_pylist(list(lines)))
+
+
+def _drop_databases(root: ScratchFolder) -> None:
+    """This can fail only if the session has been stopped already."""
+    with suppress(Py4JError, PySparkException, ConnectionError):
+        if (root / "catalog").exists():
+            for layer in LAYERS:
+                root.spark.sql(f"DROP DATABASE IF EXISTS {root.name}_{layer} CASCADE")

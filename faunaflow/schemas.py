@@ -72,7 +72,15 @@ RECORD = struct_of(
     creature_species=ArrayType(TEXT),
 )
 
-STAGED_FILE = struct_of(json_data=TEXT, filename=TEXT, amnd_user=TEXT, amnd_date=INSTANT)
+# A path's versions are numbered from 1, and the hash tells whether it has changed since the last.
+STAGED_FILE = struct_of(
+    json_data=TEXT,
+    filename=TEXT,
+    amnd_user=TEXT,
+    amnd_date=INSTANT,
+    version=LONG,
+    content_hash=LONG,
+)
 CHANGE = struct_of(
     change_id=LONG,
     resource=TEXT,

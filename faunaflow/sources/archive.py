@@ -23,13 +23,12 @@ def escape_path(path: Column | str) -> Column:
     return F.concat(F.lit(MARK), F.regexp_replace(escaped, f"(.{{{PIECE_LENGTH}}})", f"$1/{MARK}"))
 
 
-def with_original_paths(files: DataFrame) -> DataFrame:
-    """Give unpacked files, read in a batch or as a stream, the paths they were archived under."""
-    escaped = F.regexp_replace("file_path", f"^[^{MARK}]*{MARK}|/{MARK}", "")
-    return files.withColumn("file_path", F.url_decode(escaped))
+def unescape_path(location: Column) -> Column:
+    """The path that the file at ``location`` was archived under."""
+    return F.url_decode(F.regexp_replace(location, f"^[^{MARK}]*{MARK}|/{MARK}", ""))
 
 
 def unpack(archive: DataFrame, folder: Folder) -> DataFrame:
     """Write the archived files into ``folder`` and return them as read from there."""
     write_files(archive.withColumn("file_path", escape_path("file_path")), folder)
-    return with_original_paths(scan_folder(folder))
+    return scan_folder(folder).withColumn("file_path", unescape_path(F.col("file_path")))

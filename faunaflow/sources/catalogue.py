@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 from faunaflow.functions.json import is_json
 from faunaflow.operators.joins import union_all
 from faunaflow.schemas import LISTING_PAGE, RESOURCES, known_resources
+from faunaflow.storage.scratch import materialize
 
 # The most entries that the source puts on one page.
 PAGE_SIZE = 1000
+UNAVAILABLE = "unavailable"
+
+
+class Unavailable(OSError):
+    """The source could not answer for these ``resources``, which is not the same as having nothing."""
+
+    def __init__(self, resources: Iterable[str]):
+        self.resources = sorted(set(resources))
+        super().__init__(f"the source is unavailable for: {', '.join(self.resources)}")
 
 
 class Source(ABC):
@@ -23,7 +33,7 @@ class Source(ABC):
 
     @abstractmethod
     def counts(self, resources: Sequence[str]) -> dict[str, int]:
-        """The number of entries that each resource lists."""
+        """The number of entries that each resource lists. May raise ``Unavailable``."""
 
     @abstractmethod
     def pages(self, requests: DataFrame) -> DataFrame:
@@ -31,12 +41,13 @@ class Source(ABC):
 
     @abstractmethod
     def documents(self, requests: DataFrame, rate_limit: float | None) -> DataFrame:
-        """Rows of (url, body), one per url, that cover each (resource, url) the source serves."""
+        """One (url, body, unavailable) per url, for all requests but those that have no document."""
 
     def entries(self, offsets: Mapping[str, int]) -> DataFrame:
         """Each resource's entries from its offset on, as (resource, pos, entry_no, name, url).
 
-        ``entry_no`` is the source's own number for an entry, or its position if it has none.
+        ``entry_no`` is the source's own number for an entry, or its position if it has none. May
+        raise ``Unavailable``.
         """
         listing = paged_listing(self, offsets, offsets)
         return listing.selectExpr("resource", "pos", "pos AS entry_no", "name", "url")
@@ -51,21 +62,21 @@ def paged_listing(
     """Read whole listings as (resource, pos, name, url, source_count).
 
     The totals are asked for first, so all pages are known in advance and are read in parallel.
-    A page that is unreadable or of the wrong length fails the job instead of leaving a hole.
+    A page that is unreadable or of the wrong length raises ``Unavailable``, leaving no hole.
     """
     starts = {resource: (offsets or {}).get(resource, 0) for resource in known_resources(resources)}
     if not 0 < page_size <= PAGE_SIZE or min(starts.values()) < 0:
         raise ValueError(f"need offsets of 0 or more and a page size from 1 to {PAGE_SIZE}")
     requests = page_requests(source.spark, source.counts(list(starts)), starts, page_size)
-    pages = source.pages(requests).withColumn("page", F.from_json("body", LISTING_PAGE))
-    failure = F.raise_error(F.format_string("bad %s page at offset %d", "resource", "start"))
-    is_whole = F.array_size("page.results") == F.col("size")
-    results = F.when(is_whole, F.col("page.results")).otherwise(failure)
-    return (
-        pages.withColumn("source_count", F.col("page.count"))
-        .select("resource", "start", "source_count", F.posexplode(results).alias("index", "entry"))
-        .selectExpr("resource", "start + index AS pos", "entry.name", "entry.url", "source_count")
+    answers = source.pages(requests).withColumn("page", F.from_json("body", LISTING_PAGE))
+    pages = materialize(
+        answers.selectExpr("resource", "start", "page", "array_size(page.results) <=> size AS is_whole")
     )
+    if broken := pages.where("NOT is_whole").select("resource").distinct().collect():
+        raise Unavailable(row.resource for row in broken)
+    return pages.selectExpr(
+        "resource", "start", "page.count AS source_count", "posexplode(page.results) AS (index, entry)"
+    ).selectExpr("resource", "start + index AS pos", "entry.name", "entry.url", "source_count")
 
 
 def page_requests(
@@ -87,12 +98,13 @@ def fetch_documents(
 ) -> DataFrame:
     """Add ``found``, ``body`` and ``status`` to entries. A failed request affects no other.
 
-    The status is ``missing`` if nothing was served, ``invalid`` if that was not JSON, else ``ok``.
+    The status is ``unavailable`` if the source could not answer, ``missing`` if it has no such
+    document, ``invalid`` if what it served was not JSON, and else ``ok``.
     ``rate_limit`` defaults to the source's own. Found and missing entries are joined separately
     because, unlike an outer join, an inner join can broadcast a short list of entries.
     """
     served = source.documents(entries.select("resource", "url"), rate_limit or source.rate_limit)
-    status = F.when(is_json("body"), "ok").otherwise("invalid")
+    status = F.when(F.col("unavailable"), UNAVAILABLE).when(is_json("body"), "ok").otherwise("invalid")
     found = entries.join(served.withColumns({"found": F.lit(True), "status": status}), "url")
     missing = entries.join(served, "url", "left_anti").withColumns(
         {"found": F.lit(False), "status": F.lit("missing")}

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from faunaflow.functions.text import file_name, json_file_stem
 from faunaflow.schemas import DATASET, RESOURCES, known_resources
+from faunaflow.storage.deliveries import MARKER
 from faunaflow.storage.folder import Folder
-from faunaflow.storage.table import empty_frame
+from faunaflow.storage.table import MICRO_BATCH_BYTES, empty_frame
 
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -37,13 +38,19 @@ def scan_folder(folder: Folder, pattern: str = "*", within: Iterable[str] = ("",
     return _as_landed(_whole_files(folder.spark.read, pattern).load(paths), folder)
 
 
-def watch_folder(folder: Folder, pattern: str = "*") -> DataFrame:
-    """``scan_folder`` as a stream of files in order of arrival."""
-    # By default Spark would pass over a file that was written a week before it was moved here.
-    reader = _whole_files(folder.spark.readStream, pattern).option("maxFileAge", "36500d")
+def watch_folder(folder: Folder, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """``scan_folder`` as a stream of files in order of arrival, ``max_bytes`` at a time."""
+    reader = _arrivals(folder).option("maxBytesPerTrigger", max_bytes)
     return _as_landed(reader.load(folder.create().path), folder)
 
 
+def watch_deliveries(folder: Folder) -> DataFrame:
+    """A stream of the ``subfolder`` of each delivery once it is complete, one per micro-batch."""
+    reader = _arrivals(folder).option("maxFilesPerTrigger", 1)
+    markers = _as_landed(reader.load(folder.create().matching(f"*/{MARKER}").path), folder)
+    return markers.select(F.substring_index("file_path", "/", 1).alias("subfolder"))
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Each file's name, resource and size, and whether it is its resource's latest arrival."""
     described = files.select(
@@ -62,6 +69,11 @@ def describe_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals(folder: Folder) -> DataStreamReader:
+    # By default Spark would pass over a file that was written a week before it was moved here.
+    return _whole_files(folder.spark.readStream, "*").option("maxFileAge", "36500d")
+
+
 def _whole_files(
     reader: DataFrameReader | DataStreamReader, pattern: str
 ) -> DataFrameReader | DataStreamReader:

@@ -47,7 +47,7 @@ class MirrorSource(Source):
         )
 
     def documents(self, requests: DataFrame, rate_limit: float | None) -> DataFrame:
-        return self.bodies
+        return self.bodies.withColumn("unavailable", F.lit(False))
 
 
 def number_listing(listing: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.functions.arrays import versions_from_map
-from faunaflow.functions.json import read_as
+from faunaflow.functions.json import read_as, unless_too_large
 from faunaflow.operators.flatten import flatten_root
 from faunaflow.schemas import RECORD
 from faunaflow.sources.landing import route_files
@@ -44,8 +44,8 @@ def staged_creatures(changes: DataFrame, fields: Iterable[str]) -> DataFrame:
 
 def saved_records(files: DataFrame, resource: str, fields: Iterable[str]) -> DataFrame:
     """One row per record in a resource's files: ``file_path``, ``pos`` and the wanted fields."""
-    own_files = route_files(files, [resource]).select("file_path", "content")
-    return typed_records(own_files, "content", fields)
+    content = unless_too_large("content", "file_path").alias("content")
+    return typed_records(route_files(files, [resource]).select("file_path", content), "content", fields)
 
 
 def typed_records(files: DataFrame, text: str, fields: Iterable[str]) -> DataFrame:

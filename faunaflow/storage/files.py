@@ -1,33 +1,43 @@
-"""Writing one file per row under an exact name, which Spark's own writers cannot do."""
+"""Writing, listing and reading files by their exact names, which Spark's own formats cannot do."""
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from faunaflow.schemas import struct_of
+from faunaflow.session import ship_with_tasks
 from faunaflow.storage.folder import Folder
 
+ship_with_tasks(__name__)
+
+Batches = Iterator[pa.RecordBatch]
+
+BATCH_BYTES = 16 * 2**20
+
 
 def arrow_uri(folder: Folder) -> str:
     """The folder's address as Arrow's file systems spell it, for use inside tasks."""
     return quote(re.sub(r"^s3[an]:", "s3:", folder.qualified), safe="/:@")
 
 
-def write_files(files: DataFrame, folder: Folder) -> int:
-    """Write each row's ``content`` to its ``file_path`` inside ``folder``; return the file count.
+def write_files(files: DataFrame, folder: Folder, counted_by: str | None = None) -> dict[str, int]:
+    """Write each row's ``content`` to its ``file_path`` inside ``folder``.
 
+    Returns the number of files for each value of the column ``counted_by``, or else under "files".
     The tasks write in parallel. A file is written under a hidden name and renamed when whole, so
     a task that is lost and run again leaves nothing half-written in sight.
     """
     uri = arrow_uri(folder.create())
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         store, root = FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
@@ -40,7 +50,60 @@ def write_files(files: DataFrame, folder: Folder) -> int:
                 with store.open_output_stream(partial, compression=None) as stream:
                     stream.write(content.as_buffer() or b"")
                 store.move(partial, target)
-            yield pa.record_batch({"files": [batch.num_rows]})
+            yield batch.select(["kind"])
+
+    kind = F.col(counted_by) if counted_by else F.lit("files")
+    written = files.select("file_path", "content", kind.alias("kind")).mapInArrow(write, "kind string")
+    return dict(written.groupBy("kind").count().collect())
+
+
+def list_files(folder: Folder, within: Iterable[str] | None = None) -> DataFrame:
+    """(location, size) of the files at any depth in a folder, or ``within`` some of its subfolders.
+
+    The tasks list the subfolders. Unlike Spark's readers this finds empty files too; like them it
+    passes over names that begin with a dot or an underscore. A missing folder has no files.
+    """
+    uri = arrow_uri(folder)
+    if within is None:
+        children = _store(uri).get_file_info(FileSelector("", allow_not_found=True))
+        within = (child.path for child in children)
+
+    def descend(batches: Batches) -> Batches:
+        store = _store(uri)
+        for batch in batches:
+            for top in store.get_file_info(batch["location"].to_pylist()):
+                below = FileSelector(top.path, allow_not_found=True, recursive=True)
+                found = [top] if top.is_file else store.get_file_info(below)
+                if rows := [{"location": f.path, "size": f.size} for f in found if f.is_file]:
+                    yield pa.RecordBatch.from_pylist(rows)
+
+    is_visible = ~F.col("location").rlike("(^|/)[._]")
+    tops = folder.spark.createDataFrame(pa.table({"location": pa.array(within, pa.string())}))
+    return tops.where(is_visible).mapInArrow(descend, "location string, size long").where(is_visible)
+
+
+def read_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add the ``content`` of each row's ``location`` inside ``folder``, as text."""
+    uri = arrow_uri(folder)
+
+    def read(batches: Batches) -> Batches:
+        store = _store(uri)
+        for batch in batches:
+            contents, size = [], 0
+            for end, location in enumerate(batch["location"].to_pylist(), start=1):
+                with store.open_input_stream(location, compression=None) as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+                if size >= BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents))
+                    contents, size = [], 0
+
+    # Names are tiny next to their files, so they are dealt out by number and not by size.
+    dealt = files.repartition(folder.spark.sparkContext.defaultParallelism, "location")
+    with_bytes = dealt.mapInArrow(read, struct_of(files.schema, content=BinaryType()))
+    return with_bytes.withColumn("content", F.col("content").cast("string"))
+
 
-    written = files.select("file_path", "content").mapInArrow(write, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+def _store(uri: str) -> FileSystem:
+    store, root = FileSystem.from_uri(uri)
+    return SubTreeFileSystem(root, store)

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -47,6 +48,24 @@ class Folder:
         children = self._files.listStatus(self._location)
         return sorted(children[index].getPath().getName() for index in range(len(children)))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths inside this folder that match a pattern, sorted and relative to it."""
+        found = self._files.globStatus(self.matching(pattern)._location) or ()
+        paths = (found[index].getPath().toString().split("/") for index in range(len(found)))
+        return sorted("/".join(path[-len(pattern.split("/")) :]) for path in paths)
+
+    def matching(self, pattern: str) -> "Folder":
+        """A glob pattern inside this folder, whose own name is taken literally."""
+        return Folder(self.spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)) / pattern
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file."""
+        stream = self._files.create((self / name)._location)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the children named ``<prefix><number>``, ascending."""
         endings = (name[len(prefix) :] for name in self.names() if name.startswith(prefix))
@@ -85,5 +104,17 @@ class ScratchFolder(Folder):
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.options(**options).partitionBy(*partition_by).parquet(self.path)
 
+    def has_rows(self) -> bool:
+        """Whether ``write_parquet`` wrote any row. For none, Spark leaves a single empty file."""
+        names = self.names()
+        if len(names) != 1:
+            return bool(names)
+        parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = parquet.open(self.spark._jsc.hadoopConfiguration(), (self / names[0])._location)
+        try:
+            return reader.getRecordCount() > 0
+        finally:
+            reader.close()
+
     def remove(self) -> None:
         self._files.delete(self._location, True)

@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextlib import contextmanager, suppress
+from contextvars import Context, ContextVar, copy_context
 from functools import wraps
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from faunaflow.storage.folder import Folder, ScratchFolder
@@ -34,16 +36,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and return them as read back.
 
     This cuts the lineage as a checkpoint does. In addition each later reader scans only the
-    columns it needs, and Spark chooses joins by the real size instead of an estimate.
+    columns it needs, and Spark chooses joins by the real size instead of an estimate. The files
+    are removed at the end of the enclosing ``scratch_scope``, or else when the program ends.
     """
     spark = rows.sparkSession
     folder = new_workspace(spark)
     if (written := _written.get()) is not None:
         written.append(folder)
+    else:
+        atexit.register(_remove_if_reachable, folder)
     folder.write_parquet(rows)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_for_good(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows that are remembered beyond the enclosing ``scratch_scope``."""
+    return Context().run(materialize, rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block or decorated function, what ``materialize`` wrote within it."""
@@ -69,3 +79,8 @@ def materialized[**Arguments](
             return callers_scope.run(materialize, job(*args, **kwargs))
 
     return run
+
+
+def _remove_if_reachable(folder: ScratchFolder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from faunaflow.operators.joins import key_ranges
 from faunaflow.operators.keys import last_per_key
 from faunaflow.schemas import LONG, struct_of
-from faunaflow.storage.folder import Folder
+from faunaflow.storage.folder import Folder, ScratchFolder
 
 BATCH = "batch"
 BASE_BATCH = 0
 MAX_LOG_BATCHES = 32
+SORTED_PAGE_ROWS = 1024
+# How much a file stream takes in one micro-batch. The rest waits for the next one.
+MICRO_BATCH_BYTES = 16 * 2**30
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,12 +36,14 @@ class Table:
 
     ``base`` names existing Parquet files that the table starts out with. They are read in place
     as batch 0 until the table is first replaced. ``on_commit`` is called after every write.
+    Files are ``sorted_by`` some columns, in small pages, if a filter on them should read little.
     """
 
     folder: Folder
     schema: StructType
     base: str | None = None
     on_commit: Callable[[], None] | None = None
+    sorted_by: Sequence[str] = ()
 
     @property
     def version(self) -> int:
@@ -77,28 +83,43 @@ class Table:
         path = (self.location / f"{BATCH}={batch}").path
         return self.folder.spark.read.schema(self.schema).parquet(path)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
         """The appended rows, with their batch numbers, as a stream."""
         reader = self.folder.spark.readStream.schema(self._numbered_schema)
-        return reader.parquet(self.location.create().path)
+        return reader.option("maxBytesPerTrigger", max_bytes).parquet(self.location.create().path)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows, matched by column name, and return them as read back.
 
-        A ``batch`` number makes the write idempotent: it is skipped if it was made before.
+        A ``batch`` number makes the write idempotent: it is skipped if it was made before. Without
+        one, no rows leave no batch.
         """
-        return self._write(rows, batch, self.commit_append)
+        if batch is not None:
+            return self._write(rows, batch, self.commit_append)
+        batch = self.commit_unless_empty(self.draft(rows))
+        return self.read_batch(batch) if batch else empty_frame(self.folder.spark, self.schema)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Like ``append``, but the rows become the whole table."""
         return self._write(rows, batch, self.commit_replace)
 
-    def draft(self, rows: DataFrame) -> Folder:
+    def draft(self, rows: DataFrame) -> ScratchFolder:
         """Write rows where no reader sees them, for one of the ``commit`` methods to publish."""
         draft = self.folder.new_draft()
-        draft.write_parquet(rows.select(*self.schema.names).to(self.schema))
+        typed = rows.select(*self.schema.names).to(self.schema)
+        if self.sorted_by:
+            small_pages = {"parquet.page.row.count.limit": SORTED_PAGE_ROWS}
+            draft.write_parquet(typed.sortWithinPartitions(*self.sorted_by), **small_pages)
+        else:
+            draft.write_parquet(typed)
         return draft
 
+    def commit_unless_empty(self, draft: ScratchFolder) -> int | None:
+        if draft.has_rows():
+            return self.commit_append(draft)
+        draft.remove()
+        return None
+
     def commit_append(self, draft: Folder, batch: int | None = None) -> int:
         batch = batch or self.last_batch() + 1
         draft.publish_as(self.location / f"{BATCH}={batch}")
@@ -136,7 +157,8 @@ class KeyedTable:
     """A table of one row per key that is updated by appending the changed rows.
 
     An update writes only what changed, however large the table is. Readers take each key's newest
-    row, and the log is folded whenever it has grown to ``max_batches`` batches.
+    row, and the log is folded whenever it has grown to ``max_batches`` batches. It is sorted by
+    the keys unless ``sorted_by`` says otherwise, so that looking up a few rows reads a few pages.
     """
 
     def __init__(
@@ -145,8 +167,9 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         max_batches: int = MAX_LOG_BATCHES,
+        sorted_by: Sequence[str] = (),
     ):
-        self.log = Table(folder, schema)
+        self.log = Table(folder, schema, sorted_by=sorted_by or keys)
         self.keys = list(keys)
         self.max_batches = max_batches
 
@@ -159,7 +182,8 @@ class KeyedTable:
         if before is not None:
             log = log.where(F.col(BATCH) < before)
         if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi")
+            nearby = log.where(key_ranges(matching, matching.columns[0]))
+            log = nearby.join(matching, matching.columns, "left_semi")
         return last_per_key(log, self.keys, [BATCH]).select(*self.log.schema.names)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:

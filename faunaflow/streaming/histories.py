@@ -6,12 +6,13 @@ from pyspark.sql.types import ArrayType
 
 from faunaflow.functions.arrays import or_empty
 from faunaflow.operators.flatten import flatten_array
-from faunaflow.operators.joins import lookup, matching
+from faunaflow.operators.joins import key_ranges, lookup, matching
 from faunaflow.operators.keys import first_per_key
 from faunaflow.operators.versions import collapse_runs
 from faunaflow.schemas import LONG, TEXT, TIME, struct_of
 from faunaflow.sources.records import FEED_ORDER, staged_creatures, staged_records
 from faunaflow.storage.folder import Folder
+from faunaflow.storage.scratch import materialize
 from faunaflow.storage.table import KeyedTable, Table
 from faunaflow.streaming.job import AggregatingJob, StreamJob
 
@@ -52,7 +53,9 @@ class LateSpecies(AggregatingJob):
         self.sightings = KeyedTable(
             folder / "sightings", FIRST_SIGHTING, ["creature_id", "listed_name"]
         )
-        self.matches = KeyedTable(folder / "matches", SPECIES_MATCH, ["creature_id"])
+        self.matches = KeyedTable(
+            folder / "matches", SPECIES_MATCH, ["creature_id"], sorted_by=["species_name"]
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         creatures = staged_creatures(stream, ["species"]).selectExpr(
@@ -66,16 +69,13 @@ class LateSpecies(AggregatingJob):
 
     def write(self, rows: DataFrame, batch: int) -> None:
         changed = self.sightings.upsert(rows, batch)
-        arrived = changed.where("creature_id IS NOT NULL").selectExpr(
-            "creature_id", "species_name", "seen_in AS creature_change_id"
-        )
-        relisted = changed.where("creature_id IS NULL").selectExpr("listed_name AS species_name")
-        woken = (
-            self.matches.read()
-            .join(relisted, "species_name", "left_semi")
-            .join(arrived, "creature_id", "left_anti")
+        arrived = changed.where("creature_id IS NOT NULL")
+        woken = self._woken(changed.where("creature_id IS NULL"))
+        concerned = materialize(
+            arrived.unionByName(woken.join(arrived, "creature_id", "left_anti")).selectExpr(
+                "creature_id", "species_name", "seen_in AS creature_change_id"
+            )
         )
-        concerned = arrived.unionByName(woken.select(*arrived.columns))
         state = F.expr(
             """CASE WHEN is_stored OR species_change_id < creature_change_id THEN 'ready'
                     WHEN species_change_id IS NOT NULL THEN 'late'
@@ -87,12 +87,24 @@ class LateSpecies(AggregatingJob):
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def _woken(self, listings: DataFrame) -> DataFrame:
+        """The sightings of the creatures for which one of these is the earliest listing so far."""
+        listed = listings.selectExpr("listed_name AS species_name", "seen_in")
+        ids = materialize(
+            self.matches.log.read()
+            .where(key_ranges(listed, "species_name"))
+            .join(listed, "species_name")
+            .where("species_change_id IS NULL OR species_change_id > seen_in")
+            .select("creature_id")
+        )
+        return self.sightings.read(matching=ids)
+
     def _known_species(self, creatures: DataFrame) -> DataFrame:
         stored = self.stored_species.selectExpr("species_name", "true AS is_stored")
         listed = self.sightings.log.read().selectExpr("listed_name AS species_name", "seen_in")
         known = stored.unionByName(listed, allowMissingColumns=True)
         return (
-            matching(known, creatures, ["species_name"])
+            matching(known.where(key_ranges(creatures, "species_name")), creatures, ["species_name"])
             .groupBy("species_name")
             .agg(F.max("is_stored").alias("is_stored"), F.min("seen_in").alias("species_change_id"))
         )
@@ -108,7 +120,7 @@ class RecordVersions(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.observations = Table(folder / "observations", OBSERVATION)
+        self.observations = Table(folder / "observations", OBSERVATION, sorted_by=["creature_id"])
         self.versions = KeyedTable(
             folder / "versions", RECORD_VERSION, ["creature_id", "version_no"]
         )
@@ -119,8 +131,9 @@ class RecordVersions(StreamJob):
         return renamed.withColumn("stats", or_empty("stats")).select(*OBSERVATION.names)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        mentioned = self.observations.append(rows, batch).select("creature_id").distinct()
-        observed = lookup(self.observations.read(), mentioned, "creature_id", "left_semi")
+        mentioned = self.observations.append(rows, batch).select("creature_id")
+        nearby = self.observations.read().where(key_ranges(mentioned, "creature_id"))
+        observed = lookup(nearby, mentioned.distinct(), "creature_id", "left_semi")
         versions = collapse_runs(observed, "creature_id", "amnd_date", FEED_ORDER, TRACKED.names)
         self.versions.upsert(versions, batch)
 

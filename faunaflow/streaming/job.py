@@ -1,7 +1,7 @@
 """What all streaming jobs share: their session settings, checkpoint and batch numbering."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +12,22 @@ from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import scratch_scope
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Enough for some hundred gigabytes of state. Set spark.sql.shuffle.partitions for more.
+STATE_PARTITIONS = 16
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
+def stream_defaults(spark: SparkSession, own: Mapping[str, str]) -> Iterator[None]:
     """Within the block, fill in the settings that streams need and the user has left unset."""
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # State grows with the catalogue, so it is kept off the heap and saved incrementally.
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # State partitions are never coalesced, and new files are looked up in one task each.
-        "spark.sql.shuffle.partitions": cores,
+        # New files are otherwise looked up in one task each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    filled = apply_defaults(spark, defaults)
+    filled = apply_defaults(spark, defaults | own)
     try:
         yield
     finally:
@@ -42,6 +43,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    defaults: Mapping[str, str] = {}
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -56,12 +58,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Process rows as they arrive, until the returned query is stopped."""
-        with stream_defaults(stream.sparkSession):
+        with stream_defaults(stream.sparkSession, self.defaults):
             return self._writer(stream).trigger(processingTime=every).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the rows that have arrived since the last run, if any, and stop."""
-        with stream_defaults(stream.sparkSession):
+        with stream_defaults(stream.sparkSession, self.defaults):
             self._writer(stream).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -78,6 +80,10 @@ class StreamJob(ABC):
 
 
 class AggregatingJob(StreamJob):
-    """A job whose ``transform`` aggregates, so that ``write`` gets the groups a batch touched."""
+    """A job whose ``transform`` aggregates, so that ``write`` gets the groups a batch touched.
+
+    Its first run fixes the number of partitions of its state for good.
+    """
 
     output_mode = "update"
+    defaults = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}

@@ -1,8 +1,9 @@
 """Streams that move data on: files into staging, and staged changes into the warehouse."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.functions.json import array_length
@@ -10,7 +11,10 @@ from faunaflow.ingest.staging import Staging
 from faunaflow.operators.joins import union_all
 from faunaflow.schemas import LONG, struct_of
 from faunaflow.session import run_together
+from faunaflow.sources.landing import scan_folder
+from faunaflow.storage.files import list_files
 from faunaflow.storage.folder import Folder
+from faunaflow.storage.scratch import materialize
 from faunaflow.storage.table import Table
 from faunaflow.streaming.job import StreamJob
 from faunaflow.warehouse.loader import LOADS, Loader
@@ -19,18 +23,45 @@ RECEIPT = struct_of(rows_seen=LONG, insert_rows=LONG, record_count=LONG, last_ch
 
 
 class AutoIngest(StreamJob):
-    """Routes a stream of arriving files into the staging tables."""
+    """Routes the files that arrive in ``inbox``, as ``watch_folder`` streams them, into staging.
+
+    Only names are taken from the stream, so a file is opened once, and only if it is not staged
+    yet. ``naming`` gives the path to stage it under from its location in the folder.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        staging: Staging,
+        inbox: Folder,
+        naming: Callable[[Column], Column] = lambda location: location,
+    ):
+        super().__init__(folder)
+        self.staging = staging
+        self.inbox = inbox
+        self.naming = naming
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.selectExpr("file_path AS location")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        # An empty file starts a micro-batch but yields no row, so those are found by listing.
+        empty = list_files(self.inbox).where("size = 0").select("location")
+        arrived = rows.union(empty).withColumn("file_path", self.naming(F.col("location")))
+        self.staging.stage_from(self.inbox, materialize(arrived))
+
+
+class DeliveryIngest(StreamJob):
+    """Stages each delivery in ``landing`` whole, when ``watch_deliveries`` reports it complete."""
 
-    def __init__(self, folder: Folder, staging: Staging):
+    def __init__(self, folder: Folder, staging: Staging, landing: Folder):
         super().__init__(folder)
         self.staging = staging
+        self.landing = landing
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        # Staging looks at the paths before the contents; this keeps it from opening files twice.
-        try:
-            self.staging.stage(rows.persist())
-        finally:
-            rows.unpersist()
+        subfolders = [row.subfolder for row in rows.collect()]
+        self.staging.stage(scan_folder(self.landing, "*.json", subfolders))
 
 
 class WarehouseLoad(StreamJob):
@@ -44,6 +75,28 @@ class WarehouseLoad(StreamJob):
         self.loader.apply(rows)
 
 
+class StagingLoad(StreamJob):
+    """Runs a loader as the ``change_stream`` of the staging tables advances.
+
+    A bounded micro-batch may end within a batch of staged files, whose records count in order only
+    if they are loaded together. The stream therefore tells how far to load, and no more than that.
+    """
+
+    def __init__(self, folder: Folder, loader: Loader, staging: Staging):
+        super().__init__(folder)
+        self.loader = loader
+        self.staging = staging
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("resource", "change_id")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        is_due = F.lit(False)
+        for resource, last_id in rows.groupBy("resource").max("change_id").collect():
+            is_due |= (F.col("resource") == resource) & (F.col("change_id") <= last_id)
+        self.loader.run(self.staging.changes().where(is_due))
+
+
 class ChangeConsumer(StreamJob):
     """One load's own cursor over its staging table, with a receipt for every delivery."""
 

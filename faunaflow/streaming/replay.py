@@ -1,32 +1,34 @@
 """Replaying archived rows into a watched folder, so that a new stream can start from history.
 
-The rows are delivered in several instalments. After each the job catches up and stops, which
-bounds the work that a failure can undo.
+The rows are delivered in instalments of about ``max_bytes`` at most, and in several even if they are
+few. After each the job catches up and stops, which bounds the work that a failure can undo.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.sources.archive import escape_path, with_original_paths
+from faunaflow.sources.archive import escape_path
 from faunaflow.sources.landing import watch_folder
 from faunaflow.storage.files import write_files
 from faunaflow.storage.folder import LARGE_ROWS, Folder
+from faunaflow.storage.table import MICRO_BATCH_BYTES
 
-INSTALMENTS = 3
+MIN_INSTALMENTS = 3
 INSTALMENT = "instalment"
 
 CatchUp = Callable[[DataFrame], None]
 
 
 def replay_changes(
-    changes: DataFrame, folder: Folder, catch_up: CatchUp, instalments: int = INSTALMENTS
+    changes: DataFrame, folder: Folder, catch_up: CatchUp, max_bytes: int = MICRO_BATCH_BYTES
 ) -> None:
     """Feed a table of changes to ``catch_up`` as a stream, in ``change_id`` order."""
     draft = folder.new_draft()
-    numbered = changes.withColumn(INSTALMENT, _instalment(changes, F.col("change_id"), instalments))
-    draft.write_parquet(numbered, INSTALMENT, **LARGE_ROWS)
+    instalment = _instalment(changes, F.col("change_id"), "json_data", max_bytes)
+    draft.write_parquet(changes.withColumn(INSTALMENT, instalment), INSTALMENT, **LARGE_ROWS)
     reader = folder.spark.readStream.schema(changes.schema)
     stream = reader.option("recursiveFileLookup", True).parquet(folder.path)
     for _ in _deliver(draft, folder):
@@ -34,23 +36,29 @@ def replay_changes(
 
 
 def replay_files(
-    archive: DataFrame, folder: Folder, catch_up: CatchUp, instalments: int = INSTALMENTS
+    archive: DataFrame, folder: Folder, catch_up: CatchUp, max_bytes: int = MICRO_BATCH_BYTES
 ) -> None:
-    """Let archived files arrive in ``folder`` again, in their old order, and feed them likewise."""
+    """Let archived files arrive in ``folder`` again, in their old order, and feed them likewise.
+
+    They lie there under their escaped paths.
+    """
     draft = folder.new_draft()
-    arrival = _instalment(archive, F.unix_micros(F.col("landed_at").cast("timestamp")), instalments)
+    landed_at = F.unix_micros(F.col("landed_at").cast("timestamp"))
+    arrival = _instalment(archive, landed_at, "content", max_bytes)
     path = F.format_string(f"{INSTALMENT}=%d/%s", arrival, escape_path("file_path"))
     write_files(archive.withColumn("file_path", path), draft)
-    stream = with_original_paths(watch_folder(folder))
+    stream = watch_folder(folder, max_bytes)
     for _ in _deliver(draft, folder):
         catch_up(stream)
 
 
-def _instalment(rows: DataFrame, order: Column, instalments: int) -> Column:
-    """A number that rises with ``order`` and splits the rows into parts of about equal size."""
-    fractions = [step / instalments for step in range(1, instalments + 1)]
-    bounds = rows.agg(F.percentile_approx(order, fractions, 1000)).first()[0] or []
-    return sum(((order > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
+def _instalment(rows: DataFrame, order: Column, text: str, max_bytes: int) -> Column:
+    """A number that rises with ``order`` and splits the rows into parts of about equal length."""
+    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = max(MIN_INSTALMENTS, math.ceil(size / max_bytes))
+    fractions = [step / parts for step in range(1, parts)]
+    bounds = rows.agg(F.percentile_approx(order, fractions, 300 * parts)).first()[0] or []
+    return F.size(F.filter(F.lit(bounds).cast("array<long>"), lambda bound: order > bound))
 
 
 def _deliver(draft: Folder, folder: Folder) -> Iterator[None]:

@@ -5,7 +5,10 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from faunaflow.functions.arrays import row_total
+from faunaflow.operators.joins import union_all
 from faunaflow.storage.folder import Folder
 from faunaflow.storage.table import Table
 from faunaflow.warehouse.marts import MARTS, Mart
@@ -53,12 +56,25 @@ class Catalog:
         self.create_layers()
         self.register("storage", {name: warehouse[name] for name in names})
         for mart in views:
-            query = mart.sql.format(**{name: self.name("storage", name) for name in mart.tables})
+            tables = {name: self.name("storage", name) for name in mart.tables}
+            query = mart.sql_for(self.spark).format(**tables)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name('marts', mart.name)} AS {query}")
 
     def read(self, mart: Mart) -> DataFrame:
         return self.spark.table(self.name("marts", mart.name))
 
+    def item_totals(self) -> DataFrame:
+        """(view_name, item_name, rows, measure): every view, added up by the names of its items."""
+        return union_all(
+            self.read(mart)
+            .groupBy(F.lit(mart.name).alias("view_name"), F.col(mart.item).alias("item_name"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.coalesce(F.sum(row_total(mart.measures)), F.lit(0)).alias("measure"),
+            )
+            for mart in MARTS
+        )
+
     def _define(self, name: str, table: Table) -> None:
         """A table with a base is a view over two external tables; any other is just one."""
         own = f"{name}_loaded" if table.base else name

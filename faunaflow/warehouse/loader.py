@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from faunaflow.functions.json import parse_array
 from faunaflow.operators.flatten import compute_once
-from faunaflow.operators.joins import not_stored, unseen
+from faunaflow.operators.joins import matching, not_stored, unseen
 from faunaflow.operators.keys import first_per_key
 from faunaflow.schemas import CHANGE, LONG, TEXT, struct_of
 from faunaflow.session import run_together
@@ -43,6 +43,8 @@ LOADS = {
     "creature_moves": Load("creature", ("moves",), ("moves",)),
     "type_history": Load("creature", ("types_by_generation",), ("species", "types", "creatures")),
 }
+# The loads that may have waiting records to work on, even without new ones.
+RETRIED = ("creatures", "type_history")
 
 VERSION = struct_of(first_generation=LONG, types=ArrayType(TEXT))
 ADMITTED = struct_of(resource=TEXT, id=LONG, types_by_generation=ArrayType(VERSION))
@@ -71,10 +73,13 @@ class Loader:
         self.quarantine = Table(state / "quarantine", CHANGE)
 
     def run(self, changes: DataFrame) -> bool:
-        """Apply the changes beyond the cursor, then move it. Returns False if there were none."""
+        """Apply the changes beyond the cursor, then move it, and retry the records that wait.
+
+        Returns False, having written nothing, if there was no change and no wait is over.
+        """
         pending = self.cursor.pending(self._relevant(changes))
         last_ids = dict(pending.groupBy("resource").max("change_id").collect())
-        if not last_ids:
+        if not last_ids and not self._has_released():
             log.info("no change is pending")
             return False
         self.apply(pending)
@@ -104,6 +109,15 @@ class Loader:
             .select("resource", *FEED_ORDER, *record_fields(["id", *sorted(fields)]), "unreadable")
         )
 
+    def _has_released(self) -> bool:
+        """Whether the warehouse has meanwhile got a species or type that a record waits for."""
+        if not self.waiting.batches():
+            return False
+        species = self.warehouse.read("species").selectExpr("'species'", "species_name")
+        types = self.warehouse.read("types").selectExpr("'type'", "type_name")
+        known = species.union(types).toDF(*AWAITED.names)
+        return not matching(known, self.pending_lookups(), AWAITED.names).isEmpty()
+
     def _relevant(self, changes: DataFrame) -> DataFrame:
         resources = {LOADS[table].resource for table in self.tables}
         return changes.where(F.col("resource").isin(sorted(resources)))
@@ -120,6 +134,9 @@ class _Run:
         self.loader = loader
         self.warehouse = loader.warehouse
         self.parsed = parsed
+        # The resources that have records, and None if a change is unreadable.
+        kinds = parsed.selectExpr("if(unreadable.change_id IS NULL, resource, NULL)").distinct()
+        self.present = {kind for (kind,) in kinds.collect()}
 
     def execute(self) -> None:
         loader = self.loader
@@ -136,7 +153,7 @@ class _Run:
                 ["type_history"], winners, lambda: loader.waiting.draft(self._waiting(winners))
             )
             loader.waiting.commit_replace(waiting)
-        loader.admitted.commit_append(admitted)
+        loader.admitted.commit_unless_empty(admitted)
 
     def _step(self, tables: list[str], records: DataFrame, *jobs: Callable[[], object]) -> list:
         """Run the wanted ones among these loads next to other jobs; return the jobs' results."""
@@ -147,6 +164,8 @@ class _Run:
         def read(name: str) -> DataFrame:
             return self.warehouse[name].read_numbered()
 
+        if LOADS[table].resource not in self.present and table not in RETRIED:
+            return
         own, stored = _of(records, LOADS[table].resource), read(table)
         match table:
             case "species":
@@ -188,7 +207,7 @@ class _Run:
         """
         records, admitted = _of(winners, "creature").to(ADMITTED), self.loader.admitted
         new_names = _of(winners, "type").selectExpr("name AS type_name")
-        if not admitted.batches() or new_names.isEmpty():
+        if "type" not in self.present or not admitted.batches() or new_names.isEmpty():
             return records
         earlier = _of(admitted.read(), "creature")
         matches = loads.version_rows(earlier).join(new_names, "type_name", "left_semi")
@@ -207,6 +226,8 @@ class _Run:
         return records.join(missing.groupBy("id").agg(awaits), "id").to(WAITING)
 
     def _quarantine(self) -> None:
+        if None not in self.present:
+            return
         quarantine = self.loader.quarantine
         unreadable = self.parsed.where("unreadable IS NOT NULL").select("unreadable.*")
         quarantine.append(unseen(unreadable, quarantine.read(), ["change_id", "filename"]))

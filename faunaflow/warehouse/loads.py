@@ -14,6 +14,7 @@ from faunaflow.operators.joins import lookup, lookup_key, matching, not_stored,
 from faunaflow.operators.keys import assign_keys, first_per_key, smallest_keys
 from faunaflow.schemas import STATS, WAREHOUSE
 from faunaflow.sources.records import FEED_ORDER
+from faunaflow.storage.scratch import materialize
 from faunaflow.storage.table import BASE_BATCH, BATCH
 
 # The version key that stands for "since the creature's species appeared".
@@ -102,8 +103,9 @@ def held_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -> DataFr
 def new_creature_moves(winners: DataFrame, moves: DataFrame, links: DataFrame) -> DataFrame:
     """Links to moves that a creature does not hold yet under any key of the same name."""
     wanted = move_rows(winners)
-    missing = unseen(wanted, held_moves(winners, moves, links), ["creature_id", "move_name"])
-    return lookup_key(missing, smallest_keys(moves, "move_name", "move_id"), "move_name")
+    named = materialize(matching(moves, wanted, ["move_name"]))
+    missing = unseen(wanted, held_moves(winners, named, links), ["creature_id", "move_name"])
+    return lookup_key(missing, smallest_keys(named, "move_name", "move_id"), "move_name")
 
 
 def new_type_history(

@@ -1,37 +1,46 @@
 """The four marts. They are Spark SQL so that they can be stored as views in the catalog.
 
-A name in braces stands for a warehouse table. Each mart also carries its dimension's key, so
-that members with equal names can be told apart.
+A name in braces stands for a warehouse table, or for the session's number of shuffle partitions.
+Each mart also carries its dimension's key, so that members with equal names can be told apart.
 """
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from faunaflow.operators.gaps import neighbour_gaps_sql
-from faunaflow.schemas import STATS
+from faunaflow.schemas import STATS, WAREHOUSE
 
 REPORTED_GENERATIONS = range(1, 9)
+# An id with more rows than this is joined in tiles. The list of such ids is broadcast, so it holds
+# the most crowded ones only; any others take the ordinary join.
+CROWDED_ROWS, CROWDED_IDS = 1000, 100_000
+COPIES_PER_RUN = 4096
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A report: the name of its view, the columns that can be added up, and its query."""
+    """A report: the name of its view, the column that names its items, those that add up, its query."""
 
     name: str
+    item: str
     measures: tuple[str, ...]
     sql: str
 
     @property
     def tables(self) -> list[str]:
-        return sorted({field for _, field, _, _ in Formatter().parse(self.sql) if field})
+        return sorted({field for _, field, _, _ in Formatter().parse(self.sql) if field in WAREHOUSE})
 
     def over(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Run the mart on any DataFrames in the warehouse layout, without a catalog."""
         used = {name: tables[name] for name in self.tables}
-        return next(iter(used.values())).sparkSession.sql(self.sql, **used)
+        spark = next(iter(used.values())).sparkSession
+        return spark.sql(self.sql_for(spark), **used)
+
+    def sql_for(self, spark: SparkSession) -> str:
+        return self.sql.replace("{partitions}", spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _ranked_by_amount(counts: str, name: str, key: str) -> str:
@@ -54,6 +63,7 @@ def type_by_generation(generations: Iterable[int] = REPORTED_GENERATIONS) -> Mar
     filled = ", ".join(f"coalesce(gen_{n}, 0) AS gen_{n}" for n in numbers)
     return Mart(
         "creature_amount_by_type_for_each_generation",
+        "type_name",
         tuple(f"gen_{n}" for n in numbers),
         f"""
         SELECT type_id, type_name, {filled}
@@ -88,28 +98,64 @@ _MOVE_COUNTS = """
     ) USING (move_id)
 """
 
+# An id that repeats on both sides is small in bytes and huge in output, which adaptive execution
+# cannot see. Its equal rows are counted, the distinct ones are joined in tiles, and the copies are
+# spread over tasks before they are made. The copy's number keeps the sort from gathering them again.
+_TOTAL_STATS = f"""
+    WITH totals AS (
+        SELECT creature_id, {" + ".join(STATS)} AS total_stats FROM {{stats}}
+    ), crowded AS (
+        SELECT creature_id, ceil(sqrt(count(*))) AS tiles
+        FROM (SELECT creature_id FROM {{creatures}} UNION ALL SELECT creature_id FROM {{stats}})
+        GROUP BY creature_id HAVING count(*) > {CROWDED_ROWS}
+        ORDER BY tiles DESC, creature_id LIMIT {CROWDED_IDS}
+    ), ordinary AS (
+        SELECT creature_id, creature_name, total_stats, 0L AS copy
+        FROM (SELECT /*+ BROADCAST(crowded) */ * FROM {{creatures}} ANTI JOIN crowded USING (creature_id))
+        LEFT JOIN (SELECT /*+ BROADCAST(crowded) */ * FROM totals ANTI JOIN crowded USING (creature_id))
+        USING (creature_id)
+    ), tiled_names AS (
+        SELECT /*+ BROADCAST(crowded), REPARTITION({{partitions}}, creature_id, tile) */
+            creature_id, pmod(xxhash64(creature_name), tiles) AS tile, creature_name, count(*) AS n
+        FROM {{creatures}} JOIN crowded USING (creature_id)
+        GROUP BY ALL
+    ), tiled_totals AS (
+        SELECT creature_id, explode(sequence(0, tiles - 1)) AS tile, total_stats, m
+        FROM (
+            SELECT /*+ BROADCAST(crowded) */ creature_id, tiles, total_stats, count(*) AS m
+            FROM totals JOIN crowded USING (creature_id)
+            GROUP BY ALL
+        )
+    ), runs AS (
+        SELECT /*+ MERGE(tiled_totals), REPARTITION({{partitions}}) */
+            creature_id, creature_name, total_stats, n * coalesce(m, 1) AS copies,
+            explode(sequence(1, n * coalesce(m, 1), {COPIES_PER_RUN})) AS first_copy
+        FROM tiled_names LEFT JOIN tiled_totals USING (creature_id, tile)
+    )
+    SELECT creature_id, creature_name, total_stats
+    FROM (
+        SELECT * FROM ordinary
+        UNION ALL
+        SELECT creature_id, creature_name, total_stats,
+            explode(sequence(first_copy, least(first_copy + {COPIES_PER_RUN - 1}, copies)))
+        FROM runs
+    )
+    ORDER BY total_stats DESC NULLS FIRST, creature_name NULLS LAST, creature_id, copy
+"""
+
 COUNT_BY_TYPE = Mart(
     "creature_amount_for_each_type",
+    "type_name",
     ("creature_amount",),
     _ranked_by_amount(_CURRENT_TYPE_COUNTS, "type_name", "type_id"),
 )
 COUNT_BY_MOVE = Mart(
     "creature_amount_for_each_move",
+    "move_name",
     ("creature_amount",),
     _ranked_by_amount(_MOVE_COUNTS, "move_name", "move_id"),
 )
-TOTAL_STATS = Mart(
-    "creature_total_stats_rating",
-    ("total_stats",),
-    f"""
-    SELECT creature_id, creature_name, total_stats
-    FROM {{creatures}}
-    LEFT JOIN (
-        SELECT creature_id, {" + ".join(STATS)} AS total_stats FROM {{stats}}
-    ) USING (creature_id)
-    ORDER BY total_stats DESC NULLS FIRST, creature_name NULLS LAST
-    """,
-)
+TOTAL_STATS = Mart("creature_total_stats_rating", "creature_name", ("total_stats",), _TOTAL_STATS)
 TYPE_BY_GENERATION = type_by_generation()
 
 MARTS = (COUNT_BY_TYPE, COUNT_BY_MOVE, TOTAL_STATS, TYPE_BY_GENERATION)

@@ -11,7 +11,7 @@ from faunaflow.operators.joins import union_all
 from faunaflow.schemas import STATS, WAREHOUSE
 from faunaflow.session import run_together
 from faunaflow.storage.folder import Folder
-from faunaflow.storage.table import Table
+from faunaflow.storage.table import BATCH, Table
 
 
 class Warehouse:
@@ -39,6 +39,17 @@ class Warehouse:
         names = union_all(self.read(name).select(F.lit(name).alias("name")) for name in self.tables)
         return dict.fromkeys(self.tables, 0) | dict(names.groupBy("name").count().collect())
 
+    def last_batches(self) -> dict[str, int]:
+        return {name: table.last_batch() for name, table in self.tables.items()}
+
+    def batch_sizes(self) -> dict[tuple[str, int], int]:
+        """The number of rows for each table and batch."""
+        batches = union_all(
+            table.read_numbered().select(F.lit(name).alias("name"), BATCH)
+            for name, table in self.tables.items()
+        )
+        return {(name, batch): n for name, batch, n in batches.groupBy("name", BATCH).count().collect()}
+
     def creature_overview(self) -> DataFrame:
         """Each creature with its species, stat total and numbers of moves and history rows."""
 

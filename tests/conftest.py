@@ -74,12 +74,20 @@ def many_slices(spark) -> Iterator[None]:
 @pytest.fixture
 def stop_at(spark, monkeypatch):
     """Make the next publication to a path that holds the given text fail, once."""
-    publish, armed = Folder.publish_as, []
+    publish, write_text, armed = Folder.publish_as, Folder.write_text, []
 
-    def guarded(draft: Folder, target: Folder) -> None:
+    def check(target: Folder) -> None:
         if target.spark is spark and armed and armed[0] in target.path:
             raise Stopped(armed.pop())
+
+    def guarded(draft: Folder, target: Folder) -> None:
+        check(target)
         publish(draft, target)
 
+    def guarded_text(folder: Folder, name: str, text: str) -> None:
+        check(folder / name)
+        write_text(folder, name, text)
+
     monkeypatch.setattr(Folder, "publish_as", guarded)
+    monkeypatch.setattr(Folder, "write_text", guarded_text)
     return armed.append

@@ -1,6 +1,8 @@
 """Building small frames, comparing results, and running the SQL equivalents with DuckDB."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -63,6 +65,23 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``jobs`` that a block starts and the ``rows`` that they read from files."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    rows = (store.lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n))
+    work.update(jobs=len(jobs), rows=sum(rows))
+
+
 def plain(value: object) -> object:
     """A Spark or DuckDB value as nested tuples, so that both engines' rows compare."""
     if isinstance(value, dict):

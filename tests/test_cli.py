@@ -1,12 +1,18 @@
 """A day in the life of a deployment, through the command line."""
 
+import json
+from datetime import date
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from faunaflow.cli import main
+from faunaflow.plans.workspace import new_lake
+from faunaflow.schemas import CHANGE, DATASET
 from faunaflow.sources.dataset import Dataset
-from faunaflow.warehouse.marts import TOTAL_STATS
-from tests.catalogues import document, source_tables, write_dataset
+from faunaflow.warehouse.marts import COUNT_BY_MOVE, COUNT_BY_TYPE, TOTAL_STATS, TYPE_BY_GENERATION
+from tests.catalogues import START, change, document, record, source_tables, write_dataset
 from tests.support import Stopped, assert_rows
 
 
@@ -36,6 +42,41 @@ def test_from_the_source_to_a_report(spark, tmp_path, mirror, capsys):
     assert "|1|puff|42|" in run("report", TOTAL_STATS.name).replace(" ", "")
     assert "|2|species|missing|" in run("pending").replace(" ", "")
     assert run("rebuild", str(tmp_path / "live" / "landing"), root="rebuilt") == counts
+    assert "'stats': 1, 'creatures': 1" in run("repair")
+    (tmp_path / "outside").mkdir()
+    (tmp_path / "outside" / "type.json").write_text('[{"id": 2, "name": "grass"}]')
+    assert "|type.json|1|type|new|" in run("ingest-versions", f"{tmp_path}/outside").replace(" ", "")
+    assert "|grass|0|1|0|0|" in run("daily-cycle", "--mirror", mirror).replace(" ", "")
+
+
+def test_a_rebuild_takes_up_an_edit(spark, tmp_path, tmp_path_factory):
+    for name in ("old", "new"):
+        export = write_dataset(tmp_path_factory.mktemp(name), source_tables([document(1, name)]))
+        main(["--root", f"{tmp_path}/live", "refresh", "--mirror", export, "--set", "copy=True"], spark)
+    options = ["--root", f"{tmp_path}/rebuilt", "--namespace", "cli_edited"]
+    main([*options, "rebuild", f"{tmp_path}/live/landing"], spark)
+    assert_rows(spark.table("cli_edited_storage.creatures").select("creature_name"), [("new",)])
+
+
+def test_a_day_that_is_stopped_at_any_layer_reports_the_same_changes(spark, mirror, stop_at):
+    saved = [("in/creature.json", START, json.dumps([record(5, "saved", "puff", [1] * 6, [], {})]))]
+    staged = [change(70, "creature", [record(5, "first", "puff", [2] * 6, ["sing"], {0: ["normal"]})])]
+    landed = frame(spark, saved, DATASET["landed_files"])
+    lake = new_lake(spark, landed, staged=frame(spark, staged, CHANGE))
+    cycle = partial(lake.daily_cycle, Dataset(spark, mirror).source())
+    for layer in ("/landing/", "/staging/generation/", "/warehouse/type_history/"):
+        stop_at(layer)
+        with pytest.raises((Stopped, StreamingQueryException), match=layer):
+            cycle(date(2024, 3, 9))
+    changed = [
+        (TOTAL_STATS.name, "first", 0, 1, 0, 12),
+        (COUNT_BY_MOVE.name, "sing", 0, 1, 0, 1),
+        (COUNT_BY_TYPE.name, "normal", 0, 1, 0, 1),
+        (TYPE_BY_GENERATION.name, "normal", 0, 1, 0, 1),
+    ]
+    assert_rows(cycle(date(2024, 3, 9)), changed)
+    deliveries = lake.snapshots.folder.names()
+    assert cycle(date(2024, 3, 10)).isEmpty() and lake.snapshots.folder.names() == deliveries
 
 
 def test_the_whole_flow_can_be_restarted_at_any_layer(spark, lake, mirror, stop_at):

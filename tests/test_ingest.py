@@ -1,18 +1,22 @@
 """Refreshing snapshots and staging files. The damaged documents are made up for the tests."""
 
 import json
+import os
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from faunaflow.ingest.drift import check_drift
 from faunaflow.ingest.entries import validate_entries
+from faunaflow.ingest.normalize import normalize_documents, normalize_types
 from faunaflow.ingest.quarantine import RejectedEntries
 from faunaflow.ingest.refresh import wants_full_copy
-from faunaflow.ingest.snapshots import in_snapshot_order
 from faunaflow.ingest.staging import QUARANTINE
 from faunaflow.plans.ingestion.queries import compact_snapshots
 from faunaflow.plans.streams.queries import auto_ingest
 from faunaflow.schemas import DATASET, RESOURCES
 from faunaflow.sources.mirror import MirrorSource
+from faunaflow.sources.records import saved_records
 from tests.catalogues import CREATURES, START, document, odd_tables, source_tables, url
 from tests.support import Stopped, assert_rows, frame
 
@@ -35,7 +39,7 @@ class WatchedSource(MirrorSource):
 
 
 def saved_ids(lake) -> list[int]:
-    records = in_snapshot_order(lake.snapshots.records(["id"], ["creature"]))
+    records = lake.snapshots.numbered(["id"], ["creature"])
     return [row.id for row in records.orderBy("pos").collect()]
 
 
@@ -144,6 +148,59 @@ def test_compaction_keeps_every_record_in_order(spark, datasets):
         assert [chunk[1:3] for chunk in own] == list(enumerate(map(len, expected)))
 
 
+def test_compaction_keeps_the_very_text_of_each_record(spark, lake):
+    texts = ['{"id":7.0}', "1e999", "1" * 42, '"a\\"],\\ud800"', "null", '[ {"b" :\n-0.0} ]']
+    landed = [("a/type.json", START, f" [ {' , '.join(texts)}\n]")]
+    lake.snapshots.inherited = frame(spark, landed, DATASET["landed_files"])
+    lake.snapshots.compact(9)
+    assert_rows(lake.snapshots.chunks(), [("type", 0, 6, None, None, f"[{','.join(texts)}]")])
+
+
+def file_with_name_of(spark, length: int):
+    content = f"""concat('[{{"id": 1}}, {{"id": 2, "name": "', repeat('x', id), '"}}]') AS content"""
+    return spark.range(length, length + 1, 1, 1).selectExpr("'huge/type.json' AS file_path", content)
+
+
+def test_a_very_long_string_is_read(spark, lake):
+    files = file_with_name_of(spark, 21_000_000)
+    records = saved_records(files, "type", ["id", "name"]).selectExpr("id", "length(name)")
+    assert_rows(records, [(1, None), (2, 21_000_000)])
+    drift = check_drift(files, frame(spark, [], DATASET["api_listing"]))
+    assert drift.where("resource = 'type'").first().stored_count == 2
+    lake.staging.stage(files)
+    assert_rows(lake.staging.inventory().select("filename", "record_count"), [("huge/type.json", 2)])
+
+
+def test_a_record_beyond_all_limits_fails_by_name(spark):
+    with pytest.raises(SparkRuntimeException, match="huge/type.json holds a record that is too large"):
+        saved_records(file_with_name_of(spark, 2**27), "type", ["id"]).collect()
+
+
+@pytest.mark.parametrize(
+    "resource, body, fault",
+    [
+        ("creature", json.dumps(NAMELESS), ("missing_field", "name")),
+        ("generation", '{"id": 9, "creature_species": [{}]}', ("bad_element", "creature_species")),
+    ],
+)
+def test_incomplete_documents_are_quarantined(spark, lake, resource, body, fault):
+    broken = [(url(resource, 8), "<html>"), (url(resource, 9), body)]
+    served = source_tables([document(1, "puff")])["api_documents"] + broken
+    records = normalize_documents(frame(spark, served, DATASET["api_documents"]), resource, lake.quarantine)
+    assert_rows(records.select("url"), [(url(resource, 1),)])
+    assert_rows(
+        lake.quarantine.read().select("url", "body", "reason", "field"),
+        [(*broken[0], "not_json", None), (*broken[1], *fault)],
+    )
+
+
+def test_types_without_an_id_are_quarantined(spark, lake):
+    listed = [(1, "type", "fairy", url("type", 4)), (2, "type", "odd", url("type", "x"))]
+    records = normalize_types(frame(spark, listed, DATASET["api_listing"]), lake.quarantine)
+    assert_rows(records, [(1, 4, "fairy")])
+    assert_rows(lake.quarantine.read(), [(2, "type", url("type", "x"), "no_id", None, None)])
+
+
 def test_chunks_report_their_first_and_last_ids(spark, lake):
     texts = ['{"id": "04"}', "null", '{"id": 1.5}', '{"id": 7}', '{"id": 8}']
     records = [("type", pos, text) for pos, text in enumerate(texts)]
@@ -180,3 +237,49 @@ def test_arriving_files_are_each_staged_once_across_restarts(spark, datasets):
             for path, (kind, v) in landed_values().items()
         ],
     )
+
+
+def test_the_stream_quarantines_what_a_backfill_does(lake, folder, tmp_path):
+    def arrive(name: str, content: str) -> None:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "type.json").write_text(content)
+
+    for name, content in {"good": "[]", "cut": "[", "empty": ""}.items():
+        arrive(name, content)
+    lake.ingest(inbox=folder)
+    arrive("alone", "")
+    lake.ingest(inbox=folder)
+    rejected = lake.staging.tables[QUARANTINE].read().select("filename")
+    assert_rows(rejected, [(f"{name}/type.json",) for name in ("cut", "empty", "alone")])
+    assert_rows(lake.staging.inventory().select("filename"), [("good/type.json",)])
+
+
+def test_only_complete_deliveries_are_staged(spark, lake, stop_at):
+    stop_at("delivery-")
+    with pytest.raises(Stopped):
+        lake.refresher(WatchedSource(spark, [1])).refresh()
+    lake.ingest()
+    assert lake.staging.inventory().isEmpty()
+    lake.refresher(WatchedSource(spark, [1, 2])).refresh()
+    lake.ingest()
+    staged = lake.staging.inventory().select("resource", "record_count")
+    assert_rows(staged, [("creature", 2), ("generation", 1), ("type", 1)])
+
+
+def test_each_version_of_a_rewritten_file_is_staged_once(lake, folder, tmp_path, stop_at):
+    def rewrite(content: str) -> list[tuple]:
+        (tmp_path / "type.json").write_text(content)
+        os.utime(tmp_path / "type.json", (1e9, 1e9))
+        return lake.staging.stage_versions(folder).select("change_kind", "outcome").collect()
+
+    (tmp_path / "creature.json").write_text("[]")
+    stop_at("staging/type/")
+    with pytest.raises(Stopped):
+        rewrite("[1]")
+    assert rewrite("[1]") == [("new", "staged")]
+    assert rewrite("[2]") == [("rewritten", "staged")]
+    assert rewrite("") == [("rewritten", "rejected")]
+    assert rewrite("") == []
+    assert rewrite("[2]") == [("rewritten", "staged")]
+    assert_rows(lake.staging.changes().select("json_data"), zip(["[]", "[1]", "[2]", "[2]"]))
+    assert sorted(os.listdir(tmp_path)) == ["creature.json", "type.json"]

@@ -206,8 +206,8 @@ def test_pagerank_equals_updating_both_sides(spark, rng, iterations):
     )
 
 
-@pytest.mark.parametrize("leaders_per_pass", [12, 1000])
-def test_skyline_of_opposed_measures(spark, rng, leaders_per_pass):
+@pytest.mark.parametrize("block_points", [12, 1000])
+def test_skyline_of_opposed_measures(spark, rng, block_points):
     points = [
         (a := rng.randint(0, 20), 20 - a + rng.randint(0, 3), rng.randint(0, 2)) for _ in range(150)
     ]
@@ -219,4 +219,4 @@ def test_skyline_of_opposed_measures(spark, rng, leaders_per_pass):
         if not any(p != row[1:] and all(map(int.__ge__, p, row[1:])) for p in points)
     }
     table = frame(spark, rows, "id long, a long, b long, c long").repartition(3)
-    assert_rows(skyline(table, ["a", "b", "c"], leaders_per_pass), expected)
+    assert_rows(skyline(table, ["a", "b", "c"], block_points), expected)

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from faunaflow.ingest.normalize import complete_documents
 from faunaflow.operators.joins import lookup, lookup_key, not_stored
+from faunaflow.operators.skyline import skyline
 from faunaflow.operators.versions import latest_version
 from faunaflow.plans.analytics.queries import top_creatures_per_type
 from faunaflow.plans.ingestion.queries import flatten_staged_records
-from faunaflow.plans.warehouse.queries import mart_count_by_move
+from faunaflow.plans.warehouse.queries import current_types, mart_count_by_move
+from faunaflow.schemas import WAREHOUSE
 from faunaflow.sources.dataset import Dataset
 from faunaflow.sources.records import staged_records
 from faunaflow.warehouse.cursor import Cursor
 from faunaflow.warehouse.loader import Loader
-from tests.support import AS_IF_LARGE, configured, final_plan
+from faunaflow.warehouse.marts import TOTAL_STATS
+from tests.support import AS_IF_LARGE, assert_rows, configured, final_plan, frame, measured
 
 
 @pytest.fixture
@@ -40,6 +43,39 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, hot_rows, opera
         assert "skew=true" in final_plan(operator(hot_rows))
 
 
+def test_a_job_splits_hot_keys_in_a_callers_own_session(spark, hot_rows, tmp_path):
+    history = hot_rows.selectExpr("x AS type_id", "key AS creature_id", "1L AS first_generation")
+    history.write.parquet(f"{tmp_path}/stored_type_history.parquet")
+    own = spark.newSession()
+    with configured(own, AS_IF_LARGE):
+        assert "skew=true" in final_plan(current_types(own, str(tmp_path)))
+
+
+def test_an_id_that_repeats_on_both_sides_is_rated_by_many_tasks(spark, many_slices):
+    creatures = [(1, "same", 1)] * 1500 + [(1, f"alias {n}", 1) for n in range(500)]
+    creatures += [(2, None, 1)] * 1200 + [(3, "plain", 1)]
+    stats = [(1, *[1] * 6)] * 999 + [(1, *[None] * 6), (3, *[2] * 6)] + [(4, *[3] * 6)] * 1200
+    tables = {"creatures": creatures, "stats": stats}
+    rating = TOTAL_STATS.over({n: frame(spark, rows, WAREHOUSE[n]) for n, rows in tables.items()})
+    task, kind = F.spark_partition_id().alias("task"), F.expr("left(creature_name, 5) AS kind")
+    counted = rating.select(task, kind, "total_stats").groupBy("task", "kind", "total_stats").count()
+    counts = spark.createDataFrame(counted.toArrow())
+    expected = [("same", 6, 1500 * 999), ("same", None, 1500), ("alias", 6, 500 * 999)]
+    expected += [("alias", None, 500), (None, None, 1200), ("plain", 12, 1)]
+    assert_rows(counts.groupBy("kind", "total_stats").sum("count"), expected)
+    assert max(rows for _, rows in counts.groupBy("task").sum("count").collect()) < 500_000
+
+
+def test_a_larger_frontier_takes_no_more_jobs(spark):
+    jobs = []
+    for size in (2_000, 20_000):
+        with measured(spark) as work, configured(spark, AS_IF_LARGE):
+            points = spark.range(size).selectExpr("id AS a", "-id AS b")
+            assert skyline(points, ["a", "b"], block_points=1500).count() == size
+        jobs.append(work["jobs"])
+    assert jobs[0] == jobs[1]
+
+
 def test_a_few_new_rows_narrow_the_table_before_any_shuffle(spark, hot_rows):
     plan = final_plan(not_stored(spark.range(3).toDF("key"), hot_rows, ["key"]))
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
@@ -48,7 +84,7 @@ def test_a_few_new_rows_narrow_the_table_before_any_shuffle(spark, hot_rows):
 def test_a_document_is_parsed_once_however_many_members_are_checked(spark, datasets):
     documents = Dataset(spark, datasets["small"]).read("api_documents")
     plan = final_plan(complete_documents(documents, "creature").select("url"))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
     assert "Python" not in plan
 
 

@@ -1,19 +1,19 @@
 """Reading the catalogue and landing folders. All addresses are made up and none is contacted."""
 
 import json
+import re
 import time
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from faunaflow.schemas import DATASET
 from faunaflow.session import ship_with_tasks
 from faunaflow.sources import web
 from faunaflow.sources.archive import unpack
-from faunaflow.sources.catalogue import fetch_documents, paged_listing
+from faunaflow.sources.catalogue import Unavailable, fetch_documents, paged_listing
 from faunaflow.sources.landing import scan_folder
 from faunaflow.sources.mirror import MirrorSource
 from faunaflow.sources.records import saved_records
@@ -29,11 +29,14 @@ TABLES = source_tables([document(id, f"creature {id}") for id in range(1, 8)], g
 class Site:
     """A transport that answers as the source would, from the rows of ``TABLES``."""
 
-    def __init__(self, longest_page: int = 1000):
+    def __init__(self, longest_page: int = 1000, down: str | None = None):
         self.listing, self.bodies = TABLES["api_listing"], dict(TABLES["api_documents"])
         self.longest_page = longest_page
+        self.down = down
 
     def __call__(self, address: str) -> str | None:
+        if self.down and re.search(self.down, address):
+            raise OSError("service unavailable")
         parts = urlsplit(address)
         if not parts.query:
             return self.bodies.get(address)
@@ -72,8 +75,56 @@ def test_either_source_lands_the_same_snapshots(source, lake):
 
 def test_a_short_page_fails_the_listing(spark):
     source = WebSource(spark, BASE, rate_limit=None, transport=Site(longest_page=2))
-    with pytest.raises(SparkRuntimeException, match="bad creature page at offset 0"):
-        paged_listing(source, ["creature"]).collect()
+    with pytest.raises(Unavailable, match="for: creature$"):
+        paged_listing(source)
+
+
+@pytest.mark.parametrize(
+    "down", ["/creature/[0-9]", "/creature/2/", "/creature/.*limit=1$", "/creature/.*limit=7$"]
+)
+def test_an_outage_fails_its_resource_alone_and_a_rerun_completes_it(spark, lake, down):
+    def refresh(site: Site) -> None:
+        lake.refresher(WebSource(spark, BASE, None, transport=site)).refresh({"copy": "True"})
+
+    def snapshot():
+        return lake.snapshots.numbered(["id"], ["creature"]).select("pos", "id")
+
+    old = frame(spark, [("creature", 0, '{"id": 99}')], "resource string, pos long, json string")
+    lake.snapshots.deliver(old, ["creature"], full=True)
+    with pytest.raises(Unavailable, match="for: creature$"):
+        refresh(Site(down=down))
+    assert lake.snapshots.counts() == {"creature": 1, "generation": 2, "type": 1}
+    assert_rows(snapshot(), [(0, 99)])
+    assert lake.quarantine.read().isEmpty()
+    refresh(Site())
+    assert_rows(snapshot(), enumerate(range(1, 8)))
+
+
+def test_a_rerun_asks_only_for_what_the_outage_withheld(spark, lake):
+    def refresh(down: str, **settings: str) -> None:
+        source = WebSource(spark, BASE, None, transport=Site(down=down), keep_in=lake.root / "kept")
+        lake.refresher(source).refresh(settings, ["creature"])
+
+    with pytest.raises(Unavailable):
+        refresh(down="/creature/2/")
+    refresh(down="/creature/[13-7]/")
+    assert_rows(lake.snapshots.records(["id"]).select("id"), zip(range(1, 8)))
+    with pytest.raises(Unavailable):
+        refresh(down="/creature/3/", copy="True")
+
+
+def test_a_lane_stops_asking_a_resource_that_keeps_failing():
+    asked = []
+
+    def refuse(address: str) -> str:
+        asked.append(address)
+        raise OSError("service unavailable")
+
+    lane = web.Lane(refuse, interval=0, attempts=2)
+    for number in range(50):
+        with pytest.raises(OSError):
+            lane.get("creature", str(number))
+    assert len(asked) == 2 * web.GIVE_UP_AFTER
 
 
 def test_failed_requests_are_retried_and_lose_no_other_document(spark):
@@ -89,7 +140,7 @@ def test_failed_requests_are_retried_and_lose_no_other_document(spark):
         "good": "ok",
         "page": "invalid",
         "gone": "missing",
-        "down": "missing",
+        "down": "unavailable",
         None: "missing",
     }
     entries = frame(spark, [("creature", at) for at in statuses], "resource string, url string")

@@ -4,14 +4,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from faunaflow.schemas import LONG, TEXT, struct_of
 from faunaflow.session import run_together
-from faunaflow.storage.files import write_files
-from faunaflow.storage.scratch import materialize, scratch_scope, shared_folder
+from faunaflow.storage.deliveries import Deliveries
+from faunaflow.storage.files import list_files, read_files, write_files
+from faunaflow.storage.scratch import materialize, materialized, scratch_scope, shared_folder
 from faunaflow.storage.table import KeyedTable, Table
-from tests.support import Stopped, assert_rows, frame
+from tests.support import Stopped, assert_rows, frame, measured
 
 SCHEMA = struct_of(id=LONG, name=TEXT)
 
@@ -45,6 +46,21 @@ def test_a_numbered_batch_is_written_once(spark, folder):
     assert table.read().count() == 1
 
 
+def test_no_rows_leave_no_batch(spark, folder):
+    table = Table(folder, SCHEMA)
+    assert table.append(spark.range(9).selectExpr("id", "'a' AS name").where("id > 9")).isEmpty()
+    assert table.batches() == (folder / "_drafts").names() == []
+
+
+def test_a_few_keys_are_looked_up_in_a_few_pages(spark, folder):
+    table = KeyedTable(folder, SCHEMA, ["id"])
+    table.upsert(spark.range(200_000).selectExpr("id * 7919 % 200000 AS id", "'a' AS name"), 1)
+    with measured(spark) as work:
+        found = table.read(matching=frame(spark, [(5,), (150_000,), (None,)], "id long")).collect()
+    assert_rows(found, [(5, "a"), (150_000, "a")])
+    assert work["rows"] < 5000
+
+
 def test_publishing_never_replaces_a_folder(folder):
     with pytest.raises(FileExistsError):
         folder.new_draft().create().publish_as((folder / "taken").create())
@@ -62,9 +78,33 @@ def test_a_keyed_table_keeps_the_newest_rows_while_its_log_is_folded(spark, fold
 def test_files_get_their_exact_names_and_bytes(spark, folder):
     files = {"a b/é%41.json": "[\r\n😀]", "plain.gz": "x", "empty": None}
     rows = frame(spark, files.items(), "file_path string, content string")
-    assert write_files(rows, folder / "odd %20 name") == 3
+    assert write_files(rows, folder / "odd %20 name") == {"files": 3}
     for path, content in files.items():
         assert Path(folder.path, "odd %20 name", path).read_bytes() == (content or "").encode()
+    Path(folder.path, "odd %20 name", ".partial").write_text("hidden")
+    read = read_files(list_files(folder / "odd %20 name"), folder / "odd %20 name")
+    assert_rows(read.drop("size"), (files | {"empty": ""}).items())
+    assert list_files(folder / "absent").isEmpty()
+
+
+def test_a_delivery_counts_once_it_is_marked_and_then_never_changes(spark, folder, stop_at):
+    def files(*rows: tuple):
+        return frame(spark, rows, "delivery string, file_path string, content string")
+
+    deliveries = Deliveries(folder / "odd [name]")
+    stop_at("delivery.complete")
+    with pytest.raises(Stopped):
+        deliveries.land(files(("monday", "a", "1"), ("monday", "leftover", "2")))
+    assert deliveries.folder.names() and deliveries.read().isEmpty()
+
+    whole = [("monday", "a", "3"), ("monday", "b/c", ""), ("tuesday", "a", "3")]
+    assert deliveries.land(files(*whole)) == ["monday", "tuesday"]
+    attempts = deliveries.folder.names()
+    assert deliveries.land(files(("monday", "a", "4"))) == []
+    assert deliveries.folder.names() == attempts
+    assert_rows(Deliveries(deliveries.folder).read(), whole)
+    with pytest.raises(SparkRuntimeException, match="cannot land"):
+        deliveries.land(files(("a/b", "a", "4")))
 
 
 def test_a_file_cannot_be_written_outside_its_folder(spark, folder):
@@ -84,6 +124,18 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark):
     assert outer.count() == 3
 
 
+def test_a_materialized_job_leaves_only_its_result(spark):
+    steps = []
+
+    @materialized
+    def doubled(rows):
+        steps.extend((step := materialize(rows)).inputFiles())
+        return step.selectExpr("2 * id AS id")
+
+    assert_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert not Path(steps[0].removeprefix("file://")).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

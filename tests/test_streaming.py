@@ -11,11 +11,13 @@ from faunaflow.operators.joins import lookup
 from faunaflow.plans.equivalents import equivalent_sql
 from faunaflow.schemas import CHANGE, DATASET
 from faunaflow.sources.dataset import Dataset
+from faunaflow.sources.landing import watch_folder
 from faunaflow.streaming.counts import CountByMove, CountByType, TopTotalStats
 from faunaflow.streaming.histories import LateSpecies, RecordVersions
 from faunaflow.streaming.job import ROCKSDB, StreamJob
-from faunaflow.streaming.loading import ChangeConsumers, WarehouseLoad
+from faunaflow.streaming.loading import AutoIngest, ChangeConsumers, StagingLoad, WarehouseLoad
 from faunaflow.streaming.monitors import IngestRuns, NightlyVolume
+from faunaflow.streaming.replay import replay_changes
 from faunaflow.warehouse.loader import Loader
 from tests.catalogues import CREATURES, GENERATIONS, START, change, odd_tables, record
 from tests.support import (
@@ -27,6 +29,7 @@ from tests.support import (
     configured,
     final_plan,
     frame,
+    measured,
 )
 
 
@@ -163,7 +166,7 @@ def test_a_replayed_batch_inserts_nothing_twice_and_changes_no_key(lake, feed):
 
 
 def test_a_running_stream_loads_what_is_staged(spark, lake):
-    job = WarehouseLoad(lake.root / "load", Loader(lake.warehouse, ["types"]))
+    job = StagingLoad(lake.root / "load", Loader(lake.warehouse, ["types"]), lake.staging)
     query = job.start(lake.staging.change_stream(), every="100 milliseconds")
     try:
         for id in (1, 2):
@@ -174,3 +177,47 @@ def test_a_running_stream_loads_what_is_staged(spark, lake):
         query.stop()
     job.catch_up(lake.staging.change_stream())
     assert_rows(lake.warehouse.read("types"), [(1, "type 1"), (2, "type 2")])
+
+
+def test_a_backlog_of_files_is_taken_in_bounded_batches(lake, folder, tmp_path):
+    for number in range(6):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "type.json").write_text("[1, 2, 34]")
+    AutoIngest(lake.root / "job", lake.staging, folder).catch_up(watch_folder(folder, max_bytes=25))
+    assert_rows(lake.staging.changes().groupBy("change_id").count(), [(1, 2), (2, 2), (3, 2)])
+
+
+def test_a_backlog_of_changes_is_replayed_in_bounded_instalments(spark, folder):
+    changes = frame(spark, [change(n, "type", "[1, 2, 34]") for n in range(60)], CHANGE)
+    sizes = []
+
+    def note_size(_) -> None:
+        sizes.append(spark.read.option("recursiveFileLookup", True).parquet(folder.path).count())
+
+    replay_changes(changes, folder, note_size, max_bytes=120)
+    assert sizes == [12, 24, 36, 48, 60]
+
+
+@pytest.mark.parametrize(
+    "kind, columns",
+    [
+        (CountByType, "id AS creature_id; array('normal') AS types"),
+        (
+            RecordVersions,
+            "id AS creature_id; 'a' AS creature_name; 'b' AS species_name; array(id) AS stats;"
+            "timestamp_ntz'2024-03-09' AS amnd_date; id AS change_id; 'c' AS filename; 0 AS pos",
+        ),
+        (
+            LateSpecies,
+            "if(id % 2 = 0, id, NULL) AS creature_id; if(id % 2 = 0, hex(id), NULL) AS species_name;"
+            "if(id % 2 = 1, hex(id - 1), NULL) AS listed_name; id AS seen_in",
+        ),
+    ],
+)
+def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, folder, kind, columns):
+    stored = [frame(spark, [], DATASET["stored_species"])] if kind is LateSpecies else []
+    job = kind(folder, *stored)
+    job.write(spark.range(200_000).selectExpr(*columns.split(";")), 1)
+    with measured(spark) as work:
+        job.write(spark.range(77_776, 77_778).selectExpr(*columns.split(";")), 2)
+    assert 0 < work["rows"] < 20_000

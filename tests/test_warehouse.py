@@ -8,6 +8,7 @@ from faunaflow.schemas import CHANGE, WAREHOUSE
 from faunaflow.sources.dataset import Dataset
 from faunaflow.warehouse import marts, merges
 from faunaflow.warehouse.loader import Loader
+from faunaflow.warehouse.repair import BrokenKeys, Repair, validate
 from tests.catalogues import CREATURES, GENERATIONS, TYPES, change, record, write_dataset
 from tests.support import Stopped, assert_rows, frame, in_any_order, plain
 
@@ -127,6 +128,17 @@ def test_late_dimensions_lose_nothing_and_later_records_change_nothing(lake, loa
     assert set(early_moves) < set(lake.warehouse.read("moves").collect())
 
 
+def test_a_run_without_changes_releases_a_creature_whose_species_has_come(spark, lake):
+    load(lake, FEED)
+    late = change(6, "generation", [{"id": 3, "creature_species": ["missing"]}])
+    Loader(lake.warehouse, ["species"]).run(frame(spark, [late], CHANGE))
+    assert load(lake, FEED)
+    assert_rows(lake.warehouse["type_history"].read_batch(2), [(1, 6, 3)])
+    assert Loader(lake.warehouse).pending_lookups().isEmpty()
+    assert lake.warehouse["stats"].batches() == lake.warehouse["moves"].batches() == [1]
+    assert not load(lake, FEED)
+
+
 def test_a_later_type_of_the_same_name_reaches_earlier_creatures(lake):
     load(lake, FEED)
     load(lake, [change(6, "type", [{"id": 60, "name": "steel"}, {"id": 1, "name": "steel"}])])
@@ -194,3 +206,31 @@ def test_merging_moves_leaves_one_key_per_name(stored):
     assert_rows(links.where(F.col("source_rows") > 1), [(1, 7, 2), (1, 8, 2)])
     assert_rows(stored.warehouse.read("moves"), [(1, "sing"), (3, None), (4, "vine")])
     assert stored.warehouse.read("creature_moves").columns == ["move_id", "creature_id"]
+
+
+def test_a_repair_that_is_stopped_between_tables_loses_no_row(spark, tmp_path, stop_at):
+    tables = {
+        "stored_species": [(1, "owl", 2), (2, "owl", 1), (3, None, 1), (4, None, 1)],
+        "stored_types": [(1, None), (1, "normal"), (1, "normal")],
+        "stored_moves": [(1, "sing"), (2, "sing")],
+        "stored_creatures": [(7, None, 1), (7, "b", 1), (7, "a", 2), (7, "A", 9), (8, "stray", 9)],
+        "stored_stats": [(7, None, *[1] * 5), (7, *[3] * 6), (7, *[2] * 6), (8, *[1] * 6)],
+        "stored_creature_moves": [(1, 7), (2, 7), (2, 7), (5, 7), (1, 8), (1, 9)],
+        "stored_type_history": [(1, 7, None), (1, 7, None), (1, 7, 2), (2, 7, 2)],
+    }
+    data = Dataset(spark, write_dataset(tmp_path, tables))
+    with pytest.raises(BrokenKeys, match=str(sorted(WAREHOUSE))[1:-1]):
+        validate(data.warehouse())
+    lake = new_lake(spark, stored=data.stored_paths())
+    repair = Repair(lake.warehouse)
+    for target in ("warehouse/stats/v", "warehouse/moves/v"):
+        stop_at(target)
+        with pytest.raises(Stopped):
+            repair.run()
+    repair.run()
+    report = [(7, "a", 1, 12, 1, 2, 3, 7), (8, *[None] * 3, 0, 0, 3, 0), (9, *[None] * 3, 0, 0, 1, 0)]
+    assert_rows(repair.creature_report(), report)
+    assert_rows(repair.quarantine["species"].read(), [(2, "owl", 1, "merged", 1)])
+    for name, kept in contents(lake).items():
+        removed = sum(row.copies for row in repair.quarantine[name].read().collect())
+        assert len(kept) + removed == len(tables[f"stored_{name}"])
