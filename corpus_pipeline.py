@@ -5,13 +5,14 @@ the last return some of their input rows unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faunaflow.llm import language_id
 from faunaflow.llm.corpus import read_table
 from faunaflow.llm.decontamination import drop_contaminated
 from faunaflow.llm.near_duplicates import drop_near_duplicates
 from faunaflow.llm.packing import pack_documents
-from faunaflow.llm.tokenizing import Vocabulary, ids_crc32
+from faunaflow.llm.tokenizing import Vocabulary
 from faunaflow.session import apply_defaults
 from faunaflow.storage.scratch import materialize, materialized
 
@@ -49,7 +50,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null or empty text is its end id alone, and repeated rows are each packed.
     """
     placed = pack_documents(docs, Vocabulary.load(), END_ID)
-    checksum = ids_crc32("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return placed.select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
     )

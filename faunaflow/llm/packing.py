@@ -3,6 +3,8 @@
 Only a document that is longer than a sequence is cut. The pieces are dealt to shards by hash, so
 that every shard has the corpus's mix of lengths, and Spark sorts each shard by length. A task then
 places the pieces as they stream past and holds nothing but the open sequences' numbers.
+
+``ids`` are binary, as little-endian unsigned 32-bit integers: ``np.frombuffer(ids, ID_TYPE)``.
 """
 
 import math
@@ -14,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faunaflow.llm.batches import Batches, texts_of
-from faunaflow.llm.tokenizing import Vocabulary, encode
+from faunaflow.llm.batches import Batches, offsets_of, owners, ranges, strings_of, texts_of
+from faunaflow.llm.tokenizing import Vocabulary, encoding
 from faunaflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SEQUENCE_TOKENS = 2048
 DOCUMENTS_PER_SHARD = 25_000
+ID_TYPE = np.dtype("<u4")
 
 
 def pack_documents(
@@ -40,13 +43,10 @@ def cut_pieces(
     All pieces of a document but its first are full. A null or empty text is its end id alone.
     Repeated rows are each cut, further columns are ignored, and no rows give no rows.
     """
-    lacking = f"pmod(-size(ids), {capacity})"
-    return (
-        encode(texts_of(documents), vocabulary, end_id)
-        .selectExpr("*", f"explode(sequence(0, int((size(ids) - 1) DIV {capacity}))) AS piece")
-        .withColumn("start", F.expr(f"bigint(greatest(0, piece * {capacity} - {lacking}))"))
-        .withColumn("length", F.expr(f"(piece + 1) * {capacity} - {lacking} - start"))
-        .selectExpr("doc_id", "piece", "start", "length", "slice(ids, start + 1, length) AS ids")
+    with_ids = encoding(documents.sparkSession, vocabulary, end_id)
+    return texts_of(documents).mapInArrow(
+        lambda batches: (_cut(batch, capacity) for batch in with_ids(batches)),
+        "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
@@ -98,11 +98,29 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             "pieces.doc_id AS doc_ids",
             "pieces.offset AS offsets",
-            "flatten(pieces.ids) AS ids",
+            "aggregate(pieces.ids, X'', (joined, more) -> concat(joined, more)) AS ids",
         )
     )
 
 
+def _cut(documents: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
+    sizes = documents["ids"].value_lengths().to_numpy()
+    counts = -(-sizes // capacity)
+    document, piece = owners(counts), ranges(np.zeros_like(counts), counts)
+    ends = (piece + 1) * capacity - (-sizes % capacity)[document]
+    starts = np.maximum(ends - capacity, 0)
+    ids = documents["ids"].flatten().to_numpy().astype(ID_TYPE)
+    return pa.record_batch(
+        {
+            "doc_id": documents["doc_id"].take(document),
+            "piece": piece.astype(np.int32),
+            "start": starts,
+            "length": ends - starts,
+            "ids": strings_of(ids, ID_TYPE.itemsize * offsets_of(ends - starts)).cast(pa.binary()),
+        }
+    )
+
+
 class BestFit:
     """Open bins by the room they have left, under a segment tree that finds the tightest fit.
 

@@ -90,5 +90,5 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document, ending in id 0, lies in sequences of 2048 tokens."""
     documents = read_table(spark, data_dir, "documents")
     pieces = packing.cut_pieces(documents, Vocabulary.load(), end_id=0)
-    described = pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids")
+    described = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(described, packing.shards_for(documents))

@@ -108,5 +108,9 @@ def smallest_reachable(nodes: Iterable[int], links: list[tuple[int, int]]) -> di
     return labels
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def crc32(ids: list[int]) -> int:
-    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+    return zlib.crc32(as_bytes(ids))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from faunaflow.llm import queries
 from faunaflow.llm.packing import BestFit, assemble_sequences, pack_documents, place_pieces
-from tests.llm.corpora import TEXTS, corpus_rows, crc32, with_clashing
+from tests.llm.corpora import TEXTS, as_bytes, corpus_rows, crc32, with_clashing
 from tests.support import assert_rows, frame
 
 
@@ -70,8 +70,8 @@ def test_sequences_are_assembled_from_odd_rows(spark, vocabulary):
     documents = with_clashing(frame(spark, rows, TEXTS), "ids piece start length offset sequence_id")
     sequences = assemble_sequences(pack_documents(documents, vocabulary, 0, capacity=4))
     expected = [
-        ([1], [0], [275, 269, 288, 0]),
-        ([2], [0], [64, 275, 269, 0]),
-        ([None, 1, 3, 3], [0, 1, 2, 3], [0, 64, 0, 0]),
+        ([1], [0], as_bytes([275, 269, 288, 0])),
+        ([2], [0], as_bytes([64, 275, 269, 0])),
+        ([None, 1, 3, 3], [0, 1, 2, 3], as_bytes([0, 64, 0, 0])),
     ]
     assert_rows(sequences.drop("sequence_id"), expected)

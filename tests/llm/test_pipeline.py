@@ -3,7 +3,7 @@
 import corpus_pipeline
 from faunaflow.llm.corpus import read_table
 from faunaflow.storage.scratch import materialize
-from tests.llm.corpora import corpus_rows, prose, with_clashing, write_corpus
+from tests.llm.corpora import as_bytes, corpus_rows, prose, with_clashing, write_corpus
 from tests.support import assert_rows
 
 
@@ -35,8 +35,8 @@ def test_what_stays_is_packed_whole(spark, corpus, corpora, plain_ids):
     texts = {doc_id: text for doc_id, text, *_ in corpus_rows(corpus, "documents")}
     packed = {}
     for piece in sorted(corpus_pipeline.run(spark, corpus).collect()):
-        packed.setdefault(piece.doc_id, []).extend(piece.ids)
-    assert packed == {doc_id: [*plain_ids(texts[doc_id]), 0] for doc_id in packed}
+        packed.setdefault(piece.doc_id, bytearray()).extend(piece.ids)
+    assert packed == {doc_id: as_bytes([*plain_ids(texts[doc_id]), 0]) for doc_id in packed}
     assert len({texts[doc_id] for doc_id in packed}) == len(packed)
     if corpus == corpora["medium"]:
         assert 0.75 * len(texts) < len(packed) < 0.95 * len(texts)
