@@ -81,11 +81,14 @@ class MinHash:
         return F.greatest(1 + self.sketch_bits / (4 * self.samples) * unflipped, F.lit(0.0))
 
     def are_near(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two full sets reach the threshold, decided in whole numbers."""
+        """Whether two full sets reach the threshold."""
         merged = np.concatenate([first, second])
         merged.sort(kind="stable")
-        shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-        return shared * self._ratio.denominator >= (len(merged) - shared) * self._ratio.numerator
+        return self.suffices(int(np.count_nonzero(merged[1:] == merged[:-1])), len(merged))
+
+    def suffices(self, shared: int, both_sizes: int) -> bool:
+        """Whether two sets that share so many shingles reach the threshold, in whole numbers."""
+        return shared * self._ratio.denominator >= (both_sizes - shared) * self._ratio.numerator
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingle hashes, ascending."""

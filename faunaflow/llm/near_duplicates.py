@@ -1,16 +1,19 @@
 """Groups of near-duplicate texts: banded candidates, screened by odd sketch, confirmed in full.
 
-Work is kept from growing with the square of a group of copies in three steps.
+Band buckets that have the same first member are merged into its circle, so documents that share
+many bands still meet only a few times. Then the work is cut down in three steps.
 
 1. Documents with equal sets are replaced by one of them.
-2. Each member of a band bucket is compared with the bucket's first member only. Over all bands,
-   this connects nearly all of a group in linear time.
-3. What remains are pairs in one bucket that step 2 left in different components. All of them are
+2. Each member of a circle is compared with the first member only. This connects nearly all of a
+   group of near copies in linear time.
+3. What remains are pairs in one circle that step 2 left in different components. All of them are
    screened, in tiles of bounded size, so no bucket is ever capped.
 
-Texts travel only for pairs that pass the screen, and then once per block of partners.
+Texts are compared only for pairs that pass the screen, and travel once per block of partners.
 """
 
+from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +31,7 @@ from faunaflow.storage.scratch import materialize, materialized
 ship_with_tasks(__name__)
 
 TILE_SIZE = 256
+FEW_PARTNERS = 8
 
 
 @materialized
@@ -48,7 +52,7 @@ def near_duplicates(
     )
     copies = materialize(_equal_sets(sketches))
     originals = sketches.where("n_shingles > 0").join(copies, "doc_id", "left_anti")
-    members = materialize(_shared_buckets(originals))
+    members = materialize(_circles(originals))
     candidates = materialize(
         _blocks(members, tile_size)
         .join(sketches.select("doc_id", "hash", "n_shingles", "sketch"), "doc_id")
@@ -89,10 +93,11 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     return lookup(sets, repeated, "fingerprint").where("doc_id <> original").drop("fingerprint")
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """(bucket, doc_id, first_id) for the buckets that hold more than one document."""
+def _circles(sketches: DataFrame) -> DataFrame:
+    """The distinct (doc_id, first_id) of the buckets that hold more than one document."""
     banded = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
-    return lookup(banded, _first_of_several(banded, "bucket", "first_id"), "bucket")
+    shared = lookup(banded, _first_of_several(banded, "bucket", "first_id"), "bucket")
+    return shared.drop("bucket").distinct()
 
 
 def _first_of_several(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -101,15 +106,20 @@ def _first_of_several(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _blocks(members: DataFrame, tile_size: int) -> DataFrame:
-    """(doc_id, block): bounded sets of documents that are likely to meet the same partners."""
+    """(doc_id, hub, block): each document's lowest circle, and its bounded part of that hub."""
     hubs = members.groupBy("doc_id").agg(F.min("first_id").alias("hub"))
     sized = lookup(hubs, hubs.groupBy("hub").count(), "hub")
-    return sized.select("doc_id", F.xxhash64("hub", _slot("count", tile_size)).alias("block"))
+    block = F.xxhash64("hub", _slot("count", tile_size)).alias("block")
+    return sized.select("doc_id", "hub", block)
 
 
 def _slot(count: str, tile_size: int) -> Column:
-    """Which of enough slots for ``count`` documents a document falls into."""
-    return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(count) / tile_size))
+    """Which of enough slots for ``count`` documents a document falls into.
+
+    Slots are ranges of one hash, so documents that share a slot mostly do for other counts too.
+    """
+    fraction = F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
+    return F.shiftright(fraction * F.ceil(F.col(count) / tile_size), 32)
 
 
 def _with_components(candidates: DataFrame, components: DataFrame) -> DataFrame:
@@ -126,8 +136,6 @@ def _screen_against_first(members: DataFrame, candidates: DataFrame, minhash: Mi
     firsts = candidates.selectExpr("doc_id AS first_id", "sketch AS first_sketch", "block")
     return (
         members.where("doc_id <> first_id")
-        .select("doc_id", "first_id")
-        .distinct()
         .join(candidates.select("doc_id", "sketch"), "doc_id")
         .join(firsts, "first_id")
         .where(sketch_distance("sketch", "first_sketch") <= minhash.max_distance)
@@ -138,16 +146,16 @@ def _screen_against_first(members: DataFrame, candidates: DataFrame, minhash: Mi
 def _screen_across_components(
     members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_size: int
 ) -> DataFrame:
-    """(doc_id, block, partners): a document's bucket mates in heavier components that resemble it.
+    """(doc_id, block, partners): a document's circle mates in heavier components that resemble it.
 
-    A bucket is a grid of tiles. All members form its columns; only those outside its heaviest
-    component form its rows, so a bucket that is one component already costs nothing.
+    A circle is a grid of tiles. All members form its columns; only those outside its heaviest
+    component form its rows, so a circle that is one component already costs nothing.
     """
     placed = members.join(candidates.select("doc_id", "weight", "component"), "doc_id")
     grids = (
-        placed.groupBy("bucket", "weight", "component")
+        placed.groupBy("first_id", "weight", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("first_id")
         .agg(
             F.max(F.struct("weight", "component", "count")).alias("heaviest"),
             F.sum("count").alias("members"),
@@ -155,15 +163,14 @@ def _screen_across_components(
         .withColumn("outsiders", F.expr("members - heaviest.count"))
         .where("outsiders > 0")
     )
-    unsettled = materialize(lookup(placed, grids, "bucket"))
+    unsettled = materialize(lookup(placed, grids, "first_id"))
 
     def side(rows: DataFrame, own: str, other: str, probes: bool) -> DataFrame:
-        all_slots = F.sequence(F.lit(0), F.ceil(F.col(other) / tile_size) - 1)
-        slots = rows.select(
-            "doc_id", "bucket", _slot(own, tile_size).alias(own), F.explode(all_slots).alias(other)
-        )
-        tile = F.xxhash64("bucket", "outsiders", "members")
-        return slots.select("doc_id", tile.alias("tile"), F.lit(probes).alias("probes"))
+        own_slot = _slot(own, tile_size).alias(own)
+        other_slots = F.sequence(F.lit(0), F.ceil(F.col(other) / tile_size) - 1)
+        slots = rows.select("doc_id", "first_id", own_slot, F.explode(other_slots).alias(other))
+        tile = F.xxhash64("first_id", "outsiders", "members").alias("tile")
+        return slots.select("doc_id", "first_id", tile, F.lit(probes).alias("probes"))
 
     outsiders = unsettled.where("component <> heaviest.component")
     return (
@@ -180,20 +187,22 @@ def _screen_across_components(
 
 
 def _screen(tiles: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
-    ids, blocks, sizes, probes = (
-        np.asarray(tiles[name]) for name in ("doc_id", "block", "n_shingles", "probes")
-    )
+    names = ("doc_id", "first_id", "hub", "block", "n_shingles", "probes")
+    ids, circles, hubs, blocks, sizes, probes = (np.asarray(tiles[name]) for name in names)
     sketches = tiles["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(tiles), -1)
     components = np.stack([tiles["weight"], tiles["component"]], axis=1)
     ranks = np.unique(components, axis=0, return_inverse=True)[1]
-    least_sizes, max_distance = np.floor(sizes * minhash.threshold), minhash.max_distance
+    least, max_distance = np.floor(sizes * minhash.threshold), minhash.max_distance
 
     passed = []
     for start, end in pairwise(run_bounds(tiles["tile"].to_numpy())):
         middle = end - np.count_nonzero(probes[start:end])
         columns, rows = np.s_[start:middle], np.s_[middle:end, None]
-        alike_in_size = (sizes[columns] >= least_sizes[rows]) & (sizes[rows] >= least_sizes[columns])
-        pairs = np.argwhere((ranks[columns] > ranks[rows]) & alike_in_size) + (middle, start)
+        alike_in_size = (sizes[columns] >= least[rows]) & (sizes[rows] >= least[columns])
+        # Two documents of one hub meet in its circle, and need not meet in any other.
+        meet_here = (hubs[columns] != hubs[rows]) | (hubs[rows] == circles[rows])
+        wanted = (ranks[columns] > ranks[rows]) & alike_in_size & meet_here
+        pairs = np.argwhere(wanted) + (middle, start)
         distances = np.bitwise_count(sketches[pairs[:, 0]] ^ sketches[pairs[:, 1]]).sum(axis=1)
         passed.append(pairs[distances <= max_distance])
 
@@ -233,28 +242,59 @@ def _confirm(
 
 
 def _link(batches: Batches, minhash: MinHash) -> Batches:
-    """Compare full sets, skipping the pairs that the tile's earlier links connect already."""
-    current, held, parents = None, {}, {}
-
-    def root(component: int) -> int:
-        while (parent := parents.get(component, component)) != component:
-            parents[component] = parents.get(parent, parent)
-            component = parent
-        return component
-
+    current, block = None, None
     for batch in text_slices(batches, HASHED_BYTES):
-        links = []
+        links, sets = [], minhash.shingle_sets(batch["text"])
         columns = (batch[name].to_pylist() for name in ("tile", "doc_id", "component", "partners"))
-        for tile, doc_id, own, partners, shingles in zip(
-            *columns, minhash.shingle_sets(batch["text"])
-        ):
+        for tile, doc_id, own, partners, shingles in zip(*columns, sets):
             if tile != current:
-                current, held, parents = tile, {}, {}
+                current, block = tile, HeldBlock(minhash)
             if partners is None:
-                held[doc_id] = own, shingles
-            for other, other_shingles in map(held.get, sorted(partners or ())):
-                if root(own) != root(other) and minhash.are_near(shingles, other_shingles):
-                    parents[root(own)] = root(other)
-                    links.append({"a": own, "b": other})
+                block.hold(doc_id, own, shingles)
+            else:
+                links += [{"a": own, "b": other} for other in block.link(own, shingles, partners)]
         if links:
             yield pa.RecordBatch.from_pylist(links)
+
+
+class HeldBlock:
+    """The full sets of one block, and the components that its links have joined so far."""
+
+    def __init__(self, minhash: MinHash):
+        self._minhash = minhash
+        self._components: dict[int, int] = {}
+        self._sets: dict[int, np.ndarray] = {}
+        self._parents: dict[int, int] = {}
+
+    def hold(self, doc_id: int, component: int, shingles: np.ndarray) -> None:
+        self._components[doc_id], self._sets[doc_id] = component, shingles
+
+    def link(self, component: int, shingles: np.ndarray, partners: list[int]) -> Iterator[int]:
+        """The components of the partners that are near copies and were not connected yet.
+
+        No partner shares more with a set than the whole block does. That one count rules out most
+        of the many partners of a text that narrowly misses a large group of copies.
+        """
+        at_most = len(shingles)
+        if len(partners) > FEW_PARTNERS:
+            nearest = self._union.take(np.searchsorted(self._union, shingles), mode="clip")
+            at_most = int(np.count_nonzero(nearest == shingles))
+        for doc_id in sorted(partners):
+            other, held = self._components[doc_id], self._sets[doc_id]
+            if (
+                self._minhash.suffices(at_most, len(shingles) + len(held))
+                and self._root(component) != self._root(other)
+                and self._minhash.are_near(shingles, held)
+            ):
+                self._parents[self._root(component)] = self._root(other)
+                yield other
+
+    @cached_property
+    def _union(self) -> np.ndarray:
+        return np.sort(np.concatenate(list(self._sets.values())))
+
+    def _root(self, component: int) -> int:
+        while (parent := self._parents.get(component, component)) != component:
+            self._parents[component] = self._parents.get(parent, parent)
+            component = parent
+        return component
