@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow.llm import language_id
-from faunaflow.llm.corpus import read_table
+from faunaflow.llm.corpus import apply_corpus_defaults, read_table
 from faunaflow.llm.decontamination import drop_contaminated
 from faunaflow.llm.near_duplicates import drop_near_duplicates
 from faunaflow.llm.packing import pack_documents
 from faunaflow.llm.tokenizing import Vocabulary
-from faunaflow.session import apply_defaults
 from faunaflow.storage.scratch import materialize, materialized
 
 END_ID = 0
@@ -24,6 +23,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null texts and those without a letter always go. If nothing is labelled, all others stay.
     """
+    apply_corpus_defaults(spark)
     return language_id.drop_unidentified(docs, language_id.train(docs))
 
 
@@ -32,7 +32,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Texts without words resemble nothing and stay; rows without an id go.
     """
-    apply_defaults(spark)
+    apply_corpus_defaults(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +49,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null or empty text is its end id alone, and repeated rows are each packed.
     """
+    apply_corpus_defaults(spark)
     placed = pack_documents(docs, Vocabulary.load(), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return placed.select(

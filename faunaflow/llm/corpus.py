@@ -2,15 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faunaflow.session import apply_defaults
+from faunaflow.session import SETTINGS, apply_defaults
+
+# A batch of texts or token ids is copied several times on its way to Python and back, all of it
+# outside the executor's heap. Spark's default of 64 MB would add up to hundreds for each task.
+CORPUS_SETTINGS = SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
+
+
+def apply_corpus_defaults(spark: SparkSession) -> None:
+    """Make those of the settings for corpus jobs that neither the user nor the cluster has made."""
+    apply_defaults(spark, CORPUS_SETTINGS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, in a session with the library's join settings.
+    """The table ``<data_dir>/<name>.parquet``, in a session with the settings for corpus jobs.
 
     The jobs use ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text),
     ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations``
     (conv_id, turn, role, text).
     """
-    apply_defaults(spark)
+    apply_corpus_defaults(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
