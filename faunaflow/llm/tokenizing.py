@@ -66,14 +66,15 @@ def encoding(spark: SparkSession, vocabulary: Vocabulary, end_id: int | None = N
     A null text counts as empty. Further steps can take its batches within the same Python worker,
     which spares the ids a trip through the JVM.
     """
-    definition = spark.sparkContext.broadcast(vocabulary.definition)
+    shared = spark.sparkContext.broadcast({"definition": vocabulary.definition})
     encoder_type = FragmentEncoder if FragmentEncoder.suits(vocabulary.definition) else Encoder
 
     def step(batches: Batches) -> Batches:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or encoder_type(definition.value)
-            ids = encoder.encode(batch["text"])
+            # A worker keeps a broadcast from task to task, and so the fragments it has encoded.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = encoder_type(shared.value["definition"])
+            ids = shared.value["encoder"].encode(batch["text"])
             yield in_place_of_text(batch, ids=ids if end_id is None else _ended(ids, end_id))
 
     return step
@@ -180,7 +181,10 @@ class FragmentEncoder(Encoder):
 
     def _recall(self, fragments: pa.Array) -> pa.ListArray:
         """The ids of distinct fragments. Those met first, which tend to be common, are kept."""
-        places = pc.index_in(fragments, self._fragments).fill_null(-1).to_numpy().copy()
+        # The batch's fragments are the fewer, so it is they that are put into a hash table.
+        in_batch = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
+        recalled, places = np.flatnonzero(in_batch >= 0), np.full(len(fragments), -1)
+        places[in_batch[recalled]] = recalled
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._fragments) + np.arange(len(unseen))
         new = fragments.take(unseen)
