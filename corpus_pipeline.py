@@ -19,7 +19,7 @@ END_ID = 0
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none of them.
+    """Learn the languages from the labelled documents, and keep the texts that are mainly in one.
 
     Null texts and those without a letter always go. If nothing is labelled, all others stay.
     """

@@ -38,6 +38,7 @@ SAMPLE_BYTES = 16 * 2**20
 MAX_LANGUAGES = 2_000
 LONGEST_NGRAM = 5
 MIN_SCORE = 0.5
+MIN_PURITY = 0.65
 
 # The order of a feature is its number of characters, or this for a whole word.
 WHOLE_WORD = 0
@@ -95,28 +96,35 @@ def train(
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for each row, from its whole ``text`` and nothing else.
+    """(doc_id, lang_pred, score, purity) for each row, from its whole ``text`` and nothing else.
 
     The score, from 0 to 1, is the language's share of the likelihood times the words' familiarity:
-    1 for a known word, and the less the shorter the n-grams that had to stand in. Ties go to the
-    first language in sorted order. A text that is null or has no letter is ``und`` with score 0, as
-    is every text if the model knows no language. Further columns are ignored.
+    1 for a known word, and the less the shorter the n-grams that had to stand in. The purity is the
+    language's sum over what the words would score each in its own best language: near 1 for a text
+    in one language, and a little above a half for an even mix of two.
+
+    Ties go to the first language in sorted order. A text that is null or has no letter is ``und``
+    with score and purity 0, as is every text if the model knows no language. Repeated rows are each
+    answered, further columns are ignored, and no rows give no rows.
     """
     return _predict(texts_of(documents), model)
 
 
 def drop_unidentified(
-    documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    min_purity: float = MIN_PURITY,
 ) -> DataFrame:
-    """The rows, unchanged, whose language is identified with at least ``min_score``.
+    """The rows, unchanged, that ``identify`` finds to be surely and mainly in one language.
 
     A model that knows no language cannot judge, and drops only the texts without a letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     predicted = _predict(texts_of(documents, with_row=True), model)
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return predicted.where(accepted).select("row.*")
+    accepted = (F.col("score") >= min_score) & (F.col("purity") >= min_purity)
+    return predicted.where(accepted & (F.col("lang_pred") != UNDETERMINED)).select("row.*")
 
 
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
@@ -159,7 +167,8 @@ def _predict(rows: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in text_slices(batches, min(2**22, 2**26 // len(languages))):
             yield in_place_of_text(batch, **scorer.predict(batch["text"]))
 
-    return rows.mapInArrow(predict, schema_in_place_of_text(rows, "lang_pred string, score double"))
+    added = "lang_pred string, score double, purity double"
+    return rows.mapInArrow(predict, schema_in_place_of_text(rows, added))
 
 
 class Scorer:
@@ -179,11 +188,14 @@ class Scorer:
         totals = np.stack([np.bincount(text, own[numbers], len(texts)) for own in scores])
         share = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         familiar = np.bincount(text, familiarity[numbers], len(texts)) / words.counts.clip(1)
+        attainable = np.bincount(text, scores.max(axis=0)[numbers], len(texts))
+        purity = totals.max(axis=0) / np.where(attainable, attainable, 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         best = pa.array(self._model.languages).take(totals.argmax(axis=0))
         return {
             "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
             "score": pc.if_else(has_letter, share * familiar, 0.0),
+            "purity": pc.if_else(has_letter, purity, 0.0),
         }
 
     def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -71,7 +71,16 @@ def test_unknown_scripts_and_texts_without_letters_are_dropped(spark, model):
     assert_rows(drop_unidentified(documents, model), documents.where("text LIKE '%ard%'"))
     ignorant = train(documents.withColumn("lang", F.lit(None)))
     assert drop_unidentified(documents, ignorant).count() == 4
-    assert_rows(identify(documents, ignorant).drop("doc_id").distinct(), [("und", 0.0)])
+    assert_rows(identify(documents, ignorant).drop("doc_id").distinct(), [("und", 0.0, 0.0)])
+
+
+def test_an_even_mix_of_languages_is_dropped_and_a_quotation_is_not(spark, model):
+    (english, _), (french, _), _ = LABELLED
+    texts = [english, f"{english} Les jardins! {english}", f"{english} {french}"]
+    documents = frame(spark, enumerate(texts), TEXTS)
+    pure, quoting, mixed = (row.purity for row in sorted(identify(documents, model).collect()))
+    assert pure == 1 and quoting > 0.9 and 0.5 <= mixed < 0.6
+    assert_rows(drop_unidentified(documents, model).select("doc_id"), [(0,), (1,)])
 
 
 def test_job_answers_for_every_document(spark, corpus, corpora):
