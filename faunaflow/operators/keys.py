@@ -32,7 +32,7 @@ def assign_keys(new_rows: DataFrame, existing: DataFrame, name: str, key: str) -
 
     Keys follow the order of ``name``, so a run that is repeated hands out the same ones.
     """
-    largest = existing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    (largest,) = existing.select(key).dropna().orderBy(F.desc(key)).first() or (0,)
     return with_position(new_rows, [name], key).withColumn(key, F.col(key) + largest + 1)
 
 

@@ -1,8 +1,9 @@
 """Numbering rows in order without gathering a group in one task."""
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +40,14 @@ def with_position(
     extents = sliced.groupBy(*by, SLICE).agg(
         F.count("*").alias("_rows"), F.min(SERIAL).alias("_first")
     )
-    shifts = _shifts_per_group(extents, by) if by else _shifts(extents)
+    if by:
+        shifted = sliced.join(_shifts_per_group(extents, by), [*by, SLICE])
+    else:
+        shifted = sliced.withColumns(_shifts(extents))
     added = [(F.col(SERIAL) + F.col("_shift")).alias(name)]
     if size:
         added.append(F.col("_size").alias(size))
-    return sliced.join(shifts, [*by, SLICE]).select(*rows.columns, *added)
+    return shifted.select(*rows.columns, *added)
 
 
 def with_running_start(
@@ -68,13 +72,14 @@ def offset_limit(
     return rows.where((F.col(position) >= offset) & (F.col(position) < offset + limit))
 
 
-def _shifts(extents: DataFrame) -> DataFrame:
-    """What turns each slice's serials into positions. There is one row per shuffle partition."""
+def _shifts(extents: DataFrame) -> dict[str, Column]:
+    """What turns each slice's serials into positions: a constant for each shuffle partition."""
     slices = extents.toArrow().sort_by(SLICE)
-    rows, first = slices["_rows"].to_numpy(), slices["_first"].to_numpy()
-    shifts = pa.table({SLICE: slices[SLICE], "_shift": rows.cumsum() - rows - first})
-    size = F.lit(int(rows.sum())).cast("long")
-    return F.broadcast(extents.sparkSession.createDataFrame(shifts).withColumn("_size", size))
+    numbers, rows, first = (slices[name].to_numpy() for name in (SLICE, "_rows", "_first"))
+    shifts = np.zeros(numbers.max(initial=0) + 1, np.int64)
+    shifts[numbers] = rows.cumsum() - rows - first
+    per_slice = F.from_json(F.lit(json.dumps(shifts.tolist())), "array<long>")
+    return {"_shift": F.get(per_slice, SLICE), "_size": F.lit(int(rows.sum())).cast("long")}
 
 
 def _shifts_per_group(extents: DataFrame, by: Sequence[str]) -> DataFrame:

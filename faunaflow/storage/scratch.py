@@ -39,14 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns it needs, and Spark chooses joins by the real size instead of an estimate. The files
     are removed at the end of the enclosing ``scratch_scope``, or else when the program ends.
     """
-    spark = rows.sparkSession
-    folder = new_workspace(spark)
-    if (written := _written.get()) is not None:
-        written.append(folder)
-    else:
-        atexit.register(_remove_if_reachable, folder)
-    folder.write_parquet(rows)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _write_and_read(rows)[0]
+
+
+def materialize_by(rows: DataFrame, column: str) -> tuple[DataFrame, set[str]]:
+    """``materialize`` with a subfolder for each word in ``column``; also return those words."""
+    stored, folder = _write_and_read(rows, column)
+    return stored, {name.partition("=")[2] for name in folder.glob(f"{column}=*")}
 
 
 def materialize_for_good(rows: DataFrame) -> DataFrame:
@@ -81,6 +80,16 @@ def materialized[**Arguments](
     return run
 
 
+def _write_and_read(rows: DataFrame, *partition_by: str) -> tuple[DataFrame, Folder]:
+    folder = new_workspace(rows.sparkSession)
+    if (written := _written.get()) is not None:
+        written.append(folder)
+    else:
+        atexit.register(_remove_if_reachable, folder)
+    folder.write_parquet(rows, *partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder
+
+
 def _remove_if_reachable(folder: ScratchFolder) -> None:
     with suppress(Py4JError, ConnectionError):
         folder.remove()

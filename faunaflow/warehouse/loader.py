@@ -16,7 +16,7 @@ from faunaflow.operators.keys import first_per_key
 from faunaflow.schemas import CHANGE, LONG, TEXT, struct_of
 from faunaflow.session import run_together
 from faunaflow.sources.records import FEED_ORDER, inserts_only, record_fields
-from faunaflow.storage.scratch import materialize, scratch_scope
+from faunaflow.storage.scratch import materialize, materialize_by, scratch_scope
 from faunaflow.storage.table import Table
 from faunaflow.warehouse import loads
 from faunaflow.warehouse.cursor import Cursor
@@ -45,6 +45,8 @@ LOADS = {
 }
 # The loads that may have waiting records to work on, even without new ones.
 RETRIED = ("creatures", "type_history")
+# Stands in place of the resource for a change that holds no JSON array.
+UNREADABLE = "unreadable"
 
 VERSION = struct_of(first_generation=LONG, types=ArrayType(TEXT))
 ADMITTED = struct_of(resource=TEXT, id=LONG, types_by_generation=ArrayType(VERSION))
@@ -55,8 +57,9 @@ WAITING = struct_of(ADMITTED, name=TEXT, species=TEXT, awaits=ArrayType(AWAITED)
 class Loader:
     """Fills the given tables, and the ones they look keys up in, from staged changes.
 
-    Between runs it remembers its cursor, the ids whose first record it has ``admitted``, and the
-    records ``waiting`` for a species or type. Each selection of tables has its own memory.
+    Between runs it remembers its cursor, the ids whose first record it has ``admitted``, the
+    records ``waiting`` for a species or type, and up to which batch of those two tables they were
+    ``tried``. Each selection of tables has its own memory.
     """
 
     def __init__(self, warehouse: Warehouse, tables: Iterable[str] = tuple(LOADS)):
@@ -68,6 +71,7 @@ class Loader:
         name = "all" if self.tables == set(LOADS) else "-".join(sorted(self.tables))
         state = warehouse.folder / "loads" / name
         self.cursor = Cursor(state / "cursor")
+        self.tried = Cursor(state / "tried")
         self.admitted = Table(state / "admitted", ADMITTED)
         self.waiting = Table(state / "waiting", WAITING)
         self.quarantine = Table(state / "quarantine", CHANGE)
@@ -90,7 +94,8 @@ class Loader:
     @scratch_scope()
     def apply(self, changes: DataFrame) -> None:
         """Apply changes regardless of the cursor. Applying them again inserts nothing."""
-        _Run(self, materialize(self.parse(changes))).execute()
+        _Run(self, *materialize_by(self.parse(changes), "resource")).execute()
+        self.tried.advance(self._lookup_batches())
 
     def pending_lookups(self) -> DataFrame:
         """(creature_id, lookup, missing_name) for each species or type that is still awaited."""
@@ -102,22 +107,26 @@ class Loader:
         files = compute_once(inserts_only(self._relevant(changes)), items=parse_array("json_data"))
         # A readable file's text is dropped before flattening, or each record would get a copy.
         unreadable = F.when(F.isnull("items"), F.struct(*CHANGE.names))
+        resource = F.when(F.isnull("items"), UNREADABLE).otherwise(F.col("resource"))
         records = F.posexplode(F.coalesce("items", F.array(F.lit(None)))).alias("pos", "record")
         return (
-            files.withColumn("unreadable", unreadable)
+            files.withColumns({"unreadable": unreadable, "resource": resource})
             .select("resource", "change_id", "filename", "unreadable", records)
             .select("resource", *FEED_ORDER, *record_fields(["id", *sorted(fields)]), "unreadable")
         )
 
     def _has_released(self) -> bool:
         """Whether the warehouse has meanwhile got a species or type that a record waits for."""
-        if not self.waiting.batches():
+        if not self.waiting.batches() or self.tried.position() == self._lookup_batches():
             return False
         species = self.warehouse.read("species").selectExpr("'species'", "species_name")
         types = self.warehouse.read("types").selectExpr("'type'", "type_name")
         known = species.union(types).toDF(*AWAITED.names)
         return not matching(known, self.pending_lookups(), AWAITED.names).isEmpty()
 
+    def _lookup_batches(self) -> dict[str, int]:
+        return {table: self.warehouse[table].last_batch() for table in ("species", "types")}
+
     def _relevant(self, changes: DataFrame) -> DataFrame:
         resources = {LOADS[table].resource for table in self.tables}
         return changes.where(F.col("resource").isin(sorted(resources)))
@@ -130,13 +139,11 @@ class _Run:
     to then a repeated run sees the same winners and inserts whatever the stopped one did not.
     """
 
-    def __init__(self, loader: Loader, parsed: DataFrame):
+    def __init__(self, loader: Loader, parsed: DataFrame, present: set[str]):
         self.loader = loader
         self.warehouse = loader.warehouse
         self.parsed = parsed
-        # The resources that have records, and None if a change is unreadable.
-        kinds = parsed.selectExpr("if(unreadable.change_id IS NULL, resource, NULL)").distinct()
-        self.present = {kind for (kind,) in kinds.collect()}
+        self.present = present
 
     def execute(self) -> None:
         loader = self.loader
@@ -226,10 +233,10 @@ class _Run:
         return records.join(missing.groupBy("id").agg(awaits), "id").to(WAITING)
 
     def _quarantine(self) -> None:
-        if None not in self.present:
+        if UNREADABLE not in self.present:
             return
         quarantine = self.loader.quarantine
-        unreadable = self.parsed.where("unreadable IS NOT NULL").select("unreadable.*")
+        unreadable = _of(self.parsed, UNREADABLE).select("unreadable.*")
         quarantine.append(unseen(unreadable, quarantine.read(), ["change_id", "filename"]))
 
 

@@ -10,7 +10,7 @@ from faunaflow.warehouse import marts, merges
 from faunaflow.warehouse.loader import Loader
 from faunaflow.warehouse.repair import BrokenKeys, Repair, validate
 from tests.catalogues import CREATURES, GENERATIONS, TYPES, change, record, write_dataset
-from tests.support import Stopped, assert_rows, frame, in_any_order, plain
+from tests.support import Stopped, assert_rows, frame, in_any_order, measured, plain
 
 FEED = [
     change(1, "generation", GENERATIONS),
@@ -99,6 +99,16 @@ def test_nothing_is_written_when_no_change_is_pending(loaded):
     assert loaded.warehouse["stats"].batches() == batches
 
 
+def test_an_idle_run_reads_no_warehouse_table(spark, lake):
+    stray = record(1, "stray", "unknown", [1] * 6, [], {})
+    feed = [change(1, "generation", GENERATIONS), change(2, "creature", [stray])]
+    loader, changes = Loader(lake.warehouse, ["creatures"]), frame(spark, feed, CHANGE)
+    assert loader.run(changes) and loader.pending_lookups().count() == 1
+    with measured(spark) as work:
+        assert not loader.run(changes)
+    assert work["rows"] == 0
+
+
 def test_changes_that_bypass_the_cursor_insert_nothing_twice(spark, loaded):
     before, loader = contents(loaded), Loader(loaded.warehouse)
     loader.apply(frame(spark, FEED, CHANGE))
