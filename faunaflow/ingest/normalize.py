@@ -4,6 +4,7 @@ Everything here works row by row in the JVM and needs no shuffle.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,9 @@ def inspect_documents(
     """
     parsed = compute_once(fetched, document=parse_strict("body"))
     is_a = {resource: F.col("resource") == resource for resource in resources}
-    typed = compute_once(
-        parsed, **{name: F.when(is_a[name], read_as("document", DOCUMENTS[name])) for name in is_a}
-    )
-    fault = F.when(~F.col("found"), _fault(NO_DOCUMENT)).when(F.col("unavailable"), _fault(UNAVAILABLE))
+    typed = compute_once(parsed, **{name: F.when(is_a[name], _typed(name)) for name in is_a})
+    fault = F.when(~F.col("found"), _fault(NO_DOCUMENT))
+    fault = fault.when(F.col("unavailable"), _fault(UNAVAILABLE))
     for resource in resources:
         fault = fault.when(is_a[resource], _document_fault(resource))
     return typed.withColumn("fault", fault).select(*fetched.columns, *resources, "fault.*")
@@ -74,6 +74,7 @@ def record_columns(resource: str) -> dict[str, Column]:
     }
 
 
+@cache
 def record_json(resource: str) -> Column:
     """The landed record as JSON text, with type versions as an object keyed by generation."""
     members = record_columns(resource)
@@ -122,10 +123,16 @@ def rejected_body() -> Column:
 
 def _inspect_by_url(documents: DataFrame, resource: str) -> DataFrame:
     own = documents.where(F.col("url").contains(f"/{resource}/"))
-    fetched = own.withColumns({"resource": F.lit(resource), "found": F.lit(True), "unavailable": F.lit(False)})
-    return inspect_documents(fetched, [resource])
+    answered = {"resource": F.lit(resource), "found": F.lit(True), "unavailable": F.lit(False)}
+    return inspect_documents(own.withColumns(answered), [resource])
+
+
+@cache
+def _typed(resource: str) -> Column:
+    return read_as("document", DOCUMENTS[resource])
 
 
+@cache
 def _document_fault(resource: str) -> Column:
     fault = F.when(F.isnull(resource), _fault("not_json"))
     for field in REQUIRED[resource]:

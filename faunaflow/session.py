@@ -32,6 +32,8 @@ START_SETTINGS = {
     # Recording the Python call site of every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Even without a UI, the whole plan is described for it anew after every adaptive stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

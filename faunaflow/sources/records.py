@@ -1,6 +1,7 @@
 """Schema-on-read access to the records inside landed files and staged changes."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,7 @@ FEED_ORDER = ("change_id", "filename", "pos")
 
 def record_fields(names: Iterable[str]) -> list[Column]:
     """Typed members of the variant column ``record``. The type map becomes ordered versions."""
-    fields = {name: read_as("record", RECORD[name].dataType, f"$.{name}") for name in names}
-    if "types_by_generation" in fields:
-        fields["types_by_generation"] = versions_from_map(fields["types_by_generation"])
-    return [column.alias(name) for name, column in fields.items()]
+    return [_record_field(name).alias(name) for name in dict.fromkeys(names)]
 
 
 def inserts_only(changes: DataFrame, resource: str | None = None) -> DataFrame:
@@ -45,9 +43,16 @@ def staged_creatures(changes: DataFrame, fields: Iterable[str]) -> DataFrame:
 def saved_records(files: DataFrame, resource: str, fields: Iterable[str]) -> DataFrame:
     """One row per record in a resource's files: ``file_path``, ``pos`` and the wanted fields."""
     content = unless_too_large("content", "file_path").alias("content")
-    return typed_records(route_files(files, [resource]).select("file_path", content), "content", fields)
+    own = route_files(files, [resource]).select("file_path", content)
+    return typed_records(own, "content", fields)
 
 
 def typed_records(files: DataFrame, text: str, fields: Iterable[str]) -> DataFrame:
     """Replace a column of JSON arrays by ``pos`` and the wanted fields of each element."""
     return flatten_root(files, text).select("*", *record_fields(fields)).drop("record")
+
+
+@cache
+def _record_field(name: str) -> Column:
+    value = read_as("record", RECORD[name].dataType, f"$.{name}")
+    return versions_from_map(value) if name == "types_by_generation" else value
