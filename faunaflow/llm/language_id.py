@@ -100,8 +100,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score, from 0 to 1, is the language's share of the likelihood times the words' familiarity:
     1 for a known word, and the less the shorter the n-grams that had to stand in. The purity is the
-    language's sum over what the words would score each in its own best language: near 1 for a text
-    in one language, and a little above a half for an even mix of two.
+    words' mean likelihood in that language, each relative to the language that suits it best: near
+    1 for a text in one language, and about a half for an even mix of two.
 
     Ties go to the first language in sorted order. A text that is null or has no letter is ``und``
     with score and purity 0, as is every text if the model knows no language. Repeated rows are each
@@ -188,12 +188,13 @@ class Scorer:
         totals = np.stack([np.bincount(text, own[numbers], len(texts)) for own in scores])
         share = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         familiar = np.bincount(text, familiarity[numbers], len(texts)) / words.counts.clip(1)
-        attainable = np.bincount(text, scores.max(axis=0)[numbers], len(texts))
-        purity = totals.max(axis=0) / np.where(attainable, attainable, 1)
+        best = totals.argmax(axis=0)
+        fit = np.exp(scores - scores.max(axis=0))[best[text], numbers]
+        purity = np.bincount(text, fit, len(texts)) / words.counts.clip(1) * (familiar > 0)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        best = pa.array(self._model.languages).take(totals.argmax(axis=0))
+        languages = pa.array(self._model.languages).take(best)
         return {
-            "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
+            "lang_pred": pc.if_else(has_letter, languages, UNDETERMINED),
             "score": pc.if_else(has_letter, share * familiar, 0.0),
             "purity": pc.if_else(has_letter, purity, 0.0),
         }
