@@ -49,7 +49,9 @@ class Layout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            # Sizes are checked at intervals that a short first row would stretch to 10,000 rows.
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": self.page_rows,
         }
 
 
