@@ -13,7 +13,7 @@ from faunaflow.schemas import CHANGE, DATASET
 from faunaflow.sources.dataset import Dataset
 from faunaflow.warehouse.marts import COUNT_BY_MOVE, COUNT_BY_TYPE, TOTAL_STATS, TYPE_BY_GENERATION
 from tests.catalogues import START, change, document, record, source_tables, write_dataset
-from tests.support import Stopped, assert_rows
+from tests.support import Stopped, assert_rows, frame
 
 
 @pytest.fixture
@@ -45,14 +45,16 @@ def test_from_the_source_to_a_report(spark, tmp_path, mirror, capsys):
     assert "'stats': 1, 'creatures': 1" in run("repair")
     (tmp_path / "outside").mkdir()
     (tmp_path / "outside" / "type.json").write_text('[{"id": 2, "name": "grass"}]')
-    assert "|type.json|1|type|new|" in run("ingest-versions", f"{tmp_path}/outside").replace(" ", "")
+    versions = run("ingest-versions", f"{tmp_path}/outside")
+    assert "|type.json|1|type|new|" in versions.replace(" ", "")
     assert "|grass|0|1|0|0|" in run("daily-cycle", "--mirror", mirror).replace(" ", "")
 
 
 def test_a_rebuild_takes_up_an_edit(spark, tmp_path, tmp_path_factory):
     for name in ("old", "new"):
         export = write_dataset(tmp_path_factory.mktemp(name), source_tables([document(1, name)]))
-        main(["--root", f"{tmp_path}/live", "refresh", "--mirror", export, "--set", "copy=True"], spark)
+        full_copy = ["refresh", "--mirror", export, "--set", "copy=True"]
+        main(["--root", f"{tmp_path}/live", *full_copy], spark)
     options = ["--root", f"{tmp_path}/rebuilt", "--namespace", "cli_edited"]
     main([*options, "rebuild", f"{tmp_path}/live/landing"], spark)
     assert_rows(spark.table("cli_edited_storage.creatures").select("creature_name"), [("new",)])
@@ -60,7 +62,8 @@ def test_a_rebuild_takes_up_an_edit(spark, tmp_path, tmp_path_factory):
 
 def test_a_day_that_is_stopped_at_any_layer_reports_the_same_changes(spark, mirror, stop_at):
     saved = [("in/creature.json", START, json.dumps([record(5, "saved", "puff", [1] * 6, [], {})]))]
-    staged = [change(70, "creature", [record(5, "first", "puff", [2] * 6, ["sing"], {0: ["normal"]})])]
+    first = record(5, "first", "puff", [2] * 6, ["sing"], {0: ["normal"]})
+    staged = [change(70, "creature", [first])]
     landed = frame(spark, saved, DATASET["landed_files"])
     lake = new_lake(spark, landed, staged=frame(spark, staged, CHANGE))
     cycle = partial(lake.daily_cycle, Dataset(spark, mirror).source())
