@@ -76,7 +76,8 @@ def rebuild(lake: Lake, options: argparse.Namespace) -> None:
     """Build staging and the warehouse from the current snapshots of another landing folder."""
     landing = Folder(lake.root.spark, options.landing)
     has_deliveries = any(name.startswith(DELIVERY) for name in landing.names())
-    lake.load_files(Snapshots(landing).files() if has_deliveries else scan_folder(landing, "*.json"))
+    files = Snapshots(landing).files() if has_deliveries else scan_folder(landing, "*.json")
+    lake.load_files(files)
     lake.publish()
     print(lake.warehouse.row_counts())
 
@@ -136,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs[ingest].add_argument("--every", help="keep watching at this interval, e.g. '1 minute'")
     jobs[ingest].add_argument("folder", nargs="?", help="an outside folder to watch instead")
     jobs[ingest_versions].add_argument("folder", help="the outside folder to read")
-    jobs[daily_cycle].add_argument("--day", type=date.fromisoformat, help="today, unless rerun later")
+    jobs[daily_cycle].add_argument("--day", type=date.fromisoformat, help="by default today")
     jobs[rebuild].add_argument("landing", help="the landing folder to read")
     jobs[report].add_argument("mart", choices=MARTS_BY_NAME)
     return parser

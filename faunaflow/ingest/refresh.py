@@ -45,10 +45,11 @@ class _Outcome:
     refused: dict[str, int]
 
     def raise_failures(self, unlisted: Iterable[str] = ()) -> None:
+        refusal = RejectedEntries(self.refused) if self.refused else None
         if unavailable := self.unavailable.union(unlisted):
-            raise Unavailable(unavailable) from (RejectedEntries(self.refused) if self.refused else None)
-        if self.refused:
-            raise RejectedEntries(self.refused)
+            raise Unavailable(unavailable) from refusal
+        if refusal:
+            raise refusal
 
 
 @dataclass
@@ -98,8 +99,8 @@ class Refresher:
         candidates = unseen(listed, saved_ids, ["id"]).drop("id")
         outcome = self._normalize(candidates, ["creature"])
         outcome.raise_failures()
-        identified = outcome.records.withColumn("id", F.expr("bigint(get_json_object(json, '$.id'))"))
-        unsaved = unseen(identified, saved_ids, ["id"])
+        own_id = F.get_json_object("json", "$.id").cast("long")
+        unsaved = unseen(outcome.records.withColumn("id", own_id), saved_ids, ["id"])
         new = materialize(first_per_key(unsaved, ["id"], [F.col("pos")]))
         if not new.isEmpty():
             self.snapshots.deliver(new, ["creature"], full=False)
@@ -109,8 +110,8 @@ class Refresher:
         """Refresh all resources incrementally if the number of generations has drifted."""
         saved = self.snapshots.counts(["generation"]).get("generation")
         listed = self.source.counts(["generation"])["generation"]
-        verdict = drift_status(F.lit(saved), F.lit(listed))
-        status = self.source.spark.range(1, numPartitions=1).select(verdict).first()[0]
+        drift = drift_status(F.lit(saved), F.lit(listed))
+        status = self.source.spark.range(1, numPartitions=1).select(drift).first()[0]
         log.info("the generation snapshot is %s: %s saved, %s listed", status, saved, listed)
         added = dict.fromkeys(RESOURCES, 0) if status == CURRENT else self.refresh()
         return DailyCheck(status, added)
@@ -141,10 +142,10 @@ class Refresher:
         )
         unavailable = {row.resource for row in tally if row.unavailable}
         refused = {row.resource: row.rejected for row in tally if row.rejected and self.strict}
-        counted = {row.resource: row.accepted for row in tally}
+        counted, failed = {row.resource: row.accepted for row in tally}, {*unavailable, *refused}
         return _Outcome(
             inspected.where("reason IS NULL").select("resource", "pos", "entry_no", "json"),
-            {name: counted.get(name, 0) for name in resources if name not in {*unavailable, *refused}},
+            {name: counted.get(name, 0) for name in resources if name not in failed},
             unavailable,
             refused,
         )

@@ -64,7 +64,8 @@ class Snapshots:
 
     def records(self, fields: Sequence[str], resources: Iterable[str] = RESOURCES) -> DataFrame:
         """The current records: their file's columns, ``pos`` in that file and the wanted fields."""
-        files = self.files(resources).withColumn("content", unless_too_large("content", "file_path"))
+        content = unless_too_large("content", "file_path")
+        files = self.files(resources).withColumn("content", content)
         return typed_records(files, "content", fields)
 
     def numbered(self, fields: Sequence[str], resources: Iterable[str] = RESOURCES) -> DataFrame:
@@ -149,7 +150,9 @@ class Snapshots:
         sizes = route_files(self.inherited).select("file_path", count.alias("record_count"))
         return materialize_for_good(sizes)
 
-    def _current(self, resources: Iterable[str], inherited: DataFrame | None, column: str) -> DataFrame:
+    def _current(
+        self, resources: Iterable[str], inherited: DataFrame | None, column: str
+    ) -> DataFrame:
         """One column of the current files, with the columns of ``FILE``."""
         resources = known_resources(resources)
         parts = self._current_parts(resources)

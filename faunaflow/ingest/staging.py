@@ -107,7 +107,8 @@ class Staging:
         return self._as_changes(Table.read_stream)
 
     def _with_new_paths(self, files: DataFrame) -> DataFrame:
-        routed = route_files(files).withColumns({"filename": F.col("file_path"), "version": F.lit(1)})
+        first_version = {"filename": F.col("file_path"), "version": F.lit(1)}
+        routed = route_files(files).withColumns(first_version)
         if not any(table.batches() for table in self.tables.values()):
             return routed
         nearby = self._all_rows().where(key_ranges(routed, "filename"))

@@ -89,7 +89,9 @@ class Lake:
         self.nightly_load()
         self.publish()
 
-    def daily_cycle(self, source: Source, day: date | None = None, strict: bool = False) -> DataFrame:
+    def daily_cycle(
+        self, source: Source, day: date | None = None, strict: bool = False
+    ) -> DataFrame:
         """Check the source, refresh, stage and load; return the marts' items that this changed.
 
         The marts' state is saved at the first start on a ``day``, by default today. After a stop at

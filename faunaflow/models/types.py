@@ -28,7 +28,7 @@ def predict_type(
 
 @materialized
 def _predictions(creatures: DataFrame, history: DataFrame, features: DataFrame) -> DataFrame:
-    """Each creature's role, true ``type_ids`` and predicted type; the commonest if nothing tells."""
+    """Each creature's role, true ``type_ids`` and predicted type, by default the commonest."""
     everyone = creatures.select("creature_id").distinct()
     with_roles = everyone.join(creature_types(history), "creature_id", "left").select(
         "creature_id", "type_ids", split_role(F.isnotnull("type_ids"), "unlabelled").alias("role")

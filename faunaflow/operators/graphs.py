@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020), repeated until no edge is left: every node merges into the node of lowest hash that it
     reaches within any one batch of edges, which is at least as far as its neighbours. Each step
     removes a fixed share of the nodes on average, so even a long chain takes logarithmically many.
-    The first step goes by the ids themselves, which dissolves every star around a lowest id at once.
+    The first step goes by the ids themselves, which at once dissolves any star around a lowest id.
     """
     return _contract(_simplified(edges), step=0)
 
@@ -96,7 +96,7 @@ def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def lowest_connected(ends: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-    """Update each node's ``lowest`` connected node for more edges, given as two rows of ``ends``."""
+    """Update each node's ``lowest`` connected node for more edges, as two rows of ``ends``."""
     lowest = lowest.copy()
     while ((roots := lowest[ends])[0] != roots[1]).any():
         np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))

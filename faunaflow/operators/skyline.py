@@ -17,7 +17,9 @@ BLOCK_POINTS = 65_536
 POINTS_PER_BITMAP = 4096
 
 
-def skyline(rows: DataFrame, measures: Sequence[str], block_points: int = BLOCK_POINTS) -> DataFrame:
+def skyline(
+    rows: DataFrame, measures: Sequence[str], block_points: int = BLOCK_POINTS
+) -> DataFrame:
     """The distinct rows for which no other is as high in all ``measures`` and higher in one.
 
     Each task first drops what a fixed number of the points with the highest sums dominate, which is

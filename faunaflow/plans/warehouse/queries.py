@@ -204,7 +204,7 @@ def source_to_total_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One day from the source check to the marts, on all layers as given; the items that changed."""
+    """One day from the source check to the marts, on all layers as given; what changed."""
     data = Dataset(spark, data_dir)
     landed, staged = data.read("landed_files"), data.read("staged_changes")
     return new_lake(spark, landed, data.stored_paths(), staged).daily_cycle(data.source())

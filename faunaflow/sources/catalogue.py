@@ -17,7 +17,7 @@ UNAVAILABLE = "unavailable"
 
 
 class Unavailable(OSError):
-    """The source could not answer for these ``resources``, which is not the same as having nothing."""
+    """The source could not answer for these ``resources``, as opposed to having nothing."""
 
     def __init__(self, resources: Iterable[str]):
         self.resources = sorted(set(resources))
@@ -41,7 +41,7 @@ class Source(ABC):
 
     @abstractmethod
     def documents(self, requests: DataFrame, rate_limit: float | None) -> DataFrame:
-        """One (url, body, unavailable) per url, for all requests but those that have no document."""
+        """One (url, body, unavailable) per requested url, but for those that have no document."""
 
     def entries(self, offsets: Mapping[str, int]) -> DataFrame:
         """Each resource's entries from its offset on, as (resource, pos, entry_no, name, url).
@@ -69,13 +69,15 @@ def paged_listing(
         raise ValueError(f"need offsets of 0 or more and a page size from 1 to {PAGE_SIZE}")
     requests = page_requests(source.spark, source.counts(list(starts)), starts, page_size)
     answers = source.pages(requests).withColumn("page", F.from_json("body", LISTING_PAGE))
-    pages = materialize(
-        answers.selectExpr("resource", "start", "page", "array_size(page.results) <=> size AS is_whole")
-    )
+    is_whole = "array_size(page.results) <=> size AS is_whole"
+    pages = materialize(answers.selectExpr("resource", "start", "page", is_whole))
     if broken := pages.where("NOT is_whole").select("resource").distinct().collect():
         raise Unavailable(row.resource for row in broken)
     return pages.selectExpr(
-        "resource", "start", "page.count AS source_count", "posexplode(page.results) AS (index, entry)"
+        "resource",
+        "start",
+        "page.count AS source_count",
+        "posexplode(page.results) AS (index, entry)",
     ).selectExpr("resource", "start + index AS pos", "entry.name", "entry.url", "source_count")
 
 
@@ -104,7 +106,9 @@ def fetch_documents(
     because, unlike an outer join, an inner join can broadcast a short list of entries.
     """
     served = source.documents(entries.select("resource", "url"), rate_limit or source.rate_limit)
-    status = F.when(F.col("unavailable"), UNAVAILABLE).when(is_json("body"), "ok").otherwise("invalid")
+    status = (
+        F.when(F.col("unavailable"), UNAVAILABLE).when(is_json("body"), "ok").otherwise("invalid")
+    )
     found = entries.join(served.withColumns({"found": F.lit(True), "status": status}), "url")
     missing = entries.join(served, "url", "left_anti").withColumns(
         {"found": F.lit(False), "status": F.lit("missing")}

@@ -37,7 +37,7 @@ class Deliveries:
         return written
 
     def write(self, files: DataFrame) -> tuple[str, list[str]]:
-        """Write the files of deliveries that are not complete; return the attempt and their names."""
+        """Write the files of incomplete deliveries; return the attempt and their names."""
         attempt = uuid.uuid4().hex[:12]
         is_valid = F.col("delivery").rlike(NAME_PATTERN) & (F.col("file_path") != MARKER)
         refusal = F.raise_error(F.format_string("cannot land %s in %s", "file_path", "delivery"))
@@ -52,7 +52,7 @@ class Deliveries:
             (self.folder / f"{delivery}.{attempt}").write_text(MARKER, f"{delivery}\n")
 
     def read(self) -> DataFrame:
-        """(delivery, file_path, content) of all files of complete deliveries, empty ones included."""
+        """(delivery, file_path, content) of all files of complete deliveries, even empty ones."""
         listed = list_files(self.folder, within=self.complete().values())
         return (
             read_files(listed, self.folder)

@@ -53,8 +53,8 @@ def write_files(files: DataFrame, folder: Folder, counted_by: str | None = None)
             yield batch.select(["kind"])
 
     kind = F.col(counted_by) if counted_by else F.lit("files")
-    written = files.select("file_path", "content", kind.alias("kind")).mapInArrow(write, "kind string")
-    return dict(written.groupBy("kind").count().collect())
+    due = files.select("file_path", "content", kind.alias("kind"))
+    return dict(due.mapInArrow(write, "kind string").groupBy("kind").count().collect())
 
 
 def list_files(folder: Folder, within: Iterable[str] | None = None) -> DataFrame:
@@ -79,7 +79,8 @@ def list_files(folder: Folder, within: Iterable[str] | None = None) -> DataFrame
 
     is_visible = ~F.col("location").rlike("(^|/)[._]")
     tops = folder.spark.createDataFrame(pa.table({"location": pa.array(within, pa.string())}))
-    return tops.where(is_visible).mapInArrow(descend, "location string, size long").where(is_visible)
+    listed = tops.where(is_visible).mapInArrow(descend, "location string, size long")
+    return listed.where(is_visible)
 
 
 def read_files(files: DataFrame, folder: Folder) -> DataFrame:
@@ -95,7 +96,8 @@ def read_files(files: DataFrame, folder: Folder) -> DataFrame:
                     contents.append(stream.read())
                 size += len(contents[-1])
                 if size >= BATCH_BYTES or end == len(batch):
-                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents))
+                    rows = batch[end - len(contents) : end]
+                    yield rows.append_column("content", pa.array(contents))
                     contents, size = [], 0
 
     # Names are tiny next to their files, so they are dealt out by number and not by size.

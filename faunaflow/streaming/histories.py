@@ -103,8 +103,9 @@ class LateSpecies(AggregatingJob):
         stored = self.stored_species.selectExpr("species_name", "true AS is_stored")
         listed = self.sightings.log.read().selectExpr("listed_name AS species_name", "seen_in")
         known = stored.unionByName(listed, allowMissingColumns=True)
+        nearby = known.where(key_ranges(creatures, "species_name"))
         return (
-            matching(known.where(key_ranges(creatures, "species_name")), creatures, ["species_name"])
+            matching(nearby, creatures, ["species_name"])
             .groupBy("species_name")
             .agg(F.max("is_stored").alias("is_stored"), F.min("seen_in").alias("species_change_id"))
         )

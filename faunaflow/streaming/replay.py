@@ -1,7 +1,7 @@
 """Replaying archived rows into a watched folder, so that a new stream can start from history.
 
-The rows are delivered in instalments of about ``max_bytes`` at most, and in several even if they are
-few. After each the job catches up and stops, which bounds the work that a failure can undo.
+The rows are delivered in instalments of about ``max_bytes`` at most, and in several even if they
+are few. After each the job catches up and stops, which bounds the work that a failure can undo.
 """
 
 import math

@@ -22,7 +22,7 @@ COPIES_PER_RUN = 4096
 
 @dataclass(frozen=True)
 class Mart:
-    """A report: the name of its view, the column that names its items, those that add up, its query."""
+    """A report: its view, the column that names its items, those that add up, and its query."""
 
     name: str
     item: str
@@ -31,7 +31,7 @@ class Mart:
 
     @property
     def tables(self) -> list[str]:
-        return sorted({field for _, field, _, _ in Formatter().parse(self.sql) if field in WAREHOUSE})
+        return sorted({field for _, field, _, _ in Formatter().parse(self.sql)} & set(WAREHOUSE))
 
     def over(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Run the mart on any DataFrames in the warehouse layout, without a catalog."""
@@ -100,7 +100,7 @@ _MOVE_COUNTS = """
 
 # An id that repeats on both sides is small in bytes and huge in output, which adaptive execution
 # cannot see. Its equal rows are counted, the distinct ones are joined in tiles, and the copies are
-# spread over tasks before they are made. The copy's number keeps the sort from gathering them again.
+# spread over tasks before they are made. A copy's number keeps the sort from gathering them again.
 _TOTAL_STATS = f"""
     WITH totals AS (
         SELECT creature_id, {" + ".join(STATS)} AS total_stats FROM {{stats}}
@@ -111,9 +111,13 @@ _TOTAL_STATS = f"""
         ORDER BY tiles DESC, creature_id LIMIT {CROWDED_IDS}
     ), ordinary AS (
         SELECT creature_id, creature_name, total_stats, 0L AS copy
-        FROM (SELECT /*+ BROADCAST(crowded) */ * FROM {{creatures}} ANTI JOIN crowded USING (creature_id))
-        LEFT JOIN (SELECT /*+ BROADCAST(crowded) */ * FROM totals ANTI JOIN crowded USING (creature_id))
-        USING (creature_id)
+        FROM (
+            SELECT /*+ BROADCAST(crowded) */ *
+            FROM {{creatures}} ANTI JOIN crowded USING (creature_id)
+        ) LEFT JOIN (
+            SELECT /*+ BROADCAST(crowded) */ *
+            FROM totals ANTI JOIN crowded USING (creature_id)
+        ) USING (creature_id)
     ), tiled_names AS (
         SELECT /*+ BROADCAST(crowded), REPARTITION({{partitions}}, creature_id, tile) */
             creature_id, pmod(xxhash64(creature_name), tiles) AS tile, creature_name, count(*) AS n

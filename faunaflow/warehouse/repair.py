@@ -11,7 +11,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.audits.integrity import FOREIGN_KEYS, NATURAL_KEYS, SURROGATE_KEYS, audit_foreign_keys
+from faunaflow.audits.integrity import (
+    FOREIGN_KEYS,
+    NATURAL_KEYS,
+    SURROGATE_KEYS,
+    audit_foreign_keys,
+)
 from faunaflow.functions.arrays import row_total
 from faunaflow.operators.joins import lookup, union_all
 from faunaflow.operators.keys import smallest_keys
@@ -22,7 +27,11 @@ from faunaflow.storage.table import Table
 from faunaflow.warehouse.tables import Warehouse
 
 # A table refers only to tables of earlier levels.
-LEVELS = (("species", "moves", "types"), ("creatures",), ("stats", "type_history", "creature_moves"))
+LEVELS = (
+    ("species", "moves", "types"),
+    ("creatures",),
+    ("stats", "type_history", "creature_moves"),
+)
 
 
 class BrokenKeys(RuntimeError):
@@ -38,8 +47,9 @@ class Repair:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.folder.spark
+        removed = warehouse.folder / "removed"
         self.quarantine = {
-            name: Table(warehouse.folder / "removed" / name, struct_of(schema, reason=TEXT, copies=LONG))
+            name: Table(removed / name, struct_of(schema, reason=TEXT, copies=LONG))
             for name, schema in WAREHOUSE.items()
         }
 
@@ -56,7 +66,7 @@ class Repair:
             judged |= dict(zip(level, run_together(self.spark, jobs)))
 
         names = list(reversed(judged))
-        keeping = [partial(self.warehouse[n].draft, judged[n].where("reason IS NULL")) for n in names]
+        keeping = [partial(self.warehouse[n].draft, _kept(judged[n])) for n in names]
         removing = [partial(self.quarantine[n].draft, _removed(judged[n])) for n in names]
         drafts = run_together(self.spark, [*keeping, *removing])
         kept, removed = dict(zip(names, drafts)), dict(zip(names, drafts[len(names) :]))
@@ -71,7 +81,7 @@ class Repair:
             self.warehouse[name].commit_replace(kept[name], batch)
 
     def creature_report(self) -> DataFrame:
-        """For each creature id in any table or quarantine, what is kept and how much was removed."""
+        """For each creature id in any table or quarantine, what is kept and how much is gone."""
         read = self.warehouse.read
         parts = [
             read("creatures"),
@@ -100,7 +110,7 @@ class Repair:
         )
 
     def _judge(self, name: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-        """A table's distinct rows with their ``copies`` and the ``reason``, if any, to remove them."""
+        """A table's distinct rows with their ``copies`` and any ``reason`` to remove them."""
         rows = self.warehouse.read(name)
         if name in SURROGATE_KEYS:
             return materialize(_merged(rows, *NATURAL_KEYS[name], SURROGATE_KEYS[name]))
@@ -108,9 +118,12 @@ class Repair:
         rows = rows.withColumn("is_orphan", F.lit(False))
         for child, key, parent in FOREIGN_KEYS:
             if child == name:
-                rows = rows.join(_successors(parents[parent], key), key, "left").withColumns(
-                    {key: F.coalesce("survivor", key), "is_orphan": F.expr("is_orphan OR survivor IS NULL")}
-                ).drop("survivor")
+                rows = (
+                    rows.join(_successors(parents[parent], key), key, "left")
+                    .withColumn("is_orphan", F.expr("is_orphan OR survivor IS NULL"))
+                    .withColumn(key, F.coalesce("survivor", key))
+                    .drop("survivor")
+                )
         counted = rows.groupBy(*columns, "is_orphan").agg(F.count("*").alias("copies"))
         reason = F.when(F.col("is_orphan"), "orphan")
         if (key := NATURAL_KEYS[name]) != columns:
@@ -149,7 +162,7 @@ def _successors(parent: DataFrame, key: str) -> DataFrame:
     """Each key that a child may refer to, and the ``survivor`` that stands for it."""
     if "survivor" in parent.columns:
         return parent.select(key, "survivor")
-    return parent.where("reason IS NULL").select(key, F.col(key).alias("survivor"))
+    return _kept(parent).select(key, F.col(key).alias("survivor"))
 
 
 def _rank(columns: list[str]) -> Column:
@@ -158,8 +171,11 @@ def _rank(columns: list[str]) -> Column:
     return F.expr(f"struct({nulls}, {', '.join(f'{c} IS NULL, {c}' for c in columns)})")
 
 
+def _kept(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NULL")
+
+
 def _removed(judged: DataFrame) -> DataFrame:
     """The rows that go, including the further copies of those that stay."""
-    return judged.withColumns(
-        {"copies": F.expr("copies - int(reason IS NULL)"), "reason": F.expr("nvl(reason, 'duplicate')")}
-    ).where("copies > 0")
+    surplus = judged.withColumn("copies", F.expr("copies - int(reason IS NULL)"))
+    return surplus.where("copies > 0").fillna({"reason": "duplicate"})

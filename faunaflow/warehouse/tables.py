@@ -48,7 +48,8 @@ class Warehouse:
             table.read_numbered().select(F.lit(name).alias("name"), BATCH)
             for name, table in self.tables.items()
         )
-        return {(name, batch): n for name, batch, n in batches.groupBy("name", BATCH).count().collect()}
+        sizes = batches.groupBy("name", BATCH).count().collect()
+        return {(name, batch): rows for name, batch, rows in sizes}
 
     def creature_overview(self) -> DataFrame:
         """Each creature with its species, stat total and numbers of moves and history rows."""

@@ -157,8 +157,9 @@ def test_compaction_keeps_the_very_text_of_each_record(spark, lake):
 
 
 def file_with_name_of(spark, length: int):
-    content = f"""concat('[{{"id": 1}}, {{"id": 2, "name": "', repeat('x', id), '"}}]') AS content"""
-    return spark.range(length, length + 1, 1, 1).selectExpr("'huge/type.json' AS file_path", content)
+    content = """concat('[{"id": 1}, {"id": 2, "name": "', repeat('x', id), '"}]') AS content"""
+    lengths = spark.range(length, length + 1, 1, 1)
+    return lengths.selectExpr("'huge/type.json' AS file_path", content)
 
 
 def test_a_very_long_string_is_read(spark, lake):
@@ -168,11 +169,13 @@ def test_a_very_long_string_is_read(spark, lake):
     drift = check_drift(files, frame(spark, [], DATASET["api_listing"]))
     assert drift.where("resource = 'type'").first().stored_count == 2
     lake.staging.stage(files)
-    assert_rows(lake.staging.inventory().select("filename", "record_count"), [("huge/type.json", 2)])
+    staged = lake.staging.inventory().select("filename", "record_count")
+    assert_rows(staged, [("huge/type.json", 2)])
 
 
 def test_a_record_beyond_all_limits_fails_by_name(spark):
-    with pytest.raises(SparkRuntimeException, match="huge/type.json holds a record that is too large"):
+    message = "huge/type.json holds a record that is too large"
+    with pytest.raises(SparkRuntimeException, match=message):
         saved_records(file_with_name_of(spark, 2**27), "type", ["id"]).collect()
 
 
@@ -186,7 +189,8 @@ def test_a_record_beyond_all_limits_fails_by_name(spark):
 def test_incomplete_documents_are_quarantined(spark, lake, resource, body, fault):
     broken = [(url(resource, 8), "<html>"), (url(resource, 9), body)]
     served = source_tables([document(1, "puff")])["api_documents"] + broken
-    records = normalize_documents(frame(spark, served, DATASET["api_documents"]), resource, lake.quarantine)
+    documents = frame(spark, served, DATASET["api_documents"])
+    records = normalize_documents(documents, resource, lake.quarantine)
     assert_rows(records.select("url"), [(url(resource, 1),)])
     assert_rows(
         lake.quarantine.read().select("url", "body", "reason", "field"),

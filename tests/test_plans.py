@@ -58,8 +58,8 @@ def test_an_id_that_repeats_on_both_sides_is_rated_by_many_tasks(spark, many_sli
     tables = {"creatures": creatures, "stats": stats}
     rating = TOTAL_STATS.over({n: frame(spark, rows, WAREHOUSE[n]) for n, rows in tables.items()})
     task, kind = F.spark_partition_id().alias("task"), F.expr("left(creature_name, 5) AS kind")
-    counted = rating.select(task, kind, "total_stats").groupBy("task", "kind", "total_stats").count()
-    counts = spark.createDataFrame(counted.toArrow())
+    placed = rating.select(task, kind, "total_stats")
+    counts = spark.createDataFrame(placed.groupBy(placed.columns).count().toArrow())
     expected = [("same", 6, 1500 * 999), ("same", None, 1500), ("alias", 6, 500 * 999)]
     expected += [("alias", None, 500), (None, None, 1200), ("plain", 12, 1)]
     assert_rows(counts.groupBy("kind", "total_stats").sum("count"), expected)

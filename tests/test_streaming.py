@@ -209,7 +209,8 @@ def test_a_backlog_of_changes_is_replayed_in_bounded_instalments(spark, folder):
         ),
         (
             LateSpecies,
-            "if(id % 2 = 0, id, NULL) AS creature_id; if(id % 2 = 0, hex(id), NULL) AS species_name;"
+            "if(id % 2 = 0, id, NULL) AS creature_id;"
+            "if(id % 2 = 0, hex(id), NULL) AS species_name;"
             "if(id % 2 = 1, hex(id - 1), NULL) AS listed_name; id AS seen_in",
         ),
     ],

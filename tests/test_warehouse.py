@@ -238,7 +238,11 @@ def test_a_repair_that_is_stopped_between_tables_loses_no_row(spark, tmp_path, s
         with pytest.raises(Stopped):
             repair.run()
     repair.run()
-    report = [(7, "a", 1, 12, 1, 2, 3, 7), (8, *[None] * 3, 0, 0, 3, 0), (9, *[None] * 3, 0, 0, 1, 0)]
+    report = [
+        (7, "a", 1, 12, 1, 2, 3, 7),
+        (8, None, None, None, 0, 0, 3, 0),
+        (9, None, None, None, 0, 0, 1, 0),
+    ]
     assert_rows(repair.creature_report(), report)
     assert_rows(repair.quarantine["species"].read(), [(2, "owl", 1, "merged", 1)])
     for name, kept in contents(lake).items():
