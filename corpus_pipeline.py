@@ -4,6 +4,9 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the co
 the last return some of their input rows unchanged.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,10 @@ from faunaflow.llm import language_id
 from faunaflow.llm.corpus import apply_corpus_defaults, read_table
 from faunaflow.llm.decontamination import drop_contaminated
 from faunaflow.llm.near_duplicates import drop_near_duplicates
-from faunaflow.llm.packing import pack_documents
+from faunaflow.llm.packing import assemble_sequences, pack_documents
 from faunaflow.llm.tokenizing import Vocabulary
-from faunaflow.storage.scratch import materialize, materialized
+from faunaflow.session import build_session
+from faunaflow.storage.scratch import materialize, materialized, scratch_scope
 
 END_ID = 0
 
@@ -72,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+@scratch_scope()
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline and write its sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(spark or build_session(), options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

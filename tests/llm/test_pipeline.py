@@ -40,3 +40,13 @@ def test_what_stays_is_packed_whole(spark, corpus, corpora, plain_ids):
     assert len({texts[doc_id] for doc_id in packed}) == len(packed)
     if corpus == corpora["medium"]:
         assert 0.75 * len(texts) < len(packed) < 0.95 * len(texts)
+
+
+def test_the_command_writes_whole_sequences(spark, tmp_path, plain_ids):
+    longer, shorter = prose(1, 60), prose(2, 40)
+    rows = [(1, shorter, "en", None), (2, longer, "en", None), (3, longer, "en", None)]
+    corpus = write_corpus(tmp_path, {"documents": rows})
+    corpus_pipeline.main([corpus, f"{tmp_path}/sequences"], spark)
+    first, second = [*plain_ids(longer), 0], [*plain_ids(shorter), 0]
+    expected = [(0, [2, 1], [0, len(first)], as_bytes(first + second))]
+    assert_rows(spark.read.parquet(f"{tmp_path}/sequences"), expected)
