@@ -59,6 +59,16 @@ def test_a_cloud_around_the_threshold_in_small_tiles(spark):
     assert_rows(found, expected)
 
 
+def test_the_fringe_of_a_large_group_with_many_partners_each(spark):
+    rng = random.Random(2)
+    texts = [edited(prose(0, 200), rng.randint(0, 8), rng) for _ in range(200)]
+    # These are near copies of one member each, and mostly too far from all others.
+    texts += [edited(text, 4, rng) for text in texts[::4]]
+    expected = brute_force(texts, 5)
+    assert 50 < len({row[2] for row in expected}) < 150
+    assert_rows(near_duplicates(frame(spark, enumerate(texts), TEXTS), tile_size=64), expected)
+
+
 def test_the_threshold_itself_links(spark):
     texts = [prose(seed, words) for seed in range(40) for words in (104, 84 - seed % 2)]
     expected = brute_force(texts, 5)
