@@ -20,6 +20,7 @@ SEGMENT_TURNS = 512
 UNKNOWN_ROLE = "unknown"
 TRAINED_ROLE = "assistant"
 OPENING, CLOSING = "<|im_start|>", "<|im_end|>"
+MARKER = r"<(\|im_(?:start|end)\|>)"
 
 SEGMENT = ["conv_id", "segment"]
 HALVES = ["high", "low"]
@@ -31,7 +32,7 @@ def format_chats(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFr
 
     ``turns`` has the columns conv_id, turn, role and text. Of equal conversations the smallest id
     stays, and ``n_copies`` counts them. A conversation gives one row for each range of
-    ``segment_turns`` turn numbers that it uses; joined in order of ``part`` they are its whole text.
+    ``segment_turns`` turn numbers that it uses; in order of ``part`` they are its whole text.
     ``trained_spans`` are the characters of the row's text, from ``start`` up to ``end``, that the
     assistant wrote, with their closing markers. A marker within a turn is defused by a space.
 
@@ -126,9 +127,7 @@ def _with_preceding(
 
 def _render(turn: Column) -> Column:
     """A turn's text, and the length of its heading if what follows is to be trained on."""
-    role, content = (
-        F.regexp_replace(turn[name], r"<(\|im_(?:start|end)\|>)", "< $1") for name in ("role", "text")
-    )
+    role, content = (F.regexp_replace(turn[name], MARKER, "< $1") for name in ("role", "text"))
     heading = F.concat(F.lit(OPENING), F.translate(role, "\n", " "), F.lit("\n"))
     return F.struct(
         F.concat(heading, content, F.lit(f"{CLOSING}\n")).alias("text"),

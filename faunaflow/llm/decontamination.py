@@ -75,7 +75,7 @@ def find_contamination(
     """(doc_id, text_hash, n_words, n_hit, item_ids, spans) for each distinct id and ``text``.
 
     ``item_ids`` are the distinct ids, as sorted strings, of the items that have a window in the
-    document. ``spans`` are its merged runs of hit words, each from ``start_word`` up to ``end_word``
+    document. ``spans`` are its merged runs of hit words, from ``start_word`` up to ``end_word``
     and from character ``start`` up to ``end``, all counted from 0. A null text has no words, on
     either side. An item without an id hits words but is not listed. Repeated rows count once,
     further columns are ignored, and an empty benchmark hits nothing.
@@ -175,7 +175,8 @@ class Windows:
         shard = np.insert(numbers + FIRST_WORD, words.bounds[1:], SEPARATOR)
         index = FMIndex(shard, self._sample_every)
         in_shard = pc.index_in(self._vocabulary, vocabulary).fill_null(-FIRST_WORD).to_numpy()
-        rows, counts = index.search(in_shard[self._numbers] + FIRST_WORD, self._starts, self._widths)
+        symbols = in_shard[self._numbers] + FIRST_WORD
+        rows, counts = index.search(symbols, self._starts, self._widths)
 
         # Equal windows are one phrase, which is located once.
         found = np.flatnonzero(counts)
@@ -199,7 +200,7 @@ class Windows:
 def _merged_spans(
     words: Words, texts: np.ndarray, starts: np.ndarray, widths: np.ndarray
 ) -> dict[str, pa.ListArray]:
-    """Merge occurrences that overlap or touch; mark where the results start and end in each text."""
+    """Merge occurrences that overlap or touch; mark their starts and ends in each text."""
     order = np.argsort(starts)
     texts, starts, ends = texts[order], starts[order], np.sort(starts + widths)
     opens = np.ones(len(starts), bool)

@@ -181,7 +181,7 @@ def _possible_pairs(rows: pa.Table, threshold: float) -> Iterator[tuple[np.ndarr
 
 
 def _code_products(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Integer dot products between a tile's two blocks, in squares, with the rows of either side."""
+    """Integer dot products between a tile's two blocks, in squares, with both sides' rows."""
     codes, blocks = rows["codes"].combine_chunks(), rows["block"].to_numpy()
     lengths = codes.value_lengths().to_numpy()
     for length in np.unique(lengths).tolist():

@@ -1,6 +1,8 @@
 """Plain DuckDB SQL that states what some corpus jobs return, by brute force over small tables."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 _BARE_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
@@ -93,7 +95,8 @@ ARCHIVED_PAGES = """
 WITH
 payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 archived AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
+    SELECT *,
+        if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
     FROM payloads
 )
 SELECT page_id,

@@ -1,4 +1,4 @@
-"""An FM-index (Ferragina and Manzini 2000) over one shard's words, searched many phrases at once."""
+"""An FM-index (Ferragina and Manzini 2000) over one shard's words, for many phrases at once."""
 
 import numpy as np
 

@@ -61,7 +61,7 @@ class LanguageModel:
 def train(
     labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, longest_ngram: int = LONGEST_NGRAM
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows with a null in either or without a letter teach nothing.
+    """Learn from ``text`` and ``lang``; rows with a null there or without a letter teach nothing.
 
     Each language contributes distinct whole texts, in the order of their hashes, until it has its
     equal share of ``sample_bytes``. Every word and n-gram of that sample is kept, so the sample
@@ -154,7 +154,8 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     )
     thinned = texts.join(F.broadcast(limits), "lang").where("draw <= limit").distinct()
     before = F.sum("size").over(Window.partitionBy("lang").orderBy("draw")) - F.col("size")
-    return thinned.withColumn("before", before).where(F.col("before") < share).select("lang", "text")
+    taken = thinned.withColumn("before", before).where(F.col("before") < share)
+    return taken.select("lang", "text")
 
 
 def _predict(rows: DataFrame, model: LanguageModel) -> DataFrame:

@@ -8,11 +8,11 @@ one of its own priority contains it. Only detections are shuffled, never texts.
 
 import json
 import re
-import string
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib.resources import files
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -57,7 +57,8 @@ def parse_rules(table: str) -> list[Rule]:
 
 
 def default_rules() -> list[Rule]:
-    return [*BASE_RULES, *parse_rules((files(__package__) / "license_rules.txt").read_text("utf-8"))]
+    table = (files(__package__) / "license_rules.txt").read_text("utf-8")
+    return [*BASE_RULES, *parse_rules(table)]
 
 
 def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -66,7 +67,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
     ``detections`` lists every match as (start_word, end_word, rule, label, base, suppressed), with
     words counted from 0 and the end excluded. ``labels`` are the sorted, distinct labels of those
     that stand and of base rules. ``score`` is the highest confidence of a labelled detection that
-    stands, from 0 to 1. A null text is empty, further columns are ignored, and no rows give no rows.
+    stands, from 0 to 1. A null text is empty, repeated rows count once, further columns are
+    ignored, and no rows give no rows.
     """
     rules = default_rules() if rules is None else rules
     found = _with_suppression(_detections(documents, rules), {rule.priority for rule in rules})
@@ -98,7 +100,7 @@ def _detections(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
     # One space precedes each word and one ends the text, so counting spaces counts words.
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     spaced = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), SEPARATORS, " ")
     keywords = F.array_intersect(F.split("words", " "), F.map_keys(gated))
     candidates = F.array_distinct(F.flatten(F.transform(keywords, lambda word: gated[word])))
@@ -118,7 +120,8 @@ def _detections(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .distinct()
         .repartition(*DOCUMENT)
     )
-    end = F.sum(F.expr("skipped + taken")).over(Window.partitionBy(*DOCUMENT, "rule").orderBy("nth"))
+    in_order = Window.partitionBy(*DOCUMENT, "rule").orderBy("nth")
+    end = F.sum(F.expr("skipped + taken")).over(in_order)
     return (
         matches.withColumns({"end_word": end, "own": properties[F.col("rule")]})
         .withColumn("start_word", F.expr("end_word - taken"))

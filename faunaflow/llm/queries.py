@@ -23,8 +23,8 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of the benchmark, and of which items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).selectExpr(
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

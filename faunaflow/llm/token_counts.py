@@ -92,7 +92,8 @@ class TokenLedger:
             .join(gone, "doc_id", "left_anti")
         )
         # The journal's files hold ranges of ids, so a batch of new ids reads next to none of it.
-        low, high = gone.union(stated.select("doc_id")).agg(F.min("doc_id"), F.max("doc_id")).first()
+        ids = gone.union(stated.select("doc_id"))
+        low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
         earlier = self._journal.read().where(F.col("doc_id").between(low, high))
         touched = earlier.join(stated, KEY, "left_semi").unionByName(
             earlier.join(gone, "doc_id", "left_semi")
@@ -104,7 +105,7 @@ class TokenLedger:
         applied, last = self._totals.last_batch(), self._journal.last_batch()
         if applied < last:
             pending = self.entries().where(F.col(BATCH) > applied)
-            deltas = pending.selectExpr(*GROUP, "sign AS n_documents", "sign * n_tokens AS n_tokens")
+            deltas = pending.selectExpr(*GROUP, "sign", "sign * n_tokens").toDF(*TOTALS.names)
             sums = (F.sum(name).alias(name) for name in ("n_documents", "n_tokens"))
             totals = self.totals().unionByName(deltas).groupBy(*GROUP).agg(*sums)
             self._totals.replace(totals.where("n_documents > 0"), last)

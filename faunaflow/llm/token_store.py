@@ -86,11 +86,11 @@ class TokenStore:
         return self
 
     def read(self) -> DataFrame:
-        """(doc_id, start, n_tokens, ids), where ``start`` counts the ids of all earlier documents."""
+        """(doc_id, start, n_tokens, ids), where ``start`` counts the ids of earlier documents."""
         return self._positioned(self._shards)
 
     def read_range(self, start: int, end: int) -> DataFrame:
-        """(doc_id, start, ids) for the part of each document in positions ``start`` to ``end - 1``."""
+        """(doc_id, start, ids) for each document's part of positions ``start`` to ``end - 1``."""
         reached = self._manifest.where(
             (F.col("shard_start") < end) & (F.expr("shard_start + n_tokens") > start)
         )

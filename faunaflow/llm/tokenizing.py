@@ -157,7 +157,7 @@ class FragmentEncoder(Encoder):
 
     @staticmethod
     def suits(definition: str) -> bool:
-        """Whether this is a plain byte-level BPE, for which the cuts are known to change nothing."""
+        """Whether this is a plain byte-level BPE, for which the cuts change nothing."""
         settings = json.loads(definition)
         splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
         return (
@@ -166,7 +166,7 @@ class FragmentEncoder(Encoder):
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and model.get("type") == "BPE"
-            and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+            and not any(map(model.get, BPE_VARIATIONS))
             and all(map(_stays_whole, settings["added_tokens"]))
         )
 
@@ -213,7 +213,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
-    return np.frombuffer(data.tobytes().translate(bytes(code in wanted for code in range(256))), bool)
+    is_wanted = bytes(code in wanted for code in range(256))
+    return np.frombuffer(data.tobytes().translate(is_wanted), bool)
 
 
 def _stays_whole(added: dict) -> bool:

@@ -92,11 +92,12 @@ def write_pages(
             yield pa.record_batch({"archive": [name]})
 
     last_chunk = f"greatest(payload_length - 1, 0) DIV {chunk_bytes}"
+    chunk = f"substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes})"
     return (
         _page_records(pages, min_revisit_bytes, date)
         .selectExpr("*", "length(payload) AS payload_length")
         .selectExpr("*", f"explode(sequence(0L, {last_chunk})) AS chunk_no")
-        .withColumn("data", F.expr(f"substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes})"))
+        .withColumn("data", F.expr(chunk))
         .drop("payload", "payload_length")
         .sortWithinPartitions("page_id", "record_id", "chunk_no")
         .mapInArrow(write, "archive string")
@@ -186,11 +187,8 @@ def _page_records(pages: DataFrame, min_revisit_bytes: int, date: str) -> DataFr
             "content", "page_id", "record_id", "url"
         )
     )
-    originals = (
-        large.groupBy("content")
-        .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    original = F.max(F.struct("page_id", "record_id", "url")).alias("original")
+    originals = large.groupBy("content").agg(original, F.count("*").alias("n")).where("n > 1")
     copies = lookup(large, originals, "content").where("record_id <> original.record_id")
     revisits = materialize(copies.select("record_id", "original").distinct())
     return (

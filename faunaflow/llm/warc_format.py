@@ -24,7 +24,7 @@ def labelled_digest(sha1_hex: str) -> str:
 
 
 def header_uri(url: str | None) -> str:
-    """A url with all that could break a header percent-encoded; ``about:blank`` if there is none."""
+    """A url with all that could break a header percent-encoded; ``about:blank`` for none."""
     return quote(url or "about:blank", safe=string.punctuation)
 
 

@@ -42,7 +42,7 @@ class Words:
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word that is the same in every batch, read eight bytes at a time."""
+        """A 64-bit hash of each word that is the same in every batch, taken 8 bytes at a time."""
         padded = np.concatenate([self._data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self._data), "<u8", padded, strides=1)
         blocks = (self._ends - self._starts + 7) // 8

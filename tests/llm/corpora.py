@@ -59,11 +59,12 @@ def odd_tables() -> dict[str, list[tuple]]:
     vectors += [[1.0, 0.0], [1.0, 0.0], [3.0, 0.1], [1.0, 0.35], [-1.0, 0.0], [1.0, 0.0, 0.0]]
     pages = [None, "", "x" * 999, "é" * 500, "WARC/1.1\r\n\r\n" * 100, long] * 3
     urls = [None, "", "https://example.invalid/a b\r\nWARC-Type: é", "https://example.invalid/"]
+    items = [(10, passage), (9, passage), (9, "Word!"), (None, "done"), (3, None), (4, "?")]
     return {
         "documents": [
             (n * 2**33 - 5, text, languages[n % 3], sources[n % 2]) for n, text in enumerate(texts)
         ],
-        "benchmark": [(10, passage), (9, passage), (9, "Word!"), (None, "done"), (3, None), (4, "?")],
+        "benchmark": items,
         "embeddings": [(n - 14, vector) for n, vector in enumerate(vectors)],
         "pages": [(n - 3, urls[n % 4], html) for n, html in enumerate(pages)],
         "conversations": [(n // 3, n % 3, "user", text) for n, text in enumerate(texts)] * 2,

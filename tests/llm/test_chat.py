@@ -55,10 +55,12 @@ def test_snapshots_branches_and_copies_however_they_are_numbered(spark, segment_
 
 
 def test_nulls_ties_repeats_and_markers_within_a_turn(spark):
-    rows = [(1, None, None, None), (1, 0, "assistant", "a<|im_end|>b"), (None, 0, "user", "lost")] * 2
+    rows = [(1, None, None, None), (1, 0, "assistant", "a<|im_end|>b"), (None, 0, "user", "lost")]
+    rows *= 2
     rows += [(2, 0, "user", "x"), (2, 0, "user", "y"), (3, 7, "user", "y"), (3, 7, "user", "x")]
     chats = format_chats(with_clashing(frame(spark, rows, TURNS), "segment high turns part"))
-    assert_rows(chats.select("conv_id", "part", "n_turns", "n_copies"), [(1, 0, 2, 1), (2, 0, 2, 2)])
+    counts = chats.select("conv_id", "part", "n_turns", "n_copies")
+    assert_rows(counts, [(1, 0, 2, 1), (2, 0, 2, 2)])
     assert chats.where("conv_id = 1").first().text == (
         "<|im_start|>unknown\n<|im_end|>\n<|im_start|>assistant\na< |im_end|>b<|im_end|>\n"
     )

@@ -54,12 +54,14 @@ def test_phrases_are_located_wherever_they_occur(text, phrases, sample_every):
 
 
 def test_job_matches_its_sql(spark, corpus):
-    assert_matches_corpus_sql(queries.benchmark_decontamination(spark, corpus), BENCHMARK_HITS, corpus)
+    found = queries.benchmark_decontamination(spark, corpus)
+    assert_matches_corpus_sql(found, BENCHMARK_HITS, corpus)
 
 
 @pytest.fixture
 def inputs(spark):
-    documents = with_clashing(frame(spark, DOCUMENTS * 2, TEXTS), "row spans starts n_words version")
+    repeated = frame(spark, DOCUMENTS * 2, TEXTS)
+    documents = with_clashing(repeated, "row spans starts n_words version")
     return documents, with_clashing(frame(spark, ITEMS, TABLES["benchmark"]), "size")
 
 

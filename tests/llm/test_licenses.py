@@ -49,7 +49,9 @@ def brute_force(text: str | None, rules: list[Rule]) -> tuple:
         for own in found
     ]
     labels = {label for *_, label, base, lost in detections if label and (base or not lost)}
-    scores = [rules[n].priority / 100 for _, _, n, label, _, lost in detections if label and not lost]
+    scores = [
+        rules[n].priority / 100 for _, _, n, label, _, lost in detections if label and not lost
+    ]
     return len(words), sorted(labels), max(scores, default=0.0), detections
 
 
@@ -74,7 +76,13 @@ def test_dense_overlaps_are_resolved_as_by_comparing_all_pairs(spark):
     rng = random.Random(1)
     phrases = [rng.choices("abc", k=rng.randint(1, 4)) for _ in range(14)]
     rules = [
-        Rule(f"l{n}" if n % 5 else None, (words[0],), " ".join(words), rng.choice([10, 20, 30]), n < 2)
+        Rule(
+            label=f"l{n}" if n % 5 else None,
+            keywords=(words[0],),
+            pattern=" ".join(words),
+            priority=rng.choice([10, 20, 30]),
+            base=n < 2,
+        )
         for n, words in enumerate(phrases + phrases[:6])
     ]
     texts = [" ".join(rng.choices("abcd", k=rng.randint(0, 30))) for _ in range(150)]
@@ -85,7 +93,8 @@ def test_dense_overlaps_are_resolved_as_by_comparing_all_pairs(spark):
 def test_repeated_rows_and_a_text_of_nothing_but_notices(spark):
     rows = [(1, "MIT License " * 20_000), (None, "cc by"), (2, None), (2, "cc by")] * 2
     documents = with_clashing(frame(spark, rows, TEXTS), "words rule label score matches")
-    found = scan_licenses(documents).selectExpr("doc_id", "size(filter(detections, d -> NOT d.suppressed))")
+    standing = "size(filter(detections, d -> NOT d.suppressed))"
+    found = scan_licenses(documents).selectExpr("doc_id", standing)
     assert_rows(found, [(1, 20_000), (None, 1), (2, 0), (2, 1)])
 
 

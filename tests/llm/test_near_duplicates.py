@@ -40,7 +40,8 @@ def edited(text: str, edits: int, rng: random.Random) -> str:
 
 
 def test_job_matches_its_sql(spark, corpus):
-    assert_matches_corpus_sql(queries.minhash_near_dedup(spark, corpus), NEAR_DUPLICATE_GROUPS, corpus)
+    found = queries.minhash_near_dedup(spark, corpus)
+    assert_matches_corpus_sql(found, NEAR_DUPLICATE_GROUPS, corpus)
 
 
 def test_a_cloud_around_the_threshold_in_small_tiles(spark):

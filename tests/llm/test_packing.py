@@ -67,7 +67,8 @@ def test_shards_share_no_sequence_and_ignore_the_order_of_rows(spark):
 
 def test_sequences_are_assembled_from_odd_rows(spark, vocabulary):
     rows = [(1, "a b c d"), (2, "a b c"), (3, None), (3, None), (None, "")]
-    documents = with_clashing(frame(spark, rows, TEXTS), "ids piece start length offset sequence_id")
+    own_names = "ids piece start length offset sequence_id"
+    documents = with_clashing(frame(spark, rows, TEXTS), own_names)
     sequences = assemble_sequences(pack_documents(documents, vocabulary, 0, capacity=4))
     expected = [
         ([1], [0], as_bytes([275, 269, 288, 0])),

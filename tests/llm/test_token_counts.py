@@ -33,7 +33,8 @@ def test_random_batches_add_up_to_a_recount(spark, folder):
         ]
         deleted = rng.sample(range(50), 10)
         ledger = TokenLedger(folder)
-        assert ledger.commit(batch, frame(spark, counts, COUNTS), frame(spark, zip(deleted), "doc_id long"))
+        gone = frame(spark, zip(deleted), "doc_id long")
+        assert ledger.commit(batch, frame(spark, counts, COUNTS), gone)
         standing |= {(row[0], row[3]): row for row in counts}
         standing = {key: row for key, row in standing.items() if key[0] not in deleted}
         assert_rows(ledger.totals(), recount(standing.values()))

@@ -21,7 +21,8 @@ FOREIGN_ARCHIVE = (
     b"WARC/1.0\r\nWARC-Type: resource\r\nwarc-record-id: <urn:a>\r\nNote: one\r\n two\r\n"
     b"WARC-Payload-Digest: sha1:a9993e364706816aba3e25717850c26c9cd0d89d\r\n"
     b"Content-Length: 3\r\n\r\nabc\r\n\r\n"
-    b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:b>\r\nWARC-Payload-Digest: sha1:AA\r\n"
+    b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:b>\r\n"
+    b"WARC-Payload-Digest: sha1:AA\r\n"
     b"Content-Type: application/http\r\nContent-Length: 21\r\n\r\nHTTP/1.1 200 OK\r\n\r\nhi\r\n\r\n"
 )
 
@@ -33,13 +34,15 @@ def test_job_matches_its_sql(spark, corpus):
 def test_chunks_carry_the_digest_of_all_before_them(spark, folder):
     pages = [(n, None, f"é{prose(n, 40 * n)}") for n in range(8)] + [(8, None, "x" * 200)]
     target = folder / "crawl 100%"
-    archives = write_pages(frame(spark, pages, TABLES["pages"]), target, chunk_bytes=7, archive_bytes=2000)
+    table = frame(spark, pages, TABLES["pages"])
+    archives = write_pages(table, target, chunk_bytes=7, archive_bytes=2000)
     chunks = read_archives(target, chunk_bytes=100).orderBy("chunk_no").collect()
     assert len({chunk.archive for chunk in chunks}) == archives > 2
     for page_id, _, html in pages:
         payload = html.encode()
         own = [chunk for chunk in chunks if chunk.headers.get("page-id") == str(page_id)]
-        assert [chunk.data for chunk in own] == [payload[n : n + 100] for n in range(0, len(payload), 100)]
+        parts = [payload[n : n + 100] for n in range(0, len(payload), 100)]
+        assert [chunk.data for chunk in own] == parts
         assert all(c.digest == hashlib.sha1(payload[: c.end_offset]).hexdigest() for c in own)
         assert [chunk.intact for chunk in own] == [None] * (len(own) - 1) + [True]
 
