@@ -16,7 +16,7 @@ ship_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 def texts_of(documents: DataFrame, with_row: bool = False) -> DataFrame:
@@ -44,6 +44,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // slice_bytes)):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and would keep all that Arrow's pool has grown to.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faunaflow.llm.batches import (
+    SLICE_BYTES,
     Batches,
     bytes_of,
     in_place_of_text,
@@ -165,7 +166,7 @@ def _predict(rows: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Batches) -> Batches:
         scorer = Scorer(LanguageModel(languages, gains.value, longest_ngram))
         # A slice's distinct words each get a score per language, which this keeps to some 100 MB.
-        for batch in text_slices(batches, min(2**22, 2**26 // len(languages))):
+        for batch in text_slices(batches, min(SLICE_BYTES, 2**26 // len(languages))):
             yield in_place_of_text(batch, **scorer.predict(batch["text"]))
 
     added = "lang_pred string, score double, purity double"

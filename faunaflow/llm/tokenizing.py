@@ -33,9 +33,10 @@ ship_with_tasks(__name__)
 Step = Callable[[Batches], Batches]
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-REMEMBERED_BYTES = 32 * 2**20
+REMEMBERED_BYTES = 16 * 2**20
 FRAGMENTS_PER_CALL = 256
 CALLS_PER_BATCH = 64
+BPE_VARIATIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = bytes([0x80, 0x81, 0x9A, 0xA0, 0xC2])
