@@ -5,8 +5,8 @@ others. Each turn gets a rolling 128-bit hash of the turns up to it. A conversat
 is another's hash before some turn is such a prefix, and an anti-join removes it.
 
 Everything is done with DataFrame functions. Only hashes are shuffled to decide what stays, and
-texts are shuffled once, to render them. Long conversations are handled in segments of turn numbers
-throughout, so that none has to fit into one task.
+texts are shuffled once, to render those that do. Long conversations are handled in segments
+throughout, so that none has to fit into one task, however its turns are numbered.
 """
 
 from collections.abc import Callable
@@ -31,8 +31,8 @@ def format_chats(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFr
     """(conv_id, part, n_turns, n_copies, text, trained_spans) for the maximal conversations.
 
     ``turns`` has the columns conv_id, turn, role and text. Of equal conversations the smallest id
-    stays, and ``n_copies`` counts them. A conversation gives one row for each range of
-    ``segment_turns`` turn numbers that it uses; in order of ``part`` they are its whole text.
+    stays, and ``n_copies`` counts them. A conversation of up to ``segment_turns`` turns is one row.
+    A longer one is cut into rows of bounded size, which in order of ``part`` are its whole text.
     ``trained_spans`` are the characters of the row's text, from ``start`` up to ``end``, that the
     assistant wrote, with their closing markers. A marker within a turn is defused by a space.
 
@@ -40,12 +40,15 @@ def format_chats(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFr
     of their content. A null role is ``unknown`` and a null text is empty. Repeated rows count once.
     Rows without a conv_id and further columns are ignored, and no rows give no rows.
     """
-    cleaned = _cleaned(turns, segment_turns)
-    ordered = F.sort_array(F.collect_set(F.struct(*TURN_ORDER, "role", "text")))
+    cleaned = _cleaned(turns)
+    hashed = materialize(cleaned.select("conv_id", *TURN_ORDER).distinct())
+    with_segment = _segmenting(hashed, segment_turns)
     return (
-        cleaned.groupBy(*SEGMENT)
-        .agg(F.transform(ordered, _render).alias("turns"))
-        .join(_maximal_segments(cleaned), SEGMENT)
+        with_segment(cleaned)
+        .groupBy(*SEGMENT)
+        .agg(F.collect_set(F.struct(*TURN_ORDER, "role", "text")).alias("turns"))
+        .join(_maximal_segments(with_segment(hashed)), SEGMENT)
+        .withColumn("turns", F.transform(F.sort_array("turns"), _render))
         .select(
             "conv_id",
             "part",
@@ -57,25 +60,55 @@ def format_chats(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFr
     )
 
 
-def _cleaned(turns: DataFrame, segment_turns: int) -> DataFrame:
+def _cleaned(turns: DataFrame) -> DataFrame:
     rows = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    hashes = {half: F.xxhash64(F.lit(half), "role", "text") for half in HALVES}
-    return rows.withColumns({"segment": F.expr(f"turn DIV {segment_turns}"), **hashes})
+    return rows.withColumns({half: F.xxhash64(F.lit(half), "role", "text") for half in HALVES})
+
+
+def _segmenting(hashed: DataFrame, segment_turns: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives the distinct ``hashed`` turns a ``segment``, which sorts as they do.
+
+    A short conversation is one segment, and a long one is cut into ranges of turn numbers. A range
+    that ties have crowded is cut again by position, which the hash that orders ties tells closely.
+    """
+    sizes = hashed.groupBy("conv_id").count().where(F.col("count") > segment_turns)
+    long = materialize(sizes.select("conv_id", F.lit(True).alias("is_long")))
+    number_range = F.expr(f"turn DIV {segment_turns}")
+    in_range = Window.partitionBy("conv_id", number_range)
+    crowded = materialize(
+        hashed.join(long, "conv_id", "left_semi")
+        .groupBy("conv_id", "turn")
+        .agg(F.count("*").alias("ties"))
+        .withColumn("before", F.sum("ties").over(in_range.orderBy("turn")) - F.col("ties"))
+        .withColumn("in_range", F.sum("ties").over(in_range))
+        .where(F.col("in_range") >= 2 * segment_turns)
+    )
+    position = F.expr("coalesce(before + ties * (high / pow(2, 64) + 0.5), 0)")
+    segment = F.struct(
+        F.when(F.col("is_long"), number_range).otherwise(0).alias("range"),
+        F.floor(position / segment_turns).alias("cut"),
+    )
+
+    def step(turns: DataFrame) -> DataFrame:
+        sized = turns.join(long, "conv_id", "left").join(crowded, ["conv_id", "turn"], "left")
+        return sized.select(*turns.columns, segment.alias("segment"))
+
+    return step
 
 
 @materialized
-def _maximal_segments(cleaned: DataFrame) -> DataFrame:
+def _maximal_segments(hashed: DataFrame) -> DataFrame:
     """(conv_id, segment, part, n_copies) for the conversations that prefix no longer one.
 
     The rolling hash is the XOR of the turns' terms, each a hash of a turn's content and position.
     """
-    hashed = cleaned.select(*SEGMENT, *TURN_ORDER).distinct().withColumn("turns", F.lit(1))
-    numbered = _with_preceding(hashed, ["turns"], F.sum, lambda a, b: a + b)
+    counted = hashed.withColumn("turns", F.lit(1))
+    numbered = _with_preceding(counted, ["turns"], F.sum, lambda a, b: a + b)
     terms = materialize(
         numbered.withColumns({f"{half}_term": F.xxhash64("turns_before", half) for half in HALVES})
     )

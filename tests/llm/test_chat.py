@@ -54,6 +54,25 @@ def test_snapshots_branches_and_copies_however_they_are_numbered(spark, segment_
     assert_rows(found.values(), brute_force(rows))
 
 
+@pytest.mark.parametrize("numbers", [[None], [3, 4, 5], range(16)])
+def test_a_long_conversation_with_tied_numbers_is_cut_into_small_parts(spark, numbers):
+    own = [(numbers[n % len(numbers)], "assistant", f"turn {n}") for n in range(400)]
+    turns = frame(spark, [(conv_id, *turn) for conv_id in (1, 1, 2) for turn in own], TURNS)
+    (whole,) = format_chats(turns).collect()
+    parts = sorted(format_chats(turns, segment_turns=16).collect())
+    assert [(part.conv_id, part.part, part.n_copies) for part in parts] == [
+        (1, number, 2) for number in range(len(parts))
+    ]
+    assert "".join(part.text for part in parts) == whole.text
+    assert whole.n_turns == 400 and max(part.n_turns for part in parts) <= 32
+
+
+def test_a_short_conversation_numbered_by_time_stays_in_one_row(spark):
+    rows = [(1, 60_000 * minute, "user", f"turn {minute}") for minute in range(5)]
+    chats = format_chats(frame(spark, rows * 300, TURNS))
+    assert_rows(chats.select("conv_id", "part", "n_turns"), [(1, 0, 5)])
+
+
 def test_nulls_ties_repeats_and_markers_within_a_turn(spark):
     rows = [(1, None, None, None), (1, 0, "assistant", "a<|im_end|>b"), (None, 0, "user", "lost")]
     rows *= 2
