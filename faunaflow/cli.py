@@ -17,6 +17,7 @@ from faunaflow.sources.landing import scan_folder
 from faunaflow.sources.web import REQUESTS_PER_SECOND, WebSource
 from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import scratch_scope
+from faunaflow.storage.table import MAX_LOG_BATCHES
 from faunaflow.warehouse.loader import Loader
 from faunaflow.warehouse.marts import MARTS
 from faunaflow.warehouse.repair import Repair
@@ -53,6 +54,13 @@ def compact(lake: Lake, options: argparse.Namespace) -> None:
     lake.snapshots.compact(options.records_per_file)
 
 
+def compact_tables(lake: Lake, options: argparse.Namespace) -> None:
+    """Fold the small files that many loads have left in the warehouse tables."""
+    folded = lake.warehouse.compact(options.max_batches)
+    lake.publish()
+    print(folded)
+
+
 def ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Stage the deliveries in the landing folder, or the files that arrive in another folder."""
     inbox = Folder(lake.root.spark, options.folder) if options.folder else None
@@ -112,9 +120,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--namespace", default="faunaflow", help="prefix of the catalog databases")
     subparsers = parser.add_subparsers(required=True, metavar="job")
     from_source = (refresh, refresh_by_key, daily_check, daily_cycle, run_all)
-    local = (compact, ingest, ingest_versions, nightly_load, rebuild, repair, report, pending)
+    local = (ingest, ingest_versions, nightly_load, rebuild, report, pending)
+    upkeep = (compact, compact_tables, repair)
     jobs = {}
-    for job in (*from_source, *local):
+    for job in (*from_source, *local, *upkeep):
         jobs[job] = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         jobs[job].set_defaults(job=job)
 
@@ -134,6 +143,9 @@ def build_parser() -> argparse.ArgumentParser:
         jobs[job].add_argument("--rows", type=int, default=20)
     jobs[refresh].add_argument("--resources", nargs="+", choices=RESOURCES, default=RESOURCES)
     jobs[compact].add_argument("--records-per-file", type=int, default=500)
+    jobs[compact_tables].add_argument(
+        "--max-batches", type=int, default=MAX_LOG_BATCHES, help="leave tables with no more alone"
+    )
     jobs[ingest].add_argument("--every", help="keep watching at this interval, e.g. '1 minute'")
     jobs[ingest].add_argument("folder", nargs="?", help="an outside folder to watch instead")
     jobs[ingest_versions].add_argument("folder", help="the outside folder to read")

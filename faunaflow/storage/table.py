@@ -103,6 +103,24 @@ class Table:
         """Like ``append``, but the rows become the whole table."""
         return self._write(rows, batch, self.commit_replace)
 
+    def compact(self, order: Sequence[str], max_batches: int = MAX_LOG_BATCHES) -> bool:
+        """If over ``max_batches`` were appended, fold them into the last; return whether it did.
+
+        The new version has files of even size that each hold a range of ``order``. The rows that
+        the table started out with remain batch 0. A stream on the table does not follow it there.
+        """
+        appended = [batch for batch in self.batches() if batch != BASE_BATCH]
+        if len(appended) <= max(max_batches, 1):
+            return False
+        number = F.when(F.col(BATCH) == BASE_BATCH, BASE_BATCH).otherwise(appended[-1])
+        rows = self.read_numbered().withColumn(BATCH, number)
+        version = self.folder.new_draft()
+        version.write_parquet(rows.orderBy(BATCH, *order), BATCH)
+        # Even without rows, the last number must stay taken.
+        (version / f"{BATCH}={appended[-1]}").create()
+        self._commit_version(version)
+        return True
+
     def draft(self, rows: DataFrame) -> ScratchFolder:
         """Write rows where no reader sees them, for one of the ``commit`` methods to publish."""
         draft = self.folder.new_draft()
@@ -130,9 +148,12 @@ class Table:
         batch = batch or self.last_batch() + 1
         version = self.folder.new_draft()
         draft.publish_as(version / f"{BATCH}={batch}")
+        self._commit_version(version)
+        return batch
+
+    def _commit_version(self, version: Folder) -> None:
         version.publish_as(self.folder / f"v{self.version + 1}")
         self._committed()
-        return batch
 
     def _write(
         self, rows: DataFrame, batch: int | None, commit: Callable[[Folder, int | None], int]

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from faunaflow.operators.joins import union_all
 from faunaflow.schemas import STATS, WAREHOUSE
 from faunaflow.session import run_together
 from faunaflow.storage.folder import Folder
-from faunaflow.storage.table import BATCH, Table
+from faunaflow.storage.table import BATCH, MAX_LOG_BATCHES, Table
 
 
 class Warehouse:
@@ -35,6 +36,20 @@ class Warehouse:
         appends = [partial(self.tables[name].append, frame) for name, frame in rows.items()]
         run_together(self.folder.spark, appends)
 
+    def compact(self, max_batches: int = MAX_LOG_BATCHES) -> list[str]:
+        """Fold the tables that over ``max_batches`` loads have added to, and return their names.
+
+        Rows are put in order of the creature, or in a dimension of its key.
+        """
+
+        def fold(table: Table) -> bool:
+            names = table.schema.names
+            order = ["creature_id"] if "creature_id" in names else names[:1]
+            return table.compact(order, max_batches)
+
+        folds = [partial(fold, table) for table in self.tables.values()]
+        return list(compress(self.tables, run_together(self.folder.spark, folds)))
+
     def row_counts(self) -> dict[str, int]:
         names = union_all(self.read(name).select(F.lit(name).alias("name")) for name in self.tables)
         return dict.fromkeys(self.tables, 0) | dict(names.groupBy("name").count().collect())

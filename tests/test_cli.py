@@ -48,6 +48,10 @@ def test_from_the_source_to_a_report(spark, tmp_path, mirror, capsys):
     versions = run("ingest-versions", f"{tmp_path}/outside")
     assert "|type.json|1|type|new|" in versions.replace(" ", "")
     assert "|grass|0|1|0|0|" in run("daily-cycle", "--mirror", mirror).replace(" ", "")
+    by_type = run("report", COUNT_BY_TYPE.name)
+    assert "'types'" in run("compact-tables", "--max-batches", "1")
+    assert run("report", COUNT_BY_TYPE.name) == by_type
+    assert run("nightly-load") == ""
 
 
 def test_a_rebuild_takes_up_an_edit(spark, tmp_path, tmp_path_factory):

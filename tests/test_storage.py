@@ -140,3 +140,30 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_compaction_keeps_the_rows_the_base_and_the_last_number(spark, folder, stop_at):
+    frame(spark, [(9, "base")], SCHEMA).write.parquet((folder / "base").path)
+    table = Table(folder / "table", SCHEMA, base=(folder / "base").path)
+    for row in [(2, "twice"), (None, None), (2, "twice")]:
+        table.append(frame(spark, [row], SCHEMA))
+    assert not table.compact(["id"], max_batches=3)
+    stop_at("/table/v1")
+    with pytest.raises(Stopped):
+        table.compact(["id"], max_batches=2)
+    assert table.batches() == [1, 2, 3]
+
+    assert table.compact(["id"], max_batches=2) and not table.compact(["id"], max_batches=1)
+    folded = [(9, "base", 0), (2, "twice", 3), (2, "twice", 3), (None, None, 3)]
+    assert_rows(table.read_numbered(), folded)
+    table.append(frame(spark, [(5, "later")], SCHEMA))
+    assert table.compact(["id"], max_batches=1)
+    assert table.batches() == [0, 4] and table.read().count() == 5
+
+
+def test_compacting_empty_batches_keeps_their_number(spark, folder):
+    table = Table(folder, SCHEMA)
+    for batch in (1, 4):
+        table.append(frame(spark, [], SCHEMA), batch)
+    assert table.compact(["id"], max_batches=1)
+    assert table.last_batch() == 4 and table.read().isEmpty()
