@@ -1,13 +1,15 @@
 """Building a Spark session, and running independent jobs on it side by side."""
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -36,6 +38,14 @@ START_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Repeats the number above for as long as it is the library's choice and not the user's.
+CHOSEN_PARTITIONS = "spark.faunaflow.shuffle.partitions"
+FILE_BYTES_PER_PARTITION = 64 * 2**20
+MOST_PARTITIONS = 2**17
+
+_sizing = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,6 +69,23 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SETTINGS)
     return unset
 
 
+def size_shuffles(scan: DataFrame, partition_bytes: int = FILE_BYTES_PER_PARTITION) -> DataFrame:
+    """Raise the session's shuffle partitions to suit a ``scan`` of files, and return the scan.
+
+    Adaptive execution merges small partitions, but it cannot divide those of an aggregation or a
+    sort, so Spark's 200 would each grow with the input. A number that the user has set stands.
+    """
+    file_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    wanted = min(math.ceil(file_bytes / partition_bytes), MOST_PARTITIONS)
+    conf = scan.sparkSession.conf
+    with _sizing:
+        is_ours = conf.get(SHUFFLE_PARTITIONS, None) in (None, conf.get(CHOSEN_PARTITIONS, None))
+        if is_ours and wanted > int(conf.get(SHUFFLE_PARTITIONS)):
+            for key in (CHOSEN_PARTITIONS, SHUFFLE_PARTITIONS):
+                conf.set(key, str(wanted))
+    return scan
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from faunaflow.schemas import DATASET, WAREHOUSE
-from faunaflow.session import apply_defaults
+from faunaflow.session import apply_defaults, size_shuffles
 from faunaflow.sources.mirror import MirrorSource
 
 JSON_TABLES = ("api_documents", "landed_files", "staged_changes")
@@ -15,7 +15,8 @@ JSON_TABLES = ("api_documents", "landed_files", "staged_changes")
 class Dataset:
     """The tables ``<folder>/<name>.parquet``, read with their declared schemas.
 
-    Opening one gives the session the library's join settings, wherever the user has made none.
+    Opening one gives the session the library's join settings, and reading a large table gives it
+    more shuffle partitions, wherever the user has set none.
     """
 
     spark: SparkSession
@@ -28,7 +29,7 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(DATASET[name]).parquet(self.path(name))
+        rows = size_shuffles(self.spark.read.schema(DATASET[name]).parquet(self.path(name)))
         if name in JSON_TABLES:
             # JSON compresses so well that a file too small to split can take long to parse.
             cores = self.spark.sparkContext.defaultParallelism

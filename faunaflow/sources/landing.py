@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from faunaflow.functions.text import file_name, json_file_stem
 from faunaflow.schemas import DATASET, RESOURCES, known_resources
+from faunaflow.session import size_shuffles
 from faunaflow.storage.deliveries import MARKER
 from faunaflow.storage.folder import Folder
 from faunaflow.storage.table import MICRO_BATCH_BYTES, empty_frame
@@ -35,7 +36,7 @@ def scan_folder(folder: Folder, pattern: str = "*", within: Iterable[str] = ("",
     paths = [(folder / name).path for name in within if (folder / name).exists()]
     if not paths:
         return empty_frame(folder.spark, DATASET["landed_files"])
-    return _as_landed(_whole_files(folder.spark.read, pattern).load(paths), folder)
+    return _as_landed(size_shuffles(_whole_files(folder.spark.read, pattern).load(paths)), folder)
 
 
 def watch_folder(folder: Folder, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from faunaflow.operators.joins import key_ranges
 from faunaflow.operators.keys import last_per_key
 from faunaflow.schemas import LONG, struct_of
+from faunaflow.session import size_shuffles
 from faunaflow.storage.folder import Folder, ScratchFolder
 
 BATCH = "batch"
@@ -71,11 +72,11 @@ class Table:
         """All rows, each with the number of the batch that brought it."""
         spark, location = self.folder.spark, self.location
         if location.exists():
-            rows = spark.read.schema(self._numbered_schema).parquet(location.path)
+            rows = size_shuffles(spark.read.schema(self._numbered_schema).parquet(location.path))
         else:
             rows = empty_frame(spark, self._numbered_schema)
         if self.base and self.version == 0:
-            base = spark.read.schema(self.schema).parquet(self.base)
+            base = size_shuffles(spark.read.schema(self.schema).parquet(self.base))
             return rows.unionByName(base.withColumn(BATCH, F.lit(BASE_BATCH)))
         return rows
 
