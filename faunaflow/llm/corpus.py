@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faunaflow.session import SETTINGS, apply_defaults
+from faunaflow.session import SETTINGS, apply_defaults, size_shuffles
 
 # A batch of texts or token ids is copied several times on its way to Python and back, all of it
 # outside the executor's heap. Spark's default of 64 MB would add up to hundreds for each task.
@@ -17,9 +17,11 @@ def apply_corpus_defaults(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, in a session with the settings for corpus jobs.
 
+    Unless the user has set their number, the session's shuffle partitions grow with the table.
+
     The jobs use ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text),
     ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations``
     (conv_id, turn, role, text).
     """
     apply_corpus_defaults(spark)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return size_shuffles(spark.read.parquet(f"{data_dir}/{name}.parquet"))
