@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.llm.tokenizing import Vocabulary, count_tokens
+from faunaflow.operators.joins import key_ranges
 from faunaflow.schemas import LONG, TEXT, struct_of
 from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import materialize, scratch_scope
@@ -38,7 +39,7 @@ class TokenLedger:
 
     def __init__(self, folder: Folder):
         self._spark = folder.spark
-        self._journal = Table(folder / "journal", ENTRIES)
+        self._journal = Table(folder / "journal", ENTRIES, sorted_by=["doc_id"])
         self._totals = Table(folder / "totals", TOTALS)
 
     def totals(self) -> DataFrame:
@@ -91,10 +92,9 @@ class TokenLedger:
             .select(*KEY, "greatest.*", F.lit(1).alias("sign"))
             .join(gone, "doc_id", "left_anti")
         )
-        # The journal's files hold ranges of ids, so a batch of new ids reads next to none of it.
+        # The journal's pages hold ranges of ids, so new or few ids read next to none of it.
         ids = gone.union(stated.select("doc_id"))
-        low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
-        earlier = self._journal.read().where(F.col("doc_id").between(low, high))
+        earlier = self._journal.read().where(key_ranges(ids, "doc_id"))
         touched = earlier.join(stated, KEY, "left_semi").unionByName(
             earlier.join(gone, "doc_id", "left_semi")
         )
@@ -112,6 +112,6 @@ class TokenLedger:
 
 
 def _net(entries: DataFrame) -> DataFrame:
-    """What is left when opposite entries cancel, in order of id."""
+    """What is left when opposite entries cancel, in partitions that each hold a range of ids."""
     netted = entries.groupBy(*COUNTS.names).agg(F.sum("sign").alias("sign"))
-    return netted.where("sign <> 0").orderBy("doc_id")
+    return netted.where("sign <> 0").repartitionByRange("doc_id")

@@ -6,7 +6,7 @@ import pytest
 
 from faunaflow.llm.token_counts import COUNTS, TokenLedger, document_counts
 from tests.llm.corpora import ODD_TEXTS, TABLES, with_clashing
-from tests.support import Stopped, assert_rows, frame
+from tests.support import Stopped, assert_rows, frame, measured
 
 
 def recount(rows) -> list[tuple]:
@@ -72,3 +72,13 @@ def test_odd_rows_and_empty_batches(spark, folder):
     ledger.commit(2, with_clashing(frame(spark, rows, COUNTS), "sign batch greatest"))
     ledger.commit(3, frame(spark, [], COUNTS))
     assert_rows(ledger.totals(), [(None, None, "v1", 1, 0), ("a", "b", "v1", 1, 4)])
+
+
+def test_revising_two_distant_documents_reads_little_of_the_journal(spark, folder):
+    ledger = TokenLedger(folder)
+    many = spark.range(200_000).selectExpr("id", "'web'", "'en'", "'v1'", "1L")
+    ledger.commit(1, many.toDF(*COUNTS.names))
+    with measured(spark) as work:
+        ledger.commit(2, frame(spark, [(n, "web", "en", "v1", 3) for n in (0, 199_999)], COUNTS))
+    assert 0 < work["rows"] < 10_000
+    assert_rows(ledger.totals(), [("web", "en", "v1", 200_000, 200_004)])
