@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 
 SEQUENCE_TOKENS = 2048
 DOCUMENTS_PER_SHARD = 25_000
+TEXT_BYTES_PER_SHARD = 128 * 2**20
 ID_TYPE = np.dtype("<u4")
 
 
@@ -50,9 +51,17 @@ def cut_pieces(
     )
 
 
-def shards_for(documents: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
-    """How many shards to pack. Each leaves about one sequence more than a single shard would."""
-    return max(1, math.ceil(documents.count() / documents_per_shard))
+def shards_for(
+    documents: DataFrame,
+    documents_per_shard: int = DOCUMENTS_PER_SHARD,
+    text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
+) -> int:
+    """The fewest shards that keep to both sizes, however short or long the texts are.
+
+    Each shard leaves about one sequence more than a single shard would.
+    """
+    rows, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return math.ceil(max(1, rows / documents_per_shard, (size or 0) / text_bytes_per_shard))
 
 
 def place_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

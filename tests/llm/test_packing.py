@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from faunaflow.llm import queries
-from faunaflow.llm.packing import BestFit, assemble_sequences, pack_documents, place_pieces
+from faunaflow.llm.packing import (
+    BestFit,
+    assemble_sequences,
+    pack_documents,
+    place_pieces,
+    shards_for,
+)
 from tests.llm.corpora import TEXTS, as_bytes, corpus_rows, crc32, with_clashing
 from tests.support import assert_rows, frame
 
@@ -65,6 +71,14 @@ def test_shards_share_no_sequence_and_ignore_the_order_of_rows(spark):
     assert len(first) == len(rows) and len(filled) <= 1.03 * sum(filled.values()) / 64
 
 
+@pytest.mark.parametrize(
+    "texts, shards", [([], 1), ([None], 1), (["a"] * 25, 3), (["é" * 200, None], 4)]
+)
+def test_shards_grow_in_number_with_rows_and_with_bytes(spark, texts, shards):
+    documents = frame(spark, enumerate(texts), TEXTS)
+    assert shards_for(documents, documents_per_shard=10, text_bytes_per_shard=100) == shards
+
+
 def test_sequences_are_assembled_from_odd_rows(spark, vocabulary):
     rows = [(1, "a b c d"), (2, "a b c"), (3, None), (3, None), (None, "")]
     own_names = "ids piece start length offset sequence_id"
