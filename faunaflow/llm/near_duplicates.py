@@ -31,6 +31,8 @@ from faunaflow.storage.scratch import materialize, materialized
 ship_with_tasks(__name__)
 
 TILE_SIZE = 256
+# A block has a tile's number of places, which at this size hold 64 MB of sets.
+SHINGLES_PER_PLACE = 2**15
 FEW_PARTNERS = 8
 
 
@@ -54,8 +56,7 @@ def near_duplicates(
     originals = sketches.where("n_shingles > 0").join(copies, "doc_id", "left_anti")
     members = materialize(_circles(originals))
     candidates = materialize(
-        _blocks(members, tile_size)
-        .join(sketches.select("doc_id", "hash", "n_shingles", "sketch"), "doc_id")
+        in_blocks(members, sketches.select("doc_id", "hash", "n_shingles", "sketch"), tile_size)
         .join(texts, ["doc_id", "hash"])
         .dropDuplicates(["doc_id", "hash"])
     )
@@ -105,12 +106,15 @@ def _first_of_several(rows: DataFrame, key: str, name: str) -> DataFrame:
     return groups.where("size > 1").drop("size")
 
 
-def _blocks(members: DataFrame, tile_size: int) -> DataFrame:
-    """(doc_id, hub, block): each document's lowest circle, and its bounded part of that hub."""
-    hubs = members.groupBy("doc_id").agg(F.min("first_id").alias("hub"))
-    sized = lookup(hubs, hubs.groupBy("hub").count(), "hub")
-    block = F.xxhash64("hub", _slot("count", tile_size)).alias("block")
-    return sized.select("doc_id", "hub", block)
+def in_blocks(members: DataFrame, sketches: DataFrame, tile_size: int) -> DataFrame:
+    """The members' sketches with their lowest circle as ``hub``, and their ``block`` of that hub.
+
+    A long text takes several of a block's places, so that a task can hold a block's full sets.
+    """
+    hubs = members.groupBy("doc_id").agg(F.min("first_id").alias("hub")).join(sketches, "doc_id")
+    places = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE)).alias("places")
+    sized = lookup(hubs, hubs.groupBy("hub").agg(places), "hub")
+    return sized.withColumn("block", F.xxhash64("hub", _slot("places", tile_size))).drop("places")
 
 
 def _slot(count: str, tile_size: int) -> Column:

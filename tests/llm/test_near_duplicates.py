@@ -9,7 +9,7 @@ import pytest
 from faunaflow.llm import queries
 from faunaflow.llm.equivalents import NEAR_DUPLICATE_GROUPS
 from faunaflow.llm.minhash import MinHash, sketch_distance
-from faunaflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from faunaflow.llm.near_duplicates import drop_near_duplicates, in_blocks, near_duplicates
 from tests.llm.corpora import (
     TEXTS,
     assert_matches_corpus_sql,
@@ -104,3 +104,11 @@ def test_one_row_stays_of_repeated_rows_and_ids(spark):
 def test_settings_that_cannot_work_are_refused(settings):
     with pytest.raises(ValueError):
         MinHash(**settings)
+
+
+@pytest.mark.parametrize("n_shingles, most_members", [(100, 320), (1_000_000, 24)])
+def test_a_block_holds_the_fewer_texts_the_longer_they_are(spark, n_shingles, most_members):
+    group = spark.range(1000).selectExpr("id AS doc_id", "0L AS first_id")
+    sketches = group.selectExpr("doc_id", f"{n_shingles} AS n_shingles")
+    sizes = [size for _, size in in_blocks(group, sketches, 256).groupBy("block").count().collect()]
+    assert sum(sizes) == 1000 and most_members / 3 < max(sizes) <= most_members
