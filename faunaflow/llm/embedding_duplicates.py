@@ -28,6 +28,8 @@ from faunaflow.storage.scratch import materialize, materialized
 ship_with_tasks(__name__)
 
 BLOCK_VECTORS = 65_536
+# A longer vector counts as several, which keeps a block to 128 MB in double precision.
+COMPONENTS_PER_VECTOR = 256
 PRODUCT_SIDE = 1024
 LARGEST_CODE = 127
 # Added to the bounds, far above the rounding errors of double and of single precision.
@@ -120,11 +122,17 @@ def quantize(batches: Batches) -> Batches:
         )
 
 
+def blocks_for(quantized: DataFrame, block_vectors: int = BLOCK_VECTORS) -> int:
+    """How many blocks the ``codes`` need for a task to hold two, however long the vectors are."""
+    counted = F.sum(F.ceil(F.size("codes") / COMPONENTS_PER_VECTOR))
+    return math.ceil((quantized.agg(counted).first()[0] or 0) / block_vectors)
+
+
 def _compare_blocks(originals: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """Both passes over all tiles, as rows of ``TILE_RESULT``."""
     spark = originals.sparkSession
     keeps_cores_busy = math.isqrt(4 * spark.sparkContext.defaultParallelism)
-    blocks = max(math.ceil(originals.count() / block_vectors), keeps_cores_busy)
+    blocks = max(blocks_for(originals, block_vectors), keeps_cores_busy)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocked = originals.drop("fingerprint").withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))

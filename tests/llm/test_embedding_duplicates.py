@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from faunaflow.llm import queries
-from faunaflow.llm.embedding_duplicates import embedding_duplicates, quantize
+from faunaflow.llm.embedding_duplicates import blocks_for, embedding_duplicates, quantize
 from faunaflow.llm.equivalents import EMBEDDING_GROUPS
 from tests.llm.corpora import assert_matches_corpus_sql, smallest_reachable, with_clashing
 from tests.support import assert_rows, frame
@@ -46,6 +46,12 @@ def test_clusters_that_straddle_the_threshold(spark, rows, length, block):
     assert_rows(embedding_duplicates(embeddings, block_vectors=block), expected)
 
 
+@pytest.mark.parametrize("rows, length, blocks", [(0, 8, 0), (30, 8, 3), (30, 4096, 48)])
+def test_long_vectors_get_more_blocks(spark, rows, length, blocks):
+    quantized = spark.range(rows).selectExpr(f"array_repeat(1Y, {length}) AS codes")
+    assert blocks_for(quantized, block_vectors=10) == blocks
+
+
 def test_hairline_pairs_extreme_sizes_and_repeated_rows(spark):
     above, below = (np.sqrt(1 / (0.95 + step) ** 2 - 1) for step in (1e-13, -1e-13))
     rows = [(1, [1e300, 0.0]), (2, [1e-300, above * 1e-300]), (3, [1.0, -below])]
