@@ -9,8 +9,9 @@ import io
 import itertools
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from operator import itemgetter
 from typing import Any
 
@@ -22,7 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from faunaflow.llm.batches import SLICE_BYTES, Batches
-from faunaflow.llm.warc_format import header_uri, labelled_digest, read_chunks, write_record
+from faunaflow.llm.warc_format import (
+    field_name,
+    header_uri,
+    labelled_digest,
+    read_chunks,
+    write_record,
+)
 from faunaflow.operators.joins import lookup
 from faunaflow.session import ship_with_tasks
 from faunaflow.storage.files import arrow_uri
@@ -32,6 +39,9 @@ from faunaflow.storage.scratch import materialize, materialized, scratch_scope
 ship_with_tasks(__name__)
 
 Record = tuple[dict[str, object], Iterable[bytes]]
+# What precedes a payload: the WARC fields and the HTTP head.
+Head = tuple[dict[str, object], bytes]
+HeadOfChunk = Callable[[dict[str, Any]], Head]
 
 CHUNK_BYTES = 64 * 2**10
 ARCHIVE_BYTES = 2**30
@@ -71,39 +81,38 @@ def write_pages(
     further columns are ignored, and no rows give no archive. An archive gets its name once it is
     whole, and a task that is run again writes the same names.
     """
-    if folder.names():
-        raise FileExistsError(f"{folder.path} is not empty")
-    uri = arrow_uri(folder.create())
-    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-
-    def write(batches: Batches) -> Batches:
-        store, root = FileSystem.from_uri(uri)
-        records = _records(batches, date)
-        for number, first in enumerate(records):
-            name = f"part-{TaskContext.get().partitionId():05}-{number:05}.warc.gz"
-            partial = f"{root}/.{uuid.uuid4().hex}"
-            with store.open_output_stream(partial, None, buffer_size=2**20) as stream:
-                write_record(stream, *_archive_info(uri, name, date))
-                for record in itertools.chain([first], records):
-                    write_record(stream, *record)
-                    if stream.tell() >= archive_bytes:
-                        break
-            store.move(partial, f"{root}/{name}")
-            yield pa.record_batch({"archive": [name]})
-
+    uri, date = _empty_folder(folder), _warc_date(captured)
     last_chunk = f"greatest(payload_length - 1, 0) DIV {chunk_bytes}"
     chunk = f"substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes})"
-    return (
+    ordered = (
         _page_records(pages, min_revisit_bytes, date)
         .selectExpr("*", "length(payload) AS payload_length")
         .selectExpr("*", f"explode(sequence(0L, {last_chunk})) AS chunk_no")
         .withColumn("data", F.expr(chunk))
         .drop("payload", "payload_length")
         .sortWithinPartitions("page_id", "record_id", "chunk_no")
-        .mapInArrow(write, "archive string")
-        .agg(F.count("archive"))
-        .first()[0]
     )
+    return _write_archives(ordered, partial(_page_head, date=date), uri, date, archive_bytes)
+
+
+def write_chunks(chunks: DataFrame, folder: Folder, archive_bytes: int = ARCHIVE_BYTES) -> int:
+    """Archive the records of a chunk table in a new ``folder``; return the number of archives.
+
+    With ``read_archives`` this filters, merges or evens out archives whose payloads fit no row.
+    Each archive gets a ``warcinfo`` record of its own in place of the old ones. Repeated rows are
+    one chunk, a null ``data`` or ``http_head`` is empty, and a record that lacks part of its
+    payload raises an error with its identifier. Rows without a record identifier, chunk number or
+    record type, and further columns, are ignored. No rows give no archive.
+    """
+    ordered = (
+        chunks.dropna(subset=["record_id", "chunk_no"])
+        .where("headers['warc-type'] <> 'warcinfo'")
+        .select("record_id", "chunk_no", "archive", "data", "headers", "http_head")
+        .withColumn("data", F.expr("coalesce(data, X'')"))
+        .repartition("record_id")
+        .sortWithinPartitions("record_id", "chunk_no", "archive")
+    )
+    return _write_archives(ordered, _own_head, _empty_folder(folder), _warc_date(), archive_bytes)
 
 
 def read_archives(folder: Folder, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -208,7 +217,40 @@ def _record_id(*identity: Column | str) -> Column:
     )
 
 
-def _records(batches: Batches, date: str) -> Iterator[Record]:
+def _empty_folder(folder: Folder) -> str:
+    if folder.names():
+        raise FileExistsError(f"{folder.path} is not empty")
+    return arrow_uri(folder.create())
+
+
+def _warc_date(moment: datetime | None = None) -> str:
+    return (moment or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def _write_archives(
+    ordered: DataFrame, head_of: HeadOfChunk, uri: str, date: str, archive_bytes: int
+) -> int:
+    """Stream each partition's sorted chunk rows into archives, and count those."""
+
+    def write(batches: Batches) -> Batches:
+        store, root = FileSystem.from_uri(uri)
+        records = _records(batches, head_of)
+        for number, first in enumerate(records):
+            name = f"part-{TaskContext.get().partitionId():05}-{number:05}.warc.gz"
+            draft = f"{root}/.{uuid.uuid4().hex}"
+            with store.open_output_stream(draft, None, buffer_size=2**20) as stream:
+                write_record(stream, *_archive_info(uri, name, date))
+                for record in itertools.chain([first], records):
+                    write_record(stream, *record)
+                    if stream.tell() >= archive_bytes:
+                        break
+            store.move(draft, f"{root}/{name}")
+            yield pa.record_batch({"archive": [name]})
+
+    return ordered.mapInArrow(write, "archive string").agg(F.count("archive")).first()[0]
+
+
+def _records(batches: Batches, head_of: HeadOfChunk) -> Iterator[Record]:
     """Headers and lazy blocks from sorted chunk rows. A chunk that repeats is taken once."""
     rows = (
         row
@@ -219,11 +261,16 @@ def _records(batches: Batches, date: str) -> Iterator[Record]:
     for _, own in itertools.groupby(rows, itemgetter("record_id")):
         chunks = (next(same) for _, same in itertools.groupby(own, itemgetter("chunk_no")))
         first = next(chunks)
-        headers, http_head = _page_headers(first, date)
+        headers, http_head = head_of(first)
         yield headers, itertools.chain([http_head, first["data"]], map(itemgetter("data"), chunks))
 
 
-def _page_headers(page: dict[str, Any], date: str) -> tuple[dict[str, object], bytes]:
+def _own_head(chunk: dict[str, Any]) -> Head:
+    headers = {field_name(name): value for name, value in chunk["headers"]}
+    return headers, (chunk["http_head"] or "").encode("latin-1")
+
+
+def _page_head(page: dict[str, Any], date: str) -> Head:
     original = page["original"]
     http_head = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"

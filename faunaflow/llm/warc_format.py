@@ -16,6 +16,8 @@ GZIP_WINDOW = 16 + zlib.MAX_WBITS
 GZIP_LEVEL = 4
 MAX_HEAD_BYTES = 16 * 2**20
 BLANK_LINES = (b"\r\n", b"\n")
+# The words that the standard writes in capitals within field names.
+ACRONYMS = {"id", "ip", "uri", "warc"}
 
 
 def labelled_digest(sha1_hex: str) -> str:
@@ -28,6 +30,12 @@ def header_uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=string.punctuation)
 
 
+def field_name(lower_case: str) -> str:
+    """A field's name in its customary spelling, on which some readers insist."""
+    words = lower_case.split("-")
+    return "-".join(word.upper() if word in ACRONYMS else word.capitalize() for word in words)
+
+
 def write_record(stream: BinaryIO, headers: Mapping[str, object], block: Iterable[bytes]) -> None:
     """Append a record as a gzip member of its own, so that a reader can start at any record."""
     member = zlib.compressobj(GZIP_LEVEL, wbits=GZIP_WINDOW)
@@ -37,7 +45,7 @@ def write_record(stream: BinaryIO, headers: Mapping[str, object], block: Iterabl
     for chunk in block:
         stream.write(member.compress(chunk))
         length += len(chunk)
-    if length != headers["Content-Length"]:
+    if length != int(headers["Content-Length"]):
         raise ValueError(f"record {headers['WARC-Record-ID']} is not as long as its header says")
     stream.write(member.compress(b"\r\n\r\n") + member.flush())
 

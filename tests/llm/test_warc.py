@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from faunaflow.llm import queries
 from faunaflow.llm.equivalents import ARCHIVED_PAGES
-from faunaflow.llm.warc import list_pages, read_archives, write_pages
+from faunaflow.llm.warc import list_pages, read_archives, write_chunks, write_pages
 from faunaflow.llm.warc_format import read_chunks, write_record
 from tests.llm.corpora import TABLES, assert_matches_corpus_sql, prose, with_clashing
 from tests.support import assert_rows, frame
@@ -64,6 +64,35 @@ def test_archives_of_other_writers_are_read_and_checked(folder, tmp_path):
     assert_rows(chunks, [("<urn:a>", "abc", True, "one two"), ("<urn:b>", "hi", False, None)])
 
 
+def test_archives_are_merged_and_filtered_chunk_by_chunk(spark, folder, tmp_path):
+    pages = [(1, "u", prose(1, 300)), (2, "u", prose(1, 300)), (3, None, None), (4, "u", "gone")]
+    write_pages(frame(spark, pages, TABLES["pages"]), folder / "old")
+    for name in ("other.warc", "again.warc"):
+        (tmp_path / "old" / name).write_bytes(FOREIGN_ARCHIVE)
+    wanted = read_archives(folder / "old", chunk_bytes=100).where("NOT headers['page-id'] <=> '4'")
+    nulls = spark.range(1).select().to(wanted.schema)
+    assert write_chunks(with_clashing(wanted.union(nulls), "original"), folder / "new") == 1
+
+    def records(chunks):
+        rows = chunks.where("headers['warc-type'] <> 'warcinfo'").drop("archive").collect()
+        return {(row.record_id, row.chunk_no): row for row in rows}
+
+    merged = read_archives(folder / "new", chunk_bytes=100)
+    assert records(merged) == records(wanted)
+    assert merged.where("is_last").count() == 6
+    (archive,) = (tmp_path / "new").iterdir()
+    assert b"\r\nWARC-Record-ID: <urn:a>\r\n" in gzip.decompress(archive.read_bytes())
+    assert write_chunks(wanted.limit(0), folder / "none") == 0
+
+
+def test_a_record_that_lacks_a_chunk_is_named_and_not_published(folder, tmp_path):
+    (tmp_path / "other.warc").write_bytes(FOREIGN_ARCHIVE)
+    holed = read_archives(folder, chunk_bytes=1).where("string(data) <> 'b'")
+    with pytest.raises(PythonException, match="record <urn:a> is not as long"):
+        write_chunks(holed, folder / "new")
+    assert read_archives(folder / "new").isEmpty()
+
+
 @pytest.mark.parametrize("name, pack", [("cut.warc", bytes), ("cut.warc.gz", gzip.compress)])
 def test_a_cut_archive_is_named(folder, tmp_path, name, pack):
     (tmp_path / name).write_bytes(pack(FOREIGN_ARCHIVE)[:-5])
