@@ -17,6 +17,7 @@ from faunaflow.llm.near_duplicates import drop_near_duplicates
 from faunaflow.llm.packing import assemble_sequences, pack_documents
 from faunaflow.llm.tokenizing import Vocabulary
 from faunaflow.session import build_session
+from faunaflow.storage.folder import Folder
 from faunaflow.storage.scratch import materialize, materialized, scratch_scope
 
 END_ID = 0
@@ -78,14 +79,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, outputs: Folder) -> DataFrame:
+    """``run``, keeping what each stage returns under the stage's name in ``outputs``.
+
+    A stage whose output is there is skipped, so a run that was stopped goes on where it was. The
+    folder thus belongs to one corpus; take a new one once the tables have changed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not (outputs / name).exists():
+            draft = outputs.new_draft()
+            with scratch_scope():
+                draft.write_parquet(stage(spark, docs, sf_dir))
+            draft.publish_as(outputs / name)
+        docs = spark.read.parquet((outputs / name).path)
+    return docs
+
+
 @scratch_scope()
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the pipeline and write its sequences as Parquet."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
-    options = parser.parse_args(arguments)
-    assemble_sequences(run(spark or build_session(), options.corpus)).write.parquet(options.output)
+    parser.add_argument("--stages", help="a folder for each stage's output, to resume from")
+    options, spark = parser.parse_args(arguments), spark or build_session()
+    if options.stages:
+        pieces = run_resumably(spark, options.corpus, Folder(spark, options.stages))
+    else:
+        pieces = run(spark, options.corpus)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -1,10 +1,12 @@
 """Each stage of the pipeline removes what is planted for it, and nothing else."""
 
+import pytest
+
 import corpus_pipeline
 from faunaflow.llm.corpus import read_table
 from faunaflow.storage.scratch import materialize
 from tests.llm.corpora import as_bytes, corpus_rows, prose, with_clashing, write_corpus
-from tests.support import assert_rows
+from tests.support import Stopped, assert_rows
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
@@ -50,3 +52,19 @@ def test_the_command_writes_whole_sequences(spark, tmp_path, plain_ids):
     first, second = [*plain_ids(longer), 0], [*plain_ids(shorter), 0]
     expected = [(0, [2, 1], [0, len(first)], as_bytes(first + second))]
     assert_rows(spark.read.parquet(f"{tmp_path}/sequences"), expected)
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, plain_ids, stop_at):
+    text = prose(1, 60)
+    rows = [(1, text, "en", None), (2, text, "en", None), (3, None, "en", None)]
+    corpus = write_corpus(tmp_path, {"documents": rows})
+    arguments = [corpus, f"{tmp_path}/sequences", "--stages", f"{tmp_path}/stages"]
+    stop_at("/stages/decontamination")
+    with pytest.raises(Stopped):
+        corpus_pipeline.main(arguments, spark)
+
+    # A run that began anew would find no documents.
+    write_corpus(tmp_path, {})
+    corpus_pipeline.main(arguments, spark)
+    expected = [(0, [1], [0], as_bytes([*plain_ids(text), 0]))]
+    assert_rows(spark.read.parquet(f"{tmp_path}/sequences"), expected)
