@@ -195,15 +195,18 @@ class _Run:
     def _winners(self) -> DataFrame | None:
         """Each id's first record ever, marked ``is_new``, and the records that have been waiting.
 
-        Species and move names come from all records, so these two loads alone need no winners.
+        Species and move names come from all records, so these two loads alone need no winners. Nor
+        are there any if no record has come or waits, which spares the run all its later steps.
         """
         if self.loader.tables <= {"species", "moves"}:
             return None
+        waiting = self.loader.waiting.read().drop("awaits").withColumn("is_new", F.lit(False))
+        if self.present.isdisjoint({"creature", "type"}) and waiting.isEmpty():
+            return None
         keys = ["resource", "id"]
         records = self.parsed.where("resource <> 'generation' AND id IS NOT NULL")
         first = first_per_key(records.drop("creature_species", "unreadable"), keys, FEED_ORDER)
         new = not_stored(first, self.loader.admitted.read(), keys).withColumn("is_new", F.lit(True))
-        waiting = self.loader.waiting.read().drop("awaits").withColumn("is_new", F.lit(False))
         return materialize(new.unionByName(unseen(waiting, new, keys), allowMissingColumns=True))
 
     def _typed(self, winners: DataFrame) -> DataFrame:

@@ -109,6 +109,17 @@ def test_an_idle_run_reads_no_warehouse_table(spark, lake):
     assert work["rows"] == 0
 
 
+def test_species_that_nobody_waits_for_start_no_other_load(spark, lake):
+    changes = frame(spark, FEED[:1], CHANGE)
+    with measured(spark) as alone:
+        Loader(new_lake(spark).warehouse, ["species"]).run(changes)
+    with measured(spark) as among_all:
+        Loader(lake.warehouse).run(changes)
+    assert among_all["jobs"] <= alone["jobs"] + 1
+    assert lake.warehouse.read("species").count() == 5
+    assert not Loader(lake.warehouse).waiting.batches()
+
+
 def test_changes_that_bypass_the_cursor_insert_nothing_twice(spark, loaded):
     before, loader = contents(loaded), Loader(loaded.warehouse)
     loader.apply(frame(spark, FEED, CHANGE))
