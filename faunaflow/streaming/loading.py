@@ -27,6 +27,9 @@ class AutoIngest(StreamJob):
 
     Only names are taken from the stream, so a file is opened once, and only if it is not staged
     yet. ``naming`` gives the path to stage it under from its location in the folder.
+
+    An empty file starts a micro-batch but yields no row, so those are found by listing the folder.
+    ``catch_up`` works off the files that were there when it began, which one listing covers.
     """
 
     def __init__(
@@ -40,14 +43,23 @@ class AutoIngest(StreamJob):
         self.staging = staging
         self.inbox = inbox
         self.naming = naming
+        self._catching_up = self._backlog_listed = False
+
+    def catch_up(self, stream: DataFrame) -> None:
+        self._catching_up = True
+        try:
+            super().catch_up(stream)
+        finally:
+            self._catching_up = self._backlog_listed = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr("file_path AS location")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        # An empty file starts a micro-batch but yields no row, so those are found by listing.
-        empty = list_files(self.inbox).where("size = 0").select("location")
-        arrived = rows.union(empty).withColumn("file_path", self.naming(F.col("location")))
+        if not self._backlog_listed:
+            rows = rows.union(list_files(self.inbox).where("size = 0").select("location"))
+            self._backlog_listed = self._catching_up
+        arrived = rows.withColumn("file_path", self.naming(F.col("location")))
         self.staging.stage_from(self.inbox, materialize(arrived))
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from faunaflow.plans.equivalents import equivalent_sql
 from faunaflow.schemas import CHANGE, DATASET
 from faunaflow.sources.dataset import Dataset
 from faunaflow.sources.landing import watch_folder
+from faunaflow.storage.files import list_files
 from faunaflow.streaming.counts import CountByMove, CountByType, TopTotalStats
 from faunaflow.streaming.histories import LateSpecies, RecordVersions
 from faunaflow.streaming.job import ROCKSDB, StreamJob
@@ -187,6 +189,21 @@ def test_a_backlog_of_files_is_taken_in_bounded_batches(lake, folder, tmp_path):
     assert_rows(lake.staging.changes().groupBy("change_id").count(), [(1, 2), (2, 2), (3, 2)])
 
 
+def test_one_listing_finds_the_empty_files_of_a_whole_backlog(lake, folder, tmp_path):
+    job = AutoIngest(lake.root / "job", lake.staging, folder)
+    for backlog in ({"a": "[1]", "b": "[2]", "c": ""}, {"d": ""}):
+        for name, content in backlog.items():
+            (tmp_path / name).mkdir()
+            (tmp_path / name / "type.json").write_text(content)
+        with patch("faunaflow.streaming.loading.list_files", wraps=list_files) as listing:
+            job.catch_up(watch_folder(folder, max_bytes=4))
+        listing.assert_called_once()
+    outcomes = {"a": "staged", "b": "staged", "c": "rejected", "d": "rejected"}
+    expected = [(f"{name}/type.json", outcome) for name, outcome in outcomes.items()]
+    assert_rows(lake.staging.versions().select("filename", "outcome"), expected)
+    assert lake.staging.tables["type"].last_batch() == 2
+
+
 def test_a_backlog_of_changes_is_replayed_in_bounded_instalments(spark, folder):
     changes = frame(spark, [change(n, "type", "[1, 2, 34]") for n in range(60)], CHANGE)
     sizes = []
