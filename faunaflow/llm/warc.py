@@ -179,16 +179,19 @@ def list_pages(chunks: DataFrame) -> DataFrame:
 def _page_records(pages: DataFrame, min_revisit_bytes: int, date: str) -> DataFrame:
     """Each page's identifier, digest and stored payload, and the ``original`` that it revisits.
 
-    Copies are matched by their hashes alone. Payloads travel by record identifier, which no number
-    of copies can skew.
+    Copies are matched by their hashes alone: the SHA-1 that the record states, and an xxHash that
+    tells apart the known pairs of files with equal SHA-1. Payloads travel by record identifier,
+    which no number of copies can skew.
     """
     described = (
         pages.selectExpr(
             "bigint(page_id) AS page_id",
             "make_valid_utf8(url) AS url",
             "binary(coalesce(html, '')) AS payload",
+            "coalesce(octet_length(html), 0) AS payload_bytes",
         )
-        .selectExpr("*", "length(payload) AS payload_bytes", "unhex(sha2(payload, 256)) AS content")
+        .withColumn("payload_digest", F.sha1("payload"))
+        .withColumn("content", F.concat("payload_digest", F.hex(F.xxhash64("payload"))))
         .withColumn("record_id", _record_id(F.lit(date), "page_id", "url", "content"))
     )
     large = materialize(
@@ -203,7 +206,6 @@ def _page_records(pages: DataFrame, min_revisit_bytes: int, date: str) -> DataFr
     return (
         described.repartition("record_id")
         .join(revisits, "record_id", "left")
-        .withColumn("payload_digest", F.sha1("payload"))
         .withColumn("payload", F.expr("if(original IS NULL, payload, X'')"))
         .drop("content")
     )
