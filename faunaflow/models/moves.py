@@ -8,13 +8,13 @@ moves or of creatures are formed.
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.models.evaluation import Scored
 from faunaflow.models.votes import by_creature, favourite_labels
-from faunaflow.operators.flatten import flatten_range
 from faunaflow.operators.positions import with_position
+from faunaflow.session import size_for_narrow_rows
 from faunaflow.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
@@ -40,47 +40,74 @@ def recommend_moves(links: DataFrame, limit: int = 10) -> Scored:
 @materialized
 def suggest_moves(links: DataFrame, limit: int = 10, tastes: int = TASTES) -> DataFrame:
     """(creature_id, place, move_id, score) of the best moves that each creature lacks."""
-    known = by_creature(links.select(*LINK))
-    creatures = materialize(known.groupBy("creature_id").agg(F.count("*").alias("moves")))
-    share = (F.count("*") / creatures.count()).alias("share")
-    shares = materialize(known.groupBy("move_id").agg(share))
+    size_for_narrow_rows(links)
+    known = materialize(by_creature(links.selectExpr("creature_id", "move_id AS feature")))
+    share = (F.count("*") / known.count()).alias("share")
+    shares = materialize(_each_move(known).groupBy("move_id").agg(share))
     members = _cluster(known, shares, tastes)
     # A creature with n moves finds its best ones among the first limit + n of its taste's chart.
-    offers = flatten_range(creatures.join(members, "creature_id"), F.col("moves") + limit, "pos")
+    depth = F.array_size("features") + limit
+    charts = materialize(_charts(members.withColumn("depth", depth), shares))
+    in_order = F.expr("sort_array(collect_list(struct(pos, move_id))).move_id AS chart")
+    best = F.slice(F.array_except(F.slice("chart", 1, depth), "features"), 1, limit)
     return (
-        offers.join(_charts(known, members, shares, tastes), ["taste", "pos"])
-        .join(known, LINK, "left_anti")
-        .withColumn("place", F.row_number().over(Window.partitionBy("creature_id").orderBy("pos")))
-        .where(F.col("place") <= limit)
-        .selectExpr("creature_id", "bigint(place) AS place", "move_id", "score")
+        members.join(materialize(charts.groupBy("taste").agg(in_order)), "taste")
+        .select("creature_id", "taste", F.posexplode(best).alias("index", "move_id"))
+        .join(charts, ["taste", "move_id"])
+        .selectExpr("creature_id", "bigint(index + 1) AS place", "move_id", "score")
     )
 
 
+def _each_move(creatures: DataFrame, *keys: str) -> DataFrame:
+    return creatures.select(*keys, F.explode("features").alias("move_id"))
+
+
 def _cluster(known: DataFrame, shares: DataFrame, tastes: int) -> DataFrame:
-    """(creature_id, taste), first by the move that is about as common as a taste, then by vote."""
-    telling_move = F.expr(f"min(struct(abs(ln(share * {tastes})), move_id)).move_id")
-    members = materialize(
-        known.join(shares, "move_id")
+    """Add a ``taste``, first by the move that is about as common as a taste, then by vote."""
+    ranked = with_position(shares, [F.expr(f"abs(ln(share * {tastes}))"), "move_id"])
+    # One number holds a move's rank and its taste, so a creature's lowest is found without a sort.
+    seed = f"pos * {tastes} + pmod(xxhash64(move_id), {tastes}) AS seed"
+    first = (
+        _each_move(known, "creature_id")
+        .join(ranked.selectExpr("move_id", seed), "move_id", "left")
         .groupBy("creature_id")
-        .agg(F.pmod(F.xxhash64(telling_move), F.lit(tastes)).alias("label"))
+        .agg((F.min("seed") % tastes).alias("label"))
     )
+    members = materialize(known.join(first, "creature_id"))
     for _ in range(REFINEMENTS):
-        labelled = members.select("creature_id", F.array("label").alias("labels"))
-        members = materialize(favourite_labels(known, labelled))
+        labelled = members.select("creature_id", "features", F.array("label").alias("labels"))
+        members = materialize(favourite_labels(labelled))
     return members.withColumnRenamed("label", "taste")
 
 
-def _charts(known: DataFrame, members: DataFrame, shares: DataFrame, tastes: int) -> DataFrame:
-    """Every move's ``score`` within every taste, and its ``pos`` by that score."""
-    knowers = known.join(members, "creature_id").groupBy("taste", "move_id").count()
+def _charts(members: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each taste's best moves with ``score`` and ``pos``, to the ``depth`` that a member needs.
+
+    The moves that nobody in a taste knows rank by their overall share. Of those, only the most
+    popular can therefore be among its best.
+    """
+    sizes = materialize(
+        members.groupBy("taste").agg(F.count("*").alias("size"), F.max("depth").alias("depth"))
+    )
+    popular = (
+        with_position(shares, [F.desc("share"), "move_id"])
+        .join(F.broadcast(sizes), F.expr("pos < depth"))
+        .selectExpr("taste", "move_id", "0 AS count")
+    )
     scored = (
-        shares.selectExpr("*", f"explode(sequence(0L, {tastes - 1})) AS taste")
-        .join(knowers, ["taste", "move_id"], "left")
-        .join(F.broadcast(members.groupBy("taste").agg(F.count("*").alias("size"))), "taste")
+        _each_move(members, "taste")
+        .withColumn("count", F.lit(1))
+        .unionByName(popular)
+        .groupBy("taste", "move_id")
+        .agg(F.sum("count").alias("count"))
+        .join(shares, "move_id")
+        .join(F.broadcast(sizes), "taste")
         .selectExpr(
             "taste",
             "move_id",
-            f"(coalesce(count, 0) + {SMOOTHING} * share) / (size + {SMOOTHING}) AS score",
+            "depth",
+            f"(count + {SMOOTHING} * share) / (size + {SMOOTHING}) AS score",
         )
     )
-    return with_position(scored, [F.desc("score"), "move_id"], by=["taste"])
+    ranked = with_position(scored, [F.desc("score"), "move_id"], by=["taste"])
+    return ranked.where("pos < depth").drop("depth").hint("rebalance")

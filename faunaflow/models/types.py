@@ -9,7 +9,6 @@ from faunaflow.analytics.types import creature_types
 from faunaflow.models.evaluation import Scored, split_role
 from faunaflow.models.votes import by_creature, favourite_labels
 from faunaflow.schemas import STATS
-from faunaflow.session import run_together
 from faunaflow.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
@@ -33,22 +32,20 @@ def _predictions(creatures: DataFrame, history: DataFrame, features: DataFrame)
     with_roles = everyone.join(creature_types(history), "creature_id", "left").select(
         "creature_id", "type_ids", split_role(F.isnotnull("type_ids"), "unlabelled").alias("role")
     )
-    labelled, stored = run_together(
-        creatures.sparkSession, [lambda: materialize(with_roles), lambda: by_creature(features)]
-    )
-    training = labelled.where("role = 'train'").selectExpr("creature_id", "type_ids AS labels")
-    counts = training.select(F.explode("labels").alias("type_id")).groupBy("type_id").count()
+    stored = materialize(with_roles.join(by_creature(features), "creature_id", "left"))
+    labelled = stored.withColumn("labels", F.expr("if(role = 'train', type_ids, NULL)"))
+    counts = labelled.select(F.explode("labels").alias("type_id")).groupBy("type_id").count()
     commonest = counts.agg(F.max(F.struct("count", "type_id"))["type_id"]).scalar()
-    return labelled.join(favourite_labels(stored, training), "creature_id", "left").withColumn(
-        "predicted_type_id", F.coalesce("label", commonest)
-    )
+    predicted = F.coalesce("label", commonest).alias("predicted_type_id")
+    return favourite_labels(labelled).select("creature_id", "type_ids", "role", predicted)
 
 
 def _features(stats: DataFrame, links: DataFrame) -> DataFrame:
-    """Each creature's distinct moves and builds; a build is its highest and its lowest stat."""
+    """Each creature's moves and builds as 64-bit codes; a build is its highest and lowest stat."""
     values = F.array(*STATS)
     highest, lowest = (F.array_position(values, end(values)) for end in (F.array_max, F.array_min))
     build = (highest * len(STATS) + lowest).alias("value")
-    builds = stats.select("creature_id", F.lit(False).alias("is_move"), build).dropna()
+    builds = stats.select("creature_id", F.lit(False).alias("is_move"), build)
     moves = links.selectExpr("creature_id", "true AS is_move", "move_id AS value")
-    return moves.unionByName(builds).distinct()
+    both = moves.unionByName(builds).dropna()
+    return both.select("creature_id", F.xxhash64("is_move", "value").alias("feature"))

@@ -1,58 +1,131 @@
 """Labelling creatures by the votes of their features.
 
 The vocabulary of moves grows with the catalogue, so the model is itself a table, in which a feature
-votes for every label that it was seen with. Fitting is a grouped count and predicting is a join.
+votes for every label that it was seen with. Fitting is a grouped count. To predict, creatures are
+dealt into blocks, and each block is sent the model's rows for its own features, once each. Votes
+add up within the block, so no row is ever made for a combination of creature and label.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faunaflow.storage.scratch import materialize
+from faunaflow.schemas import LONG, struct_of
+from faunaflow.session import partitions_for, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # How many imagined creatures, labelled like the average one, temper the evidence of a rare feature.
 SMOOTHING = 10
 # Votes are whole numbers of this size, so their sums do not depend on the order of the rows.
 VOTE_UNIT = 1e-9
+FEATURES_PER_BLOCK = 1_000_000
+VOTES_PER_STEP = 200_000
 
 
 def by_creature(features: DataFrame) -> DataFrame:
-    """Distinct features, stored creature by creature so that votes add up before any shuffle."""
-    return materialize(features.distinct().hint("rebalance", "creature_id"))
+    """Rows of (creature_id, feature) as one row per creature with its distinct ``features``."""
+    together = features.repartition("creature_id").groupBy("creature_id")
+    return together.agg(F.collect_set("feature").alias("features"))
 
 
-def favourite_labels(features: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(creature_id, label): the label that a creature's features make most unusually likely.
+def favourite_labels(creatures: DataFrame, block_size: int = FEATURES_PER_BLOCK) -> DataFrame:
+    """Swap ``labels`` for the ``label`` that a creature's features make most unusually likely.
 
-    ``features`` has creature_id and the columns that name a feature, and ``labelled`` has
-    creature_id and an array of ``labels``. A feature's vote is the label's share among its holders
-    less the share among all. A difference, unlike a ratio, does not let one stray creature speak
-    for a rare label. A creature's own labels are left out of the votes that it receives.
+    ``creatures``, which are read several times, have creature_id and two arrays of distinct
+    integers: ``features``, and ``labels``, which is null where there is nothing to learn from. A
+    feature's vote is the label's share among its holders less the share among all. A difference,
+    unlike a ratio, does not let one stray creature speak for a rare label. A creature's own labels
+    are left out of the votes that it receives. Without any vote, its label is null.
     """
-    feature = [column for column in features.columns if column != "creature_id"]
-    priors = (
-        labelled.select(F.explode("labels").alias("label"))
-        .groupBy("label")
-        .count()
-        .select("label", (F.col("count") / labelled.agg(F.count("*")).scalar()).alias("prior"))
-    )
-    # A null label stands for any label, so one aggregation also counts each feature's holders.
-    votes = materialize(
-        features.join(labelled, "creature_id")
-        .select(*feature, F.explode(F.array_append("labels", None)).alias("label"))
-        .groupBy(*feature, "label")
-        .count()
-        .withColumn("holders", F.max("count").over(Window.partitionBy(*feature)))
-        .withColumn("single", F.expr(f"bigint(1 / (holders + {SMOOTHING}) / {VOTE_UNIT})"))
-        .selectExpr(*feature, "label", "single", "count * single AS vote")
-    )
-    gain = "vote - all_votes * prior - if(array_contains(labels, label), own, 0)"
+    held, labelled = creatures.agg(F.sum(F.array_size("features")), F.count("labels")).first()
+    uses = creatures.select(F.explode("labels").alias("label")).dropna().groupBy("label").count()
+    labels, counts = np.array(sorted(uses.collect()), np.int64).reshape(-1, 2).T
+    if not len(labels):
+        return creatures.drop("labels").withColumn("label", F.lit(None).cast(LONG))
+    blocks = partitions_for(creatures.sparkSession, held or 0, block_size)
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("creature_id"), F.lit(blocks)).cast("int")
+        return rows.withColumn("block", block).repartitionById(blocks, "block")
+
+    def elect(block: pa.Table, model: pa.Table) -> pa.Table:
+        best = _winners(block, model, labels, counts / labelled)
+        chosen = pa.array(labels[best], mask=best < 0)
+        return block.drop_columns(["labels", "block"]).append_column("label", chosen)
+
+    wanted = in_blocks(creatures).select("block", F.explode("features").alias("feature")).distinct()
+    sent = wanted.join(_fit(creatures, labels), "feature").repartitionById(blocks, "block")
+    met = in_blocks(creatures).groupBy("block").cogroup(sent.groupBy("block"))
+    return met.applyInArrow(elect, struct_of(creatures.drop("labels").schema, label=LONG))
+
+
+def _fit(creatures: DataFrame, labels: np.ndarray) -> DataFrame:
+    """(feature, holders, tallies). A tally packs a label's count and its place in ``labels``."""
+    places = pa.table({"label": labels, "place": np.arange(len(labels))})
     return (
-        features.join(votes, feature)
-        .groupBy("creature_id", "label")
-        .agg(F.sum("vote").alias("vote"), F.sum("single").alias("own"))
-        .withColumn("all_votes", F.max("vote").over(Window.partitionBy("creature_id")))
-        .join(labelled, "creature_id", "left")
-        .join(materialize(priors), "label")
-        .groupBy("creature_id")
-        .agg(F.expr(f"max(struct({gain}, label)).label AS label"))
+        creatures.select("features", F.posexplode("labels").alias("nth", "label"))
+        .join(F.broadcast(creatures.sparkSession.createDataFrame(places)), "label")
+        .select("nth", "place", F.explode("features").alias("feature"))
+        .groupBy("feature", "place")
+        .agg(F.count("*").alias("count"), F.expr("count_if(nth = 0) AS holders"))
+        .groupBy("feature")
+        .agg(
+            F.sum("holders").alias("holders"),
+            F.expr(f"collect_list(count * {len(labels)} + place) AS tallies"),
+        )
     )
+
+
+def _winners(
+    block: pa.Table, model: pa.Table, labels: np.ndarray, priors: np.ndarray
+) -> np.ndarray:
+    """Per creature, the place of its best label, the last of equals, or -1 without votes."""
+    tallies, holders = model["tallies"].combine_chunks(), model["holders"].to_numpy()
+    single = (1 / (holders + SMOOTHING) / VOTE_UNIT).astype(np.int64)
+    creature, feature = _places(block["features"], model["feature"].combine_chunks())
+    own_votes = np.bincount(creature, single[feature], len(block))
+    all_votes = np.bincount(creature, (single * holders)[feature], len(block))
+    bearer, borne = _places(block["labels"], pa.array(labels))
+    own_cells = bearer * len(labels) + borne
+
+    lengths = pc.list_value_length(tallies).to_numpy()[feature]
+    steps = math.ceil(lengths.sum() / VOTES_PER_STEP)
+    bounds = np.unique(creature.searchsorted(np.linspace(0, len(block), steps + 1, dtype=np.int64)))
+    best, highest = np.full(len(block), -1), np.full(len(block), -np.inf)
+    for step in map(slice, bounds, bounds[1:]):
+        counts, places = np.divmod(tallies.take(feature[step]).flatten().to_numpy(), len(labels))
+        cells, votes = _sum_by(
+            (creature[step] * len(labels)).repeat(lengths[step]) + places,
+            single[feature[step]].repeat(lengths[step]) * counts,
+        )
+        rows, places = np.divmod(cells, len(labels))
+        is_own = np.isin(cells, own_cells[slice(*bearer.searchsorted([rows[0], rows[-1] + 1]))])
+        gains = votes - all_votes[rows] * priors[places] - own_votes[rows] * is_own
+        np.maximum.at(highest, rows, gains)
+        wins = gains == highest[rows]
+        np.maximum.at(best, rows[wins], places[wins])
+    return best
+
+
+def _places(lists: pa.ChunkedArray, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of ``lists`` that is among ``values``, its row and its place there."""
+    lists = lists.combine_chunks()
+    places = pc.index_in(lists.flatten(), values)
+    rows = pc.list_parent_indices(lists).filter(places.is_valid())
+    return rows.to_numpy(), places.drop_null().to_numpy()
+
+
+def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sums of their positive values. Dense keys need no sorting."""
+    lowest = keys.min()
+    if keys.max() - lowest > 8 * len(keys):
+        distinct, places = np.unique(keys, return_inverse=True)
+        return distinct, np.bincount(places, values)
+    sums = np.bincount(keys - lowest, values)
+    used = np.flatnonzero(sums > 0)
+    return used + lowest, sums[used]

@@ -44,6 +44,17 @@ CHOSEN_PARTITIONS = "spark.faunaflow.shuffle.partitions"
 FILE_BYTES_PER_PARTITION = 64 * 2**20
 MOST_PARTITIONS = 2**17
 
+# A row of a few ids takes about 6 bytes in a file or a shuffle, but 100 in a hash table. At Spark's
+# own sizes, a task would be given tens of millions of them.
+NARROW_ROW_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
+}
+NARROW_BYTES_PER_PARTITION = 8 * 2**20
+# What Spark reports for a source that it cannot measure.
+UNKNOWN_SIZE = 2**63 - 1
+
 _sizing = Lock()
 
 
@@ -76,16 +87,30 @@ def size_shuffles(scan: DataFrame, partition_bytes: int = FILE_BYTES_PER_PARTITI
     sort, so Spark's 200 would each grow with the input. A number that the user has set stands.
     """
     file_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    wanted = min(math.ceil(file_bytes / partition_bytes), MOST_PARTITIONS)
-    conf = scan.sparkSession.conf
-    with _sizing:
-        is_ours = conf.get(SHUFFLE_PARTITIONS, None) in (None, conf.get(CHOSEN_PARTITIONS, None))
-        if is_ours and wanted > int(conf.get(SHUFFLE_PARTITIONS)):
-            for key in (CHOSEN_PARTITIONS, SHUFFLE_PARTITIONS):
-                conf.set(key, str(wanted))
+    _raise_partitions(scan.sparkSession, math.ceil(file_bytes / partition_bytes))
     return scan
 
 
+def size_for_narrow_rows(*tables: DataFrame) -> None:
+    """Bound the tasks of a job that groups or joins ``tables`` whose rows are a few numbers each.
+
+    Scans, merged partitions and the pieces of a hot key get a fixed size, so a larger input makes
+    more tasks and not larger ones. Whatever the user has set stands.
+    """
+    for table in tables:
+        apply_defaults(table.sparkSession, NARROW_ROW_SETTINGS)
+        leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if (size := int(str(leaf.stats().sizeInBytes()))) < UNKNOWN_SIZE:
+                _raise_partitions(table.sparkSession, math.ceil(size / NARROW_BYTES_PER_PARTITION))
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
+    """Enough partitions for a counted number of rows, and at least one for every core."""
+    wanted = min(math.ceil(rows / rows_per_partition), MOST_PARTITIONS)
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 
@@ -104,3 +129,12 @@ def ship_with_tasks(module: str) -> None:
     Executors then need no installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def _raise_partitions(spark: SparkSession, wanted: int) -> None:
+    conf, wanted = spark.conf, min(wanted, MOST_PARTITIONS)
+    with _sizing:
+        is_ours = conf.get(SHUFFLE_PARTITIONS, None) in (None, conf.get(CHOSEN_PARTITIONS, None))
+        if is_ours and wanted > int(conf.get(SHUFFLE_PARTITIONS)):
+            for key in (CHOSEN_PARTITIONS, SHUFFLE_PARTITIONS):
+                conf.set(key, str(wanted))

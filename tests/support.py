@@ -67,7 +67,7 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``jobs`` that a block starts and the ``rows`` that they read from files."""
+    """Count a block's ``jobs``, the ``rows`` that they read from files and those ``shuffled``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -78,8 +78,12 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    rows = (store.lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n))
-    work.update(jobs=len(jobs), rows=sum(rows))
+    attempts = [store.lastStageAttempt(n) for n in stages if tracker.getStageInfo(n)]
+    work.update(
+        jobs=len(jobs),
+        rows=sum(attempt.inputRecords() for attempt in attempts),
+        shuffled=sum(attempt.shuffleWriteRecords() for attempt in attempts),
+    )
 
 
 def plain(value: object) -> object:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from faunaflow.models.moves import recommend_moves, suggest_moves
 from faunaflow.models.stats import predict_missing_speed, stat_archetypes
 from faunaflow.models.types import predict_type
+from faunaflow.models.votes import SMOOTHING, VOTE_UNIT, favourite_labels
 from faunaflow.schemas import WAREHOUSE
 from faunaflow.sources.dataset import Dataset
-from tests.support import assert_rows, frame, table_rows
+from tests.support import assert_rows, frame, measured, table_rows
 
 TYPE_INPUTS = ("creatures", "type_history", "stats", "creature_moves")
 every_dataset = pytest.mark.parametrize("dataset", ["medium", "odd", "empty"])
@@ -139,3 +140,45 @@ def test_suggestions_beat_popularity_on_randomly_hidden_links(spark, datasets):
     offers = suggest_moves(frame(spark, links - hidden, "creature_id long, move_id long"))
     found = hidden & set(offers.select("creature_id", "move_id").collect())
     assert len(found) > 1.25 * found_by_popularity(links - hidden, hidden)
+
+
+@pytest.mark.parametrize("kinds, vocabulary", [(4, 30), (500, 400)])
+def test_votes_add_up_as_when_counted_one_by_one(spark, kinds, vocabulary):
+    rng = random.Random(2)
+    features = {id: rng.sample(range(vocabulary), rng.randint(0, 5)) for id in range(300)}
+    labels = {id: rng.sample(range(-2, kinds), rng.randint(1, 2)) for id in range(50, 310)}
+    uses = Counter(label for own in labels.values() for label in own)
+
+    def favourite(id: int) -> int | None:
+        votes, all_votes, own_votes = Counter(), 0, 0
+        for feature in features.get(id, ()):
+            holders = [other for other in labels if feature in features.get(other, ())]
+            single = int(1 / (len(holders) + SMOOTHING) / VOTE_UNIT)
+            all_votes, own_votes = all_votes + single * len(holders), own_votes + single
+            for other in holders:
+                votes.update(dict.fromkeys(labels[other], single))
+        own = Counter(dict.fromkeys(labels.get(id, ()), own_votes))
+        gains = [(votes[n] - all_votes * (uses[n] / len(labels)) - own[n], n) for n in votes]
+        return max(gains)[1] if gains else None
+
+    rows = [(id, features.get(id), labels.get(id)) for id in range(320)]
+    creatures = frame(spark, rows, "creature_id long, features array<long>, labels array<long>")
+    chosen = favourite_labels(creatures, block_size=200).select("creature_id", "label")
+    assert_rows(chosen, [(id, favourite(id)) for id in range(320)])
+
+
+def test_a_creature_that_knows_nearly_every_move_is_offered_the_rest(spark):
+    links = [(id, move) for id in range(40) for move in (id, 0)] + [(99, n) for n in range(37)]
+    offers = suggest_moves(frame(spark, links, "creature_id long, move_id long"))
+    moves = grouped(offers.select("creature_id", "move_id").collect())
+    assert moves.pop(99) == {37, 38, 39}
+    assert [len(own) for own in moves.values()] == [10] * 40
+
+
+def test_suggesting_shuffles_no_row_per_creature_and_taste(spark):
+    rng = random.Random(4)
+    links = [(id, move) for id in range(5000) for move in rng.sample(range(60), 4)]
+    with measured(spark) as work:
+        offers = suggest_moves(frame(spark, links, "creature_id long, move_id long"))
+    assert offers.count() == 50_000
+    assert work["shuffled"] < 8 * len(links)

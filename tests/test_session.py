@@ -2,7 +2,7 @@
 
 import pytest
 
-from faunaflow.session import SHUFFLE_PARTITIONS, size_shuffles
+from faunaflow.session import SHUFFLE_PARTITIONS, size_for_narrow_rows, size_shuffles
 
 
 @pytest.fixture
@@ -30,3 +30,11 @@ def test_the_users_number_stands(scan):
     size_shuffles(scan, 2)
     scan.sparkSession.conf.set(SHUFFLE_PARTITIONS, "7")
     assert partitions_after(scan, 1) == 7
+
+
+def test_narrow_rows_are_sized_by_their_measurable_sources(scan):
+    session = scan.sparkSession
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1GB")
+    size_for_narrow_rows(session.createDataFrame([(1,)], "id long").crossJoin(session.range(2**30)))
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "1024"
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1GB"
