@@ -9,6 +9,7 @@ from faunaflow.analytics.types import creature_types
 from faunaflow.models.evaluation import Scored, split_role
 from faunaflow.models.votes import by_creature, favourite_labels
 from faunaflow.schemas import STATS
+from faunaflow.session import size_for_narrow_rows
 from faunaflow.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
@@ -18,6 +19,7 @@ def predict_type(
     creatures: DataFrame, history: DataFrame, stats: DataFrame, links: DataFrame
 ) -> Scored:
     """Propose a type for every creature. The measure is the share right among test creatures."""
+    size_for_narrow_rows(creatures, history, stats, links)
     predicted = _predictions(creatures, history, _features(stats, links))
     is_right = F.array_contains("type_ids", F.col("predicted_type_id")).cast("int")
     accuracy = predicted.where("role = 'test'").agg(F.avg(is_right)).first()[0]

@@ -182,3 +182,17 @@ def test_suggesting_shuffles_no_row_per_creature_and_taste(spark):
         offers = suggest_moves(frame(spark, links, "creature_id long, move_id long"))
     assert offers.count() == 50_000
     assert work["shuffled"] < 8 * len(links)
+
+
+def test_predicting_shuffles_no_row_per_creature_and_type(spark):
+    rng, ids = random.Random(5), range(3000)
+    tables = {
+        "creatures": [(id, None, 1) for id in ids],
+        "type_history": [(rng.randrange(60), id, 1) for id in ids],
+        "stats": [(id, 1, 2, 3, 4, 5, 6) for id in ids],
+        "creature_moves": [(move, id) for id in ids for move in rng.sample(range(20), 3)],
+    }
+    with measured(spark) as work:
+        scored = predict_type(*(frame(spark, tables[n], WAREHOUSE[n]) for n in TYPE_INPUTS))
+    assert scored.predictions.count() == len(ids)
+    assert work["shuffled"] < 25 * len(ids)
