@@ -21,7 +21,7 @@ from faunaflow.functions.arrays import row_total
 from faunaflow.operators.joins import lookup, union_all
 from faunaflow.operators.keys import smallest_keys
 from faunaflow.schemas import LONG, STATS, TEXT, WAREHOUSE, struct_of
-from faunaflow.session import run_together
+from faunaflow.session import run_together, size_for_narrow_rows
 from faunaflow.storage.scratch import materialize, scratch_scope
 from faunaflow.storage.table import Table
 from faunaflow.warehouse.tables import Warehouse
@@ -60,6 +60,7 @@ class Repair:
         Children are replaced before their parents, and each table after its removed rows are safe.
         A run that is stopped in between has lost nothing, and repeating it gives the same tables.
         """
+        size_for_narrow_rows(*map(self.warehouse.read, WAREHOUSE))
         judged: dict[str, DataFrame] = {}
         for level in LEVELS:
             jobs = [partial(self._judge, name, judged) for name in level]
@@ -83,6 +84,7 @@ class Repair:
     def creature_report(self) -> DataFrame:
         """For each creature id in any table or quarantine, what is kept and how much is gone."""
         read = self.warehouse.read
+        size_for_narrow_rows(*map(read, WAREHOUSE))
         parts = [
             read("creatures"),
             read("stats").select("creature_id", row_total(STATS).alias("total_stats")),
