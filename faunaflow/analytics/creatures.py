@@ -11,6 +11,7 @@ from faunaflow.functions.arrays import or_empty
 from faunaflow.operators.graphs import connected_components
 from faunaflow.operators.joins import join_in_tiles, lookup
 from faunaflow.operators.keys import first_per_key, smallest_keys
+from faunaflow.session import size_for_narrow_rows
 
 
 def creature_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,6 +45,7 @@ def species_summary(
     species: DataFrame, creatures: DataFrame, stats: DataFrame, links: DataFrame
 ) -> DataFrame:
     """Per species: its creatures, the strongest, and the moves that any or all of them know."""
+    size_for_narrow_rows(creatures, stats, links)
     members = creatures.select("species_id", "creature_id").distinct()
     # The complement reverses the order of ids, so that a tie goes to the smallest.
     strength = F.expr("if(total_stats IS NULL, NULL, struct(total_stats, ~creature_id))")

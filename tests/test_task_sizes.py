@@ -2,10 +2,12 @@
 
 import pytest
 
+from faunaflow.plans.analytics import queries as analytics
 from faunaflow.plans.warehouse import queries as warehouse
 
 JOBS = [
     warehouse.repair_warehouse,
+    analytics.species_summary,
 ]
 
 
