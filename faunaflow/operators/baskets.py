@@ -8,20 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.operators.joins import TILE_SIZE, join_in_tiles
+from faunaflow.session import partitions_for
 from faunaflow.storage.scratch import materialize
 
+BASKETS_PER_PART = 100_000
+PAIRS_PER_TASK = 1_500_000
+
 
 def co_occurrences(
-    links: DataFrame, basket: str, item: str, min_support: int, tile_size: int = TILE_SIZE
+    links: DataFrame,
+    basket: str,
+    item: str,
+    min_support: int,
+    tile_size: int = TILE_SIZE,
+    part_size: int = BASKETS_PER_PART,
 ) -> DataFrame:
     """Exact (item_a, item_b, support, support_a, support_b) of the pairs in enough baskets.
 
     Items below ``min_support`` are pruned first. The ``min_support - 1`` widest baskets cannot
     make a pair frequent on their own, so they are never expanded: their share is added to the
     pairs that the others yield. Any further wide basket is split into tiles across tasks.
+
+    A pair is counted at its rarer item, which is sent the list of its commoner partners in each
+    basket. Rare pairs, which are nearly all, are thus formed and dropped within one task. An item
+    in over ``part_size`` baskets is counted in parts that are added up afterwards.
     """
-    wide = links.groupBy(basket).count().where(F.col("count") > tile_size)
-    widest = [row[0] for row in wide.orderBy(F.desc("count"), basket).take(min_support - 1)]
+    sizes = materialize(links.groupBy(basket).count().dropna())
+    is_wide = F.col("count") > tile_size
+    wide = sizes.where(is_wide)
+    leading = [row[0] for row in wide.orderBy(F.desc("count"), basket).take(min_support)]
+    widest = leading[: min_support - 1]
     is_set_aside = F.col(basket).isin(widest)
     items = materialize(
         links.groupBy(item)
@@ -31,15 +47,32 @@ def co_occurrences(
         )
         .where(F.col("support") >= min_support)
     )
-    expanded = links.where(~is_set_aside).join(items, item, "left_semi").select(basket, item)
+    entries = (
+        links.where(F.isnotnull(basket) & ~is_set_aside)
+        .join(items, item)
+        .select(basket, F.struct("support", F.col(item).alias("item")).alias("entry"))
+    )
+    if leading == widest:
+        partners = _partners(entries, basket)
+    else:
+        tiled = _partners_in_tiles(entries.join(wide, basket, "left_semi"), basket, tile_size)
+        partners = _partners(entries.join(wide, basket, "left_anti"), basket).unionByName(tiled)
+
+    pairs = sizes.where(~is_set_aside).selectExpr("sum(count * (count - 1) div 2)").first()[0]
+    parts = F.ceil(F.col("entry.support") / part_size)
+    part = F.when(parts > 1, F.pmod(F.xxhash64(basket), parts) + 1).otherwise(0).alias("part")
+    is_enough = F.col("count") >= min_support - len(widest)
     counted = (
-        join_in_tiles(
-            expanded.toDF(basket, "item_a"), expanded.toDF(basket, "item_b"), [basket], tile_size
-        )
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
+        partners.select("entry.item", part, "partners")
+        .repartition(partitions_for(links.sparkSession, pairs or 0, PAIRS_PER_TASK), "item", "part")
+        .select("item", "part", F.explode("partners").alias("partner"))
+        .groupBy("item", "part", "partner")
         .count()
-        .where(F.col("count") >= min_support - len(widest))
+        .where(is_enough | (F.col("part") > 0))
+        .selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b", "count")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("count").alias("count"))
+        .where(is_enough)
     )
     return (
         counted.join(items.toDF("item_a", "support_a", "aside_a"), "item_a")
@@ -72,3 +105,23 @@ def frequent_sets(
     cores = links.sparkSession.sparkContext.defaultParallelism
     model = FPGrowth(minSupport=share, numPartitions=cores).fit(pruned)
     return model.freqItemsets.toDF("items", "support")
+
+
+def _partners(entries: DataFrame, basket: str) -> DataFrame:
+    """Add to each ``entry`` its ``partners``, the items of the later entries in its basket."""
+    return (
+        entries.repartition(basket)
+        .groupBy(basket)
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .withColumn("items", F.col("entries.item"))
+        .select(basket, "items", F.posexplode("entries").alias("pos", "entry"))
+        .where("pos + 1 < array_size(items)")
+        .select(basket, "entry", F.expr("slice(items, pos + 2, array_size(items)) AS partners"))
+    )
+
+
+def _partners_in_tiles(entries: DataFrame, basket: str, tile_size: int) -> DataFrame:
+    """``_partners`` for baskets that are too wide for one task, with one partner per row."""
+    entries = materialize(entries)
+    met = join_in_tiles(entries, entries.toDF(basket, "other"), [basket], tile_size)
+    return met.where("entry < other").select(basket, "entry", F.expr("array(other.item) partners"))

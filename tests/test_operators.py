@@ -21,7 +21,7 @@ from faunaflow.operators.positions import SLICE, sorted_slices, with_position
 from faunaflow.operators.similarity import similar_sets
 from faunaflow.operators.skyline import skyline
 from faunaflow.operators.versions import collapse_runs, latest_version
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, configured, frame, measured
 
 
 @pytest.fixture
@@ -145,6 +145,24 @@ def test_co_occurrences_with_wide_baskets(spark, rng, wide_baskets):
     )
 
 
+@pytest.mark.parametrize("min_support", [1, 4])
+def test_co_occurrences_of_popular_items_add_up_over_their_parts(spark, rng, min_support):
+    baskets = [{0, *rng.sample(range(30), size)} for size in [3] * 90 + [20] * 5]
+    singles = Counter(item for basket in baskets for item in basket)
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    assert_rows(
+        co_occurrences(as_links(spark, baskets), "basket", "item", min_support, 8, part_size=10),
+        [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_support],
+    )
+
+
+def test_rare_pairs_are_never_shuffled(spark, rng):
+    baskets = [set(rng.sample(range(1500), 40)) for _ in range(300)]
+    with measured(spark) as work:
+        co_occurrences(as_links(spark, baskets), "basket", "item", 5).collect()
+    assert work["shuffled"] < 6 * sum(map(len, baskets))
+
+
 def test_frequent_sets_count_baskets_without_frequent_items(spark, rng):
     baskets = [set(rng.sample(range(8), 5)) for _ in range(50)] + [{n} for n in range(100, 151)]
     subsets = Counter(
