@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow.operators.joins import union_all, unseen
+from faunaflow.session import size_for_narrow_rows
 
 NATURAL_KEYS = {
     "species": ["species_name"],
@@ -32,6 +33,7 @@ FOREIGN_KEYS = (
 
 def audit_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, how many natural keys repeat and how many of them carry conflicting values."""
+    size_for_narrow_rows(*tables.values())
     return union_all(_key_summary(name, tables[name]) for name in NATURAL_KEYS)
 
 
@@ -40,6 +42,7 @@ def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Children are counted before the join, so a popular value reaches it as a single row.
     """
+    size_for_narrow_rows(*tables.values())
     return union_all(
         unseen(tables[child].groupBy(column).count(), tables[parent], [column]).selectExpr(
             f"'{child}' AS table_name",

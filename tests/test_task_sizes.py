@@ -3,11 +3,14 @@
 import pytest
 
 from faunaflow.plans.analytics import queries as analytics
+from faunaflow.plans.audits import queries as audits
 from faunaflow.plans.warehouse import queries as warehouse
 
 JOBS = [
     warehouse.repair_warehouse,
     analytics.species_summary,
+    audits.audit_foreign_keys,
+    audits.audit_primary_keys,
 ]
 
 
