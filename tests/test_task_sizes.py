@@ -2,9 +2,11 @@
 
 import pytest
 
+from faunaflow.analytics.moves import move_centrality
 from faunaflow.plans.analytics import queries as analytics
 from faunaflow.plans.audits import queries as audits
 from faunaflow.plans.warehouse import queries as warehouse
+from faunaflow.sources.dataset import Dataset
 
 JOBS = [
     warehouse.repair_warehouse,
@@ -22,3 +24,15 @@ def test_scans_and_merged_partitions_stay_small(spark, datasets, job):
     for setting in (size, "spark.sql.files.maxPartitionBytes"):
         in_bytes = own._jvm.org.apache.spark.util.Utils.byteStringAsBytes(own.conf.get(setting))
         assert in_bytes <= 16 * 2**20
+
+
+def test_the_links_of_a_popular_move_are_ranked_by_several_tasks(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = own.range(1_200_000, numPartitions=4).selectExpr(
+        "if(id % 100 = 0, id, 1) AS move_id", "xxhash64(id) AS creature_id"
+    )
+    links.write.parquet(f"{tmp_path}/stored_creature_moves.parquet")
+    ranks = move_centrality(*Dataset(own, str(tmp_path)).stored("creature_moves"), iterations=2)
+    ranks.collect()
+    assert "skew=true" in ranks._jdf.queryExecution().executedPlan().toString()
