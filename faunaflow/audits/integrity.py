Write kept and removed rows in one pass in repair_warehouse

Symptom: repair_warehouse read 71.0 million rows to repair 0.07 GB of tables, the links seven times over.
Evidence: Each judged table went to scratch and was read back once for its kept rows and once for its removed ones. Creatures and stats were scanned and joined again to rank repeated keys, links were reshuffled to be counted, and the key validation sorted both sides of its joins.
Fix: Judge and write a table once, split by fate; rank repeated keys from the same shuffle; count rows where the join left them. The foreign key audit hashes instead of sorting, and the report counts links before it sorts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1838 -> 1459 s, shuffle 9.08 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 2.92 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 269 -> 201 MB; at 6 GB of input CPU 7635 -> 6586 s, shuffle 56.13 -> 32.73 GB, spill 0.00 -> 0.00 GB, read 34.75 -> 20.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1308 -> 1497 s, shuffle 8.26 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.95 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 269 -> 168 MB.

@@ -40,11 +40,13 @@ def audit_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each value that its parent table lacks, with the number of child rows that hold it.
 
-    Children are counted before the join, so a popular value reaches it as a single row.
+    Children are counted before the join, so a popular value reaches it as a single row. A task's
+    share of the parent's distinct keys is bounded, and hashing it spares both sides a sort.
     """
     size_for_narrow_rows(*tables.values())
+    parents = {name: rows.hint("shuffle_hash") for name, rows in tables.items()}
     return union_all(
-        unseen(tables[child].groupBy(column).count(), tables[parent], [column]).selectExpr(
+        unseen(tables[child].groupBy(column).count(), parents[parent], [column]).selectExpr(
             f"'{child}' AS table_name",
             f"'{column}' AS column_name",
             f"{column} AS missing_id",

@@ -5,10 +5,12 @@ removed, and last all but one row of each key. Equal rows are counted instead of
 number of repeats weighs on a task.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow.audits.integrity import (
@@ -21,7 +23,8 @@ from faunaflow.functions.arrays import row_total
 from faunaflow.operators.joins import lookup, union_all
 from faunaflow.operators.keys import smallest_keys
 from faunaflow.schemas import LONG, STATS, TEXT, WAREHOUSE, struct_of
-from faunaflow.session import run_together, size_for_narrow_rows
+from faunaflow.session import apply_defaults, run_together, size_for_narrow_rows
+from faunaflow.storage.folder import Folder, ScratchFolder
 from faunaflow.storage.scratch import materialize, scratch_scope
 from faunaflow.storage.table import Table
 from faunaflow.warehouse.tables import Warehouse
@@ -38,6 +41,20 @@ class BrokenKeys(RuntimeError):
     """Raised if repaired tables still have a repeated key or a dangling reference."""
 
 
+@dataclass(frozen=True)
+class _Draft:
+    """A table's ``kept`` and ``removed`` rows, written but not yet published.
+
+    ``successors`` has each key that a child may refer to and, if keys were merged, the ``survivor``
+    that stands for it. Removing ``leftover`` clears away whatever was not published.
+    """
+
+    kept: Folder
+    removed: Folder
+    successors: DataFrame
+    leftover: ScratchFolder
+
+
 class Repair:
     """Rewrites all seven tables, and keeps what it removes from each in a ``quarantine`` table.
 
@@ -61,25 +78,19 @@ class Repair:
         A run that is stopped in between has lost nothing, and repeating it gives the same tables.
         """
         size_for_narrow_rows(*map(self.warehouse.read, WAREHOUSE))
-        judged: dict[str, DataFrame] = {}
-        for level in LEVELS:
-            jobs = [partial(self._judge, name, judged) for name in level]
-            judged |= dict(zip(level, run_together(self.spark, jobs)))
-
-        names = list(reversed(judged))
-        keeping = [partial(self.warehouse[n].draft, _kept(judged[n])) for n in names]
-        removing = [partial(self.quarantine[n].draft, _removed(judged[n])) for n in names]
-        drafts = run_together(self.spark, [*keeping, *removing])
-        kept, removed = dict(zip(names, drafts)), dict(zip(names, drafts[len(names) :]))
-        validate({n: self.spark.read.schema(WAREHOUSE[n]).parquet(kept[n].path) for n in names})
-
-        for name in names:
+        drafts: dict[str, _Draft] = {}
+        with _unsorted_writes(self.spark):
+            for level in LEVELS:
+                jobs = [partial(self._draft, name, drafts) for name in level]
+                drafts |= dict(zip(level, run_together(self.spark, jobs)))
+        validate({name: self._read(name, draft.kept) for name, draft in drafts.items()})
+
+        for name, draft in reversed(drafts.items()):
             batch = self.warehouse[name].last_batch() + 1
             if batch > self.quarantine[name].last_batch():
-                self.quarantine[name].commit_append(removed[name], batch)
-            else:
-                removed[name].remove()
-            self.warehouse[name].commit_replace(kept[name], batch)
+                self.quarantine[name].commit_append(draft.removed, batch)
+            self.warehouse[name].commit_replace(draft.kept, batch)
+            draft.leftover.remove()
 
     def creature_report(self) -> DataFrame:
         """For each creature id in any table or quarantine, what is kept and how much is gone."""
@@ -88,7 +99,8 @@ class Repair:
         parts = [
             read("creatures"),
             read("stats").select("creature_id", row_total(STATS).alias("total_stats")),
-            read("creature_moves").selectExpr("creature_id", "1 AS link_rows"),
+            # Taking a name below needs a sort, which the many links are spared by counting first.
+            read("creature_moves").groupBy("creature_id").agg(F.count("*").alias("link_rows")),
             read("type_history").selectExpr("creature_id", "1 AS history_rows"),
             *(
                 table.read().selectExpr(
@@ -111,41 +123,55 @@ class Repair:
             )
         )
 
-    def _judge(self, name: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    def _draft(self, name: str, parents: Mapping[str, _Draft]) -> _Draft:
+        """Write a table's kept and removed rows; both in one pass unless keys are merged."""
+        table = self.warehouse[name]
+        if key := SURROGATE_KEYS.get(name):
+            merged = materialize(_merged(table.read(), *NATURAL_KEYS[name], key))
+            kept = table.draft(merged.where("reason IS NULL"))
+            removed = self.quarantine[name].draft(merged.where("reason IS NOT NULL"))
+            return _Draft(kept, removed, merged.select(key, "survivor"), leftover=removed)
+        both = table.folder.new_draft()
+        both.write_parquet(_with_fates(self._judge(name, parents)), "fate")
+        kept, removed = ((both / f"fate={fate}").create() for fate in ("kept", "removed"))
+        return _Draft(kept, removed, self._read(name, kept).select(NATURAL_KEYS[name]), both)
+
+    def _read(self, name: str, files: Folder) -> DataFrame:
+        return self.spark.read.schema(WAREHOUSE[name]).parquet(files.path)
+
+    def _judge(self, name: str, parents: Mapping[str, _Draft]) -> DataFrame:
         """A table's distinct rows with their ``copies`` and any ``reason`` to remove them."""
         rows = self.warehouse.read(name)
-        if name in SURROGATE_KEYS:
-            return materialize(_merged(rows, *NATURAL_KEYS[name], SURROGATE_KEYS[name]))
         columns = rows.columns
         rows = rows.withColumn("is_orphan", F.lit(False))
         for child, key, parent in FOREIGN_KEYS:
             if child == name:
-                rows = (
-                    rows.join(_successors(parents[parent], key), key, "left")
-                    .withColumn("is_orphan", F.expr("is_orphan OR survivor IS NULL"))
-                    .withColumn(key, F.coalesce("survivor", key))
-                    .drop("survivor")
-                )
+                rows = _follow(rows, parents[parent].successors, key)
         counted = rows.groupBy(*columns, "is_orphan").agg(F.count("*").alias("copies"))
         reason = F.when(F.col("is_orphan"), "orphan")
         if (key := NATURAL_KEYS[name]) != columns:
-            best = rows.where("NOT is_orphan").groupBy(key).agg(F.min(_rank(columns)).alias("best"))
-            counted = lookup(counted, best, key, "left")
+            counted = lookup(counted, _best_of_repeated(counted, key, columns), key, "left")
             reason = reason.when(_rank(columns) != F.col("best"), "duplicate")
-        return materialize(counted.select(*columns, "copies", reason.alias("reason")))
+        return counted.select(*columns, reason.alias("reason"), "copies")
 
 
 def validate(tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``BrokenKeys``, naming the tables, if a key repeats or a reference dangles."""
+    """Raise ``BrokenKeys``, naming the tables, if a key repeats or a reference dangles.
+
+    A key that is also a reference is counted by both checks alike, so they share its scan.
+    """
     keys = [(name, tables[name], key) for name, key in (NATURAL_KEYS | SURROGATE_KEYS).items()]
     keys += [(n, tables[n].dropna(subset=NATURAL_KEYS[n]), NATURAL_KEYS[n]) for n in SURROGATE_KEYS]
     repeats = (
-        rows.groupBy(key).count().where("count > 1").select(F.lit(name).alias("table_name"))
+        rows.groupBy(key)
+        .agg(F.count("*").alias("row_count"))
+        .where("row_count > 1")
+        .select(F.lit(name).alias("table_name"), "row_count")
         for name, rows, key in keys
     )
-    faults = union_all([*repeats, audit_foreign_keys(tables).select("table_name")])
-    if broken := sorted(row.table_name for row in faults.distinct().collect()):
-        raise BrokenKeys(f"keys do not hold in {broken}")
+    faults = union_all([*repeats, audit_foreign_keys(tables).select("table_name", "row_count")])
+    if broken := dict(faults.groupBy("table_name").sum("row_count").collect()):
+        raise BrokenKeys(f"keys do not hold in {sorted(broken)}: {sum(broken.values())} faults")
 
 
 def _merged(members: DataFrame, name: str, key: str) -> DataFrame:
@@ -160,11 +186,27 @@ def _merged(members: DataFrame, name: str, key: str) -> DataFrame:
     )
 
 
-def _successors(parent: DataFrame, key: str) -> DataFrame:
-    """Each key that a child may refer to, and the ``survivor`` that stands for it."""
-    if "survivor" in parent.columns:
-        return parent.select(key, "survivor")
-    return _kept(parent).select(key, F.col(key).alias("survivor"))
+def _follow(rows: DataFrame, successors: DataFrame, key: str) -> DataFrame:
+    """Point a reference at its survivor, and mark the row ``is_orphan`` if it has no parent.
+
+    A key that is never merged is left untouched, so counting the rows needs no further shuffle.
+    """
+    joined = rows.join(successors.withColumn("parent", F.col(key)), key, "left")
+    if "survivor" in successors.columns:
+        joined = joined.withColumn(key, F.coalesce("survivor", key))
+    marked = joined.withColumn("is_orphan", F.expr("is_orphan OR parent IS NULL"))
+    return marked.select(*rows.columns)
+
+
+def _best_of_repeated(counted: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """The ``best`` rank among the rows with a parent, for each key that has several rows.
+
+    Orphans and null keys drop out only after the aggregate. Up to there the plan is that of
+    ``counted``, so Spark reads and shuffles the table once for both.
+    """
+    best = F.min(F.when(~F.col("is_orphan"), _rank(columns))).alias("best")
+    keys = counted.groupBy(key).agg(best, F.sum("copies").alias("copies"))
+    return keys.where("copies > 1").select(*(f"best.{column}" for column in key), "best")
 
 
 def _rank(columns: list[str]) -> Column:
@@ -173,11 +215,28 @@ def _rank(columns: list[str]) -> Column:
     return F.expr(f"struct({nulls}, {', '.join(f'{c} IS NULL, {c}' for c in columns)})")
 
 
-def _kept(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NULL")
+def _with_fates(judged: DataFrame) -> DataFrame:
+    """Each row under its ``fate``. One that stays but has further copies is kept and removed."""
+    fates = """
+        CASE WHEN reason IS NOT NULL THEN array('removed')
+             WHEN copies > 1 THEN array('kept', 'removed')
+             ELSE array('kept') END
+    """
+    is_removed = F.col("fate") == "removed"
+    return judged.withColumn("fate", F.explode(F.expr(fates))).withColumns(
+        {
+            "reason": F.when(is_removed, F.coalesce("reason", F.lit("duplicate"))),
+            "copies": F.when(is_removed, F.expr("copies - int(reason IS NULL)")),
+        }
+    )
 
 
-def _removed(judged: DataFrame) -> DataFrame:
-    """The rows that go, including the further copies of those that stay."""
-    surplus = judged.withColumn("copies", F.expr("copies - int(reason IS NULL)"))
-    return surplus.where("copies > 0").fillna({"reason": "duplicate"})
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to both fates at once. Spark sorts its rows on reaching this many files."""
+    filled = apply_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"})
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
