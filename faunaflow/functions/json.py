Stop paying per file and per list element in read_snapshot

Symptom: read_snapshot took 40 CPU seconds for 98,784 records in 10,879 small files.
Evidence: One stage used 36 of them, in 2,720 tasks of four files each, because Spark reckons 4 MB for opening any file. Within a task, the JSON kind of every list element was looked up on its own, outside generated code.
Fix: Give a task about 256 files of up to 128 KB, without a shuffle; larger files are dealt as before. Cast a list of strings or integers at once when all its elements are of that kind, and keep the element-wise reading for any other list.
Effect: at 1 GB of input CPU 762 -> 316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2804 -> 1067 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 817 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -152,7 +152,13 @@ def read_as(value: Column | str, schema: DataType, path: str = ROOT) -> Column:
         case ArrayType(elementType=VariantType()):
             return elements(value, path)
         case ArrayType(elementType=inner):
-            return F.transform(elements(value, path), lambda element: read_as(element, inner))
+            each = F.transform(elements(value, path), lambda element: read_as(element, inner))
+            if inner not in (StringType(), LongType()):
+                return each
+            # The usual list holds only nulls and values of the right kind, and is cast at once.
+            kind = schema.simpleString().upper()
+            whole = F.try_variant_get(value, path, kind)
+            return F.when(_holds(value, path, kind), whole).otherwise(each)
         case MapType(valueType=inner):
             members = F.try_variant_get(value, path, "map<string,variant>")
             return F.transform_values(members, lambda _, element: read_as(element, inner))

@@ -11,7 +11,7 @@ from faunaflow.schemas import DOCUMENT_RESOURCES, RESOURCES
 from faunaflow.sources import catalogue
 from faunaflow.sources.archive import unpack
 from faunaflow.sources.dataset import Dataset
-from faunaflow.sources.landing import describe_files, route_files
+from faunaflow.sources.landing import describe_files, pack_small_files, route_files
 from faunaflow.sources.mirror import middle_slice
 from faunaflow.sources.records import CREATURE_FIELDS, saved_records, staged_records
 from faunaflow.storage.scratch import new_workspace
@@ -131,7 +131,8 @@ def list_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creature snapshot as typed records, read from its JSON files in a folder."""
     archived = route_files(Dataset(spark, data_dir).read("landed_files"), ["creature"])
-    return saved_records(unpack(archived, new_workspace(spark)), "creature", CREATURE_FIELDS)
+    files = unpack(archived, new_workspace(spark))
+    return saved_records(pack_small_files(files), "creature", CREATURE_FIELDS)
 
 
 def compact_snapshots(spark: SparkSession, data_dir: str, chunk_size: int = 500) -> DataFrame:

@@ -1,5 +1,6 @@
 """Landed files, as rows of (file_path, landed_at, content) from a folder or an archive table."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -14,6 +15,8 @@ from faunaflow.storage.folder import Folder
 from faunaflow.storage.table import MICRO_BATCH_BYTES, empty_frame
 
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# Together these allow a task 32 MB of small files.
+SMALL_FILE_BYTES, SMALL_FILES_PER_TASK = 128 * 2**10, 256
 
 
 def resource_of(path: Column | str, resources: Iterable[str] = RESOURCES) -> Column:
@@ -39,6 +42,23 @@ def scan_folder(folder: Folder, pattern: str = "*", within: Iterable[str] = ("",
     return _as_landed(size_shuffles(_whole_files(folder.spark.read, pattern).load(paths)), folder)
 
 
+def pack_small_files(scanned: DataFrame) -> DataFrame:
+    """The rows of ``scan_folder``, with many small files to a task and without a shuffle.
+
+    Spark reckons 4 MB for opening a file, so it gives a task only a few however small they are, and
+    starting the tasks costs more than their work. Larger files are left as Spark deals them: it
+    orders files by size, so merging all tasks would put the largest in one. The two parts are told
+    apart by the listing, and each file is opened once.
+    """
+    files = len(scanned._jdf.inputFiles())
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if files <= cores:
+        return scanned
+    is_small = scanned.metadataColumn("_metadata")["file_size"] <= SMALL_FILE_BYTES
+    tasks = max(math.ceil(files / SMALL_FILES_PER_TASK), cores)
+    return scanned.where(~is_small).unionByName(scanned.where(is_small).coalesce(tasks))
+
+
 def watch_folder(folder: Folder, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """``scan_folder`` as a stream of files in order of arrival, ``max_bytes`` at a time."""
     reader = _arrivals(folder).option("maxBytesPerTrigger", max_bytes)
