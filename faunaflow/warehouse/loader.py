@@ -17,7 +17,7 @@ from faunaflow.schemas import CHANGE, LONG, TEXT, struct_of
 from faunaflow.session import run_together
 from faunaflow.sources.records import FEED_ORDER, inserts_only, record_fields
 from faunaflow.storage.scratch import materialize, materialize_by, scratch_scope
-from faunaflow.storage.table import Table
+from faunaflow.storage.table import BATCH, Table
 from faunaflow.warehouse import loads
 from faunaflow.warehouse.cursor import Cursor
 from faunaflow.warehouse.tables import Warehouse
@@ -43,8 +43,6 @@ LOADS = {
     "creature_moves": Load("creature", ("moves",), ("moves",)),
     "type_history": Load("creature", ("types_by_generation",), ("species", "types", "creatures")),
 }
-# The loads that may have waiting records to work on, even without new ones.
-RETRIED = ("creatures", "type_history")
 # Stands in place of the resource for a change that holds no JSON array.
 UNREADABLE = "unreadable"
 
@@ -150,15 +148,18 @@ class _Run:
         winners, _ = self._step(["species", "moves"], self.parsed, self._winners, self._quarantine)
         if winners is None:
             return
-        (admitted,) = self._step(
-            ["types", "stats", "creatures", "creature_moves"],
+        typed = self._typed(winners) if "type_history" in loader.tables else None
+        admitted, creatures = self._step(
+            ["types", "stats", "creature_moves"],
             winners,
             lambda: loader.admitted.draft(winners.where("is_new").to(ADMITTED)),
+            partial(self._load_creatures, winners, typed),
         )
-        if "creatures" in loader.tables:
-            (waiting,) = self._step(
-                ["type_history"], winners, lambda: loader.waiting.draft(self._waiting(winners))
-            )
+        if creatures is not None:
+            jobs = [lambda: loader.waiting.draft(self._waiting(winners, creatures))]
+            if typed is not None:
+                jobs.append(partial(self._load_history, typed, creatures))
+            waiting, *_ = run_together(self.warehouse.folder.spark, jobs)
             loader.waiting.commit_replace(waiting)
         loader.admitted.commit_unless_empty(admitted)
 
@@ -168,12 +169,9 @@ class _Run:
         return run_together(self.warehouse.folder.spark, [*jobs, *inserts])[: len(jobs)]
 
     def _load(self, table: str, records: DataFrame) -> None:
-        def read(name: str) -> DataFrame:
-            return self.warehouse[name].read_numbered()
-
-        if LOADS[table].resource not in self.present and table not in RETRIED:
+        if LOADS[table].resource not in self.present:
             return
-        own, stored = _of(records, LOADS[table].resource), read(table)
+        own, stored = _of(records, LOADS[table].resource), self._read(table)
         match table:
             case "species":
                 rows = loads.new_species(own, stored)
@@ -183,15 +181,30 @@ class _Run:
                 rows = loads.new_types(own, stored)
             case "stats":
                 rows = loads.new_stats(own.where("is_new"), stored)
-            case "creatures":
-                rows = loads.new_creatures(own, read("species"), stored)
-            case "creature_moves":
-                rows = loads.new_creature_moves(own.where("is_new"), read("moves"), stored)
             case _:
-                lookups = map(read, ("types", "creatures", "species"))
-                rows = loads.new_type_history(self._typed(records), *lookups, stored)
+                rows = loads.new_creature_moves(own.where("is_new"), self._read("moves"), stored)
         self.warehouse[table].append(rows)
 
+    def _load_creatures(self, winners: DataFrame, typed: DataFrame | None) -> DataFrame | None:
+        """Insert the new and waiting creatures, if wanted; return the table's rows for the records.
+
+        The table is scanned once. The type history and the waiting list go by the returned part.
+        """
+        if "creatures" not in self.loader.tables:
+            return None
+        table, own = self.warehouse["creatures"], _of(winners, "creature")
+        stored = materialize(loads.own_rows(table.read_numbered(), own if typed is None else typed))
+        added = table.append(loads.new_creatures(own, self._read("species"), stored))
+        return stored.unionByName(added.withColumn(BATCH, F.lit(table.last_batch())))
+
+    def _load_history(self, typed: DataFrame, creatures: DataFrame) -> None:
+        types, species, history = map(self._read, ("types", "species", "type_history"))
+        rows = loads.new_type_history(typed, types, creatures, species, history)
+        self.warehouse["type_history"].append(rows)
+
+    def _read(self, table: str) -> DataFrame:
+        return self.warehouse[table].read_numbered()
+
     def _winners(self) -> DataFrame | None:
         """Each id's first record ever, marked ``is_new``, and the records that have been waiting.
 
@@ -224,10 +237,10 @@ class _Run:
         ids = matches.selectExpr("creature_id AS id")
         return records.unionByName(earlier.join(ids, "id", "left_semi"))
 
-    def _waiting(self, winners: DataFrame) -> DataFrame:
+    def _waiting(self, winners: DataFrame, creatures: DataFrame) -> DataFrame:
         """The creature records that still miss a lookup, each with what it ``awaits``."""
         records = _of(winners, "creature")
-        missing = loads.awaited_species(records, self.warehouse.read("creatures"))
+        missing = loads.awaited_species(records, creatures)
         if "type_history" in self.loader.tables:
             missing = missing.unionByName(
                 loads.awaited_types(records, self.warehouse.read("types"))

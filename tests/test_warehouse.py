@@ -175,6 +175,22 @@ def test_a_dangling_key_does_not_adopt_a_new_species_or_move(spark, tmp_path):
     assert_rows(lake.warehouse["creature_moves"].read_batch(1).where("creature_id = 5"), [(1, 5)])
 
 
+def test_a_load_scans_the_stored_creatures_once(spark, tmp_path):
+    others = [(n, "other", 1) for n in range(20_000, 40_000)]
+    stored = {
+        "stored_species": [(1, "owl", 2)],
+        "stored_creatures": [*others, (4, None, 1), (4, None, 1), (None, "ghost", 1)],
+    }
+    lake = new_lake(spark, stored=Dataset(spark, write_dataset(tmp_path, stored)).stored_paths())
+    with measured(spark) as work:
+        load(lake, FEED)
+    assert len(others) < work["rows"] < 1.5 * len(others)
+    history = lake.warehouse.read("type_history").where("creature_id IN (4, 5)")
+    assert_rows(history, [(1, 4, 2), (2, 5, 9)])
+    assert lake.warehouse.read("creatures").where("creature_id = 4").count() == 2
+    assert_rows(Loader(lake.warehouse).pending_lookups(), [(6, "species", "missing")])
+
+
 def test_unknown_tables_are_refused(lake):
     with pytest.raises(ValueError, match="habitats"):
         Loader(lake.warehouse, ["habitats"])
